@@ -34,8 +34,3 @@ def report_fields(record: Column) -> dict[str, Column]:
         "lessons_completed": F.substring_index(tail, ",", 1).try_cast("bigint"),
         "completion_date": F.substring_index(tail, ",", -1).try_cast("date"),
     }
-
-
-def quote_parity(line: Column) -> Column:
-    """1 if the line opens or closes a quoted field that spans lines, else 0."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2

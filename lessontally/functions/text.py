@@ -12,6 +12,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+ID_PATTERN = "[0-9]{1,18}"
+DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
 
 def strip(text: Column) -> Column:
     """The text without Unicode white space at either end. Spark's ``trim`` only takes spaces."""
@@ -28,9 +31,9 @@ def is_active(status: Column) -> Column:
 
 def parse_id(text: Column) -> Column:
     """The number written as 1 to 18 ASCII digits; null for any other text."""
-    return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))
+    return F.when(text.rlike(rf"\A{ID_PATTERN}\z"), text.try_cast("bigint"))
 
 
 def parse_date(text: Column) -> Column:
     """The real date written exactly ``yyyy-MM-dd``; null for any other text."""
-    return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+    return F.when(text.rlike(rf"\A{DATE_PATTERN}\z"), F.try_to_date(text))

@@ -12,6 +12,7 @@ from lessontally.date_range import DateRange, Day
 from lessontally.operators.mail import compose_mail
 from lessontally.operators.rosters import roster_report
 from lessontally.schemas import TEXT, columns
+from lessontally.session import writing_many_files
 from lessontally.sinks.outbox import Outbox
 from lessontally.sinks.subscription_files import RECEIPTS, write_subscription_files
 from lessontally.sinks.tables import SnapshotTable
@@ -66,7 +67,8 @@ class DailyDelivery:
             .join(due, "subscription_id")
             .withColumn("upload_status", F.coalesce("obstacle", failed, F.lit(PUBLISHED)))
         )
-        self.files.replace(done.unionByName(written.select(*FILES.names)))
+        with writing_many_files(self._spark):
+            self.files.replace(done.unionByName(written.select(*FILES.names)))
         self.queue_mail(subscriptions)
 
     def queue_mail(self, subscriptions: DataFrame) -> None:

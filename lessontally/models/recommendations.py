@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessontally.operators.completions import of_users
-from lessontally.operators.links import with_previous_lesson
+from lessontally.operators.links import lesson_steps
 from lessontally.operators.skew import with_position
 from lessontally.scratch import materialize
 
@@ -46,28 +46,18 @@ def suggest_lessons(users: DataFrame, history: DataFrame, count: int = 5) -> Dat
 
 
 def _first_takes(history: DataFrame) -> DataFrame:
-    """Each user's earliest record of each lesson. Retakes say nothing about what is new to them."""
-    return (
-        history.groupBy("user_id", "lesson_id")
-        .agg(
-            F.min("completion_date").alias("completion_date"),
-            F.min("completion_id").alias("completion_id"),
-        )
+    """When each user first took each lesson. Retakes say nothing about what is new to them."""
+    return history.groupBy("user_id", "lesson_id").agg(
+        F.min("completion_date").alias("completion_date"), F.min("completion_id").alias("completion_id")
     )
 
 
 def _transitions(taken: DataFrame) -> DataFrame:
     """The ``chance`` that ``target`` is the next new lesson after ``source``."""
-    moves = (
-        with_previous_lesson(taken)
-        .where(F.col("previous_lesson").isNotNull())
-        .groupBy(F.col("previous_lesson").alias("source"), F.col("lesson_id").alias("target"))
-        .agg(F.count("*").alias("moves"))
-    )
-    moves = materialize(moves, "moves")
-    totals = moves.groupBy("source").agg(F.sum("moves").alias("total"))
+    moves = materialize(lesson_steps(taken), "lesson-steps")
+    totals = moves.groupBy("source").agg(F.sum("weight").alias("total"))
     chances = moves.join(totals, "source").select(
-        "source", "target", (F.col("moves") / F.col("total")).alias("chance")
+        "source", "target", (F.col("weight") / F.col("total")).alias("chance")
     )
     return materialize(chances.where(F.col("chance") >= _MIN_CHANCE), "transitions")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lessontally.functions.conditions import sum_where
 from lessontally.functions.text import is_active, strip
-from lessontally.operators.completions import record_counts, user_days
+from lessontally.operators.completions import user_days, user_totals
 from lessontally.operators.learners import DELETE, active_learners
 
 
@@ -54,9 +54,7 @@ def unknown_users(learners: DataFrame, changes: DataFrame, completions: DataFram
         .groupBy("user_id")
         .agg(F.max("changed_at").cast("date").alias("deleted_on"))
     )
-    return (
-        _user_totals(completions).join(learners, "user_id", "left_anti").join(deletions, "user_id", "left")
-    )
+    return user_totals(completions).join(learners, "user_id", "left_anti").join(deletions, "user_id", "left")
 
 
 def status_values(learners: DataFrame, completions: DataFrame) -> DataFrame:
@@ -71,21 +69,8 @@ def status_values(learners: DataFrame, completions: DataFrame) -> DataFrame:
         .otherwise("excluded")
     )
     return (
-        learners.join(_user_totals(completions), "user_id", "left")
+        learners.join(user_totals(completions), "user_id", "left")
         .groupBy(status)
         .agg(F.count("*").alias("users"), F.sum(F.zeroifnull("completions")).alias("completions"))
         .select(status, verdict.alias("verdict"), "users", "completions")
     )
-
-
-def _user_totals(completions: DataFrame) -> DataFrame:
-    return (
-        record_counts(completions)
-        .groupBy("user_id")
-        .agg(
-            F.sum("records").alias("source_rows"),
-            F.count("*").alias("completions"),
-            F.min("completion_date").alias("first_date"),
-            F.max("completion_date").alias("last_date"),
-        )
-    )

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lessontally.functions.bitmaps import lesson_bits, lesson_count, lesson_word
 from lessontally.functions.conditions import all_present
 from lessontally.schemas import COMPLETION_KEY
 
@@ -46,19 +47,38 @@ def latest_records(completions: DataFrame) -> DataFrame:
     return latest.select(*completions.columns)
 
 
-def record_counts(completions: DataFrame) -> DataFrame:
-    """One row per user, lesson and day, with its number of ``records``."""
-    return completions.groupBy(*COMPLETION_KEY).agg(F.count("*").alias("records"))
+def lesson_sets(completions: DataFrame) -> DataFrame:
+    """Per user, day and ``word``: the lessons as ``bits``, and the number of ``records`` for them.
+
+    This is the one full-size shuffle of most queries. Repeats collapse before it, and its key
+    spreads even the busiest account over many tasks.
+    """
+    return completions.groupBy("user_id", "completion_date", lesson_word()).agg(
+        lesson_bits(), F.count("*").alias("records")
+    )
 
 
 def user_days(completions: DataFrame) -> DataFrame:
     """Per user and day: distinct ``lessons``, and ``records`` with repeats included.
 
-    Most work on users starts here. The only full-size shuffle is keyed by user, lesson and day, so
-    the busiest account is spread evenly, and afterwards no user has more than a row a day.
+    No user has more than a row a day here, so joins and windows on ``user_id`` are safe from skew.
     """
     return (
-        record_counts(completions)
+        lesson_sets(completions)
         .groupBy("user_id", "completion_date")
-        .agg(F.count("*").alias("lessons"), F.sum("records").alias("records"))
+        .agg(lesson_count().alias("lessons"), F.sum("records").alias("records"))
+    )
+
+
+def user_totals(completions: DataFrame) -> DataFrame:
+    """Per user: ``source_rows``, distinct ``completions``, and the ``first_date`` and ``last_date``."""
+    return (
+        lesson_sets(completions)
+        .groupBy("user_id")
+        .agg(
+            F.sum("records").alias("source_rows"),
+            lesson_count().alias("completions"),
+            F.min("completion_date").alias("first_date"),
+            F.max("completion_date").alias("last_date"),
+        )
     )

@@ -1,18 +1,18 @@
 """How learners and lessons fare over time.
 
-Every window and collected set here holds at most one entry per calendar day, so it stays small
-however many rows a user or a lesson has.
+Every window here holds at most one row per calendar day, so it stays small however many records a
+user or a lesson has.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessontally.date_range import DateRange
-from lessontally.operators.completions import of_users, record_counts
+from lessontally.operators.completions import of_users, user_days
 from lessontally.operators.learners import active_learners
 
 
@@ -33,15 +33,16 @@ def idle_learners(learners: DataFrame, completions: DataFrame, window: DateRange
 
 def daily_progress(learners: DataFrame, completions: DataFrame) -> DataFrame:
     """Per active user and day: lessons, first-time lessons, the last week's total, and all so far."""
-    days = (
+    novelties = (
         completions.groupBy("user_id", "lesson_id")
-        .agg(F.collect_set("completion_date").alias("days"), F.min("completion_date").alias("first_day"))
-        .select("user_id", "first_day", F.explode("days").alias("completion_date"))
+        .agg(F.min("completion_date").alias("completion_date"))
         .groupBy("user_id", "completion_date")
-        .agg(
-            F.count("*").alias("lessons"),
-            F.count_if(F.col("completion_date") == F.col("first_day")).alias("new_lessons"),
-        )
+        .agg(F.count("*").alias("new_lessons"))
+    )
+    days = (
+        user_days(completions)
+        .join(novelties, ["user_id", "completion_date"], "left")
+        .select("user_id", "completion_date", "lessons", F.zeroifnull("new_lessons").alias("new_lessons"))
     )
     by_day = Window.partitionBy("user_id").orderBy("day_no")
     totals = {
@@ -75,7 +76,7 @@ def streaks(learners: DataFrame, completions: DataFrame, today: date) -> DataFra
         F.sum("days").cast("int").alias("active_days"),
         F.count("*").cast("int").alias("streaks"),
         F.max("days").alias("longest_days"),
-        F.min_by("start", F.struct(-F.col("days"), "start")).alias("longest_start"),
+        _first_day_of_highest("start", "days").alias("longest_start"),
         F.max(F.when(F.col("is_current"), F.col("days")).otherwise(0)).alias("current_days"),
     )
 
@@ -96,26 +97,38 @@ def weekly_retention(completions: DataFrame) -> DataFrame:
 
 def lesson_statistics(completions: DataFrame) -> DataFrame:
     """Per lesson: completions, duplicate records, users, users who retook it, and its peak day."""
-    distinct = record_counts(completions)
     reach = (
-        distinct.groupBy("lesson_id", "user_id")
-        .agg(F.count("*").alias("days"), F.sum("records").alias("records"))
+        completions.groupBy("lesson_id", "user_id")
+        .agg(
+            F.count("*").alias("records"),
+            (F.min("completion_date") < F.max("completion_date")).alias("retook"),
+        )
         .groupBy("lesson_id")
         .agg(
-            F.sum("days").alias("completions"),
-            F.sum(F.col("records") - F.col("days")).alias("duplicate_rows"),
+            F.sum("records").alias("records"),
             F.count("*").alias("users"),
-            F.count_if(F.col("days") > 1).alias("retaking_users"),
+            F.count_if("retook").alias("retaking_users"),
         )
     )
-    peaks = (
-        distinct.groupBy("lesson_id", "completion_date")
-        # Using ``records`` on this side too lets both sides share one shuffle of the completions.
-        .agg(F.count_if(F.col("records") > 0).alias("users"))
+    volume = (
+        completions.groupBy("lesson_id", "completion_date")
+        .agg(F.count_distinct("user_id").alias("users"))
         .groupBy("lesson_id")
         .agg(
-            F.min_by("completion_date", F.struct(-F.col("users"), "completion_date")).alias("peak_date"),
+            F.sum("users").alias("completions"),
+            _first_day_of_highest("completion_date", "users").alias("peak_date"),
             F.max("users").alias("peak_users"),
         )
     )
-    return reach.join(peaks, "lesson_id")
+    duplicate_rows = (F.col("records") - F.col("completions")).alias("duplicate_rows")
+    return reach.join(volume, "lesson_id").select(
+        "lesson_id", "completions", duplicate_rows, "users", "retaking_users", "peak_date", "peak_users"
+    )
+
+
+def _first_day_of_highest(day: str, count: str) -> Column:
+    """The ``day`` with the highest ``count`` in a group, the earliest on a tie.
+
+    Both are packed into one number, because ranking by a struct would make Spark sort the groups.
+    """
+    return F.max_by(day, F.col(count).cast("bigint") * date.max.toordinal() - F.unix_date(day))

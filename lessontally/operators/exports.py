@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lessontally.functions.conditions import all_present
-from lessontally.functions.text import parse_date, parse_id
+from lessontally.functions.text import DATE_PATTERN, ID_PATTERN, parse_id
 from lessontally.schemas import COMPLETIONS, MAX_NAME_LENGTH, MAX_STATUS_LENGTH
 
 # Faults of lines that carry no data, so there is nothing to repair.
@@ -20,25 +20,24 @@ def check_completion_lines(export: DataFrame) -> DataFrame:
     The fault is the first that applies of ``blank``, ``header``, ``field_count``, ``bad_id`` and
     ``bad_date``. One trailing carriage return is allowed.
     """
-    line, fields = F.col("_line"), F.col("_fields")
-    *id_names, date_name = COMPLETIONS.names
-    record = F.struct(
-        *(parse_id(F.get(fields, place)).alias(name) for place, name in enumerate(id_names)),
-        parse_date(F.get(fields, len(id_names))).alias(date_name),
-    )
+    line, header = F.col("raw_line"), ",".join(COMPLETIONS.names)
+    ids = f"(?:{ID_PATTERN},){{3}}"
+    day = F.try_to_date(F.substring_index(line, ",", -1))
+    # Nearly all lines are well formed, and take only the first test.
     fault = (
-        F.when(line.isNull() | (line == ""), "blank")
-        .when(line == ",".join(COMPLETIONS.names), "header")
-        .when(F.array_size(fields) != len(COMPLETIONS), "field_count")
-        .when(~all_present(f"record.{name}" for name in id_names), "bad_id")
-        .when(F.col(f"record.{date_name}").isNull(), "bad_date")
+        F.when(line.rlike(rf"\A{ids}{DATE_PATTERN}\r?\z") & day.isNotNull(), F.lit(None))
+        .when(line.isNull() | line.isin("", "\r"), "blank")
+        .when(line.isin(header, header + "\r"), "header")
+        .when(F.regexp_count(line, F.lit(",")) != 3, "field_count")
+        .when(~line.rlike(rf"\A{ids}"), "bad_id")
+        .otherwise("bad_date")
     )
-    parsed = (
-        export.withColumn("_line", F.regexp_replace("raw_line", r"\r\z", ""))
-        .withColumn("_fields", F.split(line, ",", len(COMPLETIONS) + 1))
-        .withColumn("record", record)
+    *id_names, day_name = COMPLETIONS.names
+    numbers = (
+        F.substring_index(F.substring_index(line, ",", place), ",", -1).try_cast("bigint").alias(name)
+        for place, name in enumerate(id_names, start=1)
     )
-    return _with_fault(parsed, fault).drop("_line", "_fields")
+    return _with_verdict(export, fault, F.struct(*numbers, day.alias(day_name)))
 
 
 def check_learner_rows(export: DataFrame) -> DataFrame:
@@ -46,14 +45,14 @@ def check_learner_rows(export: DataFrame) -> DataFrame:
 
     The fault is the first that applies of ``bad_id``, ``missing_value`` and ``too_long``.
     """
-    record = F.struct(parse_id(F.col("user_id")).alias("user_id"), "user_name", "active_status")
+    user_id = parse_id(F.col("user_id"))
     fault = (
-        F.when(F.col("record.user_id").isNull(), "bad_id")
+        F.when(user_id.isNull(), "bad_id")
         .when(~all_present(["user_name", "active_status"]), "missing_value")
         .when(F.length("user_name") > MAX_NAME_LENGTH, "too_long")
         .when(F.length("active_status") > MAX_STATUS_LENGTH, "too_long")
     )
-    return _with_fault(export.withColumn("record", record), fault)
+    return _with_verdict(export, fault, F.struct(user_id.alias("user_id"), "user_name", "active_status"))
 
 
 def is_rejected() -> Column:
@@ -99,6 +98,5 @@ def file_tallies(checked: DataFrame) -> DataFrame:
     )
 
 
-def _with_fault(parsed: DataFrame, fault: Column) -> DataFrame:
-    checked = parsed.withColumn("fault", fault)
-    return checked.withColumn("record", F.when(F.col("fault").isNull(), F.col("record")))
+def _with_verdict(export: DataFrame, fault: Column, record: Column) -> DataFrame:
+    return export.withColumn("fault", fault).withColumn("record", F.when(F.col("fault").isNull(), record))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessontally.date_range import DateRange
@@ -43,32 +43,37 @@ def late_corrections(learners: DataFrame, feed: DataFrame) -> DataFrame:
 def discrepancies(completions: DataFrame, feed: DataFrame, window: DateRange) -> DataFrame:
     """The completion ids that are ``missing_in_feed``, ``missing_in_source``, or whose copy ``differs``.
 
-    An id is examined if either side dates it in ``window``; all its rows then count. Its messages
-    all match the source exactly if their least and their greatest content both do.
+    An id is examined if either side dates it in ``window``; all its rows then count. Outside the
+    window, the source is read only between the lowest and highest id that the feed dates inside it.
     """
-    content = F.struct(*COMPLETION_KEY)
+    feed = feed.where(F.col("completion_id").isNotNull())
+    lowest, highest = feed.where(window.covers()).agg(F.min("completion_id"), F.max("completion_id")).first()
+    source = completions.where(window.covers() | F.col("completion_id").between(F.lit(lowest), F.lit(highest)))
     sent = (
-        feed.where(F.col("completion_id").isNotNull())
-        .select("message_id", "completion_id", *COMPLETION_KEY)
+        feed.select("message_id", "completion_id", *COMPLETION_KEY)
         .distinct()
         .groupBy("completion_id")
         .agg(
             F.count("*").alias("messages"),
-            F.min(content).alias("least"),
-            F.max(content).alias("greatest"),
+            F.struct(*map(_unanimous, COMPLETION_KEY)).alias("content"),
             F.bool_or(window.covers()).alias("sent_in_window"),
         )
     )
-    agrees = content.eqNullSafe(F.col("least")) & content.eqNullSafe(F.col("greatest"))
     finding = (
         F.when(F.col("messages").isNull(), "missing_in_feed")
         .when(F.col("in_source").isNull(), "missing_in_source")
-        .when(~agrees, "differs")
+        .when(~F.struct(*COMPLETION_KEY).eqNullSafe(F.col("content")), "differs")
     )
     return (
-        completions.withColumn("in_source", F.lit(True))
+        source.withColumn("in_source", F.lit(True))
         .join(sent, "completion_id", "full")
         .where(window.covers() | F.col("sent_in_window"))
         .select("completion_id", finding.alias("finding"), F.zeroifnull("messages").alias("messages"))
         .where(F.col("finding").isNotNull())
     )
+
+
+def _unanimous(name: str) -> Column:
+    """The value that every row of a group has in a column; null if they differ or any lacks it."""
+    agreed = (F.min(name) == F.max(name)) & (F.count(name) == F.count("*"))
+    return F.when(agreed, F.min(name)).alias(name)

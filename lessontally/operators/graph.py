@@ -1,33 +1,45 @@
-"""Graph algorithms on edge tables. Each iteration is stored, so a lost executor costs one at most."""
+"""Graph algorithms on edge tables.
+
+Every iteration is stored. A lost executor then costs one iteration at most, and each join has plain
+tables on both sides, which is what Spark needs to split the partition of a hub.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lessontally.operators.skew import with_group_min
 from lessontally.scratch import materialize
 
+# A task collapses this many Arrow batches of edges at a time, which bounds its memory.
+_BATCHES_PER_COLLAPSE = 200
+
 
 def shared_key_links(rows: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
-    """Edges ``(high, low)`` that connect all nodes with equal ``keys``.
+    """Edges ``(high, low)`` that connect all nodes with equal, non-null ``keys``.
 
     Each node is linked to the lowest of its group, so n nodes need n - 1 edges and not all pairs.
     """
-    linked = with_group_min(rows, keys, node, "low").select(F.col(node).alias("high"), "low")
+    groups = rows.groupBy(*keys).agg(F.min(node).alias("low"), F.max(node).alias("highest"))
+    shared = materialize(groups.where(F.col("low") < F.col("highest")).drop("highest"), "shared-keys")
+    linked = rows.join(shared, list(keys)).select(F.col(node).alias("high"), "low")
     return linked.where(F.col("high") != F.col("low")).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` of the edges ``(high, low)`` with its ``component``, the lowest node it reaches.
 
-    Alternates the two star operations of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). The edges never multiply, and the iterations needed for a long chain grow only
-    with the logarithm of its length.
+    Each task first collapses its own range of edges. What still spans tasks is settled by the
+    alternating star operations of Kiveris et al., "Connected Components in MapReduce and Beyond"
+    (2014): the edges never multiply, and a chain needs iterations only in the logarithm of its length.
     """
-    edges = materialize(edges, "edges")
+    edges = materialize(_collapse_ranges(edges), "edges")
     while not _forms_stars(edges):
         edges = materialize(_small_star(_large_star(edges)), "edges")
     leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
@@ -35,21 +47,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The ``score`` of each ``node`` under the weighted edges ``(source, target, weight)``.
+    """Add to ``nodes`` the ``score`` of each ``node`` under the edges ``(source, target, weight)``.
 
     Scores start equal and add up to 1. Whatever does not follow an edge, because of damping or
     because a node has no edges out, is spread evenly over all nodes.
     """
-    node_count = nodes.count()
     outflow = materialize(edges.groupBy("source").agg(F.sum("weight").alias("outflow")), "outflow")
-    share = damping * F.col("weight") / F.col("outflow")
-    shares = materialize(
-        edges.join(outflow, "source").select("source", "target", share.alias("share")), "shares"
-    )
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    shares = materialize(edges.join(outflow, "source").select("source", "target", share), "shares")
 
-    # A score is the even part, a single number, plus what the node received along edges.
-    even_part = 1 / max(node_count, 1)
-    received = nodes.select("node", F.lit(0.0).alias("received")).where(F.lit(False))
+    # A score is the evenly spread part, a single number, plus what the node received along edges.
+    node_count = max(nodes.count(), 1)
+    even_part = 1 / node_count
+    received = nodes.select("node", F.lit(0.0).alias("received"))
     for _ in range(iterations):
         flow = F.col("share") * (F.zeroifnull("received") + even_part)
         inflow = (
@@ -58,13 +68,32 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
             .agg(F.sum(flow).alias("received"))
         )
         totals = Observation()
-        received = materialize(inflow.observe(totals, F.sum("received").alias("sum")), "scores")
-        even_part = (1 - (totals.get["sum"] or 0)) / max(node_count, 1)
+        received = materialize(inflow.observe(totals, F.sum("received").alias("received")), "scores")
+        even_part = (1 - (totals.get["received"] or 0)) / node_count
 
     score = F.zeroifnull("received") + even_part
     return nodes.join(received, "node", "left").select(*nodes.columns, score.alias("score"))
 
 
+def _collapse_ranges(edges: DataFrame) -> DataFrame:
+    """Replace the edges of each id range by stars that connect the same nodes."""
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_COLLAPSE)):
+            pairs = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
+            nodes, ends = np.unique(pairs, return_inverse=True)
+            ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+            while (roots[ends[0]] != roots[ends[1]]).any():
+                np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
+            is_leaf = nodes[roots] != nodes
+            yield pa.record_batch({"high": nodes[is_leaf], "low": nodes[roots][is_leaf]})
+
+    ranges = edges.select("high", "low").repartitionByRange("low", "high")
+    return ranges.mapInArrow(collapse, ranges.schema).distinct()
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     pairs = F.array(F.array("high", "low"), F.array("low", "high"))
     pair = F.col("pair")

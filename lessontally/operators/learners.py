@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lessontally.functions.text import is_active
 from lessontally.operators.completions import user_days
-from lessontally.operators.skew import with_next, with_previous
+from lessontally.operators.skew import with_neighbours
 from lessontally.schemas import BOOLEAN, LEARNERS, LONG, UTC_TIME, columns
 
 DELETE = "delete"
@@ -67,12 +67,15 @@ def status_periods(changes: DataFrame) -> DataFrame:
     instants = changes.groupBy("user_id", F.col("changed_at").alias("valid_from")).agg(
         F.max_by(state, "change_id").alias("state")
     )
-    hour = F.struct(F.col("valid_from").cast("date"), F.hour("valid_from"))
+    hour = F.unix_date(F.col("valid_from").cast("date")) * 24 + F.hour("valid_from")
     history = {"key": "user_id", "order": ["valid_from"], "block": hour}
-    instants = with_previous(instants, "state", "previous_state", **history)
-    starts = instants.where(~F.col("state").eqNullSafe(F.col("previous_state")))
-    periods = with_next(starts, "valid_from", "valid_to", **history)
-    return periods.select("user_id", "valid_from", "valid_to", "state")
+    starts = (
+        with_neighbours(instants, "state", **history)
+        .where(~F.col("state").eqNullSafe(F.col("previous")))
+        .select(*instants.columns)
+    )
+    periods = with_neighbours(starts, "valid_from", **history)
+    return periods.select("user_id", "valid_from", F.col("next").alias("valid_to"), "state")
 
 
 def activity_while_active(

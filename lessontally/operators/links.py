@@ -5,34 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lessontally.functions.conditions import sum_where
 from lessontally.operators.completions import latest_records
 from lessontally.operators.graph import connected_components, page_rank, shared_key_links
 from lessontally.operators.rosters import members
-from lessontally.operators.skew import with_previous
+from lessontally.operators.skew import with_neighbours
 from lessontally.scratch import materialize
 
-# A user's day is cut into blocks of at most 2^20 consecutive completion ids.
-_ID_BLOCK_BITS = 20
+# A user's day is cut into blocks of 2^23 consecutive completion ids. That leaves 41 bits of an id,
+# so a block's number fits in one long together with its day.
+_ID_BLOCK_BITS = 23
 
 
-def with_previous_lesson(records: DataFrame) -> DataFrame:
-    """Add ``previous_lesson``, that of the user's preceding record by day and completion id."""
-    block = F.struct("completion_date", F.shiftright("completion_id", _ID_BLOCK_BITS))
+def lesson_steps(records: DataFrame) -> DataFrame:
+    """How often (``weight``) a user's record of lesson ``target`` follows one of lesson ``source``.
+
+    Records are ordered by day and completion id. A user's first record has a null ``source``.
+    """
+    day = F.shiftleft(F.unix_date("completion_date").cast("bigint"), 64 - _ID_BLOCK_BITS)
+    block = day.bitwiseOR(F.shiftrightunsigned("completion_id", _ID_BLOCK_BITS))
     order = ["completion_date", "completion_id"]
-    return with_previous(records, "lesson_id", "previous_lesson", key="user_id", order=order, block=block)
+    return (
+        with_neighbours(records, "lesson_id", key="user_id", order=order, block=block)
+        .groupBy(F.col("previous").alias("source"), F.col("lesson_id").alias("target"))
+        .agg(F.count("*").alias("weight"))
+    )
 
 
 def lesson_centrality(completions: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each lesson's PageRank ``score`` and ``moves_in``, over users' moves from lesson to lesson."""
-    steps = (
-        with_previous_lesson(latest_records(completions))
-        .groupBy(F.col("previous_lesson").alias("source"), F.col("lesson_id").alias("target"))
-        .agg(F.count("*").alias("weight"))
-    )
-    steps = materialize(steps, "lesson-steps")
+    steps = materialize(lesson_steps(latest_records(completions)), "lesson-steps")
     is_move = F.col("source") != F.col("target")
     lessons = steps.groupBy(F.col("target").alias("node")).agg(
-        F.sum(F.when(is_move, F.col("weight")).otherwise(0)).alias("moves_in")
+        sum_where(is_move, F.col("weight")).alias("moves_in")
     )
     ranked = page_rank(lessons, steps.where(is_move), iterations, damping)
     return ranked.withColumnRenamed("node", "lesson_id")
@@ -71,9 +76,9 @@ def second_accounts(learners: DataFrame, rosters: DataFrame, completions: DataFr
     listed = members(rosters).join(names, "user_id")
     shared_names = materialize(listed.groupBy(*team).count().where(F.col("count") > 1), "shared-names")
     suspects = materialize(listed.join(shared_names, team, "left_semi"), "namesakes")
-    evidence = [*team, "lesson_id", "completion_date"]
-    activity = completions.join(suspects, "user_id").select("user_id", *evidence).distinct()
-    people = connected_components(shared_key_links(activity, evidence, "user_id")).toDF("user_id", "person_id")
+    activity = completions.join(suspects, "user_id")
+    links = shared_key_links(activity, [*team, "lesson_id", "completion_date"], "user_id")
+    people = connected_components(links).toDF("user_id", "person_id")
     sizes = materialize(people.groupBy("person_id").agg(F.count("*").alias("accounts")), "group-sizes")
     return (
         people.join(sizes, "person_id")

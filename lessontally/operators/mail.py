@@ -50,12 +50,12 @@ def compose_mail(subscriptions: DataFrame) -> DataFrame:
     """
     senders = F.coalesce(address_list(F.col("senders")), F.array("fallback_sender"))
     fallback = comma_items(F.col("fallback_recipients"), drop_empty=True)
-    parsed = subscriptions.select(
-        "subscription_id",
-        "mail_subject",
+    addresses = F.struct(
         F.get(senders, 0).alias("sender"),
         F.coalesce(address_list(F.col("recipients")), fallback, F.array()).alias("recipients"),
     )
+    # Behind a generator, the settings are parsed once and not again in every filter on the status.
+    parsed = subscriptions.select("subscription_id", "mail_subject", F.inline(F.array(addresses)))
     sender = F.col("sender")
     status = (
         F.when(sender.isNull() | (sender == ""), "missing_sender")

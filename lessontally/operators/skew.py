@@ -5,11 +5,12 @@ Spark splits a skewed join by itself, but never the partition of a window.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lessontally.functions.conditions import all_present
 from lessontally.scratch import materialize
 
 # The number of tasks over which one key can spread.
@@ -30,23 +31,27 @@ def with_group_min(rows: DataFrame, keys: Sequence[str], value: str, name: str)
     return salted.join(lowest, [*keys, "_salt"]).drop("_salt")
 
 
-def with_previous(
-    rows: DataFrame, value: str, name: str, *, key: str, order: Sequence[str], block: Column
+def with_neighbours(
+    rows: DataFrame, value: str, *, key: str, order: Sequence[str], block: Column
 ) -> DataFrame:
-    """Add as ``name`` the ``value`` of the same key's previous row in ``order``.
+    """Add ``previous`` and ``next``: the ``value`` of the same key's adjacent rows in ``order``.
 
-    ``order`` must be unique within a key. ``block`` is a non-null value that cuts a key's ordered
-    rows into consecutive stretches, such as the hour of a timestamp. Each block is sorted on its
-    own, and only its first and last row meet those of the key's other blocks.
+    ``value`` must not be null, and ``order`` must be unique within a key. ``block`` is a non-null
+    value that cuts a key's ordered rows into consecutive stretches, such as the hour of a timestamp.
+    Each block is sorted on its own, and only its first and last row meet those of the other blocks.
     """
-    return _with_neighbour(rows, value, name, key, order, block, F.lag)
-
-
-def with_next(
-    rows: DataFrame, value: str, name: str, *, key: str, order: Sequence[str], block: Column
-) -> DataFrame:
-    """Like ``with_previous``, for the following row."""
-    return _with_neighbour(rows, value, name, key, order, block, F.lead)
+    in_block = Window.partitionBy(key, "_block").orderBy(*order)
+    blocks = rows.withColumn("_block", block).withColumns(
+        {"previous": F.lag(value).over(in_block), "next": F.lead(value).over(in_block)}
+    )
+    # The outer rows of all blocks share a null here; inner rows stay apart with their block.
+    inner_block = F.when(all_present(["previous", "next"]), F.col("_block"))
+    across_blocks = Window.partitionBy(key, "_inner_block").orderBy(*order)
+    return blocks.withColumn("_inner_block", inner_block).select(
+        *rows.columns,
+        F.coalesce("previous", F.lag(value).over(across_blocks)).alias("previous"),
+        F.coalesce("next", F.lead(value).over(across_blocks)).alias("next"),
+    )
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -62,26 +67,3 @@ def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFr
     offset = F.lit(offsets).cast("array<bigint>")[F.col("_range")]
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     return ranged.withColumn(name, offset + within).drop("_range")
-
-
-def _with_neighbour(
-    rows: DataFrame,
-    value: str,
-    name: str,
-    key: str,
-    order: Sequence[str],
-    block: Column,
-    shift: Callable[[Column], Column],
-) -> DataFrame:
-    in_block = Window.partitionBy(key, "_block").orderBy(*order)
-    is_inner = F.lag(F.lit(True)).over(in_block) & F.lead(F.lit(True)).over(in_block)
-    blocks = rows.withColumn("_block", block).withColumns(
-        {
-            "_neighbour": shift(F.struct(value)).over(in_block),
-            "_inner_block": F.when(is_inner, F.col("_block")),
-        }
-    )
-    # The outer rows of all blocks share a null here; inner rows stay apart with their block.
-    across_blocks = Window.partitionBy(key, "_inner_block").orderBy(*order)
-    neighbour = F.coalesce("_neighbour", shift(F.struct(value)).over(across_blocks))
-    return blocks.select(*rows.columns, neighbour[value].alias(name))

@@ -12,7 +12,6 @@ from lessontally.operators.constraints import (
 )
 from lessontally.operators.report import with_day_text
 from lessontally.plans import shared_sql as sql
-from lessontally.schemas import REPORT
 from lessontally.scratch import new_folder
 from lessontally.sources.report_files import read_report
 from lessontally.sources.tables import TableFolder
@@ -68,7 +67,7 @@ def report_from_exports(
     tables = TableFolder(spark, data_dir)
     loader = ExportLoader(spark, work_dir or new_folder(spark, "exports"))
     folder = loader.write_report(tables.read("learner_export"), tables.read("completion_export"))
-    return with_day_text(read_report(spark, folder).select(*REPORT.names))
+    return with_day_text(read_report(spark, folder))
 
 
 REPORT_FROM_EXPORTS_SQL = sql.report(

@@ -10,10 +10,10 @@ from lessontally.date_range import DateRange, Day
 from lessontally.jobs.report_run import Destination, MailSettings, run_report
 from lessontally.operators.report import lesson_report, with_day_text
 from lessontally.plans import shared_sql as sql
-from lessontally.schemas import REPORT
 from lessontally.scratch import new_folder
 from lessontally.sinks.report_csv import write_report_file, write_report_folder
-from lessontally.sources.report_files import ReportArchive, read_records, read_report
+from lessontally.sources.csv_records import read_records
+from lessontally.sources.report_files import ReportArchive, read_numbered_report, read_report
 from lessontally.sources.tables import TableFolder
 
 # Placeholder addresses. ``run_report`` and the ``report`` command take real ones.
@@ -26,8 +26,7 @@ def daily_report_job(
     """The nightly run for the day before: the rows of the published file, with the file's key."""
     destination = _destination(spark, work_dir)
     run = run_report(TableFolder(spark, data_dir), destination, EXAMPLE_MAIL, run_day=run_day)
-    rows = read_report(spark, run.published_path)
-    return with_day_text(rows.select(*REPORT.names, F.lit(run.object_key).alias("object_key")))
+    return with_day_text(read_report(spark, run.published_path)).withColumn("object_key", F.lit(run.object_key))
 
 
 DAILY_REPORT_JOB_SQL = f"""
@@ -48,7 +47,7 @@ def range_report_job(
     """A run on request for a range of days: the rows of the one file it publishes."""
     source, destination = TableFolder(spark, data_dir), _destination(spark, work_dir)
     run = run_report(source, destination, EXAMPLE_MAIL, run_day=run_day, start_date=start, end_date=end)
-    return with_day_text(read_report(spark, run.published_path).select(*REPORT.names))
+    return with_day_text(read_report(spark, run.published_path))
 
 
 RANGE_REPORT_JOB_SQL = sql.report("completion_date BETWEEN '2024-01-15' AND '2024-03-10'")
@@ -118,9 +117,8 @@ def report_csv_folder(spark: SparkSession, data_dir: str, *, work_dir: str | Non
     """The report over all history as a folder of files: each row with its place and its file."""
     tables = TableFolder(spark, data_dir)
     report = lesson_report(tables.learners(), tables.completions())
-    rows = read_report(spark, write_report_folder(report, work_dir or new_folder(spark, "export")))
-    file_name = F.substring_index("path", "/", -1).alias("file_name")
-    return with_day_text(rows.select("row_no", *REPORT.names, file_name))
+    folder = write_report_folder(report, work_dir or new_folder(spark, "export"))
+    return with_day_text(read_numbered_report(spark, folder))
 
 
 def _destination(

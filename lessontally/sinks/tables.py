@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Container
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lessontally.schemas import LONG, columns, conform
+from lessontally.session import writing_many_files
 from lessontally.storage import StoragePath
 
 DAY = "completion_date"
@@ -115,17 +116,16 @@ class DayTable(Table):
 
     def replace(self, rows: DataFrame) -> None:
         """Hold exactly ``rows``, which must not be computed from this table."""
-        self._writer(self._balanced(rows), "static").parquet(self.folder.uri)
+        self._write(self._balanced(rows), "static")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the days, or slices of days, that occur in ``rows``."""
-        self._writer(self._balanced(rows), "dynamic").parquet(self.folder.uri)
+        self._write(self._balanced(rows), "dynamic")
 
     def replace_days(self, rows: DataFrame, days: Container[date]) -> None:
         """Make ``days`` hold exactly ``rows``. Unlike ``overwrite``, this can empty a day."""
         written = Observation()
-        observed = self._balanced(rows).observe(written, F.collect_set(DAY).alias("days"))
-        self._writer(observed, "dynamic").parquet(self.folder.uri)
+        self._write(self._balanced(rows).observe(written, F.collect_set(DAY).alias("days")), "dynamic")
         for day in set(self._stored(days)).difference(written.get["days"]):
             self._empty().drop(DAY).write.parquet(self._day_folder(day).uri, mode="overwrite")
 
@@ -165,9 +165,10 @@ class DayTable(Table):
         return self.folder / f"{DAY}={day}"
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather quiet days into few tasks and split busy days over many."""
+        """Gather each quiet day in one task, and split each busy day over many."""
         return conform(rows, self.schema).hint("rebalance", DAY)
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        return writer.partitionBy(*self._partition_columns)
+        with writing_many_files(rows.sparkSession):
+            writer.partitionBy(*self._partition_columns).parquet(self.folder.uri)

@@ -1,74 +1,37 @@
-"""Published report files, read back in parallel.
-
-A quoted name can hold a line feed, and Spark's CSV source then has to give each file to a single
-task. Here a file is read in ordinary text splits. The quotes before a split tell whether it starts
-inside a name, which is all that is needed to find and number the records.
-"""
+"""Published report files, read back as report rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessontally import layout
-from lessontally.functions.csv_records import quote_parity, report_fields
+from lessontally.functions.csv_records import report_fields
 from lessontally.functions.text import parse_date
-
-_SPLIT = ["split_start", "path"]
+from lessontally.schemas import REPORT
+from lessontally.scratch import materialize
+from lessontally.sources.csv_records import read_records
+from lessontally.storage import literal_pattern
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the CSV files at ``path``, headers included.
-
-    Columns: ``path``; ``record``, its text; ``record_no``, its place in the file from 0; and
-    ``rows_before``, the data rows in the files of that folder whose names sort earlier.
-    """
-    lines = _numbered_lines(spark, path)
-    quoted_at_end = (F.col("starts_quoted") + F.col("parity")) % 2 == 1
-    lines = lines.join(_split_offsets(lines), _SPLIT).select(
-        *_SPLIT,
-        "line_no",
-        "line",
-        "rows_before",
-        (F.col("records_before") + _record_ends("line_no", "odd_lines_before")).alias("record_no"),
-        (quoted_at_end | (F.col("flip") == 1)).alias("is_fragment"),
-    )
-    place = ["path", "record_no", "rows_before"]
-    whole = lines.where(~F.col("is_fragment")).select(*place, F.col("line").alias("record"))
-    fragments = F.sort_array(F.collect_list(F.struct("split_start", "line_no", "line")))
-    rejoined = (
-        lines.where("is_fragment")
-        .groupBy(*place)
-        .agg(F.array_join(fragments["line"], "\n").alias("record"))
-    )
-    return whole.unionByName(rejoined)
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the report file, or folder of report files, at ``path``."""
+    return _rows(read_records(spark, literal_pattern(path))).select(*REPORT.names)
 
 
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """The report rows of the files at ``path``, each with its ``path`` and ``row_no``.
+def read_numbered_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of a folder export, each with its ``file_name`` and its ``row_no``.
 
-    ``row_no`` counts from 1 through the files of a folder in the order of their names.
+    Rows are numbered from 1 through the files in the order of their names.
     """
-    records = read_records(spark, path).where(F.col("record_no") > 0)
-    return records.select(
-        "path",
+    rows = _rows(read_records(spark, literal_pattern(folder)))
+    by_name = Window.partitionBy(F.regexp_replace("path", "[^/]*$", "")).orderBy("path")
+    rows_before = F.sum("count").over(by_name) - F.col("count")
+    offsets = rows.groupBy("path").count().select("path", rows_before.alias("rows_before"))
+    return rows.join(materialize(offsets, "file-offsets"), "path").select(
         (F.col("rows_before") + F.col("record_no")).alias("row_no"),
-        *(value.alias(name) for name, value in report_fields(F.col("record")).items()),
-    )
-
-
-def describe_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per report file at ``path``: its ``header``, its ``report_rows`` and their ``lessons``."""
-    is_header = F.col("record_no") == 0
-    lessons = report_fields(F.col("record"))["lessons_completed"]
-    return (
-        read_records(spark, path)
-        .groupBy("path")
-        .agg(
-            F.max(F.when(is_header, F.col("record"))).alias("header"),
-            F.count_if(~is_header).alias("report_rows"),
-            F.sum(F.when(is_header, 0).otherwise(lessons)).alias("lessons"),
-        )
+        *REPORT.names,
+        _file_name().alias("file_name"),
     )
 
 
@@ -76,16 +39,25 @@ class ReportArchive:
     """All report files published below one storage root and prefix."""
 
     def __init__(self, spark: SparkSession, storage_root: str, prefix: str | None = None) -> None:
+        folder = literal_pattern(f"{storage_root}/{layout.key_prefix(prefix)}")
         self._spark = spark
         self._prefix = prefix
-        self._files = f"{storage_root}/{layout.key_prefix(prefix)}/[0-9]*/{layout.REPORT_NAME}_*.csv"
+        self._files = f"{folder}/????-??-??/{layout.REPORT_NAME}_????-??-??_????-??-??.csv"
 
     def inventory(self) -> DataFrame:
-        """Per file: ``object_key``, ``header``, ``report_rows`` and ``lessons``."""
-        name = F.substring_index("path", "/", -1)
-        key = layout.object_key_column(F.lit(self._prefix), _key_date(1), name)
-        return describe_files(self._spark, self._files).select(
-            key.alias("object_key"), "header", "report_rows", "lessons"
+        """Per file: its ``object_key``, its ``header``, its ``report_rows`` and their ``lessons``."""
+        is_header = F.col("record_no") == 0
+        lessons = report_fields(F.col("record"))["lessons_completed"]
+        key = layout.object_key_column(F.lit(self._prefix), _key_date(1), _file_name())
+        return (
+            read_records(self._spark, self._files)
+            .groupBy("path")
+            .agg(
+                F.max(F.when(is_header, F.col("record"))).alias("header"),
+                F.count_if(~is_header).alias("report_rows"),
+                F.sum(F.when(is_header, 0).otherwise(lessons)).alias("lessons"),
+            )
+            .select(key.alias("object_key"), "header", "report_rows", "lessons")
         )
 
     def latest_rows(self) -> DataFrame:
@@ -95,7 +67,7 @@ class ReportArchive:
         Of two uploads on one day, the file written last wins.
         """
         files = self._spark.read.format("binaryFile").load(self._files)
-        covered = files.select(
+        covered = files.select(F.col("_metadata.file_path").alias("path"), "modificationTime").select(
             F.struct(_key_date(1).alias("upload_day"), "modificationTime", "path").alias("upload"),
             F.explode(F.sequence(_key_date(2), _key_date(3))).alias("completion_date"),
         )
@@ -104,66 +76,17 @@ class ReportArchive:
             .agg(F.max("upload").alias("upload"))
             .select("completion_date", "upload.path", "upload.upload_day")
         )
-        return (
-            read_report(self._spark, self._files)
-            .join(latest, ["path", "completion_date"])
-            .select("user_name", "lessons_completed", "completion_date", "upload_day")
-        )
+        rows = _rows(read_records(self._spark, self._files))
+        return rows.join(latest, ["path", "completion_date"]).select(*REPORT.names, "upload_day")
 
 
-def _key_date(group: int) -> Column:
-    return parse_date(F.regexp_extract("path", layout.KEY_PATTERN, group))
+def _rows(records: DataFrame) -> DataFrame:
+    return records.where(F.col("record_no") > 0).withColumns(report_fields(F.col("record")))
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with their place in their split and the parity of the split's quotes up to their end."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
-    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
-    return (
-        lines.withColumn("flip", quote_parity(F.col("line")))
-        .withColumns(
-            {
-                "line_no": F.row_number().over(in_split) - 1,
-                "parity": _sum_through(F.col("flip"), in_split) % 2,
-            }
-        )
-        .withColumn("odd_lines_before", _sum_before(F.col("parity"), in_split))
-    )
-
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1)
 
-def _split_offsets(lines: DataFrame) -> DataFrame:
-    """One row per split: whether it starts inside quotes, and how much comes before it."""
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.count("*").alias("lines"),
-        F.sum("parity").alias("odd_lines"),
-        F.sum("flip").alias("flips"),
-    )
-    in_file = Window.partitionBy("path").orderBy("split_start")
-    in_folder = Window.partitionBy(F.regexp_replace("path", "[^/]*$", "")).orderBy("path", "split_start")
-    records = _record_ends("lines", "odd_lines")
-    rows = records - (F.col("split_start") == 0).cast("int")
-    return splits.withColumn("starts_quoted", _sum_before(F.col("flips"), in_file) % 2).select(
-        *_SPLIT,
-        "starts_quoted",
-        _sum_before(records, in_file).alias("records_before"),
-        (_sum_before(rows, in_folder) - _sum_before(rows, in_file)).alias("rows_before"),
-    )
 
-
-def _record_ends(lines: str, odd_lines: str) -> Column:
-    """How many of a split's first ``lines`` end outside quotes, if ``odd_lines`` have odd parity."""
-    even_lines = F.col(lines) - F.col(odd_lines)
-    return F.when(F.col("starts_quoted") == 1, F.col(odd_lines)).otherwise(even_lines)
-
-
-def _sum_through(value: Column, order: WindowSpec) -> Column:
-    return F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-
-def _sum_before(value: Column, order: WindowSpec) -> Column:
-    return _sum_through(value, order) - value
+def _key_date(group: int) -> Column:
+    return parse_date(F.regexp_extract("path", layout.KEY_PATTERN, group))

@@ -5,15 +5,22 @@ This is the only module that calls Hadoop's classes directly.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
 
 
+def literal_pattern(path: str) -> str:
+    """``path`` as Spark's readers need it to match only itself; they take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class StoragePath:
     """A file or folder named by a path or URI such as ``s3a://bucket/reports``."""
 
@@ -77,7 +84,7 @@ class StoragePath:
         draft = pieces[0].parent / f"assembled-{uuid.uuid4().hex}"
         if draft._can_link_blocks():
             draft._create().close()
-            paths = self._java_array(self._hadoop.fs.Path, [piece._path for piece in pieces])
+            paths = self._java_array(self._hadoop("fs.Path"), [piece._path for piece in pieces])
             draft._fs.concat(draft._path, paths)
         else:
             draft._stream_from(pieces)
@@ -105,15 +112,15 @@ class StoragePath:
             draft._move_over(self)
 
     def _move_over(self, target: StoragePath) -> None:
-        rename = self._hadoop.fs.Options.Rename
-        context = self._hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._settings)
+        rename = self._hadoop("fs.Options$Rename")
+        context = self._hadoop("fs.FileContext").getFileContext(self._fs.getUri(), self._settings)
         context.rename(self._path, target._path, self._java_array(rename, [rename.OVERWRITE]))
 
     def _stream_from(self, sources: Sequence[StoragePath]) -> None:
         with closing(self._create()) as output:
             for source in sources:
                 with closing(source._fs.open(source._path)) as stream:
-                    self._hadoop.io.IOUtils.copyBytes(stream, output, _COPY_BUFFER_BYTES)
+                    self._hadoop("io.IOUtils").copyBytes(stream, output, _COPY_BUFFER_BYTES)
 
     def _can_link_blocks(self) -> bool:
         return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
@@ -126,19 +133,18 @@ class StoragePath:
         array[:] = items
         return array
 
-    @property
-    def _hadoop(self):
-        return self.spark._jvm.org.apache.hadoop
+    def _hadoop(self, class_name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{class_name}")
 
     @property
     def _settings(self):
         return self.spark._jsc.hadoopConfiguration()
 
-    @property
+    @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return self._hadoop("fs.Path")(self.uri)
 
-    @property
+    @cached_property
     def _fs(self):
         file_system = self._path.getFileSystem(self._settings)
         # The local file system would put a checksum file beside every published report.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lessontally.functions.bitmaps import lesson_bits, lesson_count, lesson_word
 from lessontally.functions.conditions import message_fault
 from lessontally.operators.learners import active_learners
 from lessontally.operators.report import total_by_name
@@ -18,20 +19,20 @@ from lessontally.streaming.job import start_batches
 _SECONDS_PER_DAY = 24 * 60 * 60
 
 
-def closed_user_days(accepted: DataFrame, late_days: int) -> DataFrame:
-    """A stream of distinct ``lessons`` per user and day, each emitted once its day has closed.
+def closed_lesson_sets(accepted: DataFrame, late_days: int) -> DataFrame:
+    """A stream of lesson ``bits`` per user, day and word, each emitted once its day has closed.
 
     No message may be more than ``late_days`` late. A day closes, and its state is dropped, when a
-    message dated ``late_days`` + 2 days after it has been seen.
+    message dated ``late_days`` + 2 days after it has been seen. Setting a bit twice changes nothing,
+    so repeats need no state of their own.
     """
     # Event time is the day's noon in UTC, whatever the session's time zone.
     noon = F.unix_date("completion_date").cast("bigint") * _SECONDS_PER_DAY + _SECONDS_PER_DAY // 2
     return (
-        accepted.select(*COMPLETION_KEY, F.timestamp_seconds(noon).alias("noon"))
+        accepted.withColumn("noon", F.timestamp_seconds(noon))
         .withWatermark("noon", f"{late_days + 1} days")
-        .dropDuplicates([*COMPLETION_KEY, "noon"])
-        .groupBy(F.window("noon", "1 day"), "user_id", "completion_date")
-        .agg(F.count("*").alias("lessons"))
+        .groupBy(F.window("noon", "1 day"), "user_id", "completion_date", lesson_word())
+        .agg(lesson_bits())
         .drop("window")
     )
 
@@ -56,7 +57,7 @@ class ClosedDayReport:
         """Start or resume the two queries, one for each table."""
         judged = feed.withColumn("reason", message_fault(COMPLETION_KEY, self._late_days))
         accepted = F.col("reason").isNull()
-        closed = closed_user_days(judged.where(accepted), self._late_days)
+        closed = closed_lesson_sets(judged.where(accepted), self._late_days)
         return [
             start_batches(closed, self._add_days, f"{self._checkpoints}/report", every),
             start_batches(
@@ -64,6 +65,7 @@ class ClosedDayReport:
             ),
         ]
 
-    def _add_days(self, user_days: DataFrame, batch_id: int) -> None:
+    def _add_days(self, closed: DataFrame, batch_id: int) -> None:
         # A day closes for all users in the same batch, so a repeated batch rewrites whole days.
+        user_days = closed.groupBy("user_id", "completion_date").agg(lesson_count().alias("lessons"))
         self.report.overwrite(total_by_name(user_days, active_learners(self._learners())))

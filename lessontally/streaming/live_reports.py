@@ -13,17 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lessontally.functions.bitmaps import lesson_bits, lesson_count, lesson_word, merged_bits
 from lessontally.jobs.replicas import LearnerReplica
 from lessontally.operators.completions import countable, of_users
 from lessontally.operators.learners import active_learners
 from lessontally.operators.report import total_by_name
-from lessontally.schemas import COMPLETION_KEY, DATE, LONG, REPORT, TEXT, UTC_TIME, columns
+from lessontally.schemas import DATE, LONG, REPORT, TEXT, UTC_TIME, columns
 from lessontally.sinks.tables import DayTable, days_of
 from lessontally.streaming.job import start_batches
 
-SEEN = columns(
-    user_id=LONG, lesson_id=LONG, completion_date=DATE, last_received_at=UTC_TIME, batch_id=LONG
-)
+SEEN = columns(user_id=LONG, completion_date=DATE, word=LONG, bits=LONG, received_at=UTC_TIME, batch_id=LONG)
 USER_DAYS = columns(user_id=LONG, completion_date=DATE, lessons=LONG)
 USER_COUNTS = columns(
     user_id=LONG, user_name=TEXT, completion_date=DATE, lessons=LONG, last_received_at=UTC_TIME
@@ -38,16 +37,21 @@ class SeenCompletions:
 
     def add(self, messages: DataFrame, batch_id: int) -> set[date]:
         """Note the completions in ``messages`` and return their days."""
-        messages = countable(messages).withColumnRenamed("received_at", "last_received_at")
-        self._table.overwrite(_last_arrivals(messages).withColumn("batch_id", F.lit(batch_id)))
+        messages = countable(messages)
+        sets = messages.groupBy("user_id", "completion_date", lesson_word()).agg(
+            lesson_bits(), F.max("received_at").alias("received_at")
+        )
+        self._table.overwrite(sets.withColumn("batch_id", F.lit(batch_id)))
         return days_of(messages)
 
     def user_days(self, days: set[date]) -> DataFrame:
         """Per user and each of ``days``: distinct ``lessons`` and ``last_received_at``."""
         return (
-            _last_arrivals(self._table.read_days(days))
+            self._table.read_days(days)
+            .groupBy("user_id", "completion_date", "word")
+            .agg(merged_bits(), F.max("received_at").alias("received_at"))
             .groupBy("user_id", "completion_date")
-            .agg(F.count("*").alias("lessons"), F.max("last_received_at").alias("last_received_at"))
+            .agg(lesson_count().alias("lessons"), F.max("received_at").alias("last_received_at"))
         )
 
 
@@ -104,7 +108,3 @@ class LiveReport:
         days = new_days | revised_days
         rows = total_by_name(self._user_days.read_days(days), active_learners(self._users.read()))
         self.report.replace_days(rows, days)
-
-
-def _last_arrivals(completions: DataFrame) -> DataFrame:
-    return completions.groupBy(*COMPLETION_KEY).agg(F.max("last_received_at").alias("last_received_at"))
