@@ -1 +1,4 @@
-"""Batch jobs: operators joined to sinks, each safe to run again after a stop."""
+"""Batch jobs: operators joined to sinks, each safe to run again after a stop.
+
+Every job keeps to a folder of its own inside the ``work_dir`` it is given, so jobs can share one.
+"""

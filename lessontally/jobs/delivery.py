@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessontally import layout
@@ -18,7 +18,7 @@ from lessontally.sinks.subscription_files import RECEIPTS, write_subscription_fi
 from lessontally.sinks.tables import SnapshotTable
 from lessontally.storage import StoragePath
 
-FILES = columns(*RECEIPTS, attachment_uri=TEXT, bucket_name=TEXT, object_key=TEXT, upload_status=TEXT)
+FILES = columns(*RECEIPTS, bucket_name=TEXT, object_key=TEXT, upload_status=TEXT)
 
 PUBLISHED = "published"
 UPLOAD_FAILED = "failed"
@@ -73,8 +73,7 @@ class DailyDelivery:
 
     def queue_mail(self, subscriptions: DataFrame) -> None:
         """Queue one message per subscription with sound mail settings, and note why others get none."""
-        saved = self.files.read().select("subscription_id", "attachment_uri")
-        mail = compose_mail(subscriptions).join(saved, "subscription_id", "left")
+        mail = compose_mail(subscriptions).withColumn("attachment_uri", self._attachment_uri())
         self.outbox.queue(mail)
         self.outbox.record_rejections(mail)
 
@@ -92,22 +91,24 @@ class DailyDelivery:
         """Where each subscription's file goes, or the ``obstacle`` that rules out its upload."""
         if not storage_root.endswith("://"):
             storage_root = StoragePath(self._spark, storage_root).qualified() + "/"
-        own_file = F.concat_ws("/", F.col("subscription_id").cast("string"), F.lit(self._file_name))
-        key = layout.object_key_column(F.col("key_prefix"), F.lit(self._upload_day), own_file)
+        key = layout.object_key_column(F.col("key_prefix"), F.lit(self._upload_day), self._own_file())
+        key_parts = F.array_remove(F.split(key, "/"), "")
         bucket = F.col("bucket_name")
         # Clients type these settings, so they must not be able to point outside their bucket.
         obstacle = (
             F.when(bucket.isNull() | (bucket == ""), "no_bucket")
             .when(~bucket.rlike(r"\A[A-Za-z0-9][A-Za-z0-9._-]*\z"), "bad_bucket")
-            .when(F.array_contains(F.split(key, "/"), ".."), "bad_prefix")
+            .when(F.array_contains(key_parts, ".."), "bad_prefix")
         )
-        uploads = F.col("obstacle").isNull()
-        stored_key = F.array_join(F.array_remove(F.split(key, "/"), ""), "/")
-        return subscriptions.withColumn("obstacle", obstacle).select(
-            "subscription_id",
-            "obstacle",
-            "bucket_name",
-            F.when(uploads, stored_key).alias("object_key"),
-            F.when(uploads, F.concat(F.lit(storage_root), bucket, F.lit("/"), stored_key)).alias("upload_uri"),
-            F.concat(F.lit(self._saved_files.qualified() + "/"), own_file).alias("attachment_uri"),
+        return (
+            subscriptions.withColumn("obstacle", obstacle)
+            .withColumn("object_key", F.when(F.col("obstacle").isNull(), F.array_join(key_parts, "/")))
+            .withColumn("upload_uri", F.concat(F.lit(storage_root), bucket, F.lit("/"), "object_key"))
+            .withColumn("attachment_uri", self._attachment_uri())
         )
+
+    def _own_file(self) -> Column:
+        return F.concat(F.col("subscription_id").cast("string"), F.lit(f"/{self._file_name}"))
+
+    def _attachment_uri(self) -> Column:
+        return F.concat(F.lit(f"{self._saved_files.qualified()}/"), self._own_file())

@@ -8,9 +8,9 @@ from lessontally import schemas
 from lessontally.operators.exports import (
     check_completion_lines,
     check_learner_rows,
+    faulty_lines,
     final_records,
     line_outcomes,
-    rejected_lines,
 )
 from lessontally.operators.report import lesson_report
 from lessontally.schemas import COMPLETIONS, LEARNERS, LONG, TEXT, columns
@@ -19,13 +19,14 @@ from lessontally.sinks.tables import DayTable, FlatTable
 
 
 class ExportLoader:
-    """Typed tables and quarantines below ``root``.
+    """Typed tables and quarantines below ``work_dir``.
 
     A load takes a whole export and replaces the last one, so running it again adds no rows. Every
     stored row keeps the ``line_id`` that it came from.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, work_dir: str) -> None:
+        root = f"{work_dir}/export_loads"
         self._root = root
         self.learners = FlatTable(spark, f"{root}/learners", columns(*LEARNERS, line_id=LONG))
         self.completions = DayTable(spark, f"{root}/completions", columns(*COMPLETIONS, line_id=LONG))
@@ -56,10 +57,10 @@ class ExportLoader:
 
     def _screen_learners(self, export: DataFrame) -> DataFrame:
         checked = check_learner_rows(export)
-        self.learner_quarantine.replace(rejected_lines(checked))
+        self.learner_quarantine.replace(faulty_lines(checked))
         return checked
 
     def _screen_completions(self, export: DataFrame) -> DataFrame:
         checked = check_completion_lines(export)
-        self.completion_quarantine.replace(rejected_lines(checked))
+        self.completion_quarantine.replace(faulty_lines(checked))
         return checked

@@ -28,7 +28,8 @@ class CompletionExtract:
     rising order: a row that turns up later with a lower id than the bookmark is not seen.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, work_dir: str) -> None:
+        root = f"{work_dir}/completion_extract"
         schema = columns(*COMPLETIONS, run_no=INT)
         self.table = DayTable(spark, f"{root}/completions", schema, slice_column="run_no")
         self._bookmark = self.table.folder / "_bookmark.json"
@@ -54,7 +55,8 @@ class CompletionExtract:
 class CompletionReplica:
     """The latest record of every completion, seeded from the source and updated from the feed."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, work_dir: str) -> None:
+        root = f"{work_dir}/completion_replica"
         self.table = DayTable(spark, f"{root}/completions", columns(*COMPLETIONS, seeded_id=LONG))
         self.quarantine = FlatTable(spark, f"{root}/quarantine", COMPLETION_FEED)
 
@@ -83,7 +85,8 @@ class CompletionReplica:
 class LearnerReplica:
     """The user table, seeded from the source and updated from its change log."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, work_dir: str) -> None:
+        root = f"{work_dir}/learner_replica"
         self.table = SnapshotTable(spark, f"{root}/learners", LEARNER_VERSIONS)
 
     def seed(self, learners: DataFrame) -> None:

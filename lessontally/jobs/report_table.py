@@ -17,9 +17,10 @@ FINISHED_DAYS = columns(report_date=DATE, attempt=INT, report_rows=LONG, lessons
 
 
 class ReportTable:
-    """The day-partitioned ``report`` below ``root``, and the record of its ``finished_days``."""
+    """The day-partitioned ``report`` below ``work_dir``, and the record of its ``finished_days``."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, work_dir: str) -> None:
+        root = f"{work_dir}/report_table"
         self.report = DayTable(spark, f"{root}/report", REPORT)
         self.finished_days = FlatTable(spark, f"{root}/finished_days", FINISHED_DAYS)
 

@@ -31,10 +31,11 @@ def weekly_forecast(subscriptions: DataFrame, totals: DataFrame, cutoff: date) -
     weeks_ago = F.floor(F.datediff(F.lit(cutoff), "completion_date") / 7)
     all_weights = sum(_WEEKLY_DECAY**week for week in range(HISTORY_DAYS // 7))
     lessons = F.col("lessons")
+    by_weekday = (sum_where(F.weekday("completion_date") == day, lessons) for day in _WEEKDAYS)
     profiles = history.groupBy("subscription_id").agg(
         (F.sum(lessons * F.pow(F.lit(_WEEKLY_DECAY), weeks_ago)) / all_weights).alias("level"),
         F.sum(lessons).alias("lessons"),
-        F.array(*(sum_where(F.weekday("completion_date") == day, lessons) for day in _WEEKDAYS)).alias("by_weekday"),
+        F.array(*by_weekday).alias("by_weekday"),
     )
     profiles = materialize(profiles, "volume-profiles")
 

@@ -74,3 +74,37 @@ def status_values(learners: DataFrame, completions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("users"), F.sum(F.zeroifnull("completions")).alias("completions"))
         .select(status, verdict.alias("verdict"), "users", "completions")
     )
+
+
+def roster_entries(subscriptions: DataFrame, rosters: DataFrame, learners: DataFrame) -> DataFrame:
+    """Per subscription, how its roster rows divide into blank, repeated, unknown, inactive and active.
+
+    Subscriptions without a roster are listed too, and so are rosters that are no longer ``subscribed``.
+    """
+    users = learners.select("user_id", is_active(F.col("active_status")).alias("active"))
+    named, active, copies = F.col("user_id").isNotNull(), F.col("active"), F.col("count")
+    tallies = (
+        rosters.groupBy("subscription_id", "user_id")
+        .count()
+        .join(users, "user_id", "left")
+        .groupBy("subscription_id")
+        .agg(
+            F.sum(copies).alias("entries"),
+            sum_where(~named, copies).alias("blank_entries"),
+            sum_where(named, copies - 1).alias("repeated_entries"),
+            F.count_if(named & active.isNull()).alias("unknown_users"),
+            F.count_if(~active).alias("inactive_users"),
+            F.count_if(active).alias("active_users"),
+        )
+    )
+    subscribed = subscriptions.select("subscription_id", F.lit(True).alias("subscribed"))
+    return subscribed.join(tallies, "subscription_id", "full").fillna(0).fillna(False)
+
+
+def unlisted_activity(
+    subscriptions: DataFrame, rosters: DataFrame, learners: DataFrame, completions: DataFrame
+) -> DataFrame:
+    """Active users with completions whom no current subscription lists, so that no client sees them."""
+    listed = rosters.join(subscriptions, "subscription_id", "left_semi").select("user_id").distinct()
+    unlisted = active_learners(learners).join(listed, "user_id", "left_anti")
+    return unlisted.join(user_totals(completions), "user_id").drop("source_rows")

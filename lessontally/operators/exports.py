@@ -60,9 +60,9 @@ def is_rejected() -> Column:
     return ~F.col("fault").isin(*HARMLESS_FAULTS)
 
 
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The lines to repair, with their raw values and their ``reason``."""
-    return checked.where(is_rejected()).drop("record").withColumnRenamed("fault", "reason")
+def faulty_lines(checked: DataFrame) -> DataFrame:
+    """The lines without a record, with their raw values and their ``reason``."""
+    return checked.where(F.col("fault").isNotNull()).drop("record").withColumnRenamed("fault", "reason")
 
 
 def final_records(checked: DataFrame, schema: StructType) -> DataFrame:

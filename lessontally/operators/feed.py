@@ -48,7 +48,8 @@ def discrepancies(completions: DataFrame, feed: DataFrame, window: DateRange) ->
     """
     feed = feed.where(F.col("completion_id").isNotNull())
     lowest, highest = feed.where(window.covers()).agg(F.min("completion_id"), F.max("completion_id")).first()
-    source = completions.where(window.covers() | F.col("completion_id").between(F.lit(lowest), F.lit(highest)))
+    in_id_range = F.col("completion_id").between(F.lit(lowest), F.lit(highest))
+    source = completions.where(window.covers() | in_id_range)
     sent = (
         feed.select("message_id", "completion_id", *COMPLETION_KEY)
         .distinct()

@@ -90,7 +90,8 @@ def _collapse_ranges(edges: DataFrame) -> DataFrame:
             is_leaf = nodes[roots] != nodes
             yield pa.record_batch({"high": nodes[is_leaf], "low": nodes[roots][is_leaf]})
 
-    ranges = edges.select("high", "low").repartitionByRange("low", "high")
+    # Sorting makes a retried task see the same chunks, and so emit the same edges.
+    ranges = edges.select("high", "low").repartitionByRange("low", "high").sortWithinPartitions("low", "high")
     return ranges.mapInArrow(collapse, ranges.schema).distinct()
 
 

@@ -74,18 +74,20 @@ def heavy_keys(rows: DataFrame, key_columns: Sequence[str], share: float) -> Dat
     keeps the error below a quarter of ``share``, and the cut lies midway between the two bounds.
     """
     tracked, listed = F.lit(math.ceil(14 / share)), F.lit(math.ceil(2 / share))
-    partial = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.count("*").alias("total"),
-        *(F.call_function("approx_top_k_accumulate", F.col(key), tracked).alias(key) for key in key_columns),
+    sketches = (
+        F.call_function("approx_top_k_accumulate", F.col(key), tracked).alias(key) for key in key_columns
     )
-    merged = partial.agg(
-        F.sum("total").alias("total"),
-        *(F.call_function("approx_top_k_combine", F.col(key), tracked).alias(key) for key in key_columns),
-    )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), listed)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
-        merged.unpivot("total", list(key_columns), "key_name", "sketch")
-        .select("total", "key_name", F.inline(top).alias("key_value", "estimated_rows"))
-        .where(F.col("estimated_rows") >= 0.75 * share * F.col("total"))
-        .drop("total")
+        rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.count("*").alias("rows"), *sketches)
+        .unpivot("rows", list(key_columns), "key_name", "sketch")
+        .groupBy("key_name")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.call_function("approx_top_k_estimate", merged, listed).alias("top"),
+        )
+        .select("rows", "key_name", F.inline("top").alias("key_value", "estimated_rows"))
+        .where(F.col("estimated_rows") >= 0.75 * share * F.col("rows"))
+        .drop("rows")
     )

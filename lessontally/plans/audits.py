@@ -137,3 +137,44 @@ RESTATE_LATE_DAYS_SQL = f"""
     WHERE completion_date BETWEEN '2024-03-11' AND '2024-04-07'
     GROUP BY ALL HAVING corrected > reported
 """
+
+
+def roster_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a subscription's report is short or empty: what its roster's entries really stand for."""
+    tables = TableFolder(spark, data_dir)
+    subscriptions, rosters = tables.read("report_subscriptions"), tables.read("report_rosters")
+    return audits.roster_entries(subscriptions, rosters, tables.learners())
+
+
+ROSTER_HEALTH_SQL = """
+    SELECT subscription_id, count(subscribed) > 0 AS subscribed, count(entry) AS entries,
+           count(entry) - count(user_id) AS blank_entries,
+           count(user_id) - count(DISTINCT user_id) AS repeated_entries,
+           count(DISTINCT user_id) FILTER (active_status IS NULL) AS unknown_users,
+           count(DISTINCT user_id) FILTER (lower(active_status) <> 'active') AS inactive_users,
+           count(DISTINCT user_id) FILTER (lower(active_status) = 'active') AS active_users
+    FROM (SELECT subscription_id, true AS subscribed FROM report_subscriptions)
+    FULL JOIN (SELECT *, true AS entry FROM report_rosters) USING (subscription_id)
+    LEFT JOIN learners USING (user_id)
+    GROUP BY 1
+"""
+
+
+def unreported_learners(
+    spark: SparkSession, data_dir: str, *, start: Day = "2024-03-01", end: Day = "2024-03-31"
+) -> DataFrame:
+    """Active learners whose lessons reach no client, because no current subscription lists them."""
+    tables = TableFolder(spark, data_dir)
+    subscriptions, rosters = tables.read("report_subscriptions"), tables.read("report_rosters")
+    completions = tables.completions(DateRange(start, end))
+    return audits.unlisted_activity(subscriptions, rosters, tables.learners(), completions)
+
+
+UNREPORTED_LEARNERS_SQL = f"""
+    SELECT user_id, user_name, count(*) AS completions,
+           min(completion_date) AS first_date, max(completion_date) AS last_date
+    FROM {sql.DISTINCT_COMPLETIONS} JOIN {sql.ACTIVE} USING (user_id)
+    WHERE completion_date BETWEEN '2024-03-01' AND '2024-03-31'
+      AND user_id NOT IN (SELECT user_id FROM {sql.MEMBERS} JOIN report_subscriptions USING (subscription_id))
+    GROUP BY ALL
+"""

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lessontally import layout
 from lessontally.date_range import DateRange, Day
 from lessontally.jobs.delivery import DailyDelivery
-from lessontally.operators.mail import address_items, compose_mail, recipient_verdicts
+from lessontally.operators.mail import address_items, recipient_verdicts
 from lessontally.operators.rosters import attachment_texts, roster_report
 from lessontally.plans import shared_sql as sql
 from lessontally.scratch import new_folder
-from lessontally.sinks.outbox import Outbox
 from lessontally.sources.tables import TableFolder
 
 
@@ -63,14 +58,10 @@ VALIDATE_ADDRESSES_SQL = f"""
 def delivery_outbox(
     spark: SparkSession, data_dir: str, *, day: Day = "2024-03-14", work_dir: str | None = None
 ) -> DataFrame:
-    """Queue the mail about one day's report for every subscription, or record why none can go."""
-    window, root = DateRange.ending(day), work_dir or new_folder(spark, "delivery")
-    name = layout.file_name(window)
-    mail = compose_mail(TableFolder(spark, data_dir).read("report_subscriptions"))
-    outbox = Outbox(spark, f"{root}/outbox", window.end + timedelta(days=1), name)
-    outbox.queue(mail.withColumn("attachment_uri", F.lit(f"{root}/reports/{name}")))
-    outbox.record_rejections(mail)
-    return outbox.read().drop("attachment_uri")
+    """The mail step of the daily delivery on its own: who gets a message, and why others do not."""
+    delivery = DailyDelivery(spark, work_dir or new_folder(spark, "delivery"), day)
+    delivery.queue_mail(TableFolder(spark, data_dir).read("report_subscriptions"))
+    return delivery.outbox.read().drop("attachment_uri")
 
 
 DELIVERY_OUTBOX_SQL = rf"""

@@ -26,7 +26,8 @@ def daily_report_job(
     """The nightly run for the day before: the rows of the published file, with the file's key."""
     destination = _destination(spark, work_dir)
     run = run_report(TableFolder(spark, data_dir), destination, EXAMPLE_MAIL, run_day=run_day)
-    return with_day_text(read_report(spark, run.published_path)).withColumn("object_key", F.lit(run.object_key))
+    rows = with_day_text(read_report(spark, run.published_path))
+    return rows.withColumn("object_key", F.lit(run.object_key))
 
 
 DAILY_REPORT_JOB_SQL = f"""

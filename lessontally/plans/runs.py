@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lessontally.jobs.run_requests import RunReports
 from lessontally.operators.report import with_day_text
-from lessontally.operators.runs import schedule_gaps, surviving_uploads, with_windows
+from lessontally.operators.runs import outdated_runs, schedule_gaps, surviving_uploads, with_windows
 from lessontally.plans import shared_sql as sql
 from lessontally.scratch import new_folder
 from lessontally.sources.tables import TableFolder
@@ -78,3 +78,27 @@ MISSED_SCHEDULE_DAYS_SQL = """
     SELECT subscription_id, min(day) AS gap_start, max(day) AS gap_end, count(*)::INT AS missed_days
     FROM missed GROUP BY subscription_id, gap
 """
+
+
+def runs_to_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered reports that late completions have made wrong, each with the range to rerun."""
+    tables = TableFolder(spark, data_dir)
+    runs, rosters = tables.read("report_runs"), tables.read("report_rosters")
+    return outdated_runs(runs, rosters, tables.learners(), tables.read("completion_feed"))
+
+
+RUNS_TO_REPEAT_SQL = f"""
+    WITH arrivals AS (
+        SELECT subscription_id, user_id, lesson_id, completion_date, min(received_at) AS received_at
+        FROM {sql.COUNTABLE_FEED} JOIN {sql.ACTIVE} USING (user_id) JOIN {sql.MEMBERS} USING (user_id)
+        GROUP BY ALL
+    ), last_chances AS (
+        FROM arrivals JOIN {sql.RUN_WINDOWS} USING (subscription_id)
+        WHERE completion_date BETWEEN window_start AND window_end
+        QUALIFY 1 = row_number() OVER (PARTITION BY subscription_id, user_id, lesson_id, completion_date
+                                       ORDER BY started_at DESC, run_id DESC)
+    )
+    SELECT run_id, subscription_id, count(*) AS missed_completions,
+           min(completion_date) AS rerun_start, max(completion_date) AS rerun_end
+    FROM last_chances WHERE received_at > started_at GROUP BY ALL
+"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,21 +35,17 @@ def build_session(
 
 
 @contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` to the session for the length of the block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+def writing_many_files(spark: SparkSession) -> Iterator[None]:
+    """Keep even a small shuffle spread over all cores, where files cost more than their bytes.
+
+    A session that sets its own minimum partition size is left alone.
+    """
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, "1k")
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-def writing_many_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep even a small shuffle spread over all cores, where the files cost more than their bytes."""
-    return overridden(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+        spark.conf.unset(setting)

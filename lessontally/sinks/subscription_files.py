@@ -7,16 +7,17 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import groupby
-from operator import itemgetter
+from itertools import chain, groupby, pairwise
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lessontally import layout
 from lessontally.functions.csv_records import report_record
@@ -49,16 +50,9 @@ def write_subscription_files(targets: DataFrame, reports: DataFrame) -> DataFram
     )
 
 
-def _file_writer():
+def _file_writer() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The function that tasks run. As a closure it is sent by value and needs nothing installed."""
-    receipt_schema = pa.schema(
-        {
-            "subscription_id": pa.int64(),
-            "report_rows": pa.int64(),
-            "lessons": pa.int64(),
-            "upload_error": pa.string(),
-        }
-    )
+    receipt_schema = to_arrow_schema(RECEIPTS)
 
     def locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
         scheme, _, rest = uri.partition(":")
@@ -84,22 +78,27 @@ def _file_writer():
             return str(error)
         return None
 
-    def deliver(rows: Iterator[dict]) -> dict:
-        head = next(rows)
-        receipt = {"subscription_id": head["subscription_id"], "report_rows": 0, "lessons": 0}
-        with replacing(head["attachment_uri"]) as stream:
-            stream.write(f"{head['record']}\n".encode())
-            for row in rows:
-                stream.write(f"{row['record']}\n".encode())
-                receipt["report_rows"] += 1
-                receipt["lessons"] += row["lessons_completed"]
-        if head["upload_uri"] is not None:
-            receipt["upload_error"] = upload(head["attachment_uri"], head["upload_uri"])
-        return receipt
+    def deliver(slices: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+        first = next(slices)
+        (receipt,) = first[:1].to_pylist()
+        receipt.update(report_rows=0, lessons=0)
+        with replacing(receipt["attachment_uri"]) as stream:
+            for lines in chain([first], slices):
+                stream.write(("\n".join(lines["record"].to_pylist()) + "\n").encode())
+                counts = lines["lessons_completed"].drop_null().to_numpy()
+                receipt["report_rows"] += len(counts)
+                receipt["lessons"] += counts.sum()
+        if receipt["upload_uri"] is not None:
+            receipt["upload_error"] = upload(receipt["attachment_uri"], receipt["upload_uri"])
+        return pa.RecordBatch.from_pylist([receipt], receipt_schema)
+
+    def cut_between_subscriptions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, starts = np.unique(batch["subscription_id"], return_index=True)
+            yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, group in groupby(rows, itemgetter("subscription_id")):
-            yield pa.RecordBatch.from_pylist([deliver(group)], receipt_schema)
+        slices = cut_between_subscriptions(batches)
+        return (deliver(group) for _, group in groupby(slices, lambda lines: lines["subscription_id"][0]))
 
     return write_files

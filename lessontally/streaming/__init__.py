@@ -1 +1 @@
-"""Structured Streaming jobs. Each keeps its tables and its checkpoint below one root folder."""
+"""Structured Streaming jobs, each with its tables and checkpoint in its own folder of ``work_dir``."""

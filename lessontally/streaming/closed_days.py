@@ -45,8 +45,9 @@ class ClosedDayReport:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, learners: Callable[[], DataFrame], late_days: int = 1
+        self, spark: SparkSession, work_dir: str, learners: Callable[[], DataFrame], late_days: int = 1
     ) -> None:
+        root = f"{work_dir}/closed_days"
         self._checkpoints = f"{root}/checkpoints"
         self._learners = learners
         self._late_days = late_days

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lessontally.functions.conditions import message_fault
-from lessontally.operators.exports import check_completion_lines, file_tallies, rejected_lines
+from lessontally.operators.exports import check_completion_lines, faulty_lines, file_tallies, is_rejected
 from lessontally.schemas import (
     COMPLETION_FEED,
     COMPLETION_KEY,
@@ -33,7 +33,8 @@ class FeedIngest:
     That limit also bounds the number of stored days that one day's messages can rewrite.
     """
 
-    def __init__(self, spark: SparkSession, root: str, late_days: int = 7) -> None:
+    def __init__(self, spark: SparkSession, work_dir: str, late_days: int = 7) -> None:
+        root = f"{work_dir}/feed_ingest"
         self._checkpoint = f"{root}/checkpoint"
         self._late_days = late_days
         self.completions = DayTable(
@@ -61,7 +62,8 @@ class ExportIngest:
     The stream needs ``file_name`` and ``raw_line``. Lines are taken as they come, repeats included.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, work_dir: str) -> None:
+        root = f"{work_dir}/export_ingest"
         self._checkpoint = f"{root}/checkpoint"
         self._tallies = BatchTable(spark, f"{root}/ledger", FILE_TALLIES)
         self.completions = DayTable(
@@ -91,7 +93,7 @@ class ExportIngest:
         checked = check_completion_lines(lines)
         accepted = checked.where(F.col("fault").isNull())
         self.completions.overwrite(accepted.select("record.*", F.lit(batch_id).alias("batch_id")))
-        self.quarantine.write(rejected_lines(checked), batch_id)
+        self.quarantine.write(faulty_lines(checked.where(is_rejected())), batch_id)
         self._tallies.write(file_tallies(checked), batch_id)
 
 

@@ -58,7 +58,8 @@ class SeenCompletions:
 class LiveUserCounts:
     """Keeps ``counts``, the distinct lessons per active user and day, current from the feed."""
 
-    def __init__(self, spark: SparkSession, root: str, learners: Callable[[], DataFrame]) -> None:
+    def __init__(self, spark: SparkSession, work_dir: str, learners: Callable[[], DataFrame]) -> None:
+        root = f"{work_dir}/live_counts"
         self._checkpoint = f"{root}/checkpoint"
         self._learners = learners
         self._seen = SeenCompletions(spark, root)
@@ -80,7 +81,8 @@ class LiveReport:
     Completions are kept whoever they belong to, so those that come before their user still count.
     """
 
-    def __init__(self, spark: SparkSession, root: str, learners: Callable[[], DataFrame]) -> None:
+    def __init__(self, spark: SparkSession, work_dir: str, learners: Callable[[], DataFrame]) -> None:
+        root = f"{work_dir}/live_report"
         self._checkpoint = f"{root}/checkpoint"
         self._initial_learners = learners
         self._users = LearnerReplica(spark, root)

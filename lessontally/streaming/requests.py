@@ -23,7 +23,8 @@ class RequestDesk:
     One that is sent again keeps its first answer.
     """
 
-    def __init__(self, root: str, tables: TableFolder) -> None:
+    def __init__(self, work_dir: str, tables: TableFolder) -> None:
+        root = f"{work_dir}/requests"
         self._checkpoint = f"{root}/checkpoint"
         self._tables = tables
         self.reports = BatchTable(tables.spark, f"{root}/run_reports", RUN_REPORTS)
