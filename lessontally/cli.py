@@ -21,6 +21,7 @@ from lessontally.jobs.report_run import DeliveryError, Destination, MailSettings
 from lessontally.jobs.report_table import ReportTable
 from lessontally.operators.completions import of_user_ids
 from lessontally.plans import all_plans
+from lessontally.scratch import scratch_scope
 from lessontally.session import build_session
 from lessontally.sources.databases import Databases, DatabaseTable
 from lessontally.sources.landing import export_line_stream
@@ -34,8 +35,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a delivery step failed and 2 for bad arguments."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     args = _parser().parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        args.command(SparkSession.getActiveSession() or build_session(), args)
+        with scratch_scope(spark):
+            args.command(spark, args)
     except (DeliveryError, ValueError) as error:
         print(f"lessontally: {error}", file=sys.stderr)
         return 1 if isinstance(error, DeliveryError) else 2

@@ -48,6 +48,6 @@ def with_segment(habits: DataFrame, segments: int = 4, seed: int = 0) -> DataFra
 
 def _unit_variance(rows: DataFrame, axes: list[Column]) -> Column:
     """``axes`` as a vector, each scaled to variance 1 over ``rows``, or to 0 if it is constant."""
-    spreads = rows.agg(*(F.stddev_pop(axis) for axis in axes)).first()
+    spreads = rows.agg(*(F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)) for axis in axes)).first()
     scaled = (axis / spread if spread else F.lit(0.0) for axis, spread in zip(axes, spreads))
     return array_to_vector(F.array(*scaled))

@@ -5,11 +5,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lessontally.storage import StoragePath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints. Only a one-machine session may go without."""
@@ -28,12 +35,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/lessontally/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep what is materialized inside the block in a new folder, and remove that folder afterwards.
+
+    Results must be written or collected before the block ends.
+    """
+    with StoragePath(spark, shared_folder(spark)).staging() as folder:
+        token = _scope_folder.set(folder.uri)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage, and it lets the planner choose joins by the true size of the rows.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    spark, scope = rows.sparkSession, _scope_folder.get()
+    path = f"{scope}/{purpose}-{uuid.uuid4().hex}" if scope else new_folder(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +19,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One application has one session, and a class loader per session slows down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -35,17 +37,35 @@ def build_session(
 
 
 @contextmanager
-def writing_many_files(spark: SparkSession) -> Iterator[None]:
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def writing_many_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep even a small shuffle spread over all cores, where files cost more than their bytes.
 
     A session that sets its own minimum partition size is left alone.
     """
-    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, "1k")
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
+    minimum = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    return overridden(spark, {} if spark.conf.get(minimum, None) else {minimum: "1k"})
+
+
+def starting_stateful_query(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give a new query one state store per core: each is committed in every batch, however empty.
+
+    A cluster that resizes itself has no telling core count, and keeps its shuffle partitions.
+    """
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return overridden(spark, {})
+    return overridden(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})

@@ -8,7 +8,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import chain, groupby, pairwise
 from urllib.parse import quote
 
@@ -64,9 +64,14 @@ def _file_writer() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
         folder = posixpath.dirname(path)
         draft = f"{folder}/.draft-{uuid.uuid4().hex}"
         store.create_dir(folder)
-        with store.open_output_stream(draft, buffer_size=1 << 16) as stream:
-            yield stream
-        store.move(draft, path)
+        try:
+            with store.open_output_stream(draft) as stream:
+                yield stream
+            store.move(draft, path)
+        except BaseException:
+            with suppress(OSError):
+                store.delete_file(draft)
+            raise
 
     def upload(source_uri: str, target_uri: str) -> str | None:
         store, path = locate(source_uri)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from lessontally.schemas import LONG, columns, conform
 from lessontally.session import writing_many_files
-from lessontally.storage import StoragePath
+from lessontally.storage import StoragePath, literal_pattern
 
 DAY = "completion_date"
 
@@ -35,7 +35,8 @@ class Table:
 
     def _load(self, base: StoragePath, *parts: StoragePath) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", base.uri)
-        return reader.parquet(*(part.uri for part in parts or [base])).select(*self.schema.names)
+        folders = (literal_pattern(part.uri) for part in parts or [base])
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def _empty(self) -> DataFrame:
         return self.spark.range(0).select(
@@ -129,8 +130,8 @@ class DayTable(Table):
         for day in set(self._stored(days)).difference(written.get["days"]):
             self._empty().drop(DAY).write.parquet(self._day_folder(day).uri, mode="overwrite")
 
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert ``updates``, rewriting only the days they touch.
+    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[date]:
+        """Upsert ``updates``, rewriting only the days they touch, and return those days.
 
         ``combine`` reduces stored and new rows to one row per key, and must ignore repeats.
 
@@ -145,12 +146,13 @@ class DayTable(Table):
         days = days_of(updates)
         if not self._stored(days):
             self.overwrite(combine(updates))
-            return
+            return days
         merged = conform(combine(self.read_days(days).unionByName(updates)), self.schema)
         with self.folder.staging(keep_on_error=True) as staging:
             merged.write.parquet((staging / "rows").uri)
             pending.write_text(staging.name)
             self._apply_staged(staging, pending)
+        return days
 
     def _apply_staged(self, staging: StoragePath, pending: StoragePath) -> None:
         self.overwrite(self._load(staging / "rows"))

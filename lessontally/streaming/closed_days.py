@@ -13,6 +13,7 @@ from lessontally.functions.conditions import message_fault
 from lessontally.operators.learners import active_learners
 from lessontally.operators.report import total_by_name
 from lessontally.schemas import COMPLETION_FEED, COMPLETION_KEY, REPORT, TEXT, columns
+from lessontally.session import starting_stateful_query
 from lessontally.sinks.tables import BatchTable, DayTable
 from lessontally.streaming.job import start_batches
 
@@ -59,12 +60,11 @@ class ClosedDayReport:
         judged = feed.withColumn("reason", message_fault(COMPLETION_KEY, self._late_days))
         accepted = F.col("reason").isNull()
         closed = closed_lesson_sets(judged.where(accepted), self._late_days)
-        return [
-            start_batches(closed, self._add_days, f"{self._checkpoints}/report", every),
-            start_batches(
-                judged.where(~accepted), self.set_aside.write, f"{self._checkpoints}/set_aside", every
-            ),
-        ]
+        with starting_stateful_query(feed.sparkSession):
+            counting = start_batches(closed, self._add_days, f"{self._checkpoints}/report", every)
+        faulty = judged.where(~accepted)
+        setting_aside = start_batches(faulty, self.set_aside.write, f"{self._checkpoints}/set_aside", every)
+        return [counting, setting_aside]
 
     def _add_days(self, closed: DataFrame, batch_id: int) -> None:
         # A day closes for all users in the same batch, so a repeated batch rewrites whole days.

@@ -1,7 +1,8 @@
 """Reports that stay open for ever and are revised however late a message or a change comes.
 
 No day can be forgotten, so the completions seen so far are kept in a table and not in Spark's state
-store. A batch adds to that table and recomputes only the days it touches.
+store. A batch rewrites only the days it touches, but it rewrites them whole, so on a large feed these
+jobs are best triggered hourly and not every few seconds.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,34 +23,31 @@ from lessontally.schemas import DATE, LONG, REPORT, TEXT, UTC_TIME, columns
 from lessontally.sinks.tables import DayTable, days_of
 from lessontally.streaming.job import start_batches
 
-SEEN = columns(user_id=LONG, completion_date=DATE, word=LONG, bits=LONG, received_at=UTC_TIME, batch_id=LONG)
-USER_DAYS = columns(user_id=LONG, completion_date=DATE, lessons=LONG)
+SEEN = columns(user_id=LONG, completion_date=DATE, word=LONG, bits=LONG, received_at=UTC_TIME)
 USER_COUNTS = columns(
     user_id=LONG, user_name=TEXT, completion_date=DATE, lessons=LONG, last_received_at=UTC_TIME
 )
 
 
 class SeenCompletions:
-    """Every completion that a stream has seen, stored by day and by the batch that brought it."""
+    """Every completion that a stream has seen, stored as lesson bitmaps per user and day."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._table = DayTable(spark, f"{root}/seen", SEEN, slice_column="batch_id")
+        self._table = DayTable(spark, f"{root}/seen", SEEN)
 
-    def add(self, messages: DataFrame, batch_id: int) -> set[date]:
-        """Note the completions in ``messages`` and return their days."""
-        messages = countable(messages)
-        sets = messages.groupBy("user_id", "completion_date", lesson_word()).agg(
-            lesson_bits(), F.max("received_at").alias("received_at")
-        )
-        self._table.overwrite(sets.withColumn("batch_id", F.lit(batch_id)))
-        return days_of(messages)
+    def add(self, messages: DataFrame) -> set[date]:
+        """Note the completions in ``messages`` and return their days. Repeats change nothing."""
+        sets = countable(messages).groupBy("user_id", "completion_date", lesson_word())
+        return self._table.merge(sets.agg(lesson_bits(), _last_arrival()), _united)
+
+    def days_with(self, users: DataFrame) -> set[date]:
+        """The days on which any of ``users`` completed a lesson."""
+        return days_of(of_users(self._table.read(), users.select("user_id").distinct()))
 
     def user_days(self, days: set[date]) -> DataFrame:
         """Per user and each of ``days``: distinct ``lessons`` and ``last_received_at``."""
         return (
             self._table.read_days(days)
-            .groupBy("user_id", "completion_date", "word")
-            .agg(merged_bits(), F.max("received_at").alias("received_at"))
             .groupBy("user_id", "completion_date")
             .agg(lesson_count().alias("lessons"), F.max("received_at").alias("last_received_at"))
         )
@@ -70,7 +68,7 @@ class LiveUserCounts:
         return start_batches(feed, self._revise, self._checkpoint, every)
 
     def _revise(self, messages: DataFrame, batch_id: int) -> None:
-        user_days = self._seen.user_days(self._seen.add(messages, batch_id))
+        user_days = self._seen.user_days(self._seen.add(messages))
         self.counts.overwrite(user_days.join(active_learners(self._learners()), "user_id"))
 
 
@@ -87,7 +85,6 @@ class LiveReport:
         self._initial_learners = learners
         self._users = LearnerReplica(spark, root)
         self._seen = SeenCompletions(spark, root)
-        self._user_days = DayTable(spark, f"{root}/user_days", USER_DAYS)
         self.report = DayTable(spark, f"{root}/report", REPORT)
 
     def start(self, feed: DataFrame, changes: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -99,14 +96,18 @@ class LiveReport:
 
     def _revise(self, events: DataFrame, batch_id: int) -> None:
         changes = events.where(F.col("change_id").isNotNull())
-        revised_days = set()
+        days = set()
         if not changes.isEmpty():
             self._users.merge(changes)
-            revised_days = days_of(of_users(self._user_days.read(), changes.select("user_id").distinct()))
+            days |= self._seen.days_with(changes)
+        days |= self._seen.add(events)
+        rows = total_by_name(self._seen.user_days(days), active_learners(self._users.read()))
+        self.report.replace_days(rows, days)
 
-        new_days = self._seen.add(events, batch_id)
-        self._user_days.overwrite(self._seen.user_days(new_days))
 
-        days = new_days | revised_days
-        rows = total_by_name(self._user_days.read_days(days), active_learners(self._users.read()))
-        self.report.replace_days(rows, days)
+def _united(sets: DataFrame) -> DataFrame:
+    return sets.groupBy("user_id", "completion_date", "word").agg(merged_bits(), _last_arrival())
+
+
+def _last_arrival() -> Column:
+    return F.max("received_at").alias("received_at")

@@ -9,8 +9,9 @@ from lessontally.plans.delivery import (
     SUBSCRIPTION_ATTACHMENTS_SQL,
     subscription_daily_delivery,
 )
+from lessontally.session import overridden
 from lessontally.sinks.outbox import Outbox
-from tests.support import files_below, march, overridden, sql_rows, stopping_at, write_tables
+from tests.support import files_below, march, sql_rows, stopping_at, write_tables
 
 FILE_NAME = "lesson_completion_report_2024-03-14_2024-03-14.csv"
 

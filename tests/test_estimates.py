@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from lessontally.operators.sketches import heavy_keys
 from lessontally.plans import estimates
 from lessontally.plans.shared_sql import ACTIVE
-from tests.support import overridden, rows_of, sql_rows
+from lessontally.session import overridden
+from tests.support import rows_of, sql_rows
 
 ACTIVE_COMPLETIONS = f"lesson_completions SEMI JOIN {ACTIVE} USING (user_id)"
 

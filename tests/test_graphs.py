@@ -11,7 +11,8 @@ from lessontally.operators.links import lesson_centrality, second_accounts
 from lessontally.plans.extracts import DEDUP_LATEST_COMPLETION_SQL
 from lessontally.plans.graphs import lesson_flow_rank
 from lessontally.schemas import COMPLETIONS, LEARNERS, LONG, ROSTERS, columns
-from tests.support import frame, march, overridden, rows_of, sql_rows
+from lessontally.session import overridden
+from tests.support import frame, march, rows_of, sql_rows
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

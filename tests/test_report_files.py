@@ -11,12 +11,13 @@ from lessontally import DateRange, layout
 from lessontally.plans import shared_sql
 from lessontally.plans.publishing import report_csv_folder
 from lessontally.schemas import REPORT
+from lessontally.session import overridden
 from lessontally.sinks.report_csv import write_report_file, write_report_folder
 from lessontally.sources.csv_records import read_records
 from lessontally.sources.report_files import ReportArchive, read_numbered_report, read_report
 from lessontally.storage import StoragePath
 from tests.awkward_tables import NAMES
-from tests.support import assert_matches_sql, files_below, frame, march, overridden, rows_of
+from tests.support import assert_matches_sql, files_below, frame, march, rows_of
 
 ROWS = [(name, day * 7, march(day)) for day in range(1, 9) for name in sorted({*NAMES, "nul\0byte"})]
 MANY_PIECES = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "12"}

@@ -7,6 +7,7 @@ import pytest
 from lessontally import TableFolder
 from lessontally.plans import shared_sql, streams
 from lessontally.plans.runs import REQUESTED_REPORTS_SQL
+from lessontally.session import overridden
 from lessontally.sinks.tables import BatchTable, DayTable
 from lessontally.sources.landing import export_line_stream
 from lessontally.streaming.closed_days import ClosedDayReport
@@ -14,16 +15,7 @@ from lessontally.streaming.ingestion import ExportIngest, FeedIngest
 from lessontally.streaming.job import wait_for
 from lessontally.streaming.requests import RequestDesk
 from tests import awkward_tables
-from tests.support import (
-    assert_matches_sql,
-    land,
-    march,
-    overridden,
-    rows_of,
-    sql_rows,
-    stopping_at,
-    write_tables,
-)
+from tests.support import assert_matches_sql, land, march, rows_of, sql_rows, stopping_at, write_tables
 
 FEED = ["completion_feed"]
 DAY_WRITE = (DayTable, "overwrite")
