@@ -56,11 +56,7 @@ class DailyDelivery:
         """Save and upload the files that are still due, then queue the mail that names them."""
         done = self.files.read().where(F.col("upload_status") == PUBLISHED)
         due = self._targets(subscriptions, storage_root).join(done, "subscription_id", "left_anti")
-        reports = roster_report(
-            rosters.join(due, "subscription_id", "left_semi"),
-            learners,
-            completions.where(self._window.covers()),
-        )
+        reports = roster_report(due, rosters, learners, completions.where(self._window.covers()))
         failed = F.when(F.col("upload_error").isNotNull(), UPLOAD_FAILED)
         written = (
             write_subscription_files(due, reports)

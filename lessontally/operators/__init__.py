@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None reads a source or writes a result."""
+"""Transformations from DataFrames to DataFrames. At most they store intermediate results."""

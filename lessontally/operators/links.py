@@ -16,6 +16,8 @@ from lessontally.scratch import materialize
 # so a block's number fits in one long together with its day.
 _ID_BLOCK_BITS = 23
 
+_NAMED_COMPLETION = ["user_name", "lesson_id", "completion_date"]
+
 
 def lesson_steps(records: DataFrame) -> DataFrame:
     """How often (``weight``) a user's record of lesson ``target`` follows one of lesson ``source``.
@@ -71,13 +73,10 @@ def second_accounts(learners: DataFrame, rosters: DataFrame, completions: DataFr
     Two accounts are linked if they have the same name, share a roster, and completed the same
     lesson on the same day. Only the completions of namesakes on one roster are looked at.
     """
-    team = ["subscription_id", "user_name"]
     names = learners.select("user_id", "user_name")
-    listed = members(rosters).join(names, "user_id")
-    shared_names = materialize(listed.groupBy(*team).count().where(F.col("count") > 1), "shared-names")
-    suspects = materialize(listed.join(shared_names, team, "left_semi"), "namesakes")
-    activity = completions.join(suspects, "user_id")
-    links = shared_key_links(activity, [*team, "lesson_id", "completion_date"], "user_id")
+    namesakes = _roster_namesakes(members(rosters).join(names, "user_id"))
+    evidence = materialize(_shared_completions(namesakes, completions), "evidence")
+    links = shared_key_links(evidence, ["subscription_id", *_NAMED_COMPLETION], "user_id")
     people = connected_components(links).toDF("user_id", "person_id")
     sizes = materialize(people.groupBy("person_id").agg(F.count("*").alias("accounts")), "group-sizes")
     return (
@@ -85,3 +84,33 @@ def second_accounts(learners: DataFrame, rosters: DataFrame, completions: DataFr
         .join(names, "user_id")
         .select("user_id", "user_name", "person_id", "accounts")
     )
+
+
+def _roster_namesakes(listed: DataFrame) -> DataFrame:
+    """The roster entries whose name occurs more than once on their roster."""
+    team = ["subscription_id", "user_name"]
+    shared_names = materialize(listed.groupBy(*team).count().where(F.col("count") > 1), "shared-names")
+    return materialize(listed.join(shared_names, team, "left_semi"), "namesakes")
+
+
+def _shared_completions(namesakes: DataFrame, completions: DataFrame) -> DataFrame:
+    """The completions that accounts of one name share, once per roster on which they could meet.
+
+    In each such group, the account on the most rosters is only tried on the rosters of the others.
+    An account that is on every roster and does every lesson thus multiplies nothing.
+    """
+    accounts = materialize(namesakes.groupBy("user_id", "user_name").count(), "roster-counts")
+    done = completions.join(accounts, "user_id")
+    groups = done.groupBy(*_NAMED_COMPLETION).agg(
+        F.max_by("user_id", "count").alias("most_listed"),
+        (F.min("user_id") < F.max("user_id")).alias("is_shared"),
+    )
+    return (
+        done.join(materialize(groups.where("is_shared"), "shared-completions"), _NAMED_COMPLETION)
+        .where(F.col("user_id") != F.col("most_listed"))
+        .select("user_id", "most_listed", *_NAMED_COMPLETION)
+        .distinct()
+        .join(namesakes.drop("user_name"), "user_id")
+        .withColumn("user_id", F.explode(F.array("user_id", "most_listed")))
+        .join(namesakes, ["subscription_id", "user_id"], "left_semi")
+    )

@@ -94,8 +94,9 @@ def subscription_attachments(spark: SparkSession, data_dir: str, *, day: Day = "
     """Each subscription's report for one day as CSV text, ready to attach to a mail."""
     tables = TableFolder(spark, data_dir)
     completions = tables.completions(DateRange.ending(day))
-    reports = roster_report(tables.read("report_rosters"), tables.learners(), completions)
-    return attachment_texts(tables.read("report_subscriptions"), reports)
+    subscriptions = tables.read("report_subscriptions")
+    reports = roster_report(subscriptions, tables.read("report_rosters"), tables.learners(), completions)
+    return attachment_texts(subscriptions, reports)
 
 
 SUBSCRIPTION_ATTACHMENTS_SQL = f"""

@@ -9,10 +9,10 @@ import pytest
 from lessontally.operators import graph
 from lessontally.operators.links import lesson_centrality, second_accounts
 from lessontally.plans.extracts import DEDUP_LATEST_COMPLETION_SQL
-from lessontally.plans.graphs import lesson_flow_rank
+from lessontally.plans.graphs import DUPLICATE_ACCOUNT_GROUPS_SQL, duplicate_account_groups, lesson_flow_rank
 from lessontally.schemas import COMPLETIONS, LEARNERS, LONG, ROSTERS, columns
 from lessontally.session import overridden
-from tests.support import frame, march, rows_of, sql_rows
+from tests.support import assert_matches_sql, frame, march, rows_of, sql_rows, write_tables
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -76,3 +76,18 @@ def test_accounts_are_linked_only_if_name_roster_and_completion_all_agree(spark)
     records = [(number, user, lesson, march(day)) for number, (user, lesson, day) in enumerate(done)]
     found = second_accounts(learners, rosters, frame(spark, COMPLETIONS, records))
     assert rows_of(found) == [(1, "Kim", 1, 3), (2, "Kim", 1, 3), (3, "Kim", 1, 3)]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_second_accounts_equal_a_pairwise_comparison(spark, tmp_path, seed):
+    pick, users = random.Random(seed), range(120)
+    takes = [(user, pick.randrange(30), march(pick.choice([1, 2]))) for user in [*users, *users, *[7] * 20]]
+    data_dir = write_tables(
+        tmp_path,
+        learners=[(user, pick.choice("ab"), "") for user in users],
+        report_rosters=[(pick.randrange(12), user) for user in [*users, *users, *[7] * 20]],
+        lesson_completions=[(number, *take) for number, take in enumerate(takes)],
+    )
+    groups = duplicate_account_groups(spark, data_dir)
+    assert 5 < groups.select("person_id").distinct().count() < 40
+    assert_matches_sql(groups, data_dir, DUPLICATE_ACCOUNT_GROUPS_SQL)
