@@ -12,6 +12,7 @@ from lessontally.date_range import DateRange, Day
 from lessontally.operators.mail import compose_mail
 from lessontally.operators.rosters import roster_report
 from lessontally.schemas import TEXT, columns
+from lessontally.scratch import materialize
 from lessontally.session import writing_many_files
 from lessontally.sinks.outbox import Outbox
 from lessontally.sinks.subscription_files import RECEIPTS, write_subscription_files
@@ -43,7 +44,7 @@ class DailyDelivery:
         self._file_name = layout.file_name(self._window)
         self._saved_files = StoragePath(spark, work_dir) / "reports"
         self.files = SnapshotTable(spark, f"{work_dir}/delivered/{self._window.end}", FILES)
-        self.outbox = Outbox(spark, f"{work_dir}/outbox", self._upload_day, self._file_name)
+        self.outbox = Outbox(spark, work_dir, self._upload_day, self._file_name)
 
     def run(
         self,
@@ -56,6 +57,7 @@ class DailyDelivery:
         """Save and upload the files that are still due, then queue the mail that names them."""
         done = self.files.read().where(F.col("upload_status") == PUBLISHED)
         due = self._targets(subscriptions, storage_root).join(done, "subscription_id", "left_anti")
+        due = materialize(due, "due-files")
         reports = roster_report(due, rosters, learners, completions.where(self._window.covers()))
         failed = F.when(F.col("upload_error").isNotNull(), UPLOAD_FAILED)
         written = (
@@ -97,7 +99,7 @@ class DailyDelivery:
             .when(F.array_contains(key_parts, ".."), "bad_prefix")
         )
         return (
-            subscriptions.withColumn("obstacle", obstacle)
+            subscriptions.select("subscription_id", bucket, "key_prefix", obstacle.alias("obstacle"))
             .withColumn("object_key", F.when(F.col("obstacle").isNull(), F.array_join(key_parts, "/")))
             .withColumn("upload_uri", F.concat(F.lit(storage_root), bucket, F.lit("/"), "object_key"))
             .withColumn("attachment_uri", self._attachment_uri())

@@ -17,7 +17,7 @@ from lessontally.operators.learners import (
     initial_versions,
 )
 from lessontally.schemas import COMPLETION_FEED, COMPLETION_KEY, COMPLETIONS, INT, LONG, columns
-from lessontally.sinks.tables import DayTable, FlatTable, SnapshotTable
+from lessontally.sinks.tables import DayTable, LogTable, SnapshotTable
 
 
 class CompletionExtract:
@@ -58,7 +58,7 @@ class CompletionReplica:
     def __init__(self, spark: SparkSession, work_dir: str) -> None:
         root = f"{work_dir}/completion_replica"
         self.table = DayTable(spark, f"{root}/completions", columns(*COMPLETIONS, seeded_id=LONG))
-        self.quarantine = FlatTable(spark, f"{root}/quarantine", COMPLETION_FEED)
+        self.quarantine = LogTable(spark, f"{root}/quarantine", COMPLETION_FEED)
 
     def seed(self, completions: DataFrame) -> None:
         """Start over from the source table."""

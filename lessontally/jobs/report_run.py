@@ -112,7 +112,7 @@ def run_report(
 
     steps = {"upload": lambda: published.copy_from(saved)}
     if mail is not None:
-        outbox = Outbox(source.spark, f"{destination.work_dir}/outbox", day, name)
+        outbox = Outbox(source.spark, destination.work_dir, day, name)
         steps["mail"] = lambda: _queue_mail(outbox, mail, saved)
     if failures := _try_each(steps):
         raise DeliveryError(run, failures) from next(iter(failures.values()))

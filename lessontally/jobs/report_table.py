@@ -11,7 +11,7 @@ from lessontally.date_range import DateRange
 from lessontally.jobs.report_run import ReportSource
 from lessontally.operators.report import lesson_report
 from lessontally.schemas import DATE, INT, LONG, REPORT, columns
-from lessontally.sinks.tables import DayTable, FlatTable
+from lessontally.sinks.tables import DayTable, LogTable
 
 FINISHED_DAYS = columns(report_date=DATE, attempt=INT, report_rows=LONG, lessons=LONG)
 
@@ -22,7 +22,7 @@ class ReportTable:
     def __init__(self, spark: SparkSession, work_dir: str) -> None:
         root = f"{work_dir}/report_table"
         self.report = DayTable(spark, f"{root}/report", REPORT)
-        self.finished_days = FlatTable(spark, f"{root}/finished_days", FINISHED_DAYS)
+        self.finished_days = LogTable(spark, f"{root}/finished_days", FINISHED_DAYS)
 
     def rebuild(self, learners: DataFrame, completions: DataFrame) -> None:
         """Replace the whole table with the report over ``completions``."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lessontally.date_range import DateRange
+from lessontally.date_range import DateRange, Day
 from lessontally.jobs.replicas import CompletionReplica, LearnerReplica
 from lessontally.jobs.report_table import ReportTable
 from lessontally.operators.completions import countable
@@ -55,14 +55,20 @@ MERGE_LEARNER_CHANGES_SQL = f"SELECT * FROM {sql.CHANGED_LEARNERS}"
 
 
 def refresh_report_days(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: Day = "2024-03-25",
+    end: Day = "2024-04-03",
+    retried_day: Day = "2024-03-28",
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """A report table filled from the feed, with ten days then corrected from the source table."""
+    """A report table filled from the feed, then corrected from the source table for some days."""
     tables = TableFolder(spark, data_dir)
     table = ReportTable(spark, work_dir or new_folder(spark, "report-table"))
     table.rebuild(tables.learners(), countable(tables.read("completion_feed")))
-    table.refresh(tables, DateRange("2024-03-25", "2024-04-03"))
-    table.refresh(tables, DateRange.ending("2024-03-28"))
+    table.refresh(tables, DateRange(start, end))
+    table.refresh(tables, DateRange.ending(retried_day))
     return with_day_text(table.report.read())
 
 
@@ -74,10 +80,15 @@ REFRESH_REPORT_DAYS_SQL = f"""
 
 
 def backfill_report_table(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: Day = "2024-01-01",
+    end: Day = "2024-02-29",
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """The record of a two-month backfill whose first attempt ends after one month."""
-    tables, window = TableFolder(spark, data_dir), DateRange("2024-01-01", "2024-02-29")
+    """The record of a backfill whose first attempt ends after 31 days, and whose second does the rest."""
+    tables, window = TableFolder(spark, data_dir), DateRange(start, end)
     table = ReportTable(spark, work_dir or new_folder(spark, "report-table"))
     table.backfill(tables, window, max_days=31)
     table.backfill(tables, window)

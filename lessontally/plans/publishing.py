@@ -54,11 +54,17 @@ def range_report_job(
 RANGE_REPORT_JOB_SQL = sql.report("completion_date BETWEEN '2024-01-15' AND '2024-03-10'")
 
 
-def empty_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A run for a month without activity, which still publishes a file: its key, header and size."""
-    destination = _destination(spark)
-    days = {"run_day": "2024-04-01", "start_date": "2022-05-01", "end_date": "2022-05-31"}
-    run_report(TableFolder(spark, data_dir), destination, EXAMPLE_MAIL, **days)
+def empty_report_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_day: Day = "2024-04-01",
+    start: Day = "2022-05-01",
+    end: Day = "2022-05-31",
+) -> DataFrame:
+    """A run for days without activity, which still publishes a file: its key, header and size."""
+    source, destination = TableFolder(spark, data_dir), _destination(spark)
+    run_report(source, destination, EXAMPLE_MAIL, run_day=run_day, start_date=start, end_date=end)
     files = ReportArchive(spark, destination.storage_root).inventory()
     return files.select("object_key", "header", F.col("report_rows").alias("data_rows"))
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessontally.operators.mail import READY
-from lessontally.schemas import LONG, TEXT, columns
-from lessontally.sinks.tables import FlatTable
+from lessontally.schemas import DATE, LONG, TEXT, columns
+from lessontally.sinks.tables import FlatTable, LogTable
+from lessontally.sources.landing import parquet_stream
 
 MESSAGES = columns(
     subscription_id=LONG, sender=TEXT, mail_to=TEXT, subject=TEXT, body=TEXT, attachment_uri=TEXT
@@ -17,18 +18,24 @@ MESSAGES = columns(
 REJECTIONS = columns(subscription_id=LONG, status=TEXT)
 
 
+def message_stream(spark: SparkSession, work_dir: str) -> DataFrame:
+    """What a mailer follows: each queued message once, with the name and place of its attachment."""
+    schema = columns(*MESSAGES, run_day=DATE, attachment=TEXT, append=TEXT)
+    return parquet_stream(spark, f"{work_dir}/outbox/messages", schema).drop("append")
+
+
 class Outbox:
     """The mail for one report file on one run day.
 
-    Below ``root``, the tables ``messages`` and ``rejections`` are partitioned by ``run_day`` and
-    ``attachment``. Messages are only ever added, so a mailer can follow them as a stream.
+    The tables ``outbox/messages`` and ``outbox/rejections`` in ``work_dir`` are partitioned by
+    ``run_day`` and ``attachment``. Messages are only ever added.
     """
 
-    def __init__(self, spark: SparkSession, root: str, run_day: date, attachment: str) -> None:
+    def __init__(self, spark: SparkSession, work_dir: str, run_day: date, attachment: str) -> None:
         partition = f"run_day={run_day}/attachment={attachment}"
         self._attachment = attachment
-        self._messages = FlatTable(spark, f"{root}/messages/{partition}", MESSAGES)
-        self._rejections = FlatTable(spark, f"{root}/rejections/{partition}", REJECTIONS)
+        self._messages = LogTable(spark, f"{work_dir}/outbox/messages/{partition}", MESSAGES)
+        self._rejections = FlatTable(spark, f"{work_dir}/outbox/rejections/{partition}", REJECTIONS)
 
     def queue(self, mail: DataFrame) -> None:
         """Add the ready rows of ``mail``, except for subscriptions that already have a message."""

@@ -6,11 +6,11 @@ Spark's own writers cannot name their files, so the tasks write through Arrow's
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from itertools import chain, groupby, pairwise
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +25,21 @@ from lessontally.schemas import LONG, TEXT, columns
 
 RECEIPTS = columns(subscription_id=LONG, report_rows=LONG, lessons=LONG, upload_error=TEXT)
 
+# URI schemes that Arrow spells differently from Hadoop.
+_ARROW_SCHEMES = {"s3a": "s3"}
+
 
 def write_subscription_files(targets: DataFrame, reports: DataFrame) -> DataFrame:
     """Save each target's rows of ``reports`` as CSV, upload the file, and give a receipt for it.
 
-    ``targets`` has ``subscription_id``, ``attachment_uri`` and, where there is to be an upload,
-    ``upload_uri``. Files are written when the result is computed. A failed upload is noted in the
-    receipt and does not stop the others.
+    ``targets`` has a row for every subscription in ``reports``, with its ``attachment_uri`` and,
+    where there is to be an upload, its ``upload_uri``. Files are written when the result is
+    computed. A failed upload is noted in the receipt and does not stop the others.
 
     Rows are sorted by Spark and streamed into the file, so no report is held in memory. Each file
     is moved into place whole, which makes a retried task harmless.
     """
-    lines = reports.join(targets, "subscription_id", "left_semi").withColumn("record", report_record())
+    lines = reports.withColumn("record", report_record())
     # A target has no date, so it sorts first in its subscription and serves as the header line.
     headers = targets.select(
         "subscription_id", "attachment_uri", "upload_uri", F.lit(layout.HEADER).alias("record")
@@ -53,10 +56,15 @@ def write_subscription_files(targets: DataFrame, reports: DataFrame) -> DataFram
 def _file_writer() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The function that tasks run. As a closure it is sent by value and needs nothing installed."""
     receipt_schema = to_arrow_schema(RECEIPTS)
+    stores: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
 
     def locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-        scheme, _, rest = uri.partition(":")
-        return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+        scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", uri, re.DOTALL).groups("")
+        root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+        if root not in stores:
+            stores[root] = arrow_fs.FileSystem.from_uri(root)
+        store, bucket = stores[root]
+        return store, bucket.rstrip("/") + path
 
     @contextmanager
     def replacing(uri: str) -> Iterator[pa.NativeFile]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Container
 from datetime import date
 
@@ -45,17 +46,24 @@ class Table:
 
 
 class FlatTable(Table):
-    """An unpartitioned table."""
-
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``."""
-        conform(rows, self.schema).write.parquet(self.folder.uri, mode="append")
+    """An unpartitioned table that is written whole."""
 
     def replace(self, rows: DataFrame) -> None:
         """Hold exactly ``rows``, which must not be computed from this table."""
         conform(rows, self.schema).write.parquet(self.folder.uri, mode="overwrite")
 
 
+class LogTable(Table):
+    """A table to which rows are only added."""
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` in a new subfolder.
+
+        In a shared folder, Spark would also commit the task output that a killed append left there.
+        """
+        conform(rows, self.schema).write.parquet((self.folder / f"append={uuid.uuid4()}").uri)
+
+
 class SnapshotTable(Table):
     """A table whose next state is computed from its current one.
 

@@ -16,7 +16,7 @@ from lessontally.scratch import materialize
 SMALL_FILE_BYTES = 16 << 20
 
 # Any quoted stretches, and then the rest of the line.
-_RECORD = r'((?:"[^"]*+")*+[^\n]*+)\n'
+_RECORD = r'(?!\z)((?:"[^"]*+")*+[^\n]*+)\n?'
 _SPLIT = ["split_start", "path"]
 
 

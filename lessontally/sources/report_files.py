@@ -46,16 +46,14 @@ class ReportArchive:
 
     def inventory(self) -> DataFrame:
         """Per file: its ``object_key``, its ``header``, its ``report_rows`` and their ``lessons``."""
-        is_header = F.col("record_no") == 0
-        lessons = report_fields(F.col("record"))["lessons_completed"]
         key = layout.object_key_column(F.lit(self._prefix), _key_date(1), _file_name())
         return (
-            read_records(self._spark, self._files)
+            _with_fields(read_records(self._spark, self._files))
             .groupBy("path")
             .agg(
-                F.max(F.when(is_header, F.col("record"))).alias("header"),
-                F.count_if(~is_header).alias("report_rows"),
-                F.sum(F.when(is_header, 0).otherwise(lessons)).alias("lessons"),
+                F.max(F.when(F.col("record_no") == 0, F.col("record"))).alias("header"),
+                F.count("lessons_completed").alias("report_rows"),
+                F.zeroifnull(F.sum("lessons_completed")).alias("lessons"),
             )
             .select(key.alias("object_key"), "header", "report_rows", "lessons")
         )
@@ -81,7 +79,16 @@ class ReportArchive:
 
 
 def _rows(records: DataFrame) -> DataFrame:
-    return records.where(F.col("record_no") > 0).withColumns(report_fields(F.col("record")))
+    return _with_fields(records).where(F.col("record_no") > 0)
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Add the report columns, null for a header. A damaged record fails the read."""
+    damaged = F.raise_error(F.format_string("record %d of %s is damaged", "record_no", "path"))
+    fields = report_fields(F.col("record"))
+    return records.withColumns(
+        {name: F.when(F.col("record_no") > 0, F.coalesce(value, damaged)) for name, value in fields.items()}
+    )
 
 
 def _file_name() -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +15,19 @@ from lessontally.sources.landing import parquet_stream
 
 @dataclass(frozen=True)
 class TableFolder:
-    """A folder in which each input table is the file or folder ``<name>.parquet``."""
+    """A folder in which each input table is the file or folder ``<name>.parquet``.
+
+    ``elsewhere`` gives the paths of tables that are kept in another place, such as a job's output.
+    """
 
     spark: SparkSession
     path: str
+    elsewhere: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
         """The table with its declared columns and types."""
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._location(name))
+        schema = INPUT_TABLES[name]
+        return self.spark.read.schema(schema).parquet(self._location(name)).select(*schema.names)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream: the files it holds now, then those added later."""
@@ -44,4 +50,4 @@ class TableFolder:
         return completions.where(F.col("completion_id") > completion_id)
 
     def _location(self, name: str) -> str:
-        return f"{self.path.rstrip('/')}/{name}.parquet"
+        return self.elsewhere.get(name, f"{self.path.rstrip('/')}/{name}.parquet")

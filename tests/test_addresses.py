@@ -9,7 +9,8 @@ from lessontally.functions.addresses import address_list, address_verdict
 from lessontally.functions.text import WHITE_SPACE
 from lessontally.operators.mail import compose_mail
 from lessontally.schemas import SUBSCRIPTIONS, TEXT, columns
-from lessontally.sinks.outbox import Outbox
+from lessontally.sinks.outbox import Outbox, message_stream
+from lessontally.streaming.job import start_batches, wait_for
 from tests.awkward_tables import ADDRESS_LISTS
 from tests.support import frame, march, rows_of
 
@@ -83,3 +84,13 @@ def test_rerun_keeps_queued_mail_and_adds_the_repaired(spark, tmp_path):
         (2, "ready", "c@example.com"),
         (3, "missing_recipients", None),
     ]
+
+
+def test_mailer_that_follows_the_outbox_gets_each_message_once(spark, tmp_path):
+    settings = frame(spark, SUBSCRIPTIONS, [(1, "from@example.com", "to@example.com")])
+    mail, received = compose_mail(settings).withColumn("attachment_uri", F.lit("x")), []
+    for day in (15, 15, 16):
+        Outbox(spark, str(tmp_path), march(day), "report.csv").queue(mail)
+        messages = message_stream(spark, str(tmp_path)).select("mail_to", "attachment", "run_day")
+        wait_for(start_batches(messages, lambda rows, _: received.extend(rows.collect()), f"{tmp_path}/read"))
+    assert received == [("to@example.com", "report.csv", march(day)) for day in (15, 16)]

@@ -125,6 +125,15 @@ def test_history_export_numbers_its_rows_in_report_order(spark, awkward_dir):
         assert_matches_sql(report_csv_folder(spark, awkward_dir).drop("file_name"), awkward_dir, numbered)
 
 
+def test_damaged_file_in_the_archive_is_reported_and_not_skipped(spark, tmp_path):
+    # A made-up file that was cut off in the middle of its last record.
+    path = tmp_path / layout.object_key(None, march(2), layout.file_name(DateRange.ending(march(1))))
+    path.parent.mkdir(parents=True)
+    path.write_text(f"{layout.HEADER}\nIda,1,2024-03-01\nUli,")
+    with pytest.raises(Exception, match=f"record 2 of .*{path.name} is damaged"):
+        ReportArchive(spark, str(tmp_path)).latest_rows().collect()
+
+
 def test_archive_takes_each_day_from_its_latest_upload(spark, tmp_path):
     uploads = [
         (4, DateRange(march(1), march(3)), [("old", 1, march(day)) for day in (1, 2, 3)]),

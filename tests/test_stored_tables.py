@@ -13,7 +13,7 @@ from lessontally.jobs.export_loads import ExportLoader
 from lessontally.jobs.replicas import CompletionExtract, CompletionReplica, LearnerReplica
 from lessontally.jobs.report_table import ReportTable
 from lessontally.jobs.run_requests import RunReports
-from lessontally.sinks.tables import DayTable, FlatTable
+from lessontally.sinks.tables import DayTable, LogTable
 from lessontally.storage import StoragePath
 from tests.support import files_below, frame, land, march, rows_of, stopping_at, write_tables
 
@@ -55,7 +55,7 @@ def test_backfill_resumes_from_its_record_and_replaces_leftovers(spark, source,
     finished_day = files_below(day_folder(tmp_path, 1))
 
     table = ReportTable(spark, str(tmp_path))
-    with stopping_at(FlatTable, "append"):
+    with stopping_at(LogTable, "append"):
         table.backfill(source, window)
     table.report.overwrite(frame(spark, schemas.REPORT, [("leftover", 9, march(day)) for day in (2, 3)]))
 
@@ -175,3 +175,17 @@ def test_invalid_runs_are_recorded_and_the_others_answered(spark, source, tmp_pa
     job.answer(frame(spark, schemas.RUNS, runs), rosters, source.learners(), source.completions())
     assert rows_of(job.reports.read().groupBy("run_id").sum("lessons_completed")) == [(0, 4), (1, 2)]
     assert rows_of(job.invalid_runs.read().select("run_id", "reason")) == [(2, "reversed"), (3, "bad_date")]
+
+
+def test_append_ignores_what_a_killed_append_left_uncommitted(spark, tmp_path):
+    table = LogTable(spark, f"{tmp_path}/table", schemas.ROSTERS)
+    table.append(frame(spark, schemas.ROSTERS, [(1, 1)]))
+    # Put the file back where it would be had the job been killed after its task, before its commit.
+    (file,) = tmp_path.rglob("*.parquet")
+    task_folder = file.parent / "_temporary/0/task_202403150000_0001_m_000000"
+    task_folder.mkdir(parents=True)
+    file.rename(task_folder / file.name)
+
+    assert rows_of(table.read()) == []
+    table.append(frame(spark, schemas.ROSTERS, [(1, 1)]))
+    assert rows_of(table.read()) == [(1, 1)]
