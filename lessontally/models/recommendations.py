@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lessontally.operators.completions import of_users
+from lessontally.operators.graph import outflow_shares
 from lessontally.operators.links import lesson_steps
 from lessontally.operators.skew import with_position
 from lessontally.scratch import materialize
@@ -31,8 +31,9 @@ def suggest_lessons(users: DataFrame, history: DataFrame, count: int = 5) -> Dat
     fewer only if there are no more such lessons.
     """
     taken = materialize(_first_takes(history), "first-takes")
-    own = of_users(taken, users)
-    starts = _top(own, "user_id", [F.desc("completion_date"), F.desc("completion_id")], _STARTS)
+    users = users.select("user_id")
+    latest_first = [F.desc("completion_date"), F.desc("completion_id")]
+    starts = _top(taken, latest_first, _STARTS).join(users, "user_id")
     weight = F.pow(F.lit(_START_DECAY), F.col("place"))
     scored = (
         starts.join(_walks(_transitions(taken), count), F.col("lesson_id") == F.col("source"))
@@ -40,9 +41,9 @@ def suggest_lessons(users: DataFrame, history: DataFrame, count: int = 5) -> Dat
         .agg(F.round(F.sum(weight * F.col("chance")), 9).alias("score"))
         .join(taken, ["user_id", "lesson_id"], "left_anti")
     )
-    learned = _top(scored, "user_id", [F.desc("score"), F.col("lesson_id")], count)
+    learned = _top(scored, [F.desc("score"), F.col("lesson_id")], count)
     learned = materialize(learned.select("user_id", "place", "lesson_id"), "suggestions")
-    return learned.unionByName(_popular_fill(taken, own, learned, count))
+    return learned.unionByName(_popular_fill(taken, users, learned, count))
 
 
 def _first_takes(history: DataFrame) -> DataFrame:
@@ -54,30 +55,23 @@ def _first_takes(history: DataFrame) -> DataFrame:
 
 def _transitions(taken: DataFrame) -> DataFrame:
     """The ``chance`` that ``target`` is the next new lesson after ``source``."""
-    moves = materialize(lesson_steps(taken), "lesson-steps")
-    totals = moves.groupBy("source").agg(F.sum("weight").alias("total"))
-    chances = moves.join(totals, "source").select(
-        "source", "target", (F.col("weight") / F.col("total")).alias("chance")
-    )
+    steps = materialize(lesson_steps(taken), "lesson-steps")
+    chances = outflow_shares(steps).withColumnRenamed("share", "chance")
     return materialize(chances.where(F.col("chance") >= _MIN_CHANCE), "transitions")
 
 
 def _walks(transitions: DataFrame, steps: int) -> DataFrame:
     """The likely paths of up to ``steps`` steps, each with its discounted ``chance``."""
     onward = transitions.toDF("target", "next_target", "next_chance")
-    walks = frontier = transitions
+    chance = (_STEP_DECAY * F.col("chance") * F.col("next_chance")).alias("chance")
+    walks = transitions
     for _ in range(steps - 1):
-        chance = _STEP_DECAY * F.col("chance") * F.col("next_chance")
-        frontier = (
-            frontier.join(onward, "target")
-            .select("source", F.col("next_target").alias("target"), chance.alias("chance"))
-            .where(F.col("chance") >= _MIN_CHANCE)
-        )
-        walks = walks.unionByName(frontier)
+        longer = walks.join(onward, "target").select("source", F.col("next_target").alias("target"), chance)
+        walks = transitions.unionByName(longer.where(F.col("chance") >= _MIN_CHANCE))
     return walks
 
 
-def _popular_fill(taken: DataFrame, own: DataFrame, learned: DataFrame, count: int) -> DataFrame:
+def _popular_fill(taken: DataFrame, users: DataFrame, learned: DataFrame, count: int) -> DataFrame:
     """The most popular remaining lessons for the places that ``learned`` leaves open.
 
     A user who has taken n lessons finds enough new ones among the n + ``count`` most popular, so
@@ -85,8 +79,9 @@ def _popular_fill(taken: DataFrame, own: DataFrame, learned: DataFrame, count: i
     """
     filled = learned.groupBy("user_id").agg(F.max("place").alias("filled"))
     short = (
-        own.groupBy("user_id")
+        taken.groupBy("user_id")
         .agg((F.count("*") + count).alias("depth"))
+        .join(users, "user_id")
         .join(filled, "user_id", "left")
         .fillna({"filled": 0})
         .where(F.col("filled") < count)
@@ -100,7 +95,7 @@ def _popular_fill(taken: DataFrame, own: DataFrame, learned: DataFrame, count: i
         .join(excluded, ["user_id", "lesson_id"], "left_anti")
     )
     return (
-        _top(remaining, "user_id", [F.col("position")], count)
+        _top(remaining, [F.col("position")], count)
         .select("user_id", (F.col("filled") + F.col("place")).alias("place"), "lesson_id")
         .where(F.col("place") <= count)
     )
@@ -113,7 +108,7 @@ def _positions_up_to(rows: DataFrame, last: Column, page: int = 10_000) -> DataF
     return pages.withColumn("position", F.explode(F.sequence("page_start", page_end)))
 
 
-def _top(rows: DataFrame, key: str, order: list[Column], count: int) -> DataFrame:
-    """Each key's first ``count`` rows, with their ``place``. Spark trims them before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+def _top(rows: DataFrame, order: list[Column], count: int) -> DataFrame:
+    """Each user's first ``count`` rows, with their ``place``. Spark trims them before the shuffle."""
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessontally.date_range import DateRange
-from lessontally.operators.completions import of_users, user_days
+from lessontally.functions.bitmaps import lesson_count
+from lessontally.operators.completions import lesson_sets, of_users
 from lessontally.operators.learners import active_learners
 
 
@@ -33,16 +34,17 @@ def idle_learners(learners: DataFrame, completions: DataFrame, window: DateRange
 
 def daily_progress(learners: DataFrame, completions: DataFrame) -> DataFrame:
     """Per active user and day: lessons, first-time lessons, the last week's total, and all so far."""
-    novelties = (
-        completions.groupBy("user_id", "lesson_id")
-        .agg(F.min("completion_date").alias("completion_date"))
-        .groupBy("user_id", "completion_date")
-        .agg(F.count("*").alias("new_lessons"))
+    earlier_days = (
+        Window.partitionBy("user_id", "word")
+        .orderBy("completion_date")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    unseen = F.bitwise_not(F.zeroifnull(F.bit_or("bits").over(earlier_days)))
     days = (
-        user_days(completions)
-        .join(novelties, ["user_id", "completion_date"], "left")
-        .select("user_id", "completion_date", "lessons", F.zeroifnull("new_lessons").alias("new_lessons"))
+        lesson_sets(completions)
+        .withColumn("new_lessons", F.bit_count(F.col("bits").bitwiseAND(unseen)))
+        .groupBy("user_id", "completion_date")
+        .agg(lesson_count().alias("lessons"), F.sum("new_lessons").alias("new_lessons"))
     )
     by_day = Window.partitionBy("user_id").orderBy("day_no")
     totals = {

@@ -46,22 +46,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return leaves.union(edges.select("low").distinct().select("low", "low"))
 
 
+def outflow_shares(edges: DataFrame) -> DataFrame:
+    """Each edge's ``source``, ``target`` and ``share`` of all the ``weight`` that leaves its source."""
+    outflow = materialize(edges.groupBy("source").agg(F.sum("weight").alias("outflow")), "outflow")
+    share = F.col("weight") / F.col("outflow")
+    return edges.join(outflow, "source").select("source", "target", share.alias("share"))
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Add to ``nodes`` the ``score`` of each ``node`` under the edges ``(source, target, weight)``.
 
     Scores start equal and add up to 1. Whatever does not follow an edge, because of damping or
     because a node has no edges out, is spread evenly over all nodes.
     """
-    outflow = materialize(edges.groupBy("source").agg(F.sum("weight").alias("outflow")), "outflow")
-    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    shares = materialize(edges.join(outflow, "source").select("source", "target", share), "shares")
+    shares = materialize(outflow_shares(edges), "shares")
 
     # A score is the evenly spread part, a single number, plus what the node received along edges.
     node_count = max(nodes.count(), 1)
     even_part = 1 / node_count
     received = nodes.select("node", F.lit(0.0).alias("received"))
     for _ in range(iterations):
-        flow = F.col("share") * (F.zeroifnull("received") + even_part)
+        flow = damping * F.col("share") * (F.zeroifnull("received") + even_part)
         inflow = (
             shares.join(received, F.col("source") == F.col("node"), "left")
             .groupBy(F.col("target").alias("node"))

@@ -109,7 +109,6 @@ def _shared_completions(namesakes: DataFrame, completions: DataFrame) -> DataFra
         done.join(materialize(groups.where("is_shared"), "shared-completions"), _NAMED_COMPLETION)
         .where(F.col("user_id") != F.col("most_listed"))
         .select("user_id", "most_listed", *_NAMED_COMPLETION)
-        .distinct()
         .join(namesakes.drop("user_name"), "user_id")
         .withColumn("user_id", F.explode(F.array("user_id", "most_listed")))
         .join(namesakes, ["subscription_id", "user_id"], "left_semi")

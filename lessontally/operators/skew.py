@@ -6,6 +6,7 @@ Spark splits a skewed join by itself, but never the partition of a window.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,11 +60,8 @@ def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFr
     # Range boundaries are sampled, so they are fixed on disk before two branches rely on them.
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged, "ranges")
-    offsets, total = [], 0
     sizes = dict(ranged.groupBy("_range").count().collect())
-    for index in range(max(sizes, default=0) + 1):
-        offsets.append(total)
-        total += sizes.get(index, 0)
+    offsets = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0)))]
     offset = F.lit(offsets).cast("array<bigint>")[F.col("_range")]
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     return ranged.withColumn(name, offset + within).drop("_range")

@@ -2,6 +2,7 @@
 
 Called again with the same ``work_dir``, a plan resumes and reads only the files added since. With
 an interval ``every``, such as ``"5 minutes"``, it keeps running until it is stopped.
+``files_per_batch`` works off a backlog in steps, oldest file first, and saves progress after each.
 """
 
 from __future__ import annotations
@@ -20,12 +21,17 @@ from lessontally.streaming.requests import RequestDesk
 
 
 def stream_daily_report(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The report of every day that the feed has closed, counting messages up to a day late."""
     tables = TableFolder(spark, data_dir)
     job = ClosedDayReport(spark, work_dir or new_folder(spark, "closed-days"), tables.learners)
-    wait_for(*job.start(tables.stream("completion_feed"), every))
+    wait_for(*job.start(tables.stream("completion_feed", files_per_batch), every))
     return with_day_text(job.report.read())
 
 
@@ -38,12 +44,17 @@ STREAM_DAILY_REPORT_SQL = f"""
 
 
 def stream_report_upsert(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Daily counts per active user that follow the feed, however late its messages are."""
     tables = TableFolder(spark, data_dir)
     job = LiveUserCounts(spark, work_dir or new_folder(spark, "live-counts"), tables.learners)
-    wait_for(job.start(tables.stream("completion_feed"), every))
+    wait_for(job.start(tables.stream("completion_feed", files_per_batch), every))
     return job.counts.read()
 
 
@@ -56,12 +67,18 @@ STREAM_REPORT_UPSERT_SQL = f"""
 
 
 def stream_report_with_user_changes(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """A report that follows both the feed and the changes to users, and revises its past."""
     tables = TableFolder(spark, data_dir)
     job = LiveReport(spark, work_dir or new_folder(spark, "live-report"), tables.learners)
-    wait_for(job.start(tables.stream("completion_feed"), tables.stream("learner_changes"), every))
+    feed = tables.stream("completion_feed", files_per_batch)
+    wait_for(job.start(feed, tables.stream("learner_changes", files_per_batch), every))
     return with_day_text(job.report.read())
 
 
@@ -71,11 +88,16 @@ STREAM_REPORT_WITH_USER_CHANGES_SQL = sql.report(
 
 
 def stream_dedup_completions(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The feed landed as a table with one record per completion, taking messages a week late."""
     job = FeedIngest(spark, work_dir or new_folder(spark, "feed-ingest"))
-    wait_for(job.start(TableFolder(spark, data_dir).stream("completion_feed"), every))
+    wait_for(job.start(TableFolder(spark, data_dir).stream("completion_feed", files_per_batch), every))
     return job.completions.read()
 
 
@@ -89,11 +111,16 @@ STREAM_DEDUP_COMPLETIONS_SQL = f"""
 
 
 def stream_export_ingest(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Take in export lines as they come, and give the ledger of what each file held."""
     job = ExportIngest(spark, work_dir or new_folder(spark, "export-ingest"))
-    wait_for(job.start(TableFolder(spark, data_dir).stream("completion_export"), every))
+    wait_for(job.start(TableFolder(spark, data_dir).stream("completion_export", files_per_batch), every))
     return job.ledger()
 
 
@@ -107,12 +134,17 @@ STREAM_EXPORT_INGEST_SQL = f"""
 
 
 def stream_run_requests(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Answer each manual run once as it appears in the log, and give the outcomes."""
     tables = TableFolder(spark, data_dir)
     job = RequestDesk(work_dir or new_folder(spark, "requests"), tables)
-    wait_for(job.start(tables.stream("report_runs"), every))
+    wait_for(job.start(tables.stream("report_runs", files_per_batch), every))
     return job.outcomes.read().select("run_id", "status", "report_rows", "lessons")
 
 

@@ -52,7 +52,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
-    This cuts the lineage, and it lets the planner choose joins by the true size of the rows.
+    This cuts the lineage and lets the planner choose joins by the true size of the rows. It also
+    lets Spark split a skewed join with them, which it will not do while they are an aggregate.
     """
     spark, scope = rows.sparkSession, _scope_folder.get()
     path = f"{scope}/{purpose}-{uuid.uuid4().hex}" if scope else new_folder(spark, purpose)
