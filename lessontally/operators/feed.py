@@ -20,7 +20,7 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
 def lag_histogram(feed: DataFrame) -> DataFrame:
     """Per lag: its completions, and the share of all completions that had arrived by then."""
     histogram = first_arrivals(feed).groupBy("lag_days").agg(F.count("*").alias("completions"))
-    # The running total sees one row per distinct lag, a number that only the calendar drives.
+    # The running total sees one row per distinct lag, and the calendar bounds their number.
     by_lag = Window.orderBy("lag_days")
     everything = by_lag.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = F.sum("completions").over(by_lag) / F.sum("completions").over(everything)

@@ -41,8 +41,9 @@ def closed_lesson_sets(accepted: DataFrame, late_days: int) -> DataFrame:
 class ClosedDayReport:
     """Adds each closed day to ``report``, and keeps messages it cannot count in ``set_aside``.
 
-    The feed must be read in order of arrival. ``learners`` is called whenever days are written, so
-    a day gets the names and statuses that hold when it closes.
+    The feed must be read in order of arrival: a timely message that is read only after its day has
+    closed shows up in nothing but the query's ``numRowsDroppedByWatermark``. ``learners`` is called
+    whenever days are written, so a day gets the names and statuses that hold when it closes.
     """
 
     def __init__(
@@ -67,6 +68,11 @@ class ClosedDayReport:
         return [counting, setting_aside]
 
     def _add_days(self, closed: DataFrame, batch_id: int) -> None:
-        # A day closes for all users in the same batch, so a repeated batch rewrites whole days.
         user_days = closed.groupBy("user_id", "completion_date").agg(lesson_count().alias("lessons"))
-        self.report.overwrite(total_by_name(user_days, active_learners(self._learners())))
+        try:
+            # Counting runs every partition, and so commits its state even if the join would skip it.
+            if user_days.persist().count():
+                # A day closes for all users in one batch, so a repeated batch rewrites whole days.
+                self.report.overwrite(total_by_name(user_days, active_learners(self._learners())))
+        finally:
+            user_days.unpersist()

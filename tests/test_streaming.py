@@ -112,6 +112,15 @@ def test_day_closes_three_days_on_and_is_then_forgotten(spark, tmp_path, zone):
     assert reasons == [(2, "future_dated"), (4, "incomplete"), (7, "late")]
 
 
+def test_open_days_are_remembered_through_a_time_without_active_users(spark, tmp_path):
+    tables = TableFolder(spark, write_tables(tmp_path / "in", learners=[(1, "Ida", "active")]))
+    for day, learners in ((1, tables.learners().limit(0)), (4, tables.learners())):
+        land(tables.path, "completion_feed", [(day, march(day, 9), day, 1, 5, march(day))])
+        job = ClosedDayReport(spark, str(tmp_path), lambda rows=learners: rows)
+        wait_for(*job.start(tables.stream("completion_feed")))
+    assert rows_of(job.report.read()) == [("Ida", 1, march(1))]
+
+
 def test_user_changes_revise_and_remove_past_rows(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", learners=[(1, "Ida", "active")])
 
