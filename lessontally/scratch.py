@@ -49,13 +49,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that lasts as long as the innermost ``scratch_scope``, if there is one."""
+    scope = _scope_folder.get()
+    return f"{scope}/{purpose}-{uuid.uuid4().hex}" if scope else new_folder(spark, purpose)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage and lets the planner choose joins by the true size of the rows. It also
     lets Spark split a skewed join with them, which it will not do while they are an aggregate.
     """
-    spark, scope = rows.sparkSession, _scope_folder.get()
-    path = f"{scope}/{purpose}-{uuid.uuid4().hex}" if scope else new_folder(spark, purpose)
+    path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -66,9 +66,13 @@ class StoragePath:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
+        """Set the content of a small state file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Set the content of a small file. Readers see the old content or the new, never a mix."""
         with self._replacement() as draft, closing(draft._create()) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def copy_from(self, source: StoragePath) -> None:
         """Make this file a copy of ``source``, which may be on another file system."""
