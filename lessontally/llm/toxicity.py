@@ -2,6 +2,8 @@
 
 See McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). Per-coordinate rates let a
 rare insult move its weight quickly, and the L1 term leaves nearly all other weights at exactly zero.
+Features are scaled by their log-count ratio (Wang and Manning, "Baselines and Bigrams", 2012), so that
+the thousands of harmless words in a long text do not drown its few insults.
 """
 
 from __future__ import annotations
@@ -27,17 +29,24 @@ FEATURE_BITS = 22
 GRAM_STEPS = ((0,), (0, 1), (0, 2))
 
 _INTERCEPT = 0
+# Words are hashed to the lower half of the features, and pairs to the upper half.
+_FIRST_PAIR = 1 << FEATURE_BITS - 1
+# Pairs are many and mostly seen once. At a smaller scale they only learn what words cannot.
+_PAIR_SCALE = 0.25
+_INTERCEPT_SCALE = 5
+# A log-count ratio starts from this many neutral occurrences.
+_NEUTRAL_OCCURRENCES = 5
 
 
 @dataclass(frozen=True)
 class FtrlSettings:
     """A coordinate's rate is ``alpha / (beta + root of its summed squared gradients)``."""
 
-    alpha: float = 1.0
+    alpha: float = 0.5
     beta: float = 1.0
     l1: float = 4.0
     l2: float = 0.0
-    epochs: int = 3
+    epochs: int = 4
 
 
 @dataclass(frozen=True)
@@ -88,7 +97,8 @@ def fit_toxicity_model(
             own = np.split(features, np.cumsum(counts)[:-1])
             examples += zip(chunk["draw"].to_pylist(), chunk["label"].to_pylist(), own)
         _, outcomes, features = zip(*sorted(examples, key=lambda example: example[0]))
-        weights = train_ftrl(features, outcomes, settings)
+        scales = feature_scales(features, outcomes)
+        weights = scales * train_ftrl(features, outcomes, scales, settings)
         yield pa.record_batch({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
     ship_package(docs.sparkSession)
@@ -114,14 +124,30 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     keys = [np.arange(len(texts)) << FEATURE_BITS | _INTERCEPT]
     for steps in GRAM_STEPS:
         hashes, counts = grams(words, steps)
-        keys.append(owners_of(counts) << FEATURE_BITS | (hashes >> 64 - FEATURE_BITS).view(np.int64))
+        features = hashes.view(np.int64) & _FIRST_PAIR - 1 | (_FIRST_PAIR if len(steps) > 1 else 0)
+        keys.append(owners_of(counts) << FEATURE_BITS | features)
     distinct = sorted_distinct(np.concatenate(keys))
     return (distinct & (1 << FEATURE_BITS) - 1).astype(np.int32), np.bincount(distinct >> FEATURE_BITS)
 
 
-def train_ftrl(examples: Sequence[np.ndarray], outcomes: Sequence[int], settings: FtrlSettings) -> np.ndarray:
-    """All weights after going through the examples, each a list of distinct features, in order."""
-    pull, root = np.zeros((2, 1 << FEATURE_BITS), np.float32)
+def feature_scales(examples: Sequence[np.ndarray], outcomes: Sequence[int]) -> np.ndarray:
+    """The value of each feature where it is present: how unevenly the two classes use it."""
+    counts = np.zeros((2, 1 << FEATURE_BITS), np.float32)
+    for features, outcome in zip(examples, outcomes):
+        counts[outcome][features] += 1
+    totals = counts.sum(axis=1, keepdims=True) + 1
+    harmless, toxic = counts * (totals.sum() / totals) + _NEUTRAL_OCCURRENCES
+    scales = np.abs(np.log(toxic / harmless))
+    scales[_FIRST_PAIR:] *= _PAIR_SCALE
+    scales[_INTERCEPT] = _INTERCEPT_SCALE
+    return scales
+
+
+def train_ftrl(
+    examples: Sequence[np.ndarray], outcomes: Sequence[int], scales: np.ndarray, settings: FtrlSettings
+) -> np.ndarray:
+    """All weights after going through the examples in order. Each lists its features, valued at ``scales``."""
+    pull, root = np.zeros((2, len(scales)), np.float32)
 
     def weights_of(pull: np.ndarray, root: np.ndarray) -> np.ndarray:
         beyond_l1 = pull.clip(-settings.l1, settings.l1) - pull
@@ -130,9 +156,9 @@ def train_ftrl(examples: Sequence[np.ndarray], outcomes: Sequence[int], settings
     for _ in range(settings.epochs):
         for features, outcome in zip(examples, outcomes):
             features = features.astype(np.intp)
-            own_pull, own_root = pull[features], root[features]
+            own_pull, own_root, values = pull[features], root[features], scales[features]
             weights = weights_of(own_pull, own_root)
-            gradient = 0.5 + 0.5 * math.tanh(0.5 * weights.sum()) - outcome
+            gradient = values * (0.5 + 0.5 * math.tanh(0.5 * (weights * values).sum()) - outcome)
             root[features] = grown = np.sqrt(own_root * own_root + gradient * gradient)
             pull[features] = own_pull + gradient - (grown - own_root) / settings.alpha * weights
     return weights_of(pull, root)

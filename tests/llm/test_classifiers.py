@@ -84,6 +84,7 @@ def test_ftrl_equals_the_update_rule_coordinate_by_coordinate():
     draw, settings = random.Random(2), FtrlSettings(alpha=0.4, beta=0.7, l1=0.8, l2=0.1, epochs=2)
     examples = [draw.sample(range(30), 6) for _ in range(150)]
     outcomes = [int(min(example) < 2) for example in examples]
+    scales = np.linspace(0.5, 2, 30, dtype=np.float32)
     pull, squares = defaultdict(float), defaultdict(float)
 
     def weight(feature):
@@ -92,10 +93,11 @@ def test_ftrl_equals_the_update_rule_coordinate_by_coordinate():
 
     for example, outcome in list(zip(examples, outcomes)) * settings.epochs:
         weights = {feature: weight(feature) for feature in example}
-        gradient = 1 / (1 + math.exp(-sum(weights.values()))) - outcome
+        error = 1 / (1 + math.exp(-sum(own * scales[feature] for feature, own in weights.items()))) - outcome
         for feature, own in weights.items():
+            gradient = error * scales[feature]
             step = (math.sqrt(squares[feature] + gradient**2) - math.sqrt(squares[feature])) / settings.alpha
             pull[feature] += gradient - step * own
             squares[feature] += gradient**2
-    found = train_ftrl([np.array(example) for example in examples], outcomes, settings)
-    assert found[:30] == pytest.approx([weight(feature) for feature in range(30)], abs=1e-4)
+    found = train_ftrl([np.array(example) for example in examples], outcomes, scales, settings)
+    assert found == pytest.approx([weight(feature) for feature in range(30)], abs=1e-4)
