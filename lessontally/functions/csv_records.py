@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A quoted field, in which quotes come doubled, or a plain one.
+FIELD_PATTERN = r'(?:(?:"[^"]*+")++|[^",]*+)'
+
 
 def report_record() -> Column:
     """A report row as one CSV record, without its line feed.
@@ -22,15 +25,16 @@ def report_record() -> Column:
 
 
 def report_fields(record: Column) -> dict[str, Column]:
-    """The report columns held by a CSV record.
+    """The report columns held by a CSV record; null where a field is malformed.
 
     Only the name can hold commas, so the other two fields are found from the right.
     """
     tail = F.substring_index(record, ",", -2)
     name = F.left(record, F.length(record) - F.length(tail) - 1)
     unquoted = F.replace(F.substr(name, F.lit(2), F.length(name) - 2), F.lit('""'), F.lit('"'))
+    user_name = F.when(record.startswith('"'), unquoted).otherwise(name)
     return {
-        "user_name": F.when(record.startswith('"'), unquoted).otherwise(name),
+        "user_name": F.when((tail != record) & name.rlike(rf"\A{FIELD_PATTERN}\z"), user_name),
         "lessons_completed": F.substring_index(tail, ",", 1).try_cast("bigint"),
         "completion_date": F.substring_index(tail, ",", -1).try_cast("date"),
     }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from importlib import resources
 from weakref import WeakSet
@@ -14,12 +15,20 @@ from lessontally.scratch import new_folder
 from lessontally.storage import StoragePath
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send the package's source to the executors, once per application."""
-    if spark.sparkContext in _supplied:
-        return
+    with _supplying:
+        if spark.sparkContext not in _supplied:
+            target = StoragePath(spark, new_folder(spark, "source")) / f"{__package__}-source.zip"
+            target.write_bytes(_zipped_source())
+            spark.sparkContext.addPyFile(target.qualified())
+            _supplied.add(spark.sparkContext)
+
+
+def _zipped_source() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         entries = [(__package__, resources.files(__package__))]
@@ -28,7 +37,4 @@ def ship_package(spark: SparkSession) -> None:
                 entries += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    target = StoragePath(spark, new_folder(spark, "source")) / f"{__package__}-source.zip"
-    target.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(target.qualified())
-    _supplied.add(spark.sparkContext)
+    return content.getvalue()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from lessontally import layout
 from lessontally.functions.csv_records import report_record
 from lessontally.operators.report import in_report_order, with_headings
+from lessontally.sinks.joined_files import join_files
 from lessontally.storage import StoragePath
 
 # One uncompressed file per sorted partition, whatever the session's defaults are.
@@ -16,8 +17,8 @@ _PLAIN_FILES = {"compression": "none", "maxRecordsPerFile": 0, "lineSep": "\n"}
 def write_report_file(report: DataFrame, path: str) -> None:
     """Write ``report`` as one UTF-8 file ordered by day and name; equal rows give equal bytes.
 
-    Executors sort and render the pieces in parallel, and only the finished pieces are joined. An
-    earlier file at ``path`` stays readable until the new one is complete.
+    Executors sort and render the pieces in parallel, and then join them in parallel. An earlier file
+    at ``path`` stays readable until the new one is complete.
     """
     target = StoragePath(report.sparkSession, path)
     with target.parent.staging() as staging:
@@ -27,8 +28,7 @@ def write_report_file(report: DataFrame, path: str) -> None:
         header = folder / "header"
         header.write_text(layout.HEADER + "\n")
         names = sorted((n for n in folder.list_names() if n.startswith("part-")), key=_part_number)
-        pieces = (folder / name for name in names)
-        target.assemble_from([header, *(piece for piece in pieces if piece.size())])
+        join_files([header, *(folder / name for name in names)], target)
 
 
 def write_report_folder(report: DataFrame, output_dir: str) -> str:

@@ -1,8 +1,8 @@
 """The records of CSV files, numbered and with their exact text.
 
 A quoted name can hold a line feed, and Spark's CSV source then has to give each file to one task,
-however large it is. Here large files are read in ordinary text splits. The quotes before a split
-tell whether it starts inside a name, which is all that is needed to find and number its records.
+however large it is. Here files are read in ordinary text splits. The quotes before a split tell
+whether it starts inside a name, which is all that is needed to find and number its records.
 """
 
 from __future__ import annotations
@@ -10,51 +10,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lessontally.functions.csv_records import FIELD_PATTERN
 from lessontally.scratch import materialize
 
-# Files up to this size are not worth splitting.
-SMALL_FILE_BYTES = 16 << 20
-
-# Any quoted stretches, and then the rest of the line.
-_RECORD = r'(?!\z)((?:"[^"]*+")*+[^\n]*+)\n?'
 _SPLIT = ["split_start", "path"]
+_RECORD = ["path", "record_no", "earlier_rows"]
 
 
-def read_records(spark: SparkSession, path: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
-    """Per record of the report files at ``path``: its ``path``, ``record_no`` from 0 and ``record``."""
-    files = spark.read.format("binaryFile").load(path)
-    if files.where(F.col("length") > small_file_bytes).isEmpty():
-        return _from_whole_files(spark, path)
-    return _from_splits(spark, path)
-
-
-def _from_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    records = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD))).alias("record_no", "record"),
-    )
-    return records.withColumn("record_no", F.col("record_no").cast("bigint"))
-
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Per record of the files at ``path``: its ``path``, ``record_no`` from 0, ``earlier_rows`` and ``record``.
 
-def _from_splits(spark: SparkSession, path: str) -> DataFrame:
+    ``earlier_rows`` counts the records, less the headers, in the files of the same folder with a lower
+    name. A stray quote, or a file that ends inside quotes, fails the read before any lines are joined.
+    """
     # Split boundaries depend on the cluster's size at the time of a scan, so there is only one scan.
     lines = materialize(_numbered_lines(spark, path), "csv-lines")
     ends_quoted = F.col("starts_quoted") != F.col("parity")
-    offsets = materialize(_split_offsets(lines), "csv-splits")
-    lines = lines.join(offsets, _SPLIT).withColumns(
-        {
-            "record_no": F.col("records_before") + _record_ends("line_no", "odd_lines_before"),
-            "is_fragment": ends_quoted | (F.col("quotes") % 2 == 1),
-        }
+    begins_quoted = ends_quoted != (F.col("quotes") % 2 == 1)
+    closed = F.concat_ws("", F.when(begins_quoted, '"'), "line", F.when(ends_quoted, '"'))
+    is_sound = (F.col("quotes") == 0) | closed.rlike(rf"\A{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+\z")
+    lines = (
+        lines.join(materialize(_split_offsets(lines), "csv-splits"), _SPLIT)
+        .withColumn("record_no", F.col("records_before") + _record_ends("line_no", "odd_lines_before"))
+        .withColumn("line", F.when(is_sound, F.col("line")).otherwise(damaged_record()))
     )
-    whole = lines.where(~F.col("is_fragment")).select("path", "record_no", F.col("line").alias("record"))
+    is_fragment = begins_quoted | ends_quoted
     fragments = F.sort_array(F.collect_list(F.struct("split_start", "line_no", "line")))
-    rejoined = (
-        lines.where("is_fragment")
-        .groupBy("path", "record_no")
-        .agg(F.array_join(fragments["line"], "\n").alias("record"))
-    )
-    return whole.unionByName(rejoined)
+    rejoined = lines.where(is_fragment).groupBy(*_RECORD).agg(F.array_join(fragments["line"], "\n"))
+    return lines.where(~is_fragment).select(*_RECORD, F.col("line").alias("record")).union(rejoined)
+
+
+def damaged_record() -> Column:
+    """Fails the read with an error that names the current record and its file."""
+    return F.raise_error(F.format_string("record %d of %s is damaged", "record_no", "path"))
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -77,14 +65,23 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _split_offsets(lines: DataFrame) -> DataFrame:
     """One row per split: whether it starts inside quotes, and how many records end before it."""
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.count("*").alias("lines"), F.sum("parity").alias("odd_lines"), F.sum("quotes").alias("quotes")
+    splits = (
+        lines.groupBy(*_SPLIT)
+        .agg(F.count("*").alias("lines"), F.sum("parity").alias("odd_lines"), F.sum("quotes").alias("quotes"))
+        .withColumn("folder", F.regexp_replace("path", "[^/]*$", ""))
+        .repartition("folder")
     )
-    in_file = Window.partitionBy("path").orderBy("split_start")
-    return (
-        splits.withColumn("starts_quoted", _sum_before(F.col("quotes"), in_file) % 2)
-        .withColumn("records_before", _sum_before(_record_ends("lines", "odd_lines"), in_file))
-        .select(*_SPLIT, "starts_quoted", "records_before")
+    file, folder = Window.partitionBy("folder", "path"), Window.partitionBy("folder")
+    in_file, in_folder = file.orderBy("split_start"), folder.orderBy("path", "split_start")
+    records = _record_ends("lines", "odd_lines")
+    rows = records - (F.col("split_start") == 0).cast("int")
+    unclosed = F.raise_error(F.format_string("%s is damaged: it has an unpaired quote", "path"))
+    starts_quoted = F.when(F.sum("quotes").over(file) % 2 == 0, _sum_before(F.col("quotes"), in_file) % 2)
+    return splits.withColumn("starts_quoted", starts_quoted.otherwise(unclosed)).select(
+        *_SPLIT,
+        "starts_quoted",
+        _sum_before(records, in_file).alias("records_before"),
+        (_sum_before(rows, in_folder) - _sum_before(rows, in_file)).alias("earlier_rows"),
     )
 
 

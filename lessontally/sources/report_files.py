@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessontally import layout
 from lessontally.functions.csv_records import report_fields
 from lessontally.functions.text import parse_date
 from lessontally.schemas import REPORT
-from lessontally.scratch import materialize
-from lessontally.sources.csv_records import read_records
+from lessontally.sources.csv_records import damaged_record, read_records
 from lessontally.storage import literal_pattern
 
 
@@ -24,15 +23,9 @@ def read_numbered_report(spark: SparkSession, folder: str) -> DataFrame:
 
     Rows are numbered from 1 through the files in the order of their names.
     """
+    row_no = (F.col("earlier_rows") + F.col("record_no")).alias("row_no")
     rows = _rows(read_records(spark, literal_pattern(folder)))
-    by_name = Window.partitionBy(F.regexp_replace("path", "[^/]*$", "")).orderBy("path")
-    rows_before = F.sum("count").over(by_name) - F.col("count")
-    offsets = rows.groupBy("path").count().select("path", rows_before.alias("rows_before"))
-    return rows.join(materialize(offsets, "file-offsets"), "path").select(
-        (F.col("rows_before") + F.col("record_no")).alias("row_no"),
-        *REPORT.names,
-        _file_name().alias("file_name"),
-    )
+    return rows.select(row_no, *REPORT.names, _file_name().alias("file_name"))
 
 
 class ReportArchive:
@@ -64,17 +57,21 @@ class ReportArchive:
         Coverage comes from the keys, so a later upload without rows for a day empties that day.
         Of two uploads on one day, the file written last wins.
         """
-        files = self._spark.read.format("binaryFile").load(self._files)
-        covered = files.select(F.col("_metadata.file_path").alias("path"), "modificationTime").select(
-            F.struct(_key_date(1).alias("upload_day"), "modificationTime", "path").alias("upload"),
-            F.explode(F.sequence(_key_date(2), _key_date(3))).alias("completion_date"),
+        rows = _rows(read_records(self._spark, self._files))
+        calendar = rows.agg(F.collect_set("completion_date")).scalar()
+        days = F.filter("calendar", lambda day: day.between(F.col("first_day"), F.col("last_day")))
+        upload = F.struct(_key_date(1).alias("upload_day"), "modificationTime", "path")
+        covered = (
+            self._spark.read.load(self._files, "binaryFile")
+            .select(F.col("_metadata.file_path").alias("path"), "modificationTime")
+            .withColumns({"first_day": _key_date(2), "last_day": _key_date(3), "calendar": calendar})
+            .select(upload.alias("upload"), F.explode(days).alias("completion_date"))
         )
         latest = (
             covered.groupBy("completion_date")
             .agg(F.max("upload").alias("upload"))
             .select("completion_date", "upload.path", "upload.upload_day")
         )
-        rows = _rows(read_records(self._spark, self._files))
         return rows.join(latest, ["path", "completion_date"]).select(*REPORT.names, "upload_day")
 
 
@@ -84,8 +81,7 @@ def _rows(records: DataFrame) -> DataFrame:
 
 def _with_fields(records: DataFrame) -> DataFrame:
     """Add the report columns, null for a header. A damaged record fails the read."""
-    damaged = F.raise_error(F.format_string("record %d of %s is damaged", "record_no", "path"))
-    fields = report_fields(F.col("record"))
+    fields, damaged = report_fields(F.col("record")), damaged_record()
     return records.withColumns(
         {name: F.when(F.col("record_no") > 0, F.coalesce(value, damaged)) for name, value in fields.items()}
     )

@@ -1,6 +1,7 @@
 """File operations that the DataFrame API lacks, on any file system Spark can reach.
 
-This is the only module that calls Hadoop's classes directly.
+This is the only module that calls Hadoop's classes directly. It handles names and small state files;
+the content of reports is moved by tasks, in ``sinks.joined_files``.
 """
 
 from __future__ import annotations
@@ -13,8 +14,6 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 def literal_pattern(path: str) -> str:
     """``path`` as Spark's readers need it to match only itself; they take every path as a pattern."""
@@ -71,28 +70,17 @@ class StoragePath:
 
     def write_bytes(self, content: bytes) -> None:
         """Set the content of a small file. Readers see the old content or the new, never a mix."""
-        with self._replacement() as draft, closing(draft._create()) as stream:
+        with self.replacement() as draft, closing(draft._create()) as stream:
             stream.write(content)
 
-    def copy_from(self, source: StoragePath) -> None:
-        """Make this file a copy of ``source``, which may be on another file system."""
-        with self._replacement() as draft:
-            draft._stream_from([source])
-
-    def assemble_from(self, pieces: Sequence[StoragePath]) -> None:
-        """Make this file the concatenation of staged, non-empty ``pieces`` that share a folder.
-
-        Where the file system can link blocks, as HDFS does, no data moves. Elsewhere the bytes are
-        streamed through a fixed buffer.
-        """
-        draft = pieces[0].parent / f"assembled-{uuid.uuid4().hex}"
-        if draft._can_link_blocks():
-            draft._create().close()
-            paths = self._java_array(self._hadoop("fs.Path"), [piece._path for piece in pieces])
-            draft._fs.concat(draft._path, paths)
-        else:
-            draft._stream_from(pieces)
-        draft._move_over(self)
+    def can_link_blocks(self) -> bool:
+        """Whether this file system joins files without moving their bytes, as HDFS does."""
+        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def link_blocks(self, pieces: Sequence[StoragePath]) -> None:
+        """Make this new file the concatenation of staged, non-empty ``pieces`` that lie beside it."""
+        self._create().close()
+        self._fs.concat(self._path, self._java_array(self._hadoop("fs.Path"), [piece._path for piece in pieces]))
 
     @contextmanager
     def staging(self, keep_on_error: bool = False) -> Iterator[StoragePath]:
@@ -108,8 +96,8 @@ class StoragePath:
                 folder._fs.delete(folder._path, True)
 
     @contextmanager
-    def _replacement(self) -> Iterator[StoragePath]:
-        """A draft file that takes this file's place once the block has filled it."""
+    def replacement(self) -> Iterator[StoragePath]:
+        """A draft file, in a staging folder, that takes this file's place once the block has filled it."""
         with self.parent.staging() as staging:
             draft = staging / "draft"
             yield draft
@@ -120,15 +108,6 @@ class StoragePath:
         context = self._hadoop("fs.FileContext").getFileContext(self._fs.getUri(), self._settings)
         context.rename(self._path, target._path, self._java_array(rename, [rename.OVERWRITE]))
 
-    def _stream_from(self, sources: Sequence[StoragePath]) -> None:
-        with closing(self._create()) as output:
-            for source in sources:
-                with closing(source._fs.open(source._path)) as stream:
-                    self._hadoop("io.IOUtils").copyBytes(stream, output, _COPY_BUFFER_BYTES)
-
-    def _can_link_blocks(self) -> bool:
-        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
-
     def _create(self):
         return self._fs.create(self._path, False)
 

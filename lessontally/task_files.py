@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
-from urllib.parse import quote
+from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
 
+_CHUNK_BYTES = 8 << 20
+
 
 def is_mounted(uri: str) -> bool:
     """Whether a qualified URI names a path of the operating system, such as a network mount."""
@@ -18,10 +21,12 @@ def is_mounted(uri: str) -> bool:
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a qualified URI, and the path within it."""
-    if is_mounted(uri):
-        return fs.LocalFileSystem(use_mmap=True), "/" + uri.removeprefix("file:").lstrip("/")
     scheme, _, rest = uri.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+    if scheme == "file":
+        return fs.LocalFileSystem(use_mmap=True), "/" + rest.lstrip("/")
+    authority, _, path = rest.removeprefix("//").partition("/")
+    store, bucket = _remote_store(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    return store, f"{bucket.rstrip('/')}/{path}"
 
 
 @contextmanager
@@ -41,8 +46,38 @@ def replacing(uri: str) -> Iterator[pa.NativeFile]:
         raise
 
 
+def write(uri: str, chunks: Iterable[bytes]) -> None:
+    """Set the content of a file."""
+    with replacing(uri) as stream:
+        for chunk in chunks:
+            stream.write(chunk)
+
+
+def write_at(uri: str, offset: int, chunks: Iterable[bytes]) -> None:
+    """Write into a mounted file from ``offset`` on, while other tasks write its other parts."""
+    with open(os.open(locate(uri)[1], os.O_WRONLY | os.O_CREAT, 0o666), "wb") as stream:
+        stream.seek(offset)
+        stream.writelines(chunks)
+
+
+def read_chunks(uri: str, offset: int = 0, length: int | None = None) -> Iterator[bytes]:
+    """``length`` bytes of a file from ``offset`` on, or all that follow, a few megabytes at a time."""
+    store, path = locate(uri)
+    with store.open_input_file(path) as source:
+        end = source.size() if length is None else offset + length
+        if end > source.size():
+            raise OSError(f"{uri} has become shorter than {end} bytes")
+        for start in range(offset, end, _CHUNK_BYTES):
+            yield source.read_at(min(_CHUNK_BYTES, end - start), start)
+
+
 def read_buffer(uri: str) -> pa.Buffer:
     """A file's bytes: memory-mapped if it is mounted, and fetched otherwise."""
     store, path = locate(uri)
     with store.open_input_file(path) as source:
         return source.read_buffer()
+
+
+@cache
+def _remote_store(root: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(root)

@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lessontally import DateRange, layout
+from lessontally import DateRange, layout, task_files
 from lessontally.plans import shared_sql
 from lessontally.plans.publishing import report_csv_folder
 from lessontally.schemas import REPORT
 from lessontally.session import overridden
+from lessontally.sinks.joined_files import join_files
 from lessontally.sinks.report_csv import write_report_file, write_report_folder
 from lessontally.sources.csv_records import read_records
 from lessontally.sources.report_files import ReportArchive, read_numbered_report, read_report
@@ -55,13 +56,41 @@ def test_file_has_exact_bytes(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("links_blocks", [True, False])
-def test_pieces_are_joined_in_order_on_any_file_system(spark, tmp_path, monkeypatch, links_blocks):
-    monkeypatch.setattr(StoragePath, "_can_link_blocks", lambda self: links_blocks)
+@pytest.mark.parametrize("store", ["mounted", "linking", "plain"])
+def test_pieces_are_joined_in_order_on_any_file_system(spark, tmp_path, monkeypatch, store):
+    monkeypatch.setattr(task_files, "is_mounted", lambda uri: store == "mounted")
+    monkeypatch.setattr(StoragePath, "can_link_blocks", lambda self: store == "linking")
     with overridden(spark, MANY_PIECES):
         write_report_file(frame(spark, REPORT, ROWS[::-1]), f"{tmp_path}/report.csv")
     assert parse(tmp_path / "report.csv") == as_text(ROWS)
 
+    (tmp_path / "empty").touch()
+    report, empty, twice = (StoragePath(spark, f"{tmp_path}/{name}") for name in ("report.csv", "empty", "twice"))
+    join_files([empty, report, empty, report, empty], twice, part_bytes=2000)
+    assert (tmp_path / "twice").read_bytes() == 2 * (tmp_path / "report.csv").read_bytes()
+    assert files_below(tmp_path) == ["empty", "report.csv", "twice"]
+
+
+def test_a_copy_is_made_by_one_task_per_part(spark, tmp_path):
+    (tmp_path / "source").write_bytes(content := bytes(range(250)) * 4)
+    spark.sparkContext.addJobTag("copy")
+    join_files([StoragePath(spark, f"{tmp_path}/source")], StoragePath(spark, f"{tmp_path}/copy"), part_bytes=300)
+    spark.sparkContext.clearJobTags()
+    tracker = spark.sparkContext.statusTracker()
+    (job,) = spark._jsc.sc().statusTracker().getJobIdsForTag("copy")
+    assert [tracker.getStageInfo(stage).numTasks for stage in tracker.getJobInfo(job).stageIds] == [4]
+    assert (tmp_path / "copy").read_bytes() == content
+
+
+def test_a_copy_that_fails_in_a_task_leaves_the_earlier_file(spark, tmp_path, monkeypatch):
+    (tmp_path / "source").write_text("new")
+    (tmp_path / "copy").write_text("earlier")
+    monkeypatch.setattr(StoragePath, "size", lambda self: 6)
+    with pytest.raises(Exception, match="has become shorter"):
+        join_files([StoragePath(spark, f"{tmp_path}/source")], StoragePath(spark, f"{tmp_path}/copy"))
+    assert files_below(tmp_path) == ["copy", "source"]
+    assert (tmp_path / "copy").read_text() == "earlier"
+
 
 def test_rewrite_replaces_only_its_own_file(spark, tmp_path):
     (tmp_path / "other.csv").write_text("untouched")
@@ -93,11 +122,22 @@ def test_reading_in_splits_gives_the_same_records(spark, tmp_path, split_bytes):
     write_report_file(frame(spark, REPORT, ROWS[70:100]), f"{tmp_path}/b.csv")
     whole = rows_of(read_records(spark, str(tmp_path)))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
-        in_splits = read_records(spark, str(tmp_path), small_file_bytes=0)
+        in_splits = read_records(spark, str(tmp_path))
     assert len(whole) == 102
     assert rows_of(in_splits) == whole
 
 
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+@pytest.mark.parametrize("names", [['Al 5" Bo'], ['Al 5" Bo', 'Cy 6" Do'], ['"Al', '"Cy'], ["Vale, Noor"]])
+def test_malformed_names_fail_the_read_however_the_file_is_split(spark, tmp_path, split_bytes, names):
+    # A made-up file whose names were edited by hand.
+    lines = [f"{own},1,2024-03-01\n" for name in names for own in [name, *["Ida"] * 30]]
+    (tmp_path / "report.csv").write_text("".join([layout.HEADER + "\n", *lines]))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        with pytest.raises(Exception, match="report.csv is damaged"):
+            read_report(spark, f"{tmp_path}/report.csv").collect()
+
+
 def test_folder_export_is_ordered_across_its_files(spark, tmp_path):
     with overridden(spark, MANY_PIECES):
         folder = write_report_folder(frame(spark, REPORT, ROWS[::-1]), str(tmp_path))
@@ -139,7 +179,7 @@ def test_archive_takes_each_day_from_its_latest_upload(spark, tmp_path):
         (4, DateRange(march(1), march(3)), [("old", 1, march(day)) for day in (1, 2, 3)]),
         (5, DateRange.ending(march(2)), []),
         (6, DateRange.ending(march(3)), [("morning", 2, march(3))]),
-        (6, DateRange(march(3), march(4)), [("evening", 3, march(3))]),
+        (6, DateRange(march(3), "9999-12-31"), [("evening", 3, march(3))]),
     ]
     for second, (upload_day, window, rows) in enumerate(uploads):
         path = tmp_path / layout.object_key("my team", march(upload_day), layout.file_name(window))
