@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, timezone
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lessontally import layout
 from lessontally.date_range import DateRange, Day, as_date
-from lessontally.operators.mail import READY, compose_mail
+from lessontally.operators.mail import compose_mail, fault_status
 from lessontally.operators.report import lesson_report
 from lessontally.schemas import SUBSCRIPTIONS
+from lessontally.sinks.joined_files import join_files
 from lessontally.sinks.outbox import Outbox
 from lessontally.sinks.report_csv import write_report_file
 from lessontally.storage import StoragePath
@@ -28,8 +30,8 @@ class ReportSource(Protocol):
 
     spark: SparkSession
 
-    def learners(self) -> DataFrame:
-        """The current user table."""
+    def learners(self, active_only: bool = False) -> DataFrame:
+        """The current user table, or only its active users."""
 
     def completions(self, window: DateRange) -> DataFrame:
         """The completion records dated in ``window``."""
@@ -39,8 +41,8 @@ class ReportSource(Protocol):
 class Destination:
     """Where a run writes.
 
-    ``work_dir`` receives the saved file, in ``reports``, and the ``outbox``. The published copy
-    goes below ``storage_root``, at ``<prefix>/<run day>/<file name>``.
+    ``work_dir`` receives the saved file, in ``reports/<client>``, and the ``outbox``; clients can share
+    it. The published copy goes below ``storage_root``, at ``<prefix>/<run day>/<file name>``.
     """
 
     work_dir: str
@@ -51,6 +53,12 @@ class Destination:
         if ".." in layout.key_prefix(self.prefix).split("/"):
             raise ValueError(f"the prefix {self.prefix!r} leads out of the storage root")
 
+    @property
+    def client(self) -> str:
+        """A folder name that stands for the place where this destination publishes."""
+        place = f"{self.storage_root.rstrip('/')}/{layout.key_prefix(self.prefix)}"
+        return hashlib.sha256(place.encode()).hexdigest()[:16]
+
 
 @dataclass(frozen=True)
 class MailSettings:
@@ -63,6 +71,17 @@ class MailSettings:
     mail_subject: str | None = None
     subscription_id: int = 0
 
+    def message(self, spark: SparkSession) -> DataFrame:
+        """The one row that ``compose_mail`` makes of these settings."""
+        values = (F.lit(value).cast(SUBSCRIPTIONS[name].dataType).alias(name) for name, value in asdict(self).items())
+        return compose_mail(spark.range(1, numPartitions=1).select(*values))
+
+    def check(self, spark: SparkSession) -> None:
+        """Raise a ``ValueError`` that names each missing setting and each offending address, if any."""
+        faults = self.message(spark).select(F.explode("faults").alias("found"))
+        if found := faults.select(fault_status(F.col("found")).alias("status"), "found.*").collect():
+            raise ValueError(f"the mail settings were rejected ({'; '.join(map(_describe_fault, found))})")
+
 
 @dataclass(frozen=True)
 class ReportRun:
@@ -97,20 +116,20 @@ def run_report(
 
     ``run_day`` defaults to today in UTC. Bad bounds raise ``ValueError`` before anything is read.
     An empty report is delivered like any other. Running again on the same day replaces the file
-    and queues no second mail.
+    and queues no second mail, unless the destination or the recipients are others.
     """
     day = datetime.now(timezone.utc).date() if run_day is None else as_date(run_day)
     window = DateRange.for_run(day, start_date, end_date)
     name = layout.file_name(window)
     key = layout.object_key(destination.prefix, day, name)
-    saved = StoragePath(source.spark, destination.work_dir) / "reports" / name
+    saved = StoragePath(source.spark, destination.work_dir) / "reports" / destination.client / name
     published = StoragePath(source.spark, destination.storage_root) / key
     run = ReportRun(day, window, saved.uri, key, published.uri)
 
-    write_report_file(lesson_report(source.learners(), source.completions(window)), saved.uri)
+    write_report_file(lesson_report(source.learners(active_only=True), source.completions(window)), saved.uri)
     logger.info("Saved the report for %s to %s as %s", window.start, window.end, saved.uri)
 
-    steps = {"upload": lambda: published.copy_from(saved)}
+    steps = {"upload": lambda: join_files([saved], published)}
     if mail is not None:
         outbox = Outbox(source.spark, destination.work_dir, day, name)
         steps["mail"] = lambda: _queue_mail(outbox, mail, saved)
@@ -120,17 +139,16 @@ def run_report(
 
 
 def _queue_mail(outbox: Outbox, settings: MailSettings, attachment: StoragePath) -> None:
-    subscription = attachment.spark.range(1, numPartitions=1).select(
-        *(
-            F.lit(value).cast(SUBSCRIPTIONS[name].dataType).alias(name)
-            for name, value in asdict(settings).items()
-        )
-    )
-    mail = compose_mail(subscription)
-    status = mail.select("status").first().status
-    if status != READY:
-        raise ValueError(f"the mail settings were rejected: {status}")
-    outbox.queue(mail.withColumn("attachment_uri", F.lit(attachment.qualified())))
+    settings.check(attachment.spark)
+    mail = settings.message(attachment.spark).withColumn("attachment_uri", F.lit(attachment.qualified()))
+    outbox.queue(mail, key=("subscription_id", "attachment_uri", "recipients"))
+
+
+def _describe_fault(fault: Row) -> str:
+    if fault.fault == "invalid":
+        return f"{fault.status}: {fault.address!r}, item {fault.item_no} of {fault.setting}"
+    tried = dict.fromkeys([f"{fault.role}s", fault.setting])
+    return f"{fault.status}: no address in {' or '.join(tried)}"
 
 
 def _try_each(steps: dict[str, Callable[[], None]]) -> dict[str, Exception]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessontally.functions.addresses import (
@@ -43,35 +43,66 @@ def recipient_verdicts(subscriptions: DataFrame) -> DataFrame:
 
 
 def compose_mail(subscriptions: DataFrame) -> DataFrame:
-    """One row per subscription: a ``ready`` message, or the ``status`` that stops it.
+    """One row per subscription: a ``ready`` message, or the ``faults`` that stop it.
 
-    Only the first sender is used, and one bad recipient stops the whole message. The fallback
-    settings apply where the main ones are null or empty.
+    ``status`` then names the first of them. Only the first sender is used, and one bad recipient stops
+    the whole message. The fallback settings apply where the main ones are null or empty. A mailer
+    should send to ``recipients``; ``mail_to`` is the same list as the text of a header.
     """
     senders = F.coalesce(address_list(F.col("senders")), F.array("fallback_sender"))
     fallback = comma_items(F.col("fallback_recipients"), drop_empty=True)
     addresses = F.struct(
         F.get(senders, 0).alias("sender"),
         F.coalesce(address_list(F.col("recipients")), fallback, F.array()).alias("recipients"),
+        _setting_in_force("senders", "fallback_sender").alias("sender_setting"),
+        _setting_in_force("recipients", "fallback_recipients").alias("recipient_setting"),
     )
     # Behind a generator, the settings are parsed once and not again in every filter on the status.
     parsed = subscriptions.select("subscription_id", "mail_subject", F.inline(F.array(addresses)))
-    sender = F.col("sender")
-    status = (
-        F.when(sender.isNull() | (sender == ""), "missing_sender")
-        .when(~is_valid_address(sender), "invalid_sender")
-        .when(F.array_size("recipients") == 0, "missing_recipients")
-        .when(~F.forall("recipients", is_valid_address), "invalid_recipient")
-        .otherwise(READY)
-    )
+    given_sender = F.filter(F.array("sender"), lambda sender: sender != "")
+    faults = F.concat(_faults("sender", given_sender), _faults("recipient", F.col("recipients")))
+    status = F.coalesce(fault_status(F.get("faults", 0)), F.lit(READY))
     message = {
-        "sender": sender,
+        "sender": F.col("sender"),
+        "recipients": F.col("recipients"),
         "mail_to": F.array_join("recipients", ", "),
         "subject": F.coalesce("mail_subject", F.lit(DEFAULT_SUBJECT)),
         "body": F.lit(BODY),
     }
-    return parsed.withColumn("status", status).select(
+    return parsed.withColumn("faults", faults).select(
         "subscription_id",
-        "status",
-        *(F.when(F.col("status") == READY, value).alias(name) for name, value in message.items()),
+        status.alias("status"),
+        "faults",
+        *(F.when(F.array_size("faults") == 0, value).alias(name) for name, value in message.items()),
     )
+
+
+def setting_faults(subscriptions: DataFrame) -> DataFrame:
+    """One row for everything that stops a subscription's mail, in the ``role`` of sender or recipient.
+
+    The ``fault`` is ``missing``, or ``invalid`` with the offending ``address``. ``setting`` is the column in
+    force, and ``item_no`` the place of the address among the role's items, from 0.
+    """
+    return compose_mail(subscriptions).select("subscription_id", F.inline("faults"))
+
+
+def fault_status(fault: Column) -> Column:
+    """The status that stands for one of the ``faults`` of ``compose_mail``, such as ``invalid_sender``."""
+    status = F.concat(fault["fault"], F.lit("_"), fault["role"])
+    return F.when(status == "missing_recipient", "missing_recipients").otherwise(status)
+
+
+def _setting_in_force(main: str, fallback: str) -> Column:
+    return F.when(F.col(main) != "", main).otherwise(fallback)
+
+
+def _faults(role: str, addresses: Column) -> Column:
+    def fault(kind: str, item_no: Column, address: Column) -> Column:
+        setting = F.col(f"{role}_setting")
+        fields = {"role": F.lit(role), "item_no": item_no, "setting": setting, "fault": F.lit(kind), "address": address}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    items = F.transform(addresses, lambda address, item_no: fault("invalid", item_no, address))
+    invalid = F.filter(items, lambda item: ~is_valid_address(item["address"]))
+    missing = F.array(fault("missing", F.lit(0), F.lit(None).cast("string")))
+    return F.when(F.array_size(addresses) == 0, missing).otherwise(invalid)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lessontally.date_range import DateRange, Day
 from lessontally.jobs.delivery import DailyDelivery
-from lessontally.operators.mail import address_items, recipient_verdicts
+from lessontally.operators.mail import address_items, recipient_verdicts, setting_faults
 from lessontally.operators.rosters import attachment_texts, roster_report
 from lessontally.plans import shared_sql as sql
 from lessontally.scratch import new_folder
@@ -23,6 +23,16 @@ def _items_sql(setting: str) -> str:
     """
 
 
+_VALID_SQL = r"'(?s).+@[^@]*\.[^@]*'"
+
+_ADDRESSES_IN_FORCE_SQL = f"""(
+    SELECT *, coalesce({_items_sql("senders")}, [fallback_sender])[1] AS sender,
+           [{sql.stripped("item")} FOR item IN string_split(fallback_recipients, ',')] AS fallback,
+           coalesce({_items_sql("recipients")}, [item FOR item IN fallback IF item <> ''], []) AS items
+    FROM report_subscriptions
+)"""
+
+
 def expand_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each item of every subscription's sender and recipient settings."""
     return address_items(TableFolder(spark, data_dir).read("report_subscriptions"))
@@ -55,30 +65,47 @@ VALIDATE_ADDRESSES_SQL = f"""
 """
 
 
+def mail_setting_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that stops a subscription's mail, so that a client can repair it all in one go."""
+    return setting_faults(TableFolder(spark, data_dir).read("report_subscriptions"))
+
+
+MAIL_SETTING_FAULTS_SQL = f"""
+    WITH roles AS (
+        SELECT subscription_id, 'sender' AS role, if(senders <> '', 'senders', 'fallback_sender') AS setting,
+               if(sender <> '', [sender], []) AS checked
+        FROM {_ADDRESSES_IN_FORCE_SQL}
+        UNION ALL
+        SELECT subscription_id, 'recipient', if(recipients <> '', 'recipients', 'fallback_recipients'), items
+        FROM {_ADDRESSES_IN_FORCE_SQL}
+    )
+    SELECT subscription_id, role, 0 AS item_no, setting, 'missing' AS fault, NULL::VARCHAR AS address
+    FROM roles WHERE len(checked) = 0
+    UNION ALL
+    SELECT subscription_id, role, item_no, setting, 'invalid', address
+    FROM (SELECT *, unnest(range(len(checked)))::INT AS item_no, unnest(checked) AS address FROM roles)
+    WHERE regexp_full_match(address, {_VALID_SQL}) IS NOT TRUE
+"""
+
+
 def delivery_outbox(
     spark: SparkSession, data_dir: str, *, day: Day = "2024-03-14", work_dir: str | None = None
 ) -> DataFrame:
     """The mail step of the daily delivery on its own: who gets a message, and why others do not."""
     delivery = DailyDelivery(spark, work_dir or new_folder(spark, "delivery"), day)
     delivery.queue_mail(TableFolder(spark, data_dir).read("report_subscriptions"))
-    return delivery.outbox.read().drop("attachment_uri")
-
-
-DELIVERY_OUTBOX_SQL = rf"""
-    WITH parsed AS (
-        SELECT subscription_id, mail_subject,
-               coalesce({_items_sql("senders")}, [fallback_sender])[1] AS sender,
-               [{sql.stripped("item")} FOR item IN string_split(fallback_recipients, ',')] AS fallback,
-               coalesce({_items_sql("recipients")}, [item FOR item IN fallback IF item <> ''], []) AS items
-        FROM report_subscriptions
-    ), judged AS (
-        SELECT *, '(?s).+@[^@]*\.[^@]*' AS valid,
+    return delivery.outbox.read().drop("faults", "recipients", "attachment_uri")
+
+
+DELIVERY_OUTBOX_SQL = f"""
+    WITH judged AS (
+        SELECT *, {_VALID_SQL} AS valid,
                CASE WHEN coalesce(sender, '') = '' THEN 'missing_sender'
                     WHEN NOT regexp_full_match(sender, valid) THEN 'invalid_sender'
                     WHEN len(items) = 0 THEN 'missing_recipients'
                     WHEN len([item FOR item IN items IF regexp_full_match(item, valid)]) < len(items)
                     THEN 'invalid_recipient' ELSE 'ready' END AS status
-        FROM parsed
+        FROM {_ADDRESSES_IN_FORCE_SQL}
     )
     SELECT subscription_id, status, sender, array_to_string(items, ', ') AS mail_to,
            coalesce(mail_subject, 'Lesson Completion Report') AS subject,

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from lessontally.operators.mail import READY
-from lessontally.schemas import DATE, LONG, TEXT, columns
+from lessontally.schemas import DATE, INT, LONG, TEXT, columns
 from lessontally.sinks.tables import FlatTable, LogTable
 from lessontally.sources.landing import parquet_stream
 
 MESSAGES = columns(
-    subscription_id=LONG, sender=TEXT, mail_to=TEXT, subject=TEXT, body=TEXT, attachment_uri=TEXT
+    subscription_id=LONG,
+    sender=TEXT,
+    recipients=ArrayType(TEXT),
+    mail_to=TEXT,
+    subject=TEXT,
+    body=TEXT,
+    attachment_uri=TEXT,
 )
-REJECTIONS = columns(subscription_id=LONG, status=TEXT)
+FAULT = columns(role=TEXT, item_no=INT, setting=TEXT, fault=TEXT, address=TEXT)
+REJECTIONS = columns(subscription_id=LONG, status=TEXT, faults=ArrayType(FAULT))
 
 
 def message_stream(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -37,10 +46,10 @@ class Outbox:
         self._messages = LogTable(spark, f"{work_dir}/outbox/messages/{partition}", MESSAGES)
         self._rejections = FlatTable(spark, f"{work_dir}/outbox/rejections/{partition}", REJECTIONS)
 
-    def queue(self, mail: DataFrame) -> None:
-        """Add the ready rows of ``mail``, except for subscriptions that already have a message."""
+    def queue(self, mail: DataFrame, key: Sequence[str] = ("subscription_id",)) -> None:
+        """Add the ready rows of ``mail``, except those that agree in ``key`` with a queued message."""
         ready = mail.where(F.col("status") == READY)
-        self._messages.append(ready.join(self._messages.read(), "subscription_id", "left_anti"))
+        self._messages.append(ready.join(self._messages.read(), list(key), "left_anti"))
 
     def record_rejections(self, mail: DataFrame) -> None:
         """Note why the subscriptions of ``mail`` that still have no message got none."""
@@ -48,7 +57,7 @@ class Outbox:
         self._rejections.replace(rejected.join(self._messages.read(), "subscription_id", "left_anti"))
 
     def read(self) -> DataFrame:
-        """One row per subscription: its ``status`` and, if that is ``ready``, its message."""
+        """One row per subscription: its ``status``, and either its message or its ``faults``."""
         messages = self._messages.read().withColumns(
             {"status": F.lit(READY), "attachment": F.lit(self._attachment)}
         )

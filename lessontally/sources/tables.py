@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessontally.date_range import DateRange
+from lessontally.functions.text import is_active
 from lessontally.schemas import INPUT_TABLES
 from lessontally.sources.landing import parquet_stream
 
@@ -33,9 +34,10 @@ class TableFolder:
         """The table as a stream: the files it holds now, then those added later."""
         return parquet_stream(self.spark, self._location(name), INPUT_TABLES[name], files_per_batch)
 
-    def learners(self) -> DataFrame:
-        """The current user table."""
-        return self.read("learners")
+    def learners(self, active_only: bool = False) -> DataFrame:
+        """The current user table, or only its active users."""
+        learners = self.read("learners")
+        return learners.where(is_active(F.col("active_status"))) if active_only else learners
 
     def completions(self, window: DateRange | None = None) -> DataFrame:
         """The completion records dated in ``window``, or all of them."""

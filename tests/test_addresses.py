@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lessontally.functions.addresses import address_list, address_verdict
 from lessontally.functions.text import WHITE_SPACE
-from lessontally.operators.mail import compose_mail
+from lessontally.operators.mail import compose_mail, setting_faults
 from lessontally.schemas import SUBSCRIPTIONS, TEXT, columns
 from lessontally.sinks.outbox import Outbox, message_stream
 from lessontally.streaming.job import start_batches, wait_for
@@ -69,6 +69,32 @@ def test_fallbacks_apply_only_to_unset_settings(spark):
     ]
 
 
+def test_every_fault_is_listed_with_its_setting_and_place(spark, tmp_path):
+    subscriptions = [
+        (1, "s@example.com, unchecked", "r@example.com"),
+        (2, None, ""),
+        (3, "[]", "[]", "unused@example.com", "unused@example.com"),
+        (4, "", None, " s@host", "a, ,r@example.com,a"),
+        (5, ",s@example.com", '["r@example.com", 7, ""]'),
+    ]
+    settings = frame(spark, SUBSCRIPTIONS, subscriptions)
+    assert rows_of(setting_faults(settings)) == [
+        (2, "recipient", 0, "fallback_recipients", "missing", None),
+        (2, "sender", 0, "fallback_sender", "missing", None),
+        (3, "recipient", 0, "recipients", "missing", None),
+        (3, "sender", 0, "senders", "missing", None),
+        (4, "recipient", 0, "fallback_recipients", "invalid", "a"),
+        (4, "recipient", 2, "fallback_recipients", "invalid", "a"),
+        (4, "sender", 0, "fallback_sender", "invalid", " s@host"),
+        (5, "recipient", 1, "recipients", "invalid", None),
+        (5, "recipient", 2, "recipients", "invalid", ""),
+        (5, "sender", 0, "senders", "missing", None),
+    ]
+    outbox = Outbox(spark, str(tmp_path), march(15), "report.csv")
+    outbox.record_rejections(compose_mail(settings))
+    assert rows_of(outbox.read().select("subscription_id", F.inline("faults"))) == rows_of(setting_faults(settings))
+
+
 def test_rerun_keeps_queued_mail_and_adds_the_repaired(spark, tmp_path):
     outbox = Outbox(spark, str(tmp_path), march(15), "report.csv")
     before = ["a@example.com", "b@example.com", "typo", "typo"]
