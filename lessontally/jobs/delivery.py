@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,15 +14,19 @@ from lessontally import layout
 from lessontally.date_range import DateRange, Day
 from lessontally.operators.mail import compose_mail
 from lessontally.operators.rosters import roster_report
-from lessontally.schemas import TEXT, columns
-from lessontally.scratch import materialize
+from lessontally.schemas import LONG, TEXT, columns
+from lessontally.scratch import materialize, scratch_scope
 from lessontally.session import writing_many_files
+from lessontally.sinks.joined_files import join_files
 from lessontally.sinks.outbox import Outbox
-from lessontally.sinks.subscription_files import RECEIPTS, write_subscription_files
-from lessontally.sinks.tables import SnapshotTable
+from lessontally.sinks.report_csv import write_report_file
+from lessontally.sinks.subscription_files import RECEIPTS, save_subscription_files, upload_files
+from lessontally.sinks.tables import LogTable
 from lessontally.storage import StoragePath
 
-FILES = columns(*RECEIPTS, bucket_name=TEXT, object_key=TEXT, upload_status=TEXT)
+UPLOADS = columns(
+    subscription_id=LONG, attempt=LONG, upload_status=TEXT, bucket_name=TEXT, object_key=TEXT, upload_error=TEXT
+)
 
 PUBLISHED = "published"
 UPLOAD_FAILED = "failed"
@@ -33,17 +40,30 @@ class DailyDelivery:
     ``s3a://`` the buckets are real ones. The id is part of the key because teams can share a bucket
     and a prefix, and would otherwise overwrite each other's report.
 
-    Both steps look up what is already done, so a run can be repeated after a stop. It then retries
-    failed uploads and queues the mail of subscriptions whose settings have been repaired.
+    ``saved`` and ``uploads`` are added to after about ``files_per_step`` files, so a stop costs one step
+    at most. A repeated run saves no file again; it retries failed uploads and queues the mail of
+    subscriptions whose settings have been repaired. A report of more than ``rows_per_task`` rows is
+    written and uploaded by many tasks, and any other by one.
     """
 
-    def __init__(self, spark: SparkSession, work_dir: str, report_day: Day) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        work_dir: str,
+        report_day: Day,
+        *,
+        files_per_step: int = 100_000,
+        rows_per_task: int = 2_000_000,
+    ) -> None:
         self._spark = spark
+        self._files_per_step = files_per_step
+        self._is_large = F.col("report_rows") > rows_per_task
         self._window = DateRange.ending(report_day)
         self._upload_day = self._window.end + timedelta(days=1)
         self._file_name = layout.file_name(self._window)
         self._saved_files = StoragePath(spark, work_dir) / "reports"
-        self.files = SnapshotTable(spark, f"{work_dir}/delivered/{self._window.end}", FILES)
+        self.saved = LogTable(spark, f"{work_dir}/delivered/{self._window.end}/saved", RECEIPTS)
+        self.uploads = LogTable(spark, f"{work_dir}/delivered/{self._window.end}/uploads", UPLOADS)
         self.outbox = Outbox(spark, work_dir, self._upload_day, self._file_name)
 
     def run(
@@ -55,18 +75,13 @@ class DailyDelivery:
         storage_root: str,
     ) -> None:
         """Save and upload the files that are still due, then queue the mail that names them."""
-        done = self.files.read().where(F.col("upload_status") == PUBLISHED)
-        due = self._targets(subscriptions, storage_root).join(done, "subscription_id", "left_anti")
-        due = materialize(due, "due-files")
-        reports = roster_report(due, rosters, learners, completions.where(self._window.covers()))
-        failed = F.when(F.col("upload_error").isNotNull(), UPLOAD_FAILED)
-        written = (
-            write_subscription_files(due, reports)
-            .join(due, "subscription_id")
-            .withColumn("upload_status", F.coalesce("obstacle", failed, F.lit(PUBLISHED)))
-        )
-        with writing_many_files(self._spark):
-            self.files.replace(done.unionByName(written.select(*FILES.names)))
+        with scratch_scope(self._spark), writing_many_files(self._spark):
+            unsaved = subscriptions.select("subscription_id", self._attachment_uri().alias("attachment_uri"))
+            due, steps = self._in_steps(unsaved.join(self.saved.read(), "subscription_id", "left_anti"))
+            if steps:
+                reports = roster_report(due, rosters, learners, completions.where(self._window.covers()))
+                self._save(due, reports, steps)
+            self._upload(self._targets(subscriptions, storage_root))
         self.queue_mail(subscriptions)
 
     def queue_mail(self, subscriptions: DataFrame) -> None:
@@ -80,10 +95,53 @@ class DailyDelivery:
         mail = self.outbox.read().select(
             "subscription_id", F.col("status").alias("mail_status"), "mail_to", "attachment"
         )
-        files = self.files.read().select(
-            "subscription_id", "report_rows", "lessons", "upload_status", "bucket_name", "object_key"
-        )
-        return files.join(mail, "subscription_id", "left")
+        outcome = F.max_by(F.struct("upload_status", "bucket_name", "object_key"), "attempt").alias("last")
+        uploads = self.uploads.read().groupBy("subscription_id").agg(outcome).select("subscription_id", "last.*")
+        return self.saved.read().join(uploads, "subscription_id", "left").join(mail, "subscription_id", "left")
+
+    def _in_steps(self, due: DataFrame) -> tuple[DataFrame, int]:
+        """The rows as they are now, and the number of steps that they need."""
+        due = materialize(due, "due-files")
+        return due, math.ceil(due.count() / self._files_per_step)
+
+    def _save(self, due: DataFrame, reports: DataFrame, steps: int) -> None:
+        reports = materialize(reports.withColumn("step", _step(steps)), "due-reports", partition_by="step")
+        totals = F.count("*").alias("report_rows"), F.sum("lessons_completed").alias("lessons")
+        large = reports.groupBy("step", "subscription_id").agg(*totals).where(self._is_large)
+        large = materialize(large.withColumn("attachment_uri", self._attachment_uri()), "large-reports")
+        for file in large.collect():
+            is_own = (F.col("step") == file.step) & (F.col("subscription_id") == file.subscription_id)
+            write_report_file(reports.where(is_own), file.attachment_uri)
+            self.saved.append(large.where(is_own))
+
+        due, reports = (rows.join(large, "subscription_id", "left_anti") for rows in (due, reports))
+        for step in range(steps):
+            own = due.where(_step(steps) == step), reports.where(F.col("step") == step)
+            self.saved.append(save_subscription_files(*own))
+
+    def _upload(self, targets: DataFrame) -> None:
+        earlier = self.uploads.read()
+        attempt = F.lit(earlier.agg(F.zeroifnull(F.max("attempt")) + 1).first()[0])
+        status = F.coalesce("obstacle", F.when(F.col("upload_error").isNull(), PUBLISHED).otherwise(UPLOAD_FAILED))
+
+        def record(outcomes: DataFrame) -> None:
+            self.uploads.append(outcomes.withColumns({"attempt": attempt, "upload_status": status}))
+
+        unpublished = targets.join(earlier.where(F.col("upload_status") == PUBLISHED), "subscription_id", "left_anti")
+        due, steps = self._in_steps(unpublished.join(self.saved.read(), "subscription_id"))
+        in_parts = self._is_large & F.col("obstacle").isNull()
+        for file in due.where(in_parts).collect():
+            error = F.lit(self._upload_in_parts(file.attachment_uri, file.upload_uri))
+            record(due.where(F.col("subscription_id") == file.subscription_id).withColumn("upload_error", error))
+        for step in range(steps):
+            record(upload_files(due.where(~in_parts & (_step(steps) == step))))
+
+    def _upload_in_parts(self, source_uri: str, target_uri: str) -> str | None:
+        try:
+            join_files([StoragePath(self._spark, source_uri)], StoragePath(self._spark, target_uri))
+        except (Py4JJavaError, PySparkException) as error:
+            return str(error)
+        return None
 
     def _targets(self, subscriptions: DataFrame, storage_root: str) -> DataFrame:
         """Where each subscription's file goes, or the ``obstacle`` that rules out its upload."""
@@ -110,3 +168,7 @@ class DailyDelivery:
 
     def _attachment_uri(self) -> Column:
         return F.concat(F.lit(f"{self._saved_files.qualified()}/"), self._own_file())
+
+
+def _step(steps: int) -> Column:
+    return F.pmod(F.xxhash64("subscription_id"), F.lit(steps))

@@ -55,12 +55,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{scope}/{purpose}-{uuid.uuid4().hex}" if scope else new_folder(spark, purpose)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage and lets the planner choose joins by the true size of the rows. It also
     lets Spark split a skewed join with them, which it will not do while they are an aggregate.
     """
     path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,117 +1,85 @@
 """One named report file per subscription, written and uploaded by the executors.
 
-Spark's own writers cannot name their files, so the tasks write through Arrow's file systems.
+Spark's own writers cannot name their files, so the tasks write through Arrow's file systems. Each file
+here is the work of one task; ``report_csv.write_report_file`` gives the same bytes with many.
 """
 
 from __future__ import annotations
 
-import posixpath
-import re
-import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+from collections.abc import Iterator
 from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs as arrow_fs
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from lessontally import layout
+from lessontally import layout, task_files
 from lessontally.functions.csv_records import report_record
 from lessontally.schemas import LONG, TEXT, columns
+from lessontally.shipping import ship_package
 
-RECEIPTS = columns(subscription_id=LONG, report_rows=LONG, lessons=LONG, upload_error=TEXT)
+RECEIPTS = columns(subscription_id=LONG, report_rows=LONG, lessons=LONG)
 
-# URI schemes that Arrow spells differently from Hadoop.
-_ARROW_SCHEMES = {"s3a": "s3"}
 
+def save_subscription_files(targets: DataFrame, reports: DataFrame) -> DataFrame:
+    """Save each target's rows of ``reports`` as CSV at its ``attachment_uri``, and give a receipt for it.
 
-def write_subscription_files(targets: DataFrame, reports: DataFrame) -> DataFrame:
-    """Save each target's rows of ``reports`` as CSV, upload the file, and give a receipt for it.
-
-    ``targets`` has a row for every subscription in ``reports``, with its ``attachment_uri`` and,
-    where there is to be an upload, its ``upload_uri``. Files are written when the result is
-    computed. A failed upload is noted in the receipt and does not stop the others.
-
-    Rows are sorted by Spark and streamed into the file, so no report is held in memory. Each file
-    is moved into place whole, which makes a retried task harmless.
+    ``targets`` has a row for every subscription in ``reports``. Files are written when the result is
+    computed. Rows are sorted by Spark and streamed into the file, so no report is held in memory. Each
+    file is moved into place whole, which makes a retried task harmless.
     """
-    lines = reports.withColumn("record", report_record())
+    ship_package(targets.sparkSession)
     # A target has no date, so it sorts first in its subscription and serves as the header line.
-    headers = targets.select(
-        "subscription_id", "attachment_uri", "upload_uri", F.lit(layout.HEADER).alias("record")
-    )
+    headers = targets.select("subscription_id", "attachment_uri", F.lit(layout.HEADER).alias("record"))
+    line = F.concat("record", F.lit("\n")).alias("line")
     return (
-        headers.unionByName(lines, allowMissingColumns=True)
+        headers.unionByName(reports.withColumn("record", report_record()), allowMissingColumns=True)
         .repartition("subscription_id")
         .sortWithinPartitions("subscription_id", "completion_date", "user_name")
-        .select("subscription_id", "attachment_uri", "upload_uri", "record", "lessons_completed")
-        .mapInArrow(_file_writer(), RECEIPTS)
+        .select("subscription_id", "attachment_uri", line, "lessons_completed")
+        .mapInArrow(_save_files, RECEIPTS)
     )
 
 
-def _file_writer() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The function that tasks run. As a closure it is sent by value and needs nothing installed."""
-    receipt_schema = to_arrow_schema(RECEIPTS)
-    stores: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
-
-    def locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-        scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", uri, re.DOTALL).groups("")
-        root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
-        if root not in stores:
-            stores[root] = arrow_fs.FileSystem.from_uri(root)
-        store, bucket = stores[root]
-        return store, bucket.rstrip("/") + path
-
-    @contextmanager
-    def replacing(uri: str) -> Iterator[pa.NativeFile]:
-        store, path = locate(uri)
-        folder = posixpath.dirname(path)
-        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-        store.create_dir(folder)
-        try:
-            with store.open_output_stream(draft) as stream:
-                yield stream
-            store.move(draft, path)
-        except BaseException:
-            with suppress(OSError):
-                store.delete_file(draft)
-            raise
-
-    def upload(source_uri: str, target_uri: str) -> str | None:
-        store, path = locate(source_uri)
-        try:
-            with store.open_input_stream(path) as source, replacing(target_uri) as target:
-                while chunk := source.read(1 << 20):
-                    target.write(chunk)
-        except (OSError, pa.ArrowException) as error:
-            return str(error)
-        return None
-
-    def deliver(slices: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
-        first = next(slices)
-        (receipt,) = first[:1].to_pylist()
-        receipt.update(report_rows=0, lessons=0)
-        with replacing(receipt["attachment_uri"]) as stream:
-            for lines in chain([first], slices):
-                stream.write(("\n".join(lines["record"].to_pylist()) + "\n").encode())
+def upload_files(targets: DataFrame) -> DataFrame:
+    """Copy each ``attachment_uri`` to its ``upload_uri``, unless that is null, when the result is computed.
+
+    The result is ``targets`` with an ``upload_error``; a failed upload does not stop the others.
+    """
+    ship_package(targets.sparkSession)
+    return targets.repartition("subscription_id").mapInArrow(_upload_files, columns(*targets.schema, upload_error=TEXT))
+
+
+def _save_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    slices = chain.from_iterable(map(_cut_between_subscriptions, batches))
+    for subscription_id, own in groupby(slices, lambda lines: lines["subscription_id"][0].as_py()):
+        first, report_rows, lessons = next(own), 0, 0
+        with task_files.replacing(first["attachment_uri"][0].as_py()) as stream:
+            for lines in chain([first], own):
+                joined = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines["line"]), "")
+                stream.write(joined[0].as_buffer())
                 counts = lines["lessons_completed"].drop_null().to_numpy()
-                receipt["report_rows"] += len(counts)
-                receipt["lessons"] += counts.sum()
-        if receipt["upload_uri"] is not None:
-            receipt["upload_error"] = upload(receipt["attachment_uri"], receipt["upload_uri"])
-        return pa.RecordBatch.from_pylist([receipt], receipt_schema)
-
-    def cut_between_subscriptions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, starts = np.unique(batch["subscription_id"], return_index=True)
-            yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = cut_between_subscriptions(batches)
-        return (deliver(group) for _, group in groupby(slices, lambda lines: lines["subscription_id"][0]))
-
-    return write_files
+                report_rows, lessons = report_rows + len(counts), lessons + counts.sum()
+        yield pa.record_batch([[subscription_id], [report_rows], [lessons]], names=RECEIPTS.names)
+
+
+def _cut_between_subscriptions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    _, starts = np.unique(batch["subscription_id"], return_index=True)
+    return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
+def _upload_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        errors = map(_upload, batch["attachment_uri"].to_pylist(), batch["upload_uri"].to_pylist())
+        yield batch.append_column("upload_error", pa.array(errors, pa.string()))
+
+
+def _upload(source_uri: str, target_uri: str | None) -> str | None:
+    try:
+        if target_uri is not None:
+            task_files.write(target_uri, task_files.read_chunks(source_uri))
+    except (OSError, pa.ArrowException) as error:
+        return str(error)
+    return None

@@ -1,9 +1,12 @@
 """The daily delivery for all subscriptions. All people, addresses and buckets here are made up."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
+from lessontally import TableFolder
+from lessontally.jobs import delivery
 from lessontally.plans.delivery import (
     DELIVERY_OUTBOX_SQL,
     SUBSCRIPTION_ATTACHMENTS_SQL,
@@ -11,7 +14,8 @@ from lessontally.plans.delivery import (
 )
 from lessontally.session import overridden
 from lessontally.sinks.outbox import Outbox
-from tests.support import files_below, march, sql_rows, stopping_at, write_tables
+from lessontally.sinks.tables import LogTable
+from tests.support import files_below, march, rows_of, sql_rows, stopping_at, write_tables
 
 FILE_NAME = "lesson_completion_report_2024-03-14_2024-03-14.csv"
 
@@ -87,3 +91,48 @@ def test_run_that_stopped_at_the_mail_queues_each_message_once(spark, deliver, t
         deliver()
     assert [mail for _, mail in deliver()] == ["ready"] * 5
     assert spark.read.parquet(f"{tmp_path}/work/outbox/messages").count() == 5
+
+
+def run_delivery(spark, folder, **sizes):
+    tables = TableFolder(spark, f"{folder}/in")
+    job = delivery.DailyDelivery(spark, f"{folder}/work", march(14), **sizes)
+    settings = tables.read("report_subscriptions"), tables.read("report_rosters")
+    job.run(*settings, tables.learners(), tables.completions(), f"{folder}/work/storage")
+    return job
+
+
+def test_run_that_stopped_while_saving_redoes_no_finished_file(spark, deliver, tmp_path):
+    def write_times():
+        return {path: path.stat().st_mtime_ns for path in (tmp_path / "work/reports").rglob("*.csv")}
+
+    with stopping_at(LogTable, "append", after=True):
+        run_delivery(spark, tmp_path, files_per_step=3)
+    first_step = write_times()
+    assert 0 < len(first_step) < 5
+
+    assert run_delivery(spark, tmp_path, files_per_step=3).summary().count() == 5
+    finished = write_times()
+    assert len(finished) == 5 and first_step.items() <= finished.items()
+    deliver()
+    assert write_times() == finished
+
+
+def test_a_large_roster_is_written_in_parts_with_the_same_bytes(spark, tmp_path):
+    users = range(90)
+    write_tables(
+        tmp_path / "in",
+        learners=[(user, f"Doe, {user:02}", "active") for user in users],
+        lesson_completions=[(user, user, 5, march(14)) for user in users],
+        report_rosters=[*((number, user) for user in users for number in (0, 1)), (2, 0), (2, 1)],
+        report_subscriptions=[(number, *[None] * 5, bucket) for number, bucket in enumerate(["one", "two", "one"])],
+    )
+    (tmp_path / "work/storage").mkdir(parents=True)
+    (tmp_path / "work/storage/two").write_text("a file where the bucket should be")
+    with mock.patch.object(delivery, "write_report_file", wraps=delivery.write_report_file) as in_parts:
+        summary = run_delivery(spark, tmp_path, rows_per_task=10).summary()
+    assert in_parts.call_count == 2
+    outcomes = [row[:4] for row in rows_of(summary)]
+    assert outcomes == [(0, 90, 90, "published"), (1, 90, 90, "failed"), (2, 2, 2, "published")]
+    lines = ["Name,Number of lessons completed,Date\n", *(f'"Doe, {user:02}",1,2024-03-14\n' for user in users)]
+    for number, own in ((0, lines), (2, lines[:3])):
+        assert (tmp_path / f"work/storage/one/reports/2024-03-15/{number}/{FILE_NAME}").read_text() == "".join(own)
