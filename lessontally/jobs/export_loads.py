@@ -15,7 +15,7 @@ from lessontally.operators.exports import (
 from lessontally.operators.report import lesson_report
 from lessontally.schemas import COMPLETIONS, LEARNERS, LONG, TEXT, columns
 from lessontally.sinks.report_csv import write_report_folder
-from lessontally.sinks.tables import DayTable, FlatTable
+from lessontally.sinks.tables import FlatTable, PartitionedTable
 
 
 class ExportLoader:
@@ -29,7 +29,7 @@ class ExportLoader:
         root = f"{work_dir}/export_loads"
         self._root = root
         self.learners = FlatTable(spark, f"{root}/learners", columns(*LEARNERS, line_id=LONG))
-        self.completions = DayTable(spark, f"{root}/completions", columns(*COMPLETIONS, line_id=LONG))
+        self.completions = PartitionedTable(spark, f"{root}/completions", columns(*COMPLETIONS, line_id=LONG))
         self.learner_quarantine = FlatTable(
             spark, f"{root}/learner_quarantine", columns(*schemas.LEARNER_EXPORT, reason=TEXT)
         )

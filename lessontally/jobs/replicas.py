@@ -12,12 +12,14 @@ from lessontally.functions.conditions import all_present
 from lessontally.operators.completions import latest_records
 from lessontally.operators.learners import (
     LEARNER_VERSIONS,
-    apply_changes,
     existing_learners,
     initial_versions,
+    logged_versions,
+    newest_versions,
 )
 from lessontally.schemas import COMPLETION_FEED, COMPLETION_KEY, COMPLETIONS, INT, LONG, columns
-from lessontally.sinks.tables import DayTable, LogTable, SnapshotTable
+from lessontally.sinks.tables import LogTable, PartitionedTable, SnapshotTable
+from lessontally.sinks.upserts import RewritableTable
 
 
 class CompletionExtract:
@@ -31,7 +33,7 @@ class CompletionExtract:
     def __init__(self, spark: SparkSession, work_dir: str) -> None:
         root = f"{work_dir}/completion_extract"
         schema = columns(*COMPLETIONS, run_no=INT)
-        self.table = DayTable(spark, f"{root}/completions", schema, slice_column="run_no")
+        self.table = PartitionedTable(spark, f"{root}/completions", schema, slice_column="run_no")
         self._bookmark = self.table.folder / "_bookmark.json"
 
     def run(self, completions_after: Callable[[int | None], DataFrame]) -> int | None:
@@ -57,12 +59,18 @@ class CompletionReplica:
 
     def __init__(self, spark: SparkSession, work_dir: str) -> None:
         root = f"{work_dir}/completion_replica"
-        self.table = DayTable(spark, f"{root}/completions", columns(*COMPLETIONS, seeded_id=LONG))
+        self.table = RewritableTable(spark, f"{root}/completions", columns(*COMPLETIONS, seeded_id=LONG))
         self.quarantine = LogTable(spark, f"{root}/quarantine", COMPLETION_FEED)
+        self._seeded = self.table.folder / "_seeded"
+
+    def is_seeded(self) -> bool:
+        """Whether there is a complete copy to merge into."""
+        return self._seeded.exists()
 
     def seed(self, completions: DataFrame) -> None:
         """Start over from the source table."""
         self.table.replace(latest_records(completions).withColumn("seeded_id", F.col("completion_id")))
+        self._seeded.write_text("")
 
     def merge(self, feed: DataFrame) -> None:
         """Upsert the complete messages and quarantine the others. Repeating this changes nothing."""
@@ -89,13 +97,17 @@ class LearnerReplica:
         root = f"{work_dir}/learner_replica"
         self.table = SnapshotTable(spark, f"{root}/learners", LEARNER_VERSIONS)
 
+    def is_seeded(self) -> bool:
+        """Whether there is a complete copy to merge into."""
+        return self.table.exists()
+
     def seed(self, learners: DataFrame) -> None:
         """Start over from the source table."""
         self.table.replace(initial_versions(learners))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply inserts, updates and deletes. They may come in any order and more than once."""
-        self.table.replace(apply_changes(self.table.read(), changes))
+        self.table.replace(newest_versions(self.table.read().unionByName(logged_versions(changes))))
 
     def read(self) -> DataFrame:
         """The users that exist now, each with the id of the change that last touched them."""

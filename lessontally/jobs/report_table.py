@@ -11,7 +11,7 @@ from lessontally.date_range import DateRange
 from lessontally.jobs.report_run import ReportSource
 from lessontally.operators.report import lesson_report
 from lessontally.schemas import DATE, INT, LONG, REPORT, columns
-from lessontally.sinks.tables import DayTable, LogTable
+from lessontally.sinks.tables import LogTable, PartitionedTable
 
 FINISHED_DAYS = columns(report_date=DATE, attempt=INT, report_rows=LONG, lessons=LONG)
 
@@ -21,16 +21,18 @@ class ReportTable:
 
     def __init__(self, spark: SparkSession, work_dir: str) -> None:
         root = f"{work_dir}/report_table"
-        self.report = DayTable(spark, f"{root}/report", REPORT)
+        self.report = PartitionedTable(spark, f"{root}/report", REPORT)
         self.finished_days = LogTable(spark, f"{root}/finished_days", FINISHED_DAYS)
 
-    def rebuild(self, learners: DataFrame, completions: DataFrame) -> None:
-        """Replace the whole table with the report over ``completions``."""
-        self.report.replace(lesson_report(learners, completions))
+    def rebuild(self, report: DataFrame) -> None:
+        """Replace the whole table with ``report``. No day counts as finished afterwards."""
+        self.finished_days.clear()
+        self.report.replace(report)
 
     def refresh(self, source: ReportSource, window: DateRange) -> None:
         """Recompute the days of ``window``, emptying those that no longer have any rows."""
-        self.report.replace_days(lesson_report(source.learners(), source.completions(window)), window)
+        report = lesson_report(source.learners(active_only=True), source.completions(window))
+        self.report.replace_partitions(report, window)
 
     def backfill(
         self,
@@ -52,12 +54,12 @@ class ReportTable:
             days = due[first : first + days_per_step]
             completions = source.completions(DateRange(days[0], days[-1]))
             completions = completions.where(F.col("completion_date").isin(days))
-            self.report.replace_days(lesson_report(source.learners(), completions), days)
+            self.report.replace_partitions(lesson_report(source.learners(active_only=True), completions), days)
             self._record_finished(days, attempt)
         return due
 
     def _record_finished(self, days: list[date], attempt: int) -> None:
-        stored = self.report.read_days(days)
+        stored = self.report.read_partitions(days)
         calendar = stored.sparkSession.range(1, numPartitions=1).select(
             F.explode(F.lit(days)).alias("completion_date")
         )

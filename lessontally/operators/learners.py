@@ -34,18 +34,21 @@ def initial_versions(learners: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(versions: DataFrame, changes: DataFrame) -> DataFrame:
+def logged_versions(changes: DataFrame) -> DataFrame:
+    """The version of its user that each logged change makes."""
+    marks = {"deleted": F.col("change_kind") == DELETE, "last_change_id": F.col("change_id")}
+    return changes.withColumns(marks).select(*LEARNER_VERSIONS.names)
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
     """Each user's newest version, by time and then change id. Order and repeats do not matter."""
-    logged = changes.withColumns(
-        {"deleted": F.col("change_kind") == DELETE, "last_change_id": F.col("change_id")}
-    ).select(*LEARNER_VERSIONS.names)
     version = F.struct("changed_at", "last_change_id", "deleted", "user_name", "active_status")
-    return (
-        versions.unionByName(logged)
-        .groupBy("user_id")
-        .agg(F.max(version).alias("newest"))
-        .select("user_id", "newest.*")
-    )
+    return versions.groupBy("user_id").agg(F.max(version).alias("newest")).select("user_id", "newest.*")
+
+
+def deleted_users(changes: DataFrame) -> DataFrame:
+    """The ``user_id`` of everyone whose last change is a deletion."""
+    return newest_versions(logged_versions(changes)).where("deleted").select("user_id")
 
 
 def existing_learners(versions: DataFrame) -> DataFrame:

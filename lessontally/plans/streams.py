@@ -19,6 +19,8 @@ from lessontally.streaming.job import wait_for
 from lessontally.streaming.live_reports import LiveReport, LiveUserCounts
 from lessontally.streaming.requests import RequestDesk
 
+FILES_PER_BATCH = 1000
+
 
 def stream_daily_report(
     spark: SparkSession,
@@ -26,12 +28,14 @@ def stream_daily_report(
     *,
     work_dir: str | None = None,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """The report of every day that the feed has closed, counting messages up to a day late."""
     tables = TableFolder(spark, data_dir)
     job = ClosedDayReport(spark, work_dir or new_folder(spark, "closed-days"), tables.learners)
-    wait_for(*job.start(tables.stream("completion_feed", files_per_batch), every))
+    job.catch_up(tables.stream("completion_feed", files_per_batch))
+    if every:
+        wait_for(job.follow(tables.stream("completion_feed"), every))
     return with_day_text(job.report.read())
 
 
@@ -49,7 +53,7 @@ def stream_report_upsert(
     *,
     work_dir: str | None = None,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Daily counts per active user that follow the feed, however late its messages are."""
     tables = TableFolder(spark, data_dir)
@@ -72,14 +76,14 @@ def stream_report_with_user_changes(
     *,
     work_dir: str | None = None,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """A report that follows both the feed and the changes to users, and revises its past."""
     tables = TableFolder(spark, data_dir)
     job = LiveReport(spark, work_dir or new_folder(spark, "live-report"), tables.learners)
     feed = tables.stream("completion_feed", files_per_batch)
     wait_for(job.start(feed, tables.stream("learner_changes", files_per_batch), every))
-    return with_day_text(job.report.read())
+    return with_day_text(job.report.read().drop("batch_id"))
 
 
 STREAM_REPORT_WITH_USER_CHANGES_SQL = sql.report(
@@ -93,7 +97,7 @@ def stream_dedup_completions(
     *,
     work_dir: str | None = None,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """The feed landed as a table with one record per completion, taking messages a week late."""
     job = FeedIngest(spark, work_dir or new_folder(spark, "feed-ingest"))
@@ -116,7 +120,7 @@ def stream_export_ingest(
     *,
     work_dir: str | None = None,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Take in export lines as they come, and give the ledger of what each file held."""
     job = ExportIngest(spark, work_dir or new_folder(spark, "export-ingest"))
@@ -139,7 +143,7 @@ def stream_run_requests(
     *,
     work_dir: str | None = None,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Answer each manual run once as it appears in the log, and give the outcomes."""
     tables = TableFolder(spark, data_dir)

@@ -14,11 +14,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The completions of the open days are too many to keep on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One application has one session, and a class loader per session slows down code generation.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows down building plans.
@@ -59,13 +54,3 @@ def writing_many_files(spark: SparkSession) -> AbstractContextManager[None]:
     """
     minimum = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     return overridden(spark, {} if spark.conf.get(minimum, None) else {minimum: "1k"})
-
-
-def starting_stateful_query(spark: SparkSession) -> AbstractContextManager[None]:
-    """Give a new query one state store per core: each is committed in every batch, however empty.
-
-    A cluster that resizes itself has no telling core count, and keeps its shuffle partitions.
-    """
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
-        return overridden(spark, {})
-    return overridden(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})

@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Container
+from collections.abc import Container
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lessontally.schemas import LONG, columns, conform
+from lessontally.schemas import DATE, LONG, columns, conform
 from lessontally.session import writing_many_files
 from lessontally.storage import StoragePath, literal_pattern
 
 DAY = "completion_date"
 
-
-def days_of(rows: DataFrame) -> set[date]:
-    """The days that occur in ``rows``. The calendar bounds their number, whatever the data's size."""
-    return {day for (day,) in rows.select(DAY).distinct().collect()}
+Partition = date | int
 
 
 class Table:
@@ -34,6 +32,12 @@ class Table:
         """All stored rows."""
         return self._load(self.folder) if self.folder.exists() else self._empty()
 
+    def clear(self) -> None:
+        """Hold no rows, and no files of rows."""
+        if any("_SUCCESS" not in name for name in self.folder.list_names()):
+            writer = self._empty().withColumn("unused", F.lit(0)).write.option("partitionOverwriteMode", "static")
+            writer.parquet(self.folder.uri, mode="overwrite", partitionBy="unused")
+
     def _load(self, base: StoragePath, *parts: StoragePath) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", base.uri)
         folders = (literal_pattern(part.uri) for part in parts or [base])
@@ -100,85 +104,78 @@ class BatchTable(Table):
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store ``rows`` as that batch, and return them as stored."""
-        folder = self.folder / f"batch_id={batch_id}"
+        folder = self._batch_folder(batch_id)
         conform(rows, self._batch_schema).write.parquet(folder.uri, mode="overwrite")
-        return self._load(self.folder, folder).drop("batch_id")
+        (folder / "_complete").write_text("")
+        return self.read_batch(batch_id).drop("batch_id")
+
+    def has(self, batch_id: int) -> bool:
+        """Whether that batch was written to its end."""
+        return (self._batch_folder(batch_id) / "_complete").exists()
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one written batch."""
+        return self._load(self.folder, self._batch_folder(batch_id))
 
+    def _batch_folder(self, batch_id: int) -> StoragePath:
+        return self.folder / f"batch_id={batch_id}"
 
-class DayTable(Table):
-    """A table with one folder per ``completion_date``.
 
-    With a ``slice_column``, each day is divided further by that column, and ``overwrite`` replaces
-    single slices. A numbered run can then add rows to any day and be repeated safely.
+class PartitionedTable(Table):
+    """A table with one folder per value of ``column``, which holds days or a fixed range of integers.
+
+    With a ``slice_column``, each partition is divided further by that column, and ``overwrite`` replaces
+    single slices. A numbered run can then add rows to any partition and be repeated safely.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, slice_column: str | None = None
+        self, spark: SparkSession, path: str, schema: StructType, column: str = DAY, slice_column: str | None = None
     ) -> None:
         super().__init__(spark, path, schema)
-        self._partition_columns = [DAY] if slice_column is None else [DAY, slice_column]
+        self._column = column
+        self._partition_columns = [column] if slice_column is None else [column, slice_column]
+        self._parse = date.fromisoformat if schema[column].dataType == DATE else int
+
+    def partitions(self) -> list[Partition]:
+        """The partitions that have a folder."""
+        names = (name.partition("=") for name in self.folder.list_names())
+        return [self._parse(value) for column, _, value in names if column == self._column]
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that occur in ``rows``. Their number does not grow with the size of the data."""
+        return {value for (value,) in rows.select(self._column).distinct().collect()}
 
-    def read_days(self, days: Container[date]) -> DataFrame:
-        """The rows of ``days``. The files of other days are not even listed."""
-        folders = [self._day_folder(day) for day in self._stored(days)]
+    def read_partitions(self, wanted: Container[Partition]) -> DataFrame:
+        """The rows of some partitions. The files of the others are not even listed."""
+        folders = [self._partition_folder(value) for value in self.partitions() if value in wanted]
         return self._load(self.folder, *folders) if folders else self._empty()
 
     def replace(self, rows: DataFrame) -> None:
         """Hold exactly ``rows``, which must not be computed from this table."""
-        self._write(self._balanced(rows), "static")
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the days, or slices of days, that occur in ``rows``."""
-        self._write(self._balanced(rows), "dynamic")
+    def overwrite(self, rows: DataFrame) -> set[Partition]:
+        """Replace the partitions, or slices of them, that occur in ``rows``; return those partitions."""
+        return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
-    def replace_days(self, rows: DataFrame, days: Container[date]) -> None:
-        """Make ``days`` hold exactly ``rows``. Unlike ``overwrite``, this can empty a day."""
-        written = Observation()
-        self._write(self._balanced(rows).observe(written, F.collect_set(DAY).alias("days")), "dynamic")
-        for day in set(self._stored(days)).difference(written.get["days"]):
-            self._empty().drop(DAY).write.parquet(self._day_folder(day).uri, mode="overwrite")
-
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[date]:
-        """Upsert ``updates``, rewriting only the days they touch, and return those days.
+    def replace_partitions(self, rows: DataFrame, wanted: Container[Partition]) -> None:
+        """Make the ``wanted`` partitions hold exactly ``rows``. Unlike ``overwrite``, this can empty one."""
+        written = self.overwrite(rows)
+        self.clear_partitions([value for value in self.partitions() if value in wanted and value not in written])
 
-        ``combine`` reduces stored and new rows to one row per key, and must ignore repeats.
+    def clear_partitions(self, values: list[Partition]) -> None:
+        """Empty some partitions. Spark empties one folder per write, so those writes run side by side."""
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(Table.clear, (Table(self.spark, self._partition_folder(v).uri, self.schema) for v in values)))
 
-        Swapping a day's folder is not atomic, and the table holds the only copy of its rows. The
-        merged days are therefore staged and noted first, and the next merge completes a swap that
-        was cut short.
-        """
-        pending = self.folder / "_pending"
-        if interrupted := pending.read_text():
-            self._apply_staged(self.folder / interrupted, pending)
-
-        days = days_of(updates)
-        if not self._stored(days):
-            self.overwrite(combine(updates))
-            return days
-        merged = conform(combine(self.read_days(days).unionByName(updates)), self.schema)
-        with self.folder.staging(keep_on_error=True) as staging:
-            merged.write.parquet((staging / "rows").uri)
-            pending.write_text(staging.name)
-            self._apply_staged(staging, pending)
-        return days
-
-    def _apply_staged(self, staging: StoragePath, pending: StoragePath) -> None:
-        self.overwrite(self._load(staging / "rows"))
-        pending.write_text("")
-
-    def _stored(self, days: Container[date]) -> list[date]:
-        names = (name.partition("=") for name in self.folder.list_names())
-        stored = (date.fromisoformat(value) for column, _, value in names if column == DAY)
-        return [day for day in stored if day in days]
+    def _partition_folder(self, value: Partition) -> StoragePath:
+        return self.folder / f"{self._column}={value}"
 
-    def _day_folder(self, day: date) -> StoragePath:
-        return self.folder / f"{DAY}={day}"
-
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather each quiet day in one task, and split each busy day over many."""
-        return conform(rows, self.schema).hint("rebalance", DAY)
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> set[Partition]:
+        """Gather each quiet partition in one task, and split each busy one over many."""
+        written = Observation()
+        balanced = conform(rows, self.schema).hint("rebalance", self._column)
+        writer = balanced.observe(written, F.collect_set(self._column).alias("values")).write.options(**options)
         with writing_many_files(rows.sparkSession):
-            writer.partitionBy(*self._partition_columns).parquet(self.folder.uri)
+            writer.parquet(self.folder.uri, mode=mode, partitionBy=self._partition_columns)
+        return set(written.get["values"])

@@ -1,78 +1,87 @@
-"""Each day's report, emitted from the completion feed once the day has closed."""
+"""Each day's report, emitted from the completion feed once the day has closed.
+
+Files land in any order, so a watermark, which follows the order of reading, would close days whose
+messages still wait in the backlog. The open days are kept in a table instead, and days are closed only
+when everything that has landed has been taken in.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lessontally.functions.bitmaps import lesson_bits, lesson_count, lesson_word
 from lessontally.functions.conditions import message_fault
 from lessontally.operators.learners import active_learners
 from lessontally.operators.report import total_by_name
 from lessontally.schemas import COMPLETION_FEED, COMPLETION_KEY, REPORT, TEXT, columns
-from lessontally.session import starting_stateful_query
-from lessontally.sinks.tables import BatchTable, DayTable
-from lessontally.streaming.job import start_batches
-
-_SECONDS_PER_DAY = 24 * 60 * 60
-
-
-def closed_lesson_sets(accepted: DataFrame, late_days: int) -> DataFrame:
-    """A stream of lesson ``bits`` per user, day and word, each emitted once its day has closed.
-
-    No message may be more than ``late_days`` late. A day closes, and its state is dropped, when a
-    message dated ``late_days`` + 2 days after it has been seen. Setting a bit twice changes nothing,
-    so repeats need no state of their own.
-    """
-    # Event time is the day's noon in UTC, whatever the session's time zone.
-    noon = F.unix_date("completion_date").cast("bigint") * _SECONDS_PER_DAY + _SECONDS_PER_DAY // 2
-    return (
-        accepted.withColumn("noon", F.timestamp_seconds(noon))
-        .withWatermark("noon", f"{late_days + 1} days")
-        .groupBy(F.window("noon", "1 day"), "user_id", "completion_date", lesson_word())
-        .agg(lesson_bits())
-        .drop("window")
-    )
+from lessontally.sinks.tables import DAY, BatchTable, PartitionedTable
+from lessontally.sinks.upserts import UpsertTable
+from lessontally.storage import StoragePath
+from lessontally.streaming.job import start_batches, wait_for
+from lessontally.streaming.seen import SEEN, counted, seen_in, united
 
 
 class ClosedDayReport:
-    """Adds each closed day to ``report``, and keeps messages it cannot count in ``set_aside``.
+    """Adds each closed day to ``report``, and keeps every message that it cannot count in ``set_aside``.
 
-    The feed must be read in order of arrival: a timely message that is read only after its day has
-    closed shows up in nothing but the query's ``numRowsDroppedByWatermark``. ``learners`` is called
-    whenever days are written, so a day gets the names and statuses that hold when it closes.
+    A message counts if it is at most ``late_days`` late. A day closes, and leaves ``open_days``, once a
+    message that counts is dated ``late_days`` + 2 days after it. A timely message that lands later still
+    is set aside as ``day_closed``. ``learners`` is called whenever days are written, so a day gets the
+    names and statuses that hold when it closes.
     """
 
     def __init__(
         self, spark: SparkSession, work_dir: str, learners: Callable[[], DataFrame], late_days: int = 1
     ) -> None:
         root = f"{work_dir}/closed_days"
-        self._checkpoints = f"{root}/checkpoints"
+        self._checkpoint = f"{root}/checkpoint"
+        self._last_closed = StoragePath(spark, f"{root}/last_closed_day")
         self._learners = learners
         self._late_days = late_days
-        self.report = DayTable(spark, f"{root}/report", REPORT)
+        self.report = PartitionedTable(spark, f"{root}/report", REPORT)
+        self.open_days = UpsertTable(spark, f"{root}/open_days", SEEN, united)
         self.set_aside = BatchTable(spark, f"{root}/set_aside", columns(*COMPLETION_FEED, reason=TEXT))
 
-    def start(self, feed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Start or resume the two queries, one for each table."""
-        judged = feed.withColumn("reason", message_fault(COMPLETION_KEY, self._late_days))
-        accepted = F.col("reason").isNull()
-        closed = closed_lesson_sets(judged.where(accepted), self._late_days)
-        with starting_stateful_query(feed.sparkSession):
-            counting = start_batches(closed, self._add_days, f"{self._checkpoints}/report", every)
-        faulty = judged.where(~accepted)
-        setting_aside = start_batches(faulty, self.set_aside.write, f"{self._checkpoints}/set_aside", every)
-        return [counting, setting_aside]
-
-    def _add_days(self, closed: DataFrame, batch_id: int) -> None:
-        user_days = closed.groupBy("user_id", "completion_date").agg(lesson_count().alias("lessons"))
+    def catch_up(self, feed: DataFrame) -> None:
+        """Take in what has landed, in batches of any size and order, and then close the days that are due."""
+        wait_for(start_batches(feed, self._take_in, self._checkpoint))
+        self._close_days()
+
+    def follow(self, feed: DataFrame, every: str) -> StreamingQuery:
+        """Keep running, and close days after each batch. ``feed`` must not limit the size of its batches."""
+
+        def take_in_and_close(messages: DataFrame, batch_id: int) -> None:
+            self._take_in(messages, batch_id)
+            self._close_days()
+
+        return start_batches(feed, take_in_and_close, self._checkpoint, every)
+
+    def _take_in(self, messages: DataFrame, batch_id: int) -> None:
+        # A batch that is handed over again must not be judged by the days that it has itself closed.
+        if self.set_aside.has(batch_id):
+            return
+        too_late = F.when(F.col(DAY) <= F.lit(self._last_closed_day()), "day_closed")
+        reason = F.coalesce(message_fault(COMPLETION_KEY, self._late_days), too_late)
+        judged = messages.withColumn("reason", reason).persist()
         try:
-            # Counting runs every partition, and so commits its state even if the join would skip it.
-            if user_days.persist().count():
-                # A day closes for all users in one batch, so a repeated batch rewrites whole days.
-                self.report.overwrite(total_by_name(user_days, active_learners(self._learners())))
+            self.open_days.upsert(seen_in(judged.where(F.col("reason").isNull())))
+            self.set_aside.write(judged.where(F.col("reason").isNotNull()), batch_id)
         finally:
-            user_days.unpersist()
+            judged.unpersist()
+
+    def _close_days(self) -> None:
+        days, last_closed = sorted(self.open_days.partitions()), self._last_closed_day()
+        closed = [day for day in days if days[-1] - day >= timedelta(days=self._late_days + 2)]
+        if due := [day for day in closed if last_closed is None or day > last_closed]:
+            user_days = counted(united(self.open_days.read_partitions(due)))
+            self.report.overwrite(total_by_name(user_days, active_learners(self._learners())))
+            self._last_closed.write_text(due[-1].isoformat())
+            self.open_days.clear_partitions(closed)
+
+    def _last_closed_day(self) -> date | None:
+        text = self._last_closed.read_text()
+        return date.fromisoformat(text) if text else None

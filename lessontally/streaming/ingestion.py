@@ -18,7 +18,8 @@ from lessontally.schemas import (
     UTC_TIME,
     columns,
 )
-from lessontally.sinks.tables import BatchTable, DayTable
+from lessontally.sinks.tables import BatchTable, PartitionedTable
+from lessontally.sinks.upserts import UpsertTable
 from lessontally.streaming.job import start_batches
 
 FILE_TALLIES = columns(
@@ -30,15 +31,15 @@ class FeedIngest:
     """Keeps the latest record per user, lesson and day in ``completions``.
 
     Messages that are incomplete, dated in the future or over ``late_days`` late go to ``quarantine``.
-    That limit also bounds the number of stored days that one day's messages can rewrite.
+    A batch writes only its own records, and reads no stored ones.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str, late_days: int = 7) -> None:
         root = f"{work_dir}/feed_ingest"
         self._checkpoint = f"{root}/checkpoint"
         self._late_days = late_days
-        self.completions = DayTable(
-            spark, f"{root}/completions", columns(*COMPLETIONS, first_received_at=UTC_TIME)
+        self.completions = UpsertTable(
+            spark, f"{root}/completions", columns(*COMPLETIONS, first_received_at=UTC_TIME), _latest_record
         )
         self.quarantine = BatchTable(spark, f"{root}/quarantine", columns(*COMPLETION_FEED, reason=TEXT))
 
@@ -53,7 +54,7 @@ class FeedIngest:
         records = judged.where(accepted).select(
             *COMPLETIONS.names, F.col("received_at").alias("first_received_at")
         )
-        self.completions.merge(records, _latest_record)
+        self.completions.upsert(_latest_record(records))
 
 
 class ExportIngest:
@@ -66,7 +67,7 @@ class ExportIngest:
         root = f"{work_dir}/export_ingest"
         self._checkpoint = f"{root}/checkpoint"
         self._tallies = BatchTable(spark, f"{root}/ledger", FILE_TALLIES)
-        self.completions = DayTable(
+        self.completions = PartitionedTable(
             spark, f"{root}/completions", columns(*COMPLETIONS, batch_id=LONG), slice_column="batch_id"
         )
         self.quarantine = BatchTable(

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lessontally.scratch import scratch_scope
+
 
 def start_batches(
     stream: DataFrame,
@@ -18,10 +20,16 @@ def start_batches(
 
     With an interval such as ``"5 minutes"`` the query keeps running; without one it works off what
     has arrived and ends. After a stop, Spark hands over the unfinished batch again under the same
-    id, so ``handle`` must give the same result when repeated.
+    id, so ``handle`` must give the same result when repeated. What it materializes is removed when the
+    batch ends.
     """
+
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handle_in_scope).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start()
 
 

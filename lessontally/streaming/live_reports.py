@@ -1,56 +1,41 @@
 """Reports that stay open for ever and are revised however late a message or a change comes.
 
 No day can be forgotten, so the completions seen so far are kept in a table and not in Spark's state
-store. A batch rewrites only the days it touches, but it rewrites them whole, so on a large feed these
-jobs are best triggered hourly and not every few seconds.
+store. A batch looks up only the users that it names, and writes only the rows that it changes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-
-from lessontally.functions.bitmaps import lesson_bits, lesson_count, lesson_word, merged_bits
-from lessontally.jobs.replicas import LearnerReplica
-from lessontally.operators.completions import countable, of_users
-from lessontally.operators.learners import active_learners
+from pyspark.sql.types import StructType
+
+from lessontally.operators.learners import (
+    LEARNER_VERSIONS,
+    active_learners,
+    existing_learners,
+    initial_versions,
+    logged_versions,
+    newest_versions,
+)
 from lessontally.operators.report import total_by_name
-from lessontally.schemas import DATE, LONG, REPORT, TEXT, UTC_TIME, columns
-from lessontally.sinks.tables import DayTable, days_of
+from lessontally.schemas import DATE, INT, LONG, REPORT, TEXT, UTC_TIME, columns
+from lessontally.scratch import materialize
+from lessontally.sinks.tables import DAY, BatchTable
+from lessontally.sinks.upserts import USER_BUCKET, Combine, UpsertTable, with_user_bucket
+from lessontally.storage import StoragePath
 from lessontally.streaming.job import start_batches
+from lessontally.streaming.seen import SEEN, USER_DAY, counted, seen_in, united
 
-SEEN = columns(user_id=LONG, completion_date=DATE, word=LONG, bits=LONG, received_at=UTC_TIME)
 USER_COUNTS = columns(
     user_id=LONG, user_name=TEXT, completion_date=DATE, lessons=LONG, last_received_at=UTC_TIME
 )
 
-
-class SeenCompletions:
-    """Every completion that a stream has seen, stored as lesson bitmaps per user and day."""
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._table = DayTable(spark, f"{root}/seen", SEEN)
-
-    def add(self, messages: DataFrame) -> set[date]:
-        """Note the completions in ``messages`` and return their days. Repeats change nothing."""
-        sets = countable(messages).groupBy("user_id", "completion_date", lesson_word())
-        return self._table.merge(sets.agg(lesson_bits(), _last_arrival()), _united)
-
-    def days_with(self, users: DataFrame) -> set[date]:
-        """The days on which any of ``users`` completed a lesson."""
-        return days_of(of_users(self._table.read(), users.select("user_id").distinct()))
-
-    def user_days(self, days: set[date]) -> DataFrame:
-        """Per user and each of ``days``: distinct ``lessons`` and ``last_received_at``."""
-        return (
-            self._table.read_days(days)
-            .groupBy("user_id", "completion_date")
-            .agg(lesson_count().alias("lessons"), F.max("received_at").alias("last_received_at"))
-        )
+_USER = [USER_BUCKET, "user_id"]
+_NAME_DAY = ["user_name", DAY]
 
 
 class LiveUserCounts:
@@ -60,16 +45,18 @@ class LiveUserCounts:
         root = f"{work_dir}/live_counts"
         self._checkpoint = f"{root}/checkpoint"
         self._learners = learners
-        self._seen = SeenCompletions(spark, root)
-        self.counts = DayTable(spark, f"{root}/counts", USER_COUNTS)
+        self._seen = UpsertTable(spark, f"{root}/seen", SEEN, united)
+        self.counts = UpsertTable(spark, f"{root}/counts", USER_COUNTS, _highest_counts)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Messages may come in any order."""
         return start_batches(feed, self._revise, self._checkpoint, every)
 
     def _revise(self, messages: DataFrame, batch_id: int) -> None:
-        user_days = self._seen.user_days(self._seen.add(messages))
-        self.counts.overwrite(user_days.join(active_learners(self._learners()), "user_id"))
+        arrived = materialize(seen_in(messages), "arrived")
+        self._seen.upsert(arrived)
+        user_days = counted(self._seen.matching(arrived.select(*USER_DAY).distinct()))
+        self.counts.upsert(user_days.join(active_learners(self._learners()), "user_id"))
 
 
 class LiveReport:
@@ -77,37 +64,72 @@ class LiveReport:
 
     Renaming, deactivating or deleting a user revises every day on which they completed a lesson.
     Completions are kept whoever they belong to, so those that come before their user still count.
+
+    ``revisions`` lists the rows that each batch changed, with 0 lessons for a removed one. They are
+    written before any other table, so a batch that was stopped midway is finished from them.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str, learners: Callable[[], DataFrame]) -> None:
         root = f"{work_dir}/live_report"
-        self._checkpoint = f"{root}/checkpoint"
+        self._checkpoint = StoragePath(spark, f"{root}/checkpoint")
         self._initial_learners = learners
-        self._users = LearnerReplica(spark, root)
-        self._seen = SeenCompletions(spark, root)
-        self.report = DayTable(spark, f"{root}/report", REPORT)
+        self._users = _table_by_user(spark, f"{root}/users", LEARNER_VERSIONS, newest_versions)
+        self._seen = _table_by_user(spark, f"{root}/seen", SEEN, united)
+        self.revisions = BatchTable(spark, f"{root}/revisions", REPORT)
+        self.report = UpsertTable(spark, f"{root}/report", self.revisions.schema, _latest_revisions)
 
     def start(self, feed: DataFrame, changes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. One query reads both streams, so the tables have a single writer."""
-        if not self._users.table.exists():
-            self._users.seed(self._initial_learners())
+        if not self._checkpoint.exists():
+            self._users.replace(with_user_bucket(initial_versions(self._initial_learners())))
         events = feed.unionByName(changes, allowMissingColumns=True)
-        return start_batches(events, self._revise, self._checkpoint, every)
+        return start_batches(events, self._revise, self._checkpoint.uri, every)
 
     def _revise(self, events: DataFrame, batch_id: int) -> None:
-        changes = events.where(F.col("change_id").isNotNull())
-        days = set()
-        if not changes.isEmpty():
-            self._users.merge(changes)
-            days |= self._seen.days_with(changes)
-        days |= self._seen.add(events)
-        rows = total_by_name(self._seen.user_days(days), active_learners(self._users.read()))
-        self.report.replace_days(rows, days)
+        changes = logged_versions(events.where(F.col("change_id").isNotNull()))
+        changed = materialize(with_user_bucket(newest_versions(changes)), "changed")
+        arrived = materialize(with_user_bucket(seen_in(events)), "arrived")
+        if not self.revisions.has(batch_id):
+            differences = materialize(self._differences(arrived, changed), "differences")
+            stored = self.report.matching(differences.select(*_NAME_DAY)).drop("batch_id")
+            self.revisions.write(_added_up(stored, differences), batch_id)
+        self.report.upsert(self.revisions.read_batch(batch_id))
+        self._seen.upsert(arrived)
+        self._users.upsert(changed)
+
+    def _differences(self, arrived: DataFrame, changed: DataFrame) -> DataFrame:
+        """What the batch's users add to the report now, less what they added before."""
+        user_days, users = arrived.select(*_USER, DAY).distinct(), changed.select(*_USER)
+        known = materialize(self._users.matching(user_days.drop(DAY).union(users).distinct()), "known-users")
+        # A change concerns all days of its user, and a message only its own.
+        seen = self._seen.matching(users).union(self._seen.matching(user_days.join(users, _USER, "left_anti")))
+        seen = materialize(seen, "known-completions")
+        before = _report(seen, known).withColumn("lessons_completed", -F.col("lessons_completed"))
+        after = _report(united(seen.unionByName(arrived)), newest_versions(known.unionByName(changed)))
+        return _added_up(before, after).where(F.col("lessons_completed") != 0)
+
+
+def _table_by_user(spark: SparkSession, path: str, schema: StructType, combine: Combine) -> UpsertTable:
+    bucketed = columns(*schema, **{USER_BUCKET: INT})
+    return UpsertTable(spark, path, bucketed, lambda rows: with_user_bucket(combine(rows)), USER_BUCKET)
+
+
+def _report(seen: DataFrame, versions: DataFrame) -> DataFrame:
+    return total_by_name(counted(seen), active_learners(existing_learners(versions)))
+
+
+def _added_up(report: DataFrame, other: DataFrame) -> DataFrame:
+    return report.unionByName(other).groupBy(*_NAME_DAY).agg(F.sum("lessons_completed").alias("lessons_completed"))
 
 
-def _united(sets: DataFrame) -> DataFrame:
-    return sets.groupBy("user_id", "completion_date", "word").agg(merged_bits(), _last_arrival())
+def _highest_counts(counts: DataFrame) -> DataFrame:
+    """Counts only grow, so the highest is the current one."""
+    highest = F.max(F.struct("lessons", "last_received_at", "user_name")).alias("highest")
+    return counts.groupBy(*USER_DAY).agg(highest).select(*USER_DAY, "highest.*")
 
 
-def _last_arrival() -> Column:
-    return F.max("received_at").alias("received_at")
+def _latest_revisions(revisions: DataFrame) -> DataFrame:
+    latest = revisions.groupBy(*_NAME_DAY).agg(
+        F.max_by("lessons_completed", "batch_id").alias("lessons_completed"), F.max("batch_id").alias("batch_id")
+    )
+    return latest.where(F.col("lessons_completed") > 0)

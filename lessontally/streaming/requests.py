@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lessontally.jobs.run_requests import RUN_REPORTS, within_reach
+from lessontally.jobs.run_requests import RUN_REPORTS
 from lessontally.operators.runs import MANUAL, is_valid_run, run_reports, with_windows
 from lessontally.schemas import LONG, TEXT, columns
+from lessontally.scratch import materialize
 from lessontally.sinks.tables import BatchTable
 from lessontally.sources.tables import TableFolder
 from lessontally.streaming.job import start_batches
@@ -37,13 +38,9 @@ class RequestDesk:
 
     def _answer(self, requests: DataFrame, batch_id: int) -> None:
         answered = self.outcomes.read().where(F.col("batch_id") < batch_id)
-        windows = with_windows(requests.distinct().join(answered, "run_id", "left_anti"))
-        rows = run_reports(
-            windows,
-            self._tables.read("report_rosters"),
-            self._tables.learners(),
-            within_reach(self._tables.completions(), windows),
-        )
+        windows = materialize(with_windows(requests.distinct().join(answered, "run_id", "left_anti")), "requests")
+        tables = self._tables
+        rows = run_reports(windows, tables.read("report_rosters"), tables.learners(), tables.completions())
         sizes = (
             self.reports.write(rows, batch_id)
             .groupBy("run_id")

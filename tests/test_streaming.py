@@ -7,19 +7,22 @@ import pytest
 from lessontally import TableFolder
 from lessontally.plans import shared_sql, streams
 from lessontally.plans.runs import REQUESTED_REPORTS_SQL
+from lessontally.scratch import shared_folder
 from lessontally.session import overridden
-from lessontally.sinks.tables import BatchTable, DayTable
+from lessontally.sinks.tables import BatchTable, PartitionedTable
+from lessontally.sinks.upserts import UpsertTable
 from lessontally.sources.landing import export_line_stream
 from lessontally.streaming.closed_days import ClosedDayReport
 from lessontally.streaming.ingestion import ExportIngest, FeedIngest
 from lessontally.streaming.job import wait_for
 from lessontally.streaming.requests import RequestDesk
 from tests import awkward_tables
-from tests.support import assert_matches_sql, land, march, rows_of, sql_rows, stopping_at, write_tables
+from tests.support import assert_matches_sql, land, march, rows_of, sql_rows, stopping_at, stored_rows, write_tables
 
 FEED = ["completion_feed"]
-DAY_WRITE = (DayTable, "overwrite")
+DAY_WRITE = (PartitionedTable, "overwrite")
 BATCH_WRITE = (BatchTable, "write")
+UPSERT = (UpsertTable, "upsert")
 
 
 def run_in_thirds(spark, tmp_path, plan, streamed, stop):
@@ -53,16 +56,16 @@ def test_closed_day_report_resumes(spark, tmp_path):
 
 
 def test_live_user_counts_resume(spark, tmp_path):
-    run_in_thirds(spark, tmp_path, streams.stream_report_upsert, FEED, DAY_WRITE)
+    run_in_thirds(spark, tmp_path, streams.stream_report_upsert, FEED, UPSERT)
 
 
 def test_live_report_resumes(spark, tmp_path):
     streamed = ["completion_feed", "learner_changes"]
-    run_in_thirds(spark, tmp_path, streams.stream_report_with_user_changes, streamed, DAY_WRITE)
+    run_in_thirds(spark, tmp_path, streams.stream_report_with_user_changes, streamed, UPSERT)
 
 
 def test_feed_ingest_resumes(spark, tmp_path):
-    tables = run_in_thirds(spark, tmp_path, streams.stream_dedup_completions, FEED, (DayTable, "merge"))
+    tables = run_in_thirds(spark, tmp_path, streams.stream_dedup_completions, FEED, UPSERT)
     accepted = f"""
         {shared_sql.COUNTABLE_FEED}
         WHERE completion_id IS NOT NULL AND received_at::DATE - completion_date BETWEEN 0 AND 7
@@ -85,9 +88,10 @@ def test_request_desk_resumes_and_answers_a_resent_request_once(spark, tmp_path)
     expected = count(tables, manual), count(tables, reports)
 
     land(tables.path, "report_runs", awkward_tables.build(seed=11)["report_runs"])
-    desk = RequestDesk(str(tmp_path), tables)
+    desk, scratch = RequestDesk(str(tmp_path), tables), set(Path(shared_folder(spark)).glob("*/*"))
     wait_for(desk.start(tables.stream("report_runs")))
     assert (desk.outcomes.read().count(), desk.reports.read().count()) == expected
+    assert set(Path(shared_folder(spark)).glob("*/*")) == scratch
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Pacific/Kiritimati"])
@@ -103,21 +107,61 @@ def test_day_closes_three_days_on_and_is_then_forgotten(spark, tmp_path, zone):
         land(tables.path, "completion_feed", messages)
     job = ClosedDayReport(spark, str(tmp_path), tables.learners)
     with overridden(spark, {"spark.sql.session.timeZone": zone}):
-        counting, setting_aside = job.start(tables.stream("completion_feed", files_per_batch=1))
-        wait_for(counting, setting_aside)
+        job.catch_up(tables.stream("completion_feed", files_per_batch=1))
 
     assert rows_of(job.report.read()) == [("Ida", 2, march(1))]
-    assert counting.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert rows_of(job.open_days.read().select("completion_date")) == [(march(2),), (march(4),)]
     reasons = rows_of(job.set_aside.read().select("message_id", "reason"))
     assert reasons == [(2, "future_dated"), (4, "incomplete"), (7, "late")]
 
 
+def test_an_unsorted_backlog_gives_the_same_report_in_many_batches(spark, tmp_path):
+    tables = awkward_tables.build(seed=11)
+    data_dir = write_tables(tmp_path / "in", learners=tables["learners"])
+    for quarter in range(4):
+        land(data_dir, "completion_feed", tables["completion_feed"][quarter::4])
+    report = streams.stream_daily_report(spark, data_dir, files_per_batch=1)
+    assert_matches_sql(report, data_dir, streams.STREAM_DAILY_REPORT_SQL)
+
+
+def test_a_timely_message_that_lands_after_its_day_closed_is_set_aside(spark, tmp_path):
+    tables = TableFolder(spark, write_tables(tmp_path / "in", learners=[(1, "Ida", "active")]))
+    job = ClosedDayReport(spark, str(tmp_path), tables.learners)
+    land(tables.path, "completion_feed", [(day, march(day, 9), day, 1, 5, march(day)) for day in (1, 4)])
+    with stopping_at(UpsertTable, "clear_partitions"):
+        wait_for(job.follow(tables.stream("completion_feed"), "100 milliseconds"))
+
+    land(tables.path, "completion_feed", [(9, march(1, 10), 9, 1, 6, march(1))])
+    job.catch_up(tables.stream("completion_feed"))
+    assert rows_of(job.report.read()) == [("Ida", 1, march(1))]
+    assert rows_of(job.set_aside.read().select("message_id", "reason")) == [(9, "day_closed")]
+
+
+@pytest.mark.parametrize(
+    "plan", [streams.stream_report_upsert, streams.stream_dedup_completions, streams.stream_report_with_user_changes]
+)
+def test_a_late_message_and_a_rename_write_a_few_rows_and_not_their_day(spark, tmp_path, plan):
+    users, work_dir = range(2000), f"{tmp_path}/work"
+    data_dir = write_tables(
+        tmp_path / "in",
+        learners=[(user, f"name {user}", "active") for user in users],
+        completion_feed=[(user, march(1, 9), user, user, 5, march(1)) for user in users],
+    )
+    plan(spark, data_dir, work_dir=work_dir)
+    before = stored_rows(work_dir)
+    land(data_dir, "completion_feed", [(5000, march(6, 9), 5000, 1, 6, march(1))])
+    land(data_dir, "learner_changes", [(1, march(6, 9), 2, "update", "name 3", "active")])
+    result = plan(spark, data_dir, work_dir=work_dir)
+    assert_matches_sql(result, data_dir, getattr(streams, f"{plan.__name__.upper()}_SQL"))
+    assert 0 < sum(rows for path, rows in stored_rows(work_dir).items() if path not in before) <= 8
+
+
 def test_open_days_are_remembered_through_a_time_without_active_users(spark, tmp_path):
     tables = TableFolder(spark, write_tables(tmp_path / "in", learners=[(1, "Ida", "active")]))
     for day, learners in ((1, tables.learners().limit(0)), (4, tables.learners())):
         land(tables.path, "completion_feed", [(day, march(day, 9), day, 1, 5, march(day))])
         job = ClosedDayReport(spark, str(tmp_path), lambda rows=learners: rows)
-        wait_for(*job.start(tables.stream("completion_feed")))
+        job.catch_up(tables.stream("completion_feed"))
     assert rows_of(job.report.read()) == [("Ida", 1, march(1))]
 
 
