@@ -45,14 +45,34 @@ def with_neighbours(
     blocks = rows.withColumn("_block", block).withColumns(
         {"previous": F.lag(value).over(in_block), "next": F.lead(value).over(in_block)}
     )
-    # The outer rows of all blocks share a null here; inner rows stay apart with their block.
-    inner_block = F.when(all_present(["previous", "next"]), F.col("_block"))
-    across_blocks = Window.partitionBy(key, "_inner_block").orderBy(*order)
-    return blocks.withColumn("_inner_block", inner_block).select(
-        *rows.columns,
-        F.coalesce("previous", F.lag(value).over(across_blocks)).alias("previous"),
-        F.coalesce("next", F.lead(value).over(across_blocks)).alias("next"),
+    is_inner, across_blocks = all_present(["previous", "next"]), Window.partitionBy(key).orderBy(*order)
+    ends = blocks.where(~is_inner).withColumns(
+        {
+            "previous": F.coalesce("previous", F.lag(value).over(across_blocks)),
+            "next": F.coalesce("next", F.lead(value).over(across_blocks)),
+        }
     )
+    return blocks.where(is_inner).unionByName(ends).drop("_block")
+
+
+def with_sum_after(
+    rows: DataFrame, value: str, name: str, *, keys: Sequence[str], order: str, block: Column
+) -> DataFrame:
+    """Add as ``name`` the sum of ``value`` over the rows with the same ``keys`` that are later in ``order``.
+
+    ``order`` must be unique within a group, and ``block`` must rise with it, as the minute of a timestamp
+    does. Each block is sorted on its own, and only its total meets those of the other blocks.
+    """
+
+    def after(column: str, partition: Sequence[str], by: str) -> Column:
+        latest_first = Window.partitionBy(*partition).orderBy(F.desc(by))
+        return F.sum(column).over(latest_first.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
+
+    blocks, in_block = rows.withColumn("_block", block), [*keys, "_block"]
+    totals = blocks.groupBy(*in_block).agg(F.sum(value).alias("_total"))
+    carried = totals.select(*in_block, after("_total", keys, "_block").alias("_carried"))
+    summed = blocks.join(carried, in_block).withColumn(name, F.col("_carried") + after(value, in_block, order))
+    return summed.select(*rows.columns, name)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -65,3 +85,14 @@ def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFr
     offset = F.lit(offsets).cast("array<bigint>")[F.col("_range")]
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     return ranged.withColumn(name, offset + within).drop("_range")
+
+
+def with_sequence(rows: DataFrame, first: Column, last: Column, name: str, page: int = 10_000) -> DataFrame:
+    """Each row once for every number from ``first`` to ``last``, as ``name``.
+
+    A long sequence is cut into pages, which are dealt to tasks by their number and not by their few bytes.
+    """
+    pages = rows.withColumn("_page", F.explode(F.sequence(first, last, F.lit(page))))
+    spread = pages.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *pages.columns)
+    numbers = F.sequence("_page", F.least(F.col("_page") + page - 1, last))
+    return spread.withColumn(name, F.explode(numbers)).drop("_page")
