@@ -69,8 +69,12 @@ class DateRange:
 
     def covers(self, column: str = "completion_date") -> Column:
         """Whether a date column lies in the range. Spark pushes this test down to the source."""
-        return F.col(column).between(self.start, self.end)
+        return F.col(column).between(*self._bounds())
 
     def as_array(self) -> Column:
         """Every day of the range, in order."""
-        return F.sequence(F.lit(self.start), F.lit(self.end))
+        return F.sequence(*self._bounds())
+
+    def _bounds(self) -> list[Column]:
+        # PySpark cannot pass a date before the year 1000 as it is.
+        return [F.lit(day.isoformat()).cast("date") for day in (self.start, self.end)]

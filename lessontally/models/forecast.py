@@ -11,8 +11,6 @@ from lessontally.date_range import DateRange
 from lessontally.functions.conditions import sum_where
 from lessontally.scratch import materialize
 
-HISTORY_DAYS = 56
-
 _WEEKDAYS = range(7)
 # The weight of a week relative to the week after it.
 _WEEKLY_DECAY = 0.6
@@ -24,28 +22,31 @@ def weekly_forecast(subscriptions: DataFrame, totals: DataFrame, cutoff: date) -
     """A ``forecast`` for each of ``subscriptions`` and the seven days after ``cutoff``.
 
     ``totals`` holds each subscription's ``lessons`` per day; days after ``cutoff`` are not read.
-    The forecast is a weekly level, in which recent weeks weigh more, spread over the weekdays.
+    The forecast is a weekly level spread over the weekdays. The level averages all weeks in which any
+    subscription had lessons, and recent weeks weigh more.
     Small rosters borrow their weekday pattern from all subscriptions together.
     """
-    history = totals.where(DateRange.ending(cutoff, HISTORY_DAYS).covers())
+    history = totals.where(F.col("completion_date") <= cutoff)
     weeks_ago = F.floor(F.datediff(F.lit(cutoff), "completion_date") / 7)
-    all_weights = sum(_WEEKLY_DECAY**week for week in range(HISTORY_DAYS // 7))
     lessons = F.col("lessons")
     by_weekday = (sum_where(F.weekday("completion_date") == day, lessons) for day in _WEEKDAYS)
     profiles = history.groupBy("subscription_id").agg(
-        (F.sum(lessons * F.pow(F.lit(_WEEKLY_DECAY), weeks_ago)) / all_weights).alias("level"),
+        F.sum(lessons * F.pow(F.lit(_WEEKLY_DECAY), weeks_ago)).alias("weighted"),
+        F.collect_set(weeks_ago).alias("weeks"),
         F.sum(lessons).alias("lessons"),
         F.array(*by_weekday).alias("by_weekday"),
     )
     profiles = materialize(profiles, "volume-profiles")
 
+    weeks = profiles.select(F.explode("weeks")).distinct().collect()
+    level = F.try_divide("weighted", F.lit(sum(_WEEKLY_DECAY**week for (week,) in sorted(weeks))))
     weekday = F.weekday("report_date")
     borrowed = _PATTERN_LESSONS * _common_pattern(profiles)[weekday]
     share = (F.col("by_weekday")[weekday] + borrowed) / (lessons + _PATTERN_LESSONS)
     return (
         subscriptions.join(profiles, "subscription_id", "left")
         .withColumn("report_date", F.explode(week_after(cutoff).as_array()))
-        .select("subscription_id", "report_date", F.zeroifnull(F.col("level") * share).alias("forecast"))
+        .select("subscription_id", "report_date", F.zeroifnull(level * share).alias("forecast"))
     )
 
 

@@ -2,97 +2,99 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessontally.functions.conditions import sum_where
 from lessontally.scratch import materialize
 
-RECENT_DAYS = 28
-HORIZON_DAYS = 14
+RECENT_WEEKS = 4
+HORIZON_WEEKS = 2
 
-_LOOKBACK_DAYS = 56
-_TRAINING_WEEKS = 4
-_REGULARIZATION = 1e-4
-# With fewer examples of either outcome than this, everyone gets the overall lapse rate.
-_MIN_EXAMPLES = 10
 
-
-def lapse_risk(completions: DataFrame, cutoff: date) -> DataFrame:
+def lapse_risk(
+    completions: DataFrame, cutoff: date, *, weekly_decay: float = 0.8, prior_examples: float = 50
+) -> DataFrame:
     """``idle_days`` and ``risk`` for everyone with a completion in the four weeks up to ``cutoff``.
 
-    The risk is the chance of no completion in the next two weeks. A logistic regression learns it
-    from earlier cutoffs on the same weekday, whose two weeks were over by ``cutoff``. Nothing dated
-    after ``cutoff`` is read.
+    The risk is the chance of no completion in the next two weeks. Before any training, its odds are the
+    length of the silence so far to that of the two weeks. A logistic regression corrects those odds from
+    every earlier week of the history, of which each weighs ``weekly_decay`` times as much as the next.
+    Each correction is held towards none by ``prior_examples``, so a short history needs no other path.
+    Nothing dated after ``cutoff`` is read.
     """
-    past = [cutoff - timedelta(days=HORIZON_DAYS, weeks=week) for week in range(_TRAINING_WEEKS)]
-    first_day = min(past) - timedelta(days=_LOOKBACK_DAYS)
-    history = completions.where(F.col("completion_date").between(first_day, cutoff))
-    snapshots = materialize(_snapshots(history, [cutoff, *past]), "lapse-snapshots")
-    snapshots = snapshots.withColumn("features", _features())
-    examples = snapshots.where(F.col("cutoff") < cutoff).withColumn("label", F.col("lapsed").cast("double"))
-    current = snapshots.where(F.col("cutoff") == cutoff)
-
-    lapsed, stayed = examples.agg(F.count_if("lapsed"), F.count_if(~F.col("lapsed"))).first()
-    if min(lapsed, stayed) < _MIN_EXAMPLES:
-        scored = current.withColumn("prediction", F.lit((lapsed + 1) / (lapsed + stayed + 2)))
-    else:
-        regression = GeneralizedLinearRegression(family="binomial", regParam=_REGULARIZATION, tol=1e-3)
-        scored = regression.fit(examples).transform(current)
+    history = completions.where(F.col("completion_date") <= cutoff)
+    week = F.col("weeks_ago")
+    # Of the week before the cutoff, only so much of the horizon has passed.
+    horizon_days = 7 * F.when(week.between(1, HORIZON_WEEKS), week).otherwise(HORIZON_WEEKS)
+    snapshots = materialize(_snapshots(history, cutoff), "lapse-snapshots").withColumns(
+        {"features": array_to_vector(F.array(*_features())), "offset": F.log((F.col("idle_days") + 1) / horizon_days)}
+    )
+    label, weight = F.col("lapsed").cast("double").alias("label"), F.pow(F.lit(weekly_decay), week).alias("weight")
+    examples = snapshots.where(week > 0).select("features", "offset", label, weight)
+    regression = GeneralizedLinearRegression(
+        family="binomial", offsetCol="offset", weightCol="weight", fitIntercept=False, tol=1e-3
+    )
+    model = regression.fit(examples.union(_neutral_examples(completions.sparkSession, prior_examples)))
     # The last digits depend on the order in which partial sums arrive.
-    return scored.select("user_id", "idle_days", F.round("prediction", 6).alias("risk"))
+    risk = F.round("prediction", 6).alias("risk")
+    return model.transform(snapshots.where(week == 0)).select("user_id", "idle_days", risk)
 
 
 def with_lapse_outcome(risks: DataFrame, completions: DataFrame, cutoff: date) -> DataFrame:
     """Add ``lapsed``: whether the user did stay away for the two weeks after ``cutoff``."""
-    horizon = F.col("completion_date").between(
-        cutoff + timedelta(days=1), cutoff + timedelta(days=HORIZON_DAYS)
-    )
+    horizon = F.col("completion_date").between(cutoff + timedelta(days=1), cutoff + timedelta(weeks=HORIZON_WEEKS))
     returned = completions.where(horizon).select("user_id", F.lit(False).alias("lapsed")).distinct()
     return risks.join(returned, "user_id", "left").fillna({"lapsed": True})
 
 
-def _snapshots(completions: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """Per cutoff and recent learner: their habits up to that day, and whether they then lapsed."""
-    age = F.col("age")
-    before = age >= 0
+def _snapshots(completions: DataFrame, cutoff: date) -> DataFrame:
+    """Per learner and week at whose end they were recent: their habits so far, and whether they then lapsed."""
+    age = F.datediff(F.lit(cutoff), "completion_date")
+    week, own_week = F.col("weeks_ago"), F.col("own_week")
+    recent_in = F.sequence(F.greatest(own_week - RECENT_WEEKS + 1, F.lit(0)), own_week)
+    oldest_first = Window.partitionBy("user_id").orderBy(-week)
     return (
-        completions.select("user_id", "completion_date")
-        .distinct()
-        .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
-        .withColumn("age", F.datediff("cutoff", "completion_date"))
-        .where(age.between(-HORIZON_DAYS, _LOOKBACK_DAYS - 1))
-        .groupBy("user_id", "cutoff")
+        completions.select("user_id", age.alias("age"))
+        .groupBy("user_id", F.floor(F.col("age") / 7).cast("int").alias("own_week"))
+        .agg(F.min("age"), F.max("age"), F.bit_count(F.bit_or(F.expr("shiftleft(1, age % 7)"))))
+        .toDF("user_id", "own_week", "newest", "oldest", "days")
+        .withColumn("weeks_ago", F.explode(recent_in))
+        .groupBy("user_id", week)
         .agg(
-            F.min(F.when(before, age)).alias("idle_days"),
-            F.max(age).alias("known_days"),
-            F.count_if(before).alias("active_days"),
-            F.count_if(before & (age < RECENT_DAYS)).alias("recent_days"),
-            sum_where(before, F.exp(-age / 7)).alias("momentum"),
-            F.bool_and(before).alias("lapsed"),
+            F.min("newest").alias("newest"),
+            F.max("oldest").alias("oldest"),
+            F.sum("days").alias("recent_days"),
+            sum_where(own_week == week, F.col("days")).alias("week_days"),
+        )
+        .select(
+            "user_id",
+            week,
+            (F.col("newest") - 7 * week).alias("idle_days"),
+            (F.max("oldest").over(oldest_first) - 7 * week).alias("known_days"),
+            F.sum("week_days").over(oldest_first).alias("active_days"),
+            "recent_days",
+            "week_days",
+            (F.zeroifnull(F.sum("week_days").over(oldest_first.rangeBetween(1, HORIZON_WEEKS))) == 0).alias("lapsed"),
         )
-        .where(F.col("idle_days") < RECENT_DAYS)
     )
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     idle = F.col("idle_days")
     # How often the user came before going quiet. Silence says more about a frequent visitor.
     pace = F.col("active_days") / (F.col("known_days") - idle + 7)
-    values = F.array(
-        idle.cast("double"),
-        F.log1p(idle),
-        F.log(pace),
-        F.log1p(idle * pace),
-        idle * pace,
-        F.log("active_days"),
-        F.log("recent_days"),
-        F.log1p("momentum"),
-        F.log1p("known_days"),
-    )
-    return array_to_vector(values)
+    habits = [F.log("active_days"), F.log("recent_days"), F.log1p("week_days")]
+    return [F.lit(1.0), F.log1p(idle), F.log(pace), F.log1p(idle * pace), *habits]
+
+
+def _neutral_examples(spark: SparkSession, weight: float) -> DataFrame:
+    """For each feature on its own, one example of either outcome. They act as a prior around zero."""
+    width, number = len(_features()), F.col("id")
+    features = array_to_vector(F.array(*((number % width == place).cast("double") for place in range(width))))
+    label = (number < width).cast("double")
+    return spark.range(2 * width, numPartitions=1).select(features, F.lit(0.0), label, F.lit(weight / 2))

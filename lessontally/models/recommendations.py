@@ -1,8 +1,8 @@
 """Which new lessons to suggest to each learner.
 
-People work through courses in order, so the model is a Markov chain: the chance of taking up each
-lesson next, given the lesson taken up last. A user's suggestions are where a short walk from their
-latest lessons is likely to lead. Where that gives too few, the most popular lessons fill the list.
+People work through courses in order, so the model is a Markov chain over every transition: how often
+each lesson was the next new one after each other. A user's suggestions are the likeliest successors of
+their latest new lesson. Where those are too few, the most popular lessons fill the list.
 """
 
 from __future__ import annotations
@@ -10,40 +10,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lessontally.operators.graph import outflow_shares
 from lessontally.operators.links import lesson_steps
-from lessontally.operators.skew import with_position
+from lessontally.operators.skew import with_position, with_sequence
 from lessontally.scratch import materialize
 
-# The walk starts from this many of a user's latest lessons, each weighing less than the next.
-_STARTS = 3
-_START_DECAY = 0.3
-# Each further step of the walk counts this much less.
-_STEP_DECAY = 0.7
-# Paths less likely than this are not followed, so a lesson leads to at most 1 / this many others.
-_MIN_CHANCE = 0.02
-
 
 def suggest_lessons(users: DataFrame, history: DataFrame, count: int = 5) -> DataFrame:
     """``count`` lessons for each of ``users`` with any history, best first by ``place``.
 
     Suggestions are lessons that someone completed in ``history`` and the user did not. A user gets
     fewer only if there are no more such lessons.
+
+    A user who has taken n lessons finds the best new ones among the first n + ``count`` of a chart, so
+    reading only so deep loses nothing, and the work grows with the history, not with users times lessons.
     """
     taken = materialize(_first_takes(history), "first-takes")
-    users = users.select("user_id")
-    latest_first = [F.desc("completion_date"), F.desc("completion_id")]
-    starts = _top(taken, latest_first, _STARTS).join(users, "user_id")
-    weight = F.pow(F.lit(_START_DECAY), F.col("place"))
-    scored = (
-        starts.join(_walks(_transitions(taken), count), F.col("lesson_id") == F.col("source"))
-        .groupBy("user_id", F.col("target").alias("lesson_id"))
-        .agg(F.round(F.sum(weight * F.col("chance")), 9).alias("score"))
+    charts = _charts(taken)
+    extents = charts.groupBy("source").agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    latest = F.max_by("lesson_id", F.struct("completion_date", "completion_id"))
+    readers = (
+        taken.groupBy("user_id")
+        .agg(latest.alias("latest"), (F.count("*") + count).alias("depth"))
+        .join(users, "user_id", "left_semi")
+        .withColumn("chart", F.explode(F.array("latest", F.lit(None))))
+        .join(extents, F.col("chart").eqNullSafe(F.col("source")))
+    )
+    deepest = F.least("last", F.col("first") + F.col("depth") - 1)
+    candidates = (
+        with_sequence(readers, F.col("first"), deepest, "position")
+        .join(charts, "position")
         .join(taken, ["user_id", "lesson_id"], "left_anti")
+        .groupBy("user_id", "lesson_id")
+        .agg(F.min("position").alias("position"))
     )
-    learned = _top(scored, [F.desc("score"), F.col("lesson_id")], count)
-    learned = materialize(learned.select("user_id", "place", "lesson_id"), "suggestions")
-    return learned.unionByName(_popular_fill(taken, users, learned, count))
+    return _top(candidates, F.col("position"), count).select("user_id", "place", "lesson_id")
 
 
 def _first_takes(history: DataFrame) -> DataFrame:
@@ -53,62 +53,19 @@ def _first_takes(history: DataFrame) -> DataFrame:
     )
 
 
-def _transitions(taken: DataFrame) -> DataFrame:
-    """The ``chance`` that ``target`` is the next new lesson after ``source``."""
-    steps = materialize(lesson_steps(taken), "lesson-steps")
-    chances = outflow_shares(steps).withColumnRenamed("share", "chance")
-    return materialize(chances.where(F.col("chance") >= _MIN_CHANCE), "transitions")
-
-
-def _walks(transitions: DataFrame, steps: int) -> DataFrame:
-    """The likely paths of up to ``steps`` steps, each with its discounted ``chance``."""
-    onward = transitions.toDF("target", "next_target", "next_chance")
-    chance = (_STEP_DECAY * F.col("chance") * F.col("next_chance")).alias("chance")
-    walks = transitions
-    for _ in range(steps - 1):
-        longer = walks.join(onward, "target").select("source", F.col("next_target").alias("target"), chance)
-        walks = transitions.unionByName(longer.where(F.col("chance") >= _MIN_CHANCE))
-    return walks
-
+def _charts(taken: DataFrame) -> DataFrame:
+    """Each ``source`` lesson's successors, likeliest first, and last, under a null source, all lessons.
 
-def _popular_fill(taken: DataFrame, users: DataFrame, learned: DataFrame, count: int) -> DataFrame:
-    """The most popular remaining lessons for the places that ``learned`` leaves open.
-
-    A user who has taken n lessons finds enough new ones among the n + ``count`` most popular, so
-    the work grows with the history and not with users times lessons.
+    One ``position`` runs through all charts, so a lesson with very many successors is sorted by many tasks.
     """
-    filled = learned.groupBy("user_id").agg(F.max("place").alias("filled"))
-    short = (
-        taken.groupBy("user_id")
-        .agg((F.count("*") + count).alias("depth"))
-        .join(users, "user_id")
-        .join(filled, "user_id", "left")
-        .fillna({"filled": 0})
-        .where(F.col("filled") < count)
-    )
-    takers = taken.groupBy("lesson_id").agg(F.count("*").alias("takers"))
-    chart = with_position(takers, [F.desc("takers"), F.col("lesson_id")], "position")
-    excluded = taken.select("user_id", "lesson_id").union(learned.select("user_id", "lesson_id"))
-    remaining = (
-        _positions_up_to(short, F.col("depth"))
-        .join(chart, "position")
-        .join(excluded, ["user_id", "lesson_id"], "left_anti")
-    )
-    return (
-        _top(remaining, [F.col("position")], count)
-        .select("user_id", (F.col("filled") + F.col("place")).alias("place"), "lesson_id")
-        .where(F.col("place") <= count)
-    )
-
-
-def _positions_up_to(rows: DataFrame, last: Column, page: int = 10_000) -> DataFrame:
-    """Each row once per ``position`` from 1 to ``last``, built in pages so that arrays stay small."""
-    pages = rows.withColumn("page_start", F.explode(F.sequence(F.lit(1), last, F.lit(page))))
-    page_end = F.least(F.col("page_start") + page - 1, last)
-    return pages.withColumn("position", F.explode(F.sequence("page_start", page_end)))
+    steps = materialize(lesson_steps(taken), "lesson-steps")
+    popularity = steps.groupBy("target").agg(F.sum("weight").alias("weight"))
+    entries = steps.where(F.col("source").isNotNull()).unionByName(popularity, allowMissingColumns=True)
+    ranked = with_position(entries, [F.asc_nulls_last("source"), F.desc("weight"), F.col("target")], "position")
+    return materialize(ranked.select("source", "position", F.col("target").alias("lesson_id")), "charts")
 
 
-def _top(rows: DataFrame, order: list[Column], count: int) -> DataFrame:
+def _top(rows: DataFrame, order: Column, count: int) -> DataFrame:
     """Each user's first ``count`` rows, with their ``place``. Spark trims them before the shuffle."""
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy(*order))
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(order))
     return rows.withColumn("place", place).where(F.col("place") <= count)

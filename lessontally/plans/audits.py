@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lessontally.date_range import DateRange, Day
@@ -161,12 +163,15 @@ ROSTER_HEALTH_SQL = """
 
 
 def unreported_learners(
-    spark: SparkSession, data_dir: str, *, start: Day = "2024-03-01", end: Day = "2024-03-31"
+    spark: SparkSession, data_dir: str, *, start: Day | None = None, end: Day | None = None
 ) -> DataFrame:
-    """Active learners whose lessons reach no client, because no current subscription lists them."""
+    """Active learners whose lessons reach no client, because no current subscription lists them.
+
+    Completions of all dates count, unless a first or a last day is given.
+    """
     tables = TableFolder(spark, data_dir)
     subscriptions, rosters = tables.read("report_subscriptions"), tables.read("report_rosters")
-    completions = tables.completions(DateRange(start, end))
+    completions = tables.completions(DateRange(start or date.min, end or date.max) if start or end else None)
     return audits.unlisted_activity(subscriptions, rosters, tables.learners(), completions)
 
 
@@ -174,7 +179,6 @@ UNREPORTED_LEARNERS_SQL = f"""
     SELECT user_id, user_name, count(*) AS completions,
            min(completion_date) AS first_date, max(completion_date) AS last_date
     FROM {sql.DISTINCT_COMPLETIONS} JOIN {sql.ACTIVE} USING (user_id)
-    WHERE completion_date BETWEEN '2024-03-01' AND '2024-03-31'
-      AND user_id NOT IN (SELECT user_id FROM {sql.MEMBERS} JOIN report_subscriptions USING (subscription_id))
+    WHERE user_id NOT IN (SELECT user_id FROM {sql.MEMBERS} JOIN report_subscriptions USING (subscription_id))
     GROUP BY ALL
 """

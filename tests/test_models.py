@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lessontally import TableFolder
 from lessontally.models.forecast import weekly_forecast
-from lessontally.models.lapse import lapse_risk
+from lessontally.models.lapse import lapse_risk, with_lapse_outcome
 from lessontally.models.recommendations import suggest_lessons
 from lessontally.plans import predictions
 from lessontally.plans.shared_sql import ACTIVE, DISTINCT_COMPLETIONS, ROSTER_ACTIVITY
@@ -54,8 +54,22 @@ def test_lapse_risk_ignores_the_future(spark, sample_dir):
     assert rows_of(lapse_risk(completions, march(17))) == rows_of(lapse_risk(past, march(17)))
 
 
-def test_lapse_risk_without_history_is_even(spark):
-    assert rows_of(lapse_risk(frame(spark, COMPLETIONS, [(1, 1, 5, march(15))]), march(17))) == [(1, 2, 0.5)]
+def test_lapse_risk_beats_idle_days_on_two_weeks_of_history(spark, sample_dir):
+    completions = TableFolder(spark, sample_dir).completions().where(F.col("completion_date") >= march(4))
+    risks = with_lapse_outcome(lapse_risk(completions, march(17)), completions, march(17)).toArrow().to_pandas()
+    assert area_under_curve(risks.risk, risks.lapsed) > area_under_curve(risks.idle_days, risks.lapsed) + 0.02
+    assert risks.risk.mean() == pytest.approx(risks.lapsed.mean(), abs=0.1)
+
+
+def test_lapse_risk_without_examples_rises_with_idle_days(spark):
+    completions = frame(spark, COMPLETIONS, [(1, 1, 5, march(16)), (2, 2, 5, march(12))])
+    assert rows_of(lapse_risk(completions, march(17))) == [(1, 1, 2 / 16), (2, 5, 6 / 20)]
+
+
+def test_lapse_risk_draws_on_history_of_any_age(spark):
+    recent = [(user, user, 5, march(17) - timedelta(days=back)) for user in (1, 2) for back in (3, 30)]
+    completions = frame(spark, COMPLETIONS, [*recent, (9, 1, 5, march(17) - timedelta(days=400))])
+    assert len({risk for _, _, risk in rows_of(lapse_risk(completions, march(17)))}) == 2
 
 
 def lessons_by_user(data_dir, condition):
@@ -99,7 +113,15 @@ def test_suggestions_follow_the_course_and_then_popularity(spark):
     takes = [(user, lesson) for user, lessons in paths.items() for lesson in lessons]
     records = [(number, *take, march(1)) for number, take in enumerate(takes)]
     suggested = suggest_lessons(frame(spark, LEARNERS, [(1,), (9,)]), frame(spark, COMPLETIONS, records), 4)
-    assert rows_of(suggested) == [(1, 1, 10), (1, 2, 20), (1, 3, 50), (1, 4, 40)]
+    assert rows_of(suggested) == [(1, 1, 10), (1, 2, 50), (1, 3, 20), (1, 4, 40)]
+
+
+def test_a_hub_keeps_all_its_rare_successors(spark):
+    # User 0 stands at the hub, and has taken all but two of its 200 equally likely successors.
+    paths = {0: [*range(101, 299), 1], **{user: [1, 100 + user] for user in range(1, 201)}, 500: [7], 501: [7]}
+    takes = [(user, lesson) for user, lessons in paths.items() for lesson in lessons]
+    history = frame(spark, COMPLETIONS, [(number, *take, march(1)) for number, take in enumerate(takes)])
+    assert rows_of(suggest_lessons(frame(spark, LEARNERS, [(0,)]), history, 3)) == [(0, 1, 299), (0, 2, 300), (0, 3, 7)]
 
 
 def test_segments_are_a_converged_clustering_of_exact_habits(spark, data_dir):
@@ -155,9 +177,16 @@ def test_forecast_beats_repeating_last_week(spark, sample_dir):
     assert loss < 0.7 * naive_loss
 
 
-def test_forecast_repeats_a_steady_week_and_ignores_the_future(spark):
-    past = [march(24) - timedelta(days=back) for back in range(56)]
+@pytest.mark.parametrize("weeks", [1, 8, 30])
+def test_forecast_repeats_a_steady_week_and_ignores_the_future(spark, weeks):
+    past = [march(24) - timedelta(days=back) for back in range(7 * weeks)]
     rows = [*((1, day, 10 * day.weekday()) for day in past), (1, march(26), 10**6)]
     totals = frame(spark, columns(subscription_id=LONG, completion_date=DATE, lessons=LONG), rows)
     forecast = weekly_forecast(totals.select("subscription_id").distinct(), totals, march(24))
     assert [row[2] for row in rows_of(forecast)] == pytest.approx([0, 10, 20, 30, 40, 50, 60])
+
+
+def test_forecast_draws_on_history_of_any_age(spark):
+    rows = [(1, march(24) - timedelta(weeks=20), 700)]
+    totals = frame(spark, columns(subscription_id=LONG, completion_date=DATE, lessons=LONG), rows)
+    assert rows_of(weekly_forecast(totals.select("subscription_id"), totals, march(24)))[-1][2] > 0
