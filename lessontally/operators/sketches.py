@@ -7,14 +7,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from lessontally.date_range import DateRange
 from lessontally.operators.completions import of_users, user_days
 from lessontally.operators.learners import active_learners
-from lessontally.schemas import DATE, columns
-
-DAILY_SKETCHES = columns(completion_date=DATE, users=BinaryType())
 
 # 2^14 HyperLogLog registers take 8 KB and give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -26,9 +22,8 @@ _MERGE_GROUPS = 256
 
 def daily_user_sketches(learners: DataFrame, completions: DataFrame) -> DataFrame:
     """One HyperLogLog sketch per day of the active users who completed a lesson."""
-    days = completions.select("user_id", "completion_date").distinct()
     return (
-        of_users(days, active_learners(learners))
+        of_users(completions, active_learners(learners))
         .groupBy("completion_date")
         .agg(F.hll_sketch_agg("user_id", _REGISTER_BITS).alias("users"))
     )

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lessontally.date_range import DateRange, Day
+from lessontally.jobs.user_sketches import UserSketches
 from lessontally.operators import sketches
 from lessontally.scratch import new_folder
-from lessontally.sinks.tables import FlatTable
 from lessontally.sources.tables import TableFolder
 
 SPANS = (1, 7, 28)
@@ -26,10 +26,9 @@ def approx_active_learners(
     """Daily, weekly and four-weekly active learners, merged from one stored sketch per day."""
     tables, days = TableFolder(spark, data_dir), DateRange(start, end)
     reach = DateRange.ending(days.end, len(days) + max(SPANS) - 1)
-    path = f"{work_dir or new_folder(spark, 'sketches')}/daily_users"
-    stored = FlatTable(spark, path, sketches.DAILY_SKETCHES)
-    stored.replace(sketches.daily_user_sketches(tables.learners(), tables.completions(reach)))
-    return sketches.trailing_users(stored.read(), days, SPANS)
+    stored = UserSketches(spark, work_dir or new_folder(spark, "sketches"))
+    stored.refresh(tables.learners(), tables.completions(), reach)
+    return sketches.trailing_users(stored.table.read(), days, SPANS)
 
 
 def approx_daily_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

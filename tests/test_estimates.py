@@ -6,11 +6,14 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from lessontally.operators.sketches import heavy_keys
+from lessontally import DateRange
+from lessontally.jobs.user_sketches import UserSketches
+from lessontally.operators.sketches import heavy_keys, trailing_users
 from lessontally.plans import estimates
 from lessontally.plans.shared_sql import ACTIVE
+from lessontally.schemas import COMPLETIONS, LEARNERS
 from lessontally.session import overridden
-from tests.support import rows_of, sql_rows
+from tests.support import frame, march, rows_of, sql_rows
 
 ACTIVE_COMPLETIONS = f"lesson_completions SEMI JOIN {ACTIVE} USING (user_id)"
 
@@ -30,6 +33,22 @@ def test_active_learners_are_within_five_percent(spark, data_dir):
         assert abs(estimate - exact) <= (max(2, 0.05 * exact) if exact else 0)
 
 
+def test_only_changed_days_are_sketched_again(spark, tmp_path):
+    sketches, days = UserSketches(spark, str(tmp_path)), DateRange(march(1), march(3))
+
+    def refresh(statuses, records):
+        learners = frame(spark, LEARNERS, [(user, "x", status) for user, status in enumerate(statuses)])
+        changed = sketches.refresh(learners, frame(spark, COMPLETIONS, records), days)
+        users = [row[2] for row in rows_of(trailing_users(sketches.table.read(), days, [1]))]
+        return [day.day for day in changed], users
+
+    records, late = [(day, 0, 5, march(day)) for day in (1, 2, 3)], (4, 1, 5, march(2))
+    assert refresh(["active", "active"], records) == ([1, 2, 3], [1, 1, 1])
+    assert refresh(["active", "active"], records) == ([], [1, 1, 1])
+    assert refresh(["active", "active"], [*records[:2], late]) == ([2, 3], [1, 2, 0])
+    assert refresh(["gone", "active"], [*records[:2], late]) == ([1, 2], [0, 1, 0])
+
+
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     weeks = f"""
         SELECT date_trunc('week', completion_date)::DATE, list(lessons)
