@@ -16,12 +16,13 @@ from string import Template
 from pyspark.sql import DataFrame, SparkSession
 
 from lessontally.date_range import DateRange, as_date
-from lessontally.jobs.replicas import CompletionExtract
+from lessontally.jobs.replicas import CompletionExtract, CompletionReplica, LearnerReplica
 from lessontally.jobs.report_run import DeliveryError, Destination, MailSettings, run_report
 from lessontally.jobs.report_table import ReportTable
+from lessontally.jobs.run_requests import RequestData
 from lessontally.operators.completions import of_user_ids
 from lessontally.plans import all_plans
-from lessontally.scratch import scratch_scope
+from lessontally.scratch import materialize, scratch_scope
 from lessontally.session import build_session
 from lessontally.sources.databases import Databases, DatabaseTable
 from lessontally.sources.landing import export_line_stream
@@ -47,14 +48,17 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Build one report, save it, publish it and queue its mail. Prints the file's key."""
-    mail = None
-    if args.senders or args.recipients:
-        mail = MailSettings(senders=args.senders, recipients=args.recipients, mail_subject=args.subject)
+    mail = None if args.no_mail else _mail_settings(args)
     destination = Destination(args.work_dir, args.storage_root, args.prefix)
     days = {"run_day": args.run_day, "start_date": args.start, "end_date": args.end}
     print(run_report(_source(spark, args), destination, mail, **days).object_key)
 
 
+def check_mail(spark: SparkSession, args: Namespace) -> None:
+    """Name every missing setting and offending address in the mail settings of a run."""
+    _mail_settings(args).check(spark)
+
+
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Recompute a range of days in the stored report table."""
     ReportTable(spark, args.work_dir).refresh(_source(spark, args), DateRange(args.start, args.end))
@@ -72,10 +76,25 @@ def extract(spark: SparkSession, args: Namespace) -> None:
     print(f"highest copied id: {highest_id}")
 
 
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge new feed messages or user changes into the stored copies, without reading the source tables."""
+    replicas = {"completion_feed": CompletionReplica, "learner_changes": LearnerReplica}
+    replica = replicas[args.table](spark, args.work_dir)
+    if not replica.is_seeded():
+        raise ValueError(f"{args.work_dir} holds no copy yet; make one with: query merge_{args.table}")
+    replica.merge(TableFolder(spark, args.work_dir, {args.table: args.batch}).read(args.table))
+
+
+def stage(spark: SparkSession, args: Namespace) -> None:
+    """Pull from the databases what the manual requests need, and store it once."""
+    tables, databases = TableFolder(spark, args.data_dir), Databases(spark, *args.databases)
+    RequestData(spark, args.work_dir).stage(tables.read("report_runs"), tables.read("report_rosters"), databases)
+
+
 def consolidate(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the stored report table from the published CSV files."""
     archive = ReportArchive(spark, args.storage_root, args.prefix)
-    ReportTable(spark, args.work_dir).report.replace(archive.latest_rows())
+    ReportTable(spark, args.work_dir).rebuild(materialize(archive.latest_rows(), "archive-rows"))
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -103,6 +122,11 @@ def _output(result: DataFrame, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _mail_settings(args: Namespace) -> MailSettings:
+    addresses = args.senders, args.recipients, args.fallback_sender, args.fallback_recipients
+    return MailSettings(*addresses, args.subject, args.subscription_id)
+
+
 def _source(spark: SparkSession, args: Namespace) -> TableFolder | Databases:
     if args.data_dir:
         return TableFolder(spark, args.data_dir)
@@ -154,7 +178,7 @@ def _subcommand(commands, function: Callable, *parents: ArgumentParser) -> Argum
 
 
 def _parser() -> ArgumentParser:
-    source, work, storage, days, output = (ArgumentParser(add_help=False) for _ in range(5))
+    source, work, storage, days, output, mail = (ArgumentParser(add_help=False) for _ in range(6))
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--data-dir", help="folder of Parquet input tables")
     either.add_argument("--databases", type=_database_tables, help="JSON file of JDBC settings")
@@ -164,17 +188,22 @@ def _parser() -> ArgumentParser:
     days.add_argument("--start", type=_day, required=True, help="first day, as yyyy-MM-dd")
     days.add_argument("--end", type=_day, required=True, help="last day, included")
     output.add_argument("--output", help="new folder for the whole result (default: show the first rows)")
+    mail.add_argument("--senders", help="addresses as a JSON array or separated by commas")
+    mail.add_argument("--recipients", help="addresses as a JSON array or separated by commas")
+    mail.add_argument("--fallback-sender", help="the address to use if --senders is unset or empty")
+    mail.add_argument("--fallback-recipients", help="addresses to use if --recipients is unset or empty")
+    mail.add_argument("--subject", help="subject of the mail")
+    mail.add_argument("--subscription-id", type=int, default=0, help="the client's id in the outbox")
 
     parser = ArgumentParser(prog="lessontally", description="Lesson-completion reports on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    command = _subcommand(commands, report, source, work, storage)
+    command = _subcommand(commands, report, source, work, storage, mail)
     command.add_argument("--run-day", type=_day, help="day of the run (default: today in UTC)")
     command.add_argument("--start", type=_optional_day, help="first day (default: the day before the run)")
     command.add_argument("--end", type=_optional_day, help="last day; a range needs both bounds")
-    command.add_argument("--senders", help="addresses as a JSON array or separated by commas")
-    command.add_argument("--recipients", help="addresses as a JSON array or separated by commas")
-    command.add_argument("--subject", help="subject of the mail")
+    command.add_argument("--no-mail", action="store_true", help="only save and publish the file")
+    _subcommand(commands, check_mail, mail)
 
     _subcommand(commands, refresh, source, work, days)
     command = _subcommand(commands, backfill, source, work, days)
@@ -182,6 +211,14 @@ def _parser() -> ArgumentParser:
     _subcommand(commands, extract, source, work)
     _subcommand(commands, consolidate, storage, work)
 
+    command = _subcommand(commands, merge, work)
+    command.add_argument("table", choices=["completion_feed", "learner_changes"], help="what the batch holds")
+    command.add_argument("batch", help="Parquet file or folder with the new rows")
+
+    command = _subcommand(commands, stage, work)
+    command.add_argument("--data-dir", required=True, help="folder with the tables of runs and rosters")
+    command.add_argument("--databases", type=_database_tables, required=True, help="JSON file of JDBC settings")
+
     command = _subcommand(commands, ingest, work)
     command.add_argument("--landing-dir", required=True, help="folder in which the export files land")
     command.add_argument("--every", help='keep running and look this often, such as "5 minutes"')

@@ -1,14 +1,14 @@
-"""Keeping stored tables current. Each plan fills a table, updates it and returns what it holds."""
+"""Keeping stored copies of the source tables current.
+
+A plan copies its tables into ``work_dir`` the first time, and from then on only updates the copies.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lessontally.date_range import DateRange, Day
+from lessontally.jobs.erasure import TABLES_WITH_USERS, UserErasure
 from lessontally.jobs.replicas import CompletionReplica, LearnerReplica
-from lessontally.jobs.report_table import ReportTable
-from lessontally.operators.completions import countable
-from lessontally.operators.report import with_day_text
 from lessontally.plans import shared_sql as sql
 from lessontally.scratch import new_folder
 from lessontally.sources.tables import TableFolder
@@ -20,7 +20,8 @@ def merge_completion_feed(
     """The deduplicated completions after the feed is merged in, with what the merge did to each."""
     tables = TableFolder(spark, data_dir)
     replica = CompletionReplica(spark, work_dir or new_folder(spark, "replica"))
-    replica.seed(tables.completions())
+    if not replica.is_seeded():
+        replica.seed(tables.completions())
     replica.merge(tables.read("completion_feed"))
     return replica.read()
 
@@ -46,7 +47,8 @@ def merge_learner_changes(
     """A stored copy of the user table after the whole change log is applied to it."""
     tables = TableFolder(spark, data_dir)
     replica = LearnerReplica(spark, work_dir or new_folder(spark, "replica"))
-    replica.seed(tables.learners())
+    if not replica.is_seeded():
+        replica.seed(tables.learners())
     replica.merge(tables.read("learner_changes"))
     return replica.read()
 
@@ -54,51 +56,24 @@ def merge_learner_changes(
 MERGE_LEARNER_CHANGES_SQL = f"SELECT * FROM {sql.CHANGED_LEARNERS}"
 
 
-def refresh_report_days(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    start: Day = "2024-03-25",
-    end: Day = "2024-04-03",
-    retried_day: Day = "2024-03-28",
-    work_dir: str | None = None,
-) -> DataFrame:
-    """A report table filled from the feed, then corrected from the source table for some days."""
+def erase_deleted_users(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Erase the users deleted at the source from the stored tables, and account for what went."""
     tables = TableFolder(spark, data_dir)
-    table = ReportTable(spark, work_dir or new_folder(spark, "report-table"))
-    table.rebuild(tables.learners(), countable(tables.read("completion_feed")))
-    table.refresh(tables, DateRange(start, end))
-    table.refresh(tables, DateRange.ending(retried_day))
-    return with_day_text(table.report.read())
-
-
-REFRESH_REPORT_DAYS_SQL = f"""
-    {sql.report("completion_date BETWEEN '2024-03-25' AND '2024-04-03'")}
-    UNION ALL
-    {sql.report("completion_date NOT BETWEEN '2024-03-25' AND '2024-04-03'", sql.COUNTABLE_FEED)}
-"""
-
-
-def backfill_report_table(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    start: Day = "2024-01-01",
-    end: Day = "2024-02-29",
-    work_dir: str | None = None,
-) -> DataFrame:
-    """The record of a backfill whose first attempt ends after 31 days, and whose second does the rest."""
-    tables, window = TableFolder(spark, data_dir), DateRange(start, end)
-    table = ReportTable(spark, work_dir or new_folder(spark, "report-table"))
-    table.backfill(tables, window, max_days=31)
-    table.backfill(tables, window)
-    return table.finished_days.read()
-
-
-BACKFILL_REPORT_TABLE_SQL = f"""
-    SELECT report_date, month(report_date)::INT AS attempt, count(user_name) AS report_rows,
-           coalesce(sum(lessons_completed), 0)::BIGINT AS lessons
-    FROM (SELECT DATE '2024-01-01' + range::INT AS report_date FROM range(60))
-    LEFT JOIN ({sql.report()}) ON report_day = report_date::VARCHAR
-    GROUP BY report_date
-"""
+    erasure = UserErasure(spark, work_dir or new_folder(spark, "erasure"))
+    if not erasure.is_seeded():
+        erasure.seed(tables)
+    erasure.erase(tables.read("learner_changes"))
+    return erasure.summary()
+
+
+ERASE_DELETED_USERS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, count(deleted) AS rows_erased, count(DISTINCT deleted) AS users_erased,
+           count(*) - rows_erased AS rows_left, count(DISTINCT user_id) - users_erased AS users_left
+    FROM {name} LEFT JOIN (
+        SELECT user_id AS deleted FROM learner_changes
+        GROUP BY user_id HAVING last(change_kind ORDER BY changed_at, change_id) = 'delete'
+    ) ON user_id = deleted
+    """
+    for name in TABLES_WITH_USERS
+)

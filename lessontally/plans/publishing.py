@@ -76,26 +76,6 @@ EMPTY_REPORT_JOB_SQL = f"""
 """
 
 
-def publish_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What storage holds after three nightly runs, a retry of the second and a manual rerun."""
-    source, destination = TableFolder(spark, data_dir), _destination(spark, prefix="academy/daily//")
-    for run_day in ("2024-03-12", "2024-03-13", "2024-03-13", "2024-03-14"):
-        run_report(source, destination, run_day=run_day)
-    run_report(source, destination, run_day="2024-03-14", start_date="2024-03-11", end_date="2024-03-11")
-    return ReportArchive(spark, destination.storage_root, destination.prefix).inventory().drop("header")
-
-
-PUBLISH_DAILY_REPORTS_SQL = f"""
-    SELECT format('academy/daily/{{0}}/lesson_completion_report_{{1}}_{{1}}.csv', upload_day, report_day)
-               AS object_key,
-           count(user_name) AS report_rows, coalesce(sum(lessons_completed), 0)::BIGINT AS lessons
-    FROM (VALUES ('2024-03-12', '2024-03-11'), ('2024-03-13', '2024-03-12'),
-                 ('2024-03-14', '2024-03-13'), ('2024-03-14', '2024-03-11')) runs(upload_day, report_day)
-    LEFT JOIN ({sql.report()}) USING (report_day)
-    GROUP BY upload_day, report_day
-"""
-
-
 def report_csv_file(
     spark: SparkSession,
     data_dir: str,
@@ -128,8 +108,6 @@ def report_csv_folder(spark: SparkSession, data_dir: str, *, work_dir: str | Non
     return with_day_text(read_numbered_report(spark, folder))
 
 
-def _destination(
-    spark: SparkSession, work_dir: str | None = None, prefix: str | None = None
-) -> Destination:
+def _destination(spark: SparkSession, work_dir: str | None = None) -> Destination:
     root = work_dir or new_folder(spark, "report-run")
-    return Destination(work_dir=root, storage_root=f"{root}/storage", prefix=prefix)
+    return Destination(work_dir=root, storage_root=f"{root}/storage")

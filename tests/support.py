@@ -85,6 +85,11 @@ def files_below(folder):
     return sorted(str(path.relative_to(folder)) for path in Path(folder).rglob("*") if path.is_file())
 
 
+def stored_rows(folder):
+    """The number of rows in each Parquet file below a folder."""
+    return {path: pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
 def final_plan(result):
     """The physical plan of a DataFrame after it has run."""
     result.collect()

@@ -4,6 +4,7 @@ All people and addresses here are made up.
 """
 
 import json
+from dataclasses import replace
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from lessontally import Destination, MailSettings, TableFolder, run_report
 from lessontally.cli import main
 from lessontally.jobs.report_run import DeliveryError
 from lessontally.jobs.report_table import ReportTable
+from lessontally.plans.maintenance import merge_completion_feed
 from lessontally.streaming.ingestion import ExportIngest
 from tests.support import files_below, land, march, rows_of, write_tables
 
@@ -45,6 +47,7 @@ def test_run_saves_publishes_and_queues_one_mail(spark, source, destination):
     assert Path(run.published_path).read_bytes() == Path(run.saved_path).read_bytes()
     (message,) = queued(spark, destination)
     assert (message.sender, message.mail_to) == ("from@example.com", "a@example.com, b@example.com")
+    assert message.recipients == ["a@example.com", "b@example.com"]
     assert (message.subject, message.attachment) == ("Lesson Completion Report", FILE_NAME)
     assert message.attachment_uri == f"file:{run.saved_path}"
 
@@ -58,6 +61,20 @@ def test_rerun_replaces_the_file_and_queues_no_second_mail(spark, source, destin
     assert len(queued(spark, destination)) == 1
 
 
+def test_clients_that_share_a_work_folder_each_get_their_file_and_mail(spark, source, destination):
+    first = run_report(source, destination, MAIL, run_day="2024-03-15")
+    land(source.path, "lesson_completions", [(4, 1, 7, march(14))])
+    other_mail = replace(MAIL, recipients='["Doe, J <j@example.com>", "k@example.com"]')
+    for _ in range(2):
+        second = run_report(source, replace(destination, prefix="other"), other_mail, run_day="2024-03-15")
+    assert Path(first.saved_path).read_text() == HEADER + "Ida,2,2024-03-14\n"
+    assert Path(second.saved_path).read_text() == HEADER + "Ida,3,2024-03-14\n"
+    assert sorted((message.recipients, message.attachment_uri) for message in queued(spark, destination)) == [
+        (["Doe, J <j@example.com>", "k@example.com"], f"file:{second.saved_path}"),
+        (["a@example.com", "b@example.com"], f"file:{first.saved_path}"),
+    ]
+
+
 def test_empty_report_is_published_under_today_and_mailed(spark, source, destination):
     before = datetime.now(timezone.utc).date()
     run = run_report(source, destination, MAIL)
@@ -76,10 +93,10 @@ def test_failed_upload_does_not_hold_back_the_mail(spark, source, destination):
 
 def test_bad_address_does_not_hold_back_the_upload(source, destination):
     mail = MailSettings(senders="from@example.com", recipients="a@example.com, nobody")
-    with pytest.raises(DeliveryError, match="invalid_recipient") as raised:
+    with pytest.raises(DeliveryError, match="invalid_recipient: 'nobody', item 1 of recipients") as raised:
         run_report(source, destination, mail, run_day="2024-03-15")
     assert files_below(destination.storage_root) == [raised.value.run.object_key]
-    assert files_below(destination.work_dir) == [f"reports/{FILE_NAME}"]
+    assert files_below(destination.work_dir) == [f"reports/{destination.client}/{FILE_NAME}"]
 
 
 @pytest.mark.parametrize("start", ["2024-03-15", "2024-13-01"])
@@ -97,7 +114,7 @@ def test_prefix_cannot_leave_the_storage_root():
 def test_report_command_prints_the_key(source, tmp_path, capsys):
     places = f"--data-dir {source.path} --work-dir {tmp_path} --storage-root {tmp_path}/bucket"
     command = ["report", *places.split()]
-    assert main([*command, "--run-day", "2024-03-15", "--start", "", "--end", ""]) == 0
+    assert main([*command, "--run-day", "2024-03-15", "--start", "", "--end", "", "--no-mail"]) == 0
     assert capsys.readouterr().out == f"reports/2024-03-15/{FILE_NAME}\n"
     assert main([*command, "--recipients", "a@example.com"]) == 1
     assert "missing_sender" in capsys.readouterr().err
@@ -108,6 +125,35 @@ def test_report_command_prints_the_key(source, tmp_path, capsys):
     assert rows_of(ReportTable(source.spark, str(tmp_path)).report.read()) == [("Ida", 2, march(14))]
 
 
+def test_report_command_takes_fallback_addresses_and_misses_absent_ones(spark, source, destination, capsys):
+    places = f"--data-dir {source.path} --work-dir {destination.work_dir} --storage-root {destination.storage_root}"
+    assert main(f"report {places}".split()) == 1
+    complaint = capsys.readouterr().err
+    assert "senders or fallback_sender" in complaint and "recipients or fallback_recipients" in complaint
+    assert main(f"report {places} --fallback-sender s@example.com --fallback-recipients r@example.com,".split()) == 0
+    (message,) = queued(spark, destination)
+    assert (message.sender, message.recipients) == ("s@example.com", ["r@example.com"])
+
+
+def test_mail_check_names_every_offending_address(spark, capsys):
+    assert main("check_mail --senders s@example.com --recipients r@example.com".split()) == 0
+    assert main("check_mail --fallback-sender s@host --recipients one,r@example.com,two".split()) == 2
+    assert capsys.readouterr().err == (
+        "lessontally: the mail settings were rejected (invalid_sender: 's@host', item 0 of fallback_sender; "
+        "invalid_recipient: 'one', item 0 of recipients; invalid_recipient: 'two', item 2 of recipients)\n"
+    )
+
+
+def test_merge_command_adds_a_batch_to_the_copy_without_seeding_it_again(spark, source, tmp_path):
+    land(tmp_path, "completion_feed", [(1, march(20, 0), 9, 1, 5, march(20))])
+    merge = f"merge completion_feed {tmp_path}/completion_feed.parquet --work-dir {tmp_path}/work".split()
+    assert main(merge) == 2
+    merge_completion_feed(spark, source.path, work_dir=f"{tmp_path}/work")
+    assert main(merge) == 0
+    stored = merge_completion_feed(spark, source.path, work_dir=f"{tmp_path}/work")
+    assert rows_of(stored.select("completion_id", "action")) == [(1, "kept"), (2, "kept"), (3, "kept"), (9, "inserted")]
+
+
 def test_table_commands_report_their_progress(source, tmp_path, capsys):
     places = f"--data-dir {source.path} --work-dir {tmp_path}/work"
     assert main(f"backfill {places} --start 2024-03-12 --end 2024-03-14 --max-days 2".split()) == 0

@@ -9,13 +9,16 @@ from unittest import mock
 import pytest
 
 from lessontally import DateRange, TableFolder, schemas
+from lessontally.jobs.erasure import UserErasure
 from lessontally.jobs.export_loads import ExportLoader
 from lessontally.jobs.replicas import CompletionExtract, CompletionReplica, LearnerReplica
 from lessontally.jobs.report_table import ReportTable
 from lessontally.jobs.run_requests import RunReports
-from lessontally.sinks.tables import DayTable, LogTable
+from lessontally.operators.completions import latest_records
+from lessontally.sinks.tables import BatchTable, LogTable, PartitionedTable
+from lessontally.sinks.upserts import RewritableTable, UpsertTable
 from lessontally.storage import StoragePath
-from tests.support import files_below, frame, land, march, rows_of, stopping_at, write_tables
+from tests.support import files_below, frame, land, march, rows_of, stopping_at, stored_rows, write_tables
 
 RECORDS = [(1, 1, 5, march(1)), (2, 1, 5, march(2)), (3, 1, 6, march(2)), (4, 1, 5, march(4))]
 
@@ -71,12 +74,20 @@ def test_backfill_resumes_from_its_record_and_replaces_leftovers(spark, source,
     assert files_below(day_folder(tmp_path, 1)) == finished_day
 
 
+def test_backfill_after_a_rebuild_restores_the_missing_days(spark, source, tmp_path):
+    table, window = ReportTable(spark, str(tmp_path)), DateRange(march(1), march(2))
+    table.backfill(source, window)
+    table.rebuild(frame(spark, schemas.REPORT, [("other", 9, march(9))]))
+    assert table.backfill(source, window) == list(window)
+    assert rows_of(table.report.read()) == [("Ida", 1, march(1)), ("Ida", 2, march(2)), ("other", 9, march(9))]
+
+
 def test_extract_repeated_after_a_stop_neither_loses_nor_doubles_rows(spark, source, tmp_path):
     extract = CompletionExtract(spark, str(tmp_path))
     assert extract.run(source.completions_after) == 4
     late = [(7, 1, 5, march(1)), (8, 1, 9, march(2))]
     land(source.path, "lesson_completions", late[:1])
-    with stopping_at(DayTable, "overwrite", after=True):
+    with stopping_at(PartitionedTable, "overwrite", after=True):
         extract.run(source.completions_after)
     land(source.path, "lesson_completions", late[1:])
     for _ in range(2):
@@ -108,7 +119,7 @@ def test_feed_merge_rewrites_only_touched_days_and_can_be_repeated(spark, source
         assert rows_of(replica.read()) == MERGED
         assert rows_of(replica.quarantine.read()) == MESSAGES[3:]
     assert files_below(day_folder(tmp_path, 4)) == other_day
-    assert not list(tmp_path.rglob(".staging-*"))
+    assert sum(stored_rows(replica.table.folder.uri).values()) == len(MERGED)
 
 
 def test_feed_merge_recovers_a_day_lost_in_the_middle_of_the_swap(spark, source, tmp_path):
@@ -119,7 +130,7 @@ def test_feed_merge_recovers_a_day_lost_in_the_middle_of_the_swap(spark, source,
         shutil.rmtree(day_folder(tmp_path, 2))
         raise RuntimeError("power cut")
 
-    with mock.patch.object(DayTable, "overwrite", half_a_swap), pytest.raises(RuntimeError, match="power"):
+    with mock.patch.object(PartitionedTable, "overwrite", half_a_swap), pytest.raises(RuntimeError, match="power"):
         replica.merge(feed)
     CompletionReplica(spark, str(tmp_path)).merge(feed)
     assert rows_of(replica.read()) == MERGED
@@ -189,3 +200,42 @@ def test_append_ignores_what_a_killed_append_left_uncommitted(spark, tmp_path):
     assert rows_of(table.read()) == []
     table.append(frame(spark, schemas.ROSTERS, [(1, 1)]))
     assert rows_of(table.read()) == [(1, 1)]
+
+
+def test_upserts_are_appended_until_their_own_day_is_due_for_compaction(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), schemas.COMPLETIONS, latest_records, max_appends=2)
+    table.upsert(frame(spark, schemas.COMPLETIONS, RECORDS))
+    other_day, sizes = files_below(day_folder(tmp_path, 2)), []
+    for completion_id in (11, 12):
+        table.upsert(frame(spark, schemas.COMPLETIONS, [(completion_id, 1, 5, march(1))]))
+        assert rows_of(table.read()) == [*RECORDS[1:], (completion_id, 1, 5, march(1))]
+        sizes.append(sum(stored_rows(tmp_path).values()))
+    assert sizes == [5, 4]
+    assert files_below(day_folder(tmp_path, 2)) == other_day
+
+
+@pytest.mark.parametrize("stop", [(BatchTable, "write"), (PartitionedTable, "overwrite"), (RewritableTable, "rewrite")])
+def test_erasure_takes_exactly_the_deleted_users_rows_wherever_it_is_stopped(spark, tmp_path, stop):
+    data_dir = write_tables(
+        tmp_path / "in",
+        learners=[(1, "Ida", "active"), (2, "Ida", "inactive")],
+        lesson_completions=[*RECORDS, (9, 2, 5, march(1)), (10, 3, 5, march(1))],
+        report_rosters=[(7, 1), (7, 1), (7, 2), (7, 2), (7, None)],
+    )
+    came_back = [(3, march(1, 0), 2, "insert", "Ida", "inactive"), (2, march(1, 0), 2, "delete")]
+    changes = frame(spark, schemas.LEARNER_CHANGES, [*came_back, *[(1, march(2, 0), 1, "delete")] * 2])
+    erasure = UserErasure(spark, f"{tmp_path}/work")
+    erasure.seed(TableFolder(spark, data_dir))
+    with stopping_at(*stop, after=True):
+        erasure.erase(changes)
+    erasure.erase(changes)
+
+    assert rows_of(erasure.summary()) == [
+        ("completion_feed", 0, 0, 0, 0),
+        ("learners", 1, 1, 1, 1),
+        ("lesson_completions", 4, 1, 2, 2),
+        ("report_rosters", 2, 1, 3, 1),
+    ]
+    record = [("learners", 1, 1, 1), ("lesson_completions", 1, 4, 1), ("report_rosters", 1, 2, 1)]
+    assert rows_of(erasure.record.read()) == record
+    assert [sum(stored_rows(table.folder.uri).values()) for table in erasure.tables.values()] == [1, 2, 0, 3]
