@@ -2,10 +2,16 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works
 on all that the stage before it kept. All stages but the last return the columns of ``documents``.
+
+Every stage reads whole texts, takes a null text as an empty one, passes further columns on whatever their
+names, and gives an empty table for an empty one. Repeated rows are one group of copies, so one of them stays.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +22,8 @@ from lessontally.llm.minhash import drop_near_duplicates
 from lessontally.llm.mixing import mix_sources, repeating_weights
 from lessontally.llm.quality import fit_quality_model
 from lessontally.llm.surrogates import replace_personal_data
+from lessontally.scratch import scratch_scope
+from lessontally.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +65,27 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to ``documents``. Each result is written to the shared folder and read from there."""
-    docs = plans.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        with workspace(spark, name) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    return _result_of(spark, STAGES, sf_dir)
+
+
+def _result_of(spark: SparkSession, stages: Sequence[tuple[str, Callable]], sf_dir: str) -> DataFrame:
+    """A stage's input lies in that stage's workspace, so at most two copies of the corpus exist at a time."""
+    if not stages:
+        return plans.read_table(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    with workspace(spark, name) as keep:
+        return keep(stage(spark, _result_of(spark, earlier, sf_dir), sf_dir))
+
+
+def main() -> None:
+    """Write the training mix of a folder of tables as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the mix")
+    args, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
