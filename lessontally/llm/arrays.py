@@ -64,6 +64,16 @@ def list_column(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
 
 
+def small_bytes(values: np.ndarray) -> bytes:
+    """Integers of up to 32 bits as all their first bytes, then all second ones and so on, which compresses well."""
+    return values.astype("<i4").view(np.uint8).reshape(-1, 4).T.copy().tobytes()
+
+
+def small_integers(data: bytes) -> np.ndarray:
+    """The integers of ``small_bytes``."""
+    return np.column_stack(list(np.frombuffer(data, np.uint8).reshape(4, -1))).ravel().view("<i4")
+
+
 def save_arrays(uri: str, arrays: Mapping[str, np.ndarray]) -> None:
     """Write named one-dimensional arrays as an uncompressed Arrow file."""
     row = pa.record_batch({name: list_column(array, [len(array)]) for name, array in arrays.items()})

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from lessontally.llm.arrays import offsets_of
+from lessontally.llm.arrays import offsets_of, positions_within, sorted_distinct
 
 _HEADER_WORDS = 3
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -53,23 +53,24 @@ class EliasFano:
         return (self._select(indexes, ones=True) - indexes) << self._width | self._low_bits(indexes)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each target, the index of the first value not below it, and whether that value equals it."""
-        buckets = np.minimum(targets >> self._width, 64 * len(self._highs) - self._size - 1)
+        """For each target, the index of the first value not below it, and whether that value equals it.
+
+        The high bits locate a target's bucket. Only those buckets are decoded, each once for all targets.
+        """
+        last_bucket = 64 * len(self._highs) - self._size - 1
+        buckets = sorted_distinct(np.minimum(targets >> self._width, last_bucket))
         previous = np.maximum(buckets - 1, 0)
         begin = np.where(buckets > 0, self._select(previous, ones=False) - previous, 0)
-        end = self._select(buckets, ones=False) - buckets
-        wanted = targets & self._low_mask
-
-        pending = np.flatnonzero(begin < end)
-        low, high = begin[pending], end[pending]
-        while len(pending):
-            middle = (low + high) >> 1
-            below = self._low_bits(middle) < wanted[pending]
-            low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
-            begin[pending] = low
-            unsettled = np.flatnonzero(low < high)
-            pending, low, high = pending[unsettled], low[unsettled], high[unsettled]
-        return begin, (begin < end) & (self._low_bits(begin) == wanted)
+        sizes = self._select(buckets, ones=False) - buckets - begin + 1
+        indexes = np.repeat(begin, sizes) + positions_within(sizes)
+
+        # Values are doubled, so that an odd number above all of a bucket's can stand for its end.
+        lows = self._low_bits(indexes).view(np.uint64) << 1
+        lows[np.cumsum(sizes) - 1] = 2 * self._low_mask + 1
+        values = np.repeat(buckets.view(np.uint64) << self._width << 1, sizes) | lows
+        wanted = targets.view(np.uint64) << 1
+        places = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
+        return indexes[places], values[places] == wanted
 
     def _low_bits(self, indexes: np.ndarray) -> np.ndarray:
         start = indexes * self._width

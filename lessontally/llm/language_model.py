@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessontally.llm import ngram_trie, packets
-from lessontally.llm.arrays import map_arrays, positions_within, reduce_lists, save_arrays
+from lessontally.llm.arrays import map_arrays, mix, positions_within, reduce_lists, save_arrays, small_integers
 from lessontally.llm.frames import attach, stored, workspace
 from lessontally.llm.ngram_trie import PROBABILITY_OF_CODE, Level
-from lessontally.llm.packets import PACKETS, packed, unpack
-from lessontally.llm.vocabulary import END, Vocabulary, count_words, number_words, tokenise
+from lessontally.llm.packets import PACKETS
+from lessontally.llm.vocabulary import END, UNKNOWN, Vocabulary, count_words, number_words, tokenise
+from lessontally.operators.skew import with_position
 from lessontally.scratch import scratch_path, scratch_scope
 from lessontally.storage import StoragePath
 
@@ -98,7 +99,8 @@ def train_and_score(
             vocabulary = count_words(words, home.qualified(), keys_per_slice)
             blocks = keep_blocks(number_words(words, vocabulary))
         slice_size = max(keys_per_slice, math.ceil((vocabulary.tokens + vocabulary.texts) / MAX_SLICES))
-        model = NgramModel(vocabulary, order, discount, _slice_starts(blocks, order, slice_size))
+        model = NgramModel(vocabulary, order, discount, slice_starts=[])
+        model = replace(model, slice_starts=_slice_starts(model, blocks, slice_size))
         with scratch_scope(spark):
             _write_slices(model, stored(_count_slices(model, blocks), "gram-counts"))
         (home / "model.json").write_text(json.dumps(asdict(model)))
@@ -106,62 +108,76 @@ def train_and_score(
 
 
 class _Block:
-    """One row of ``number_words``. Its ``windows`` index ``ids``, and are filled up with ``END``."""
+    """One row of ``number_words``, with the window that starts at each token as ``columns`` that index ``ids``.
 
-    def __init__(self, row: pa.Table | pa.RecordBatch, order: int) -> None:
-        self.ids = np.cumsum(unpack(row["id_gaps"][0].as_py()))
+    No n-gram goes on after the end of a text or an unknown word, so from there windows hold ``END``.
+    """
+
+    def __init__(self, row: pa.Table | pa.RecordBatch, model: NgramModel) -> None:
+        id_type = model.vocabulary.id_type
+        self.ids = np.cumsum(np.frombuffer(row["id_gaps"][0].as_buffer(), id_type), dtype=id_type)
         self.sizes = row["n_words"][0].values.to_numpy() + 2
         self.is_learned = np.repeat(row["learned"][0].values.to_numpy(zero_copy_only=False), self.sizes)
-        tokens = unpack(row["tokens"][0].as_py())
-        columns = [tokens]
-        for step in range(1, order):
-            columns.append(np.where(columns[-1] == END, END, np.roll(tokens, -step)))
-        self.windows = np.column_stack(columns)
+        self.columns = [small_integers(row["tokens"][0].as_buffer())]
+        for step in range(1, model.order):
+            goes_on = (self.columns[-1] != END) & (self.columns[-1] != UNKNOWN)
+            self.columns.append(np.where(goes_on, np.roll(self.columns[0], -step), END))
 
+    def windows(self, positions: np.ndarray) -> np.ndarray:
+        """The word ids of the windows at some positions."""
+        return np.column_stack([self.ids.take(column[positions]) for column in self.columns])
 
-def _map_blocks(blocks: DataFrame, order: int, function, schema: str) -> DataFrame:
+
+def _map_blocks(
+    model: NgramModel, blocks: DataFrame, function: Callable[[int, _Block], pa.RecordBatch], schema: str
+) -> DataFrame:
     """The rows that ``function(number, block)`` makes of each block."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, number in enumerate(batch["block"].to_pylist()):
-                yield function(number, _Block(batch.slice(index, 1), order))
+                yield function(number, _Block(batch.slice(index, 1), model))
 
     return blocks.select("block", "learned", "n_words", "tokens", "id_gaps").mapInArrow(each, schema)
 
 
-def _slice_starts(blocks: DataFrame, order: int, slice_size: int) -> list[list[int]]:
-    """Windows that cut the learned ones into ranges of about ``slice_size``, estimated from a sample."""
+def _slice_starts(model: NgramModel, blocks: DataFrame, slice_size: int) -> list[list[int]]:
+    """Windows that cut what the blocks will send into ranges of about ``slice_size``, estimated from a sample."""
 
     def sample(number: int, block: _Block) -> pa.RecordBatch:
-        draws = np.random.default_rng(number).random(len(block.windows))
-        windows = block.ids[block.windows[block.is_learned & (draws < _SAMPLES_PER_SLICE / slice_size)]]
+        # A block sends a window once, so all its occurrences there share one draw.
+        factors = np.random.default_rng(number).integers(1 << 64, size=model.order + 1, dtype=np.uint64)
+        draws = mix(sum((column.view(np.uint32) * own for column, own in zip(block.columns, factors)), factors[-1]))
+        chosen = np.flatnonzero(block.is_learned & (draws < (_SAMPLES_PER_SLICE << 64) // slice_size))
+        windows = np.unique(block.windows(chosen), axis=0)
         return pa.record_batch({"window": pa.array(windows.tolist(), pa.list_(pa.int64()))})
 
-    ordered = _map_blocks(blocks, order, sample, "window array<long>").distinct().orderBy("window")
-    numbered = ordered.withColumn("number", F.monotonically_increasing_id())
-    return sorted(row.window for row in numbered.where(F.col("number") % _SAMPLES_PER_SLICE == 0).collect())[1:]
+    with scratch_scope(blocks.sparkSession):
+        samples = stored(_map_blocks(model, blocks, sample, "window array<long>"), "window-sample")
+        starts = with_position(samples, [F.col("window")], "place").where(F.col("place") % _SAMPLES_PER_SLICE == 0)
+        return sorted(row.window for row in starts.select("window").distinct().collect())
 
 
 def _window_packets(model: NgramModel, blocks: DataFrame, counted: bool) -> DataFrame:
     """Each block's distinct windows by slice; if ``counted``, the learned ones with their counts."""
-    order = model.order
 
-    def as_bytes(windows) -> np.ndarray:
-        return np.ascontiguousarray(windows, ">u8").reshape(-1, order).view(f"S{8 * order}").ravel()
+    def as_bytes(windows: np.ndarray | list[list[int]]) -> np.ndarray:
+        return np.ascontiguousarray(windows, ">u8").reshape(-1, model.order).view(f"S{8 * model.order}").ravel()
 
     starts = as_bytes(model.slice_starts)
 
     def deal(number: int, block: _Block) -> pa.RecordBatch:
-        windows = block.windows.compress(block.is_learned, axis=0) if counted else block.windows
-        ranking, is_new = packets.sort_rows(windows)
-        rows = block.ids[windows.take(ranking[is_new], axis=0)]
+        if counted:
+            block.columns = [column[block.is_learned] for column in block.columns]
+        ranking, is_new = packets.sort_rows(block.columns)
+        firsts = np.flatnonzero(is_new)
+        rows = block.windows(ranking[firsts])
         cuts = np.searchsorted(as_bytes(rows), starts)
         if counted:
-            rows = np.column_stack([rows, np.diff(np.flatnonzero(is_new), append=len(is_new))])
+            rows = np.column_stack([*rows.T, np.diff(firsts, append=len(is_new)).astype(rows.dtype)])
         return packets.deal(number, rows, cuts)
 
-    return _map_blocks(blocks, order, deal, PACKETS)
+    return _map_blocks(model, blocks, deal, PACKETS)
 
 
 def _count_slices(model: NgramModel, blocks: DataFrame) -> DataFrame:
@@ -175,7 +191,7 @@ def _count_slices(model: NgramModel, blocks: DataFrame) -> DataFrame:
         return pa.record_batch(
             {
                 "shard": [shard],
-                "levels": [[packed(np.stack(level)) for level in levels]],
+                "levels": [[np.stack(level).tobytes() for level in levels]],
                 "outer": pa.array([[node for nodes in outer for node in nodes]], pa.list_(_OUTER_NODE)),
             }
         )
@@ -183,7 +199,8 @@ def _count_slices(model: NgramModel, blocks: DataFrame) -> DataFrame:
     node = "struct<node long, gram array<long>, count long, inner_successors long>"
     schema = f"shard long, levels array<binary>, outer array<{node}>"
     counted = _window_packets(model, blocks, counted=True)
-    return packets.count_by_shard(counted, len(model.slice_starts) + 1, model.order, to_levels, schema)
+    slices, id_type = len(model.slice_starts) + 1, model.vocabulary.id_type
+    return packets.count_by_shard(counted, slices, id_type, model.order, to_levels, schema)
 
 
 def _write_slices(model: NgramModel, slices: DataFrame) -> None:
@@ -202,7 +219,8 @@ def _write_slices(model: NgramModel, slices: DataFrame) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                levels = [Level(*unpack(level).reshape(len(Level._fields), -1)) for level in row["levels"]]
+                fields = (np.frombuffer(level, np.int64).reshape(len(Level._fields), -1) for level in row["levels"])
+                levels = [Level(*own.copy()) for own in fields]
                 for node in row["totals"] or []:
                     levels[node["depth"]].count[node["node"]] = node["count"]
                     levels[node["depth"]].successors[node["node"]] = node["successors"]
@@ -222,24 +240,24 @@ def _score_blocks(model: NgramModel, blocks: DataFrame) -> DataFrame:
         return partial(ngram_trie.look_up, map_arrays(model.slice_file(index)))
 
     def score(row: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(row, order)
-        ranking, is_new = packets.sort_rows(block.windows)
+        block = _Block(row, model)
+        ranking, is_new = packets.sort_rows(block.columns)
         answer_of = np.empty_like(ranking)
         answer_of[ranking] = np.cumsum(is_new) - 1
-        codes = np.frombuffer(packets.payloads(answers.sort_by("shard")), np.uint8)
-        codes = codes.reshape(-1, 2 * order - 1).take(answer_of, axis=0).T
+        codes = packets.payloads(answers.sort_by("shard"), np.uint8, 2 * order - 1)
+        path = (PROBABILITY_OF_CODE.take(column[answer_of]) for column in codes.T)
 
         # The n-gram that ends in a token, and its context, lie on the path of an earlier window.
-        history = positions_within(block.sizes)
-        chance = PROBABILITY_OF_CODE[codes[0]] + uniform_part
-        for length in range(1, order):
-            backoff, own = PROBABILITY_OF_CODE[np.roll(codes[2 * length - 1 : 2 * length + 1], length, axis=1)]
-            chance = np.where(history >= length, own + backoff * chance, chance)
-        scores = reduce_lists(np.log10(np.minimum(chance, 1)) * (history > 0), block.sizes)
+        chance, history = next(path) + uniform_part, positions_within(block.sizes)
+        for length, (backoff, own) in enumerate(zip(path, path), start=1):
+            mixed = own[:-length] + backoff[:-length] * chance[length:]
+            np.copyto(chance[length:], mixed, where=history[length:] >= length)
+        chance[history == 0] = 1
+        scores = reduce_lists(np.log10(np.minimum(chance, 1)), block.sizes)
         per_document = {name: row[name][0].values for name in ("doc_id", "learned", "n_known", "base_score")}
         return pa.table(per_document | {"n_tokens": block.sizes - 1, "score": scores})
 
     questions = _window_packets(model, blocks, counted=False)
-    answers = stored(packets.ask_shards(questions, order, open_slice), "gram-codes")
+    answers = stored(packets.ask_shards(questions, model.vocabulary.id_type, order, open_slice), "gram-codes")
     schema = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)

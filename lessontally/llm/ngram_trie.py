@@ -45,21 +45,20 @@ def count_levels(
     Only those two nodes can continue in another slice. Any other node is left out if the discount
     takes its whole count, as it then has no probability of its own and backs off with weight 1.
     """
-    opens = np.logical_or.accumulate([run_starts(column) for column in windows.T])
-    starts = [np.flatnonzero(mask) for mask in opens]
-    spans = [np.diff(start, append=len(windows)) for start in starts]
-    totals = [np.diff(offsets_of(counts)[start], append=counts.sum()) for start in starts]
-    is_outer, is_kept = np.zeros_like(opens), np.zeros_like(opens)
-    for depth, start in enumerate(starts):
-        is_outer[depth, np.concatenate([start[:1], start[-1:]])] = True
-        is_kept[depth, start] = (totals[depth] > discount) | is_outer[depth, start]
-
-    for depth, start in enumerate(starts):
-        kept = is_kept[depth, start]
-        begin, end = start[kept], (start + spans[depth])[kept]
-        below = [offsets_of(mask[depth + 1 : depth + 2].any(axis=0)) for mask in (opens, is_kept, is_outer)]
-        seen, stored, outer = (running[end] - running[begin] for running in below)
-        level = Level(windows[begin, depth], totals[depth][kept], seen, stored)
+    running, opens, layers = offsets_of(counts), np.zeros(len(windows), bool), []
+    for column in windows.T:
+        opens |= run_starts(column)
+        borders = np.append(np.flatnonzero(opens), len(windows))
+        is_kept = np.diff(running[borders]) > discount
+        is_kept[:1] = is_kept[-1:] = True
+        kept = np.flatnonzero(is_kept)
+        begin = borders[kept]
+        layers.append((borders[:-1], begin, np.union1d(begin[:1], begin[-1:]), borders[kept + 1]))
+
+    for depth, (_, begin, outer_begin, end) in enumerate(layers):
+        below = layers[depth + 1][:3] if depth + 1 < len(layers) else [begin[:0]] * 3
+        seen, stored, outer = (np.searchsorted(starts, end) - np.searchsorted(starts, begin) for starts in below)
+        level = Level(windows[begin, depth], running[end] - running[begin], seen, stored)
         yield level, [
             {
                 "node": node,
@@ -67,7 +66,7 @@ def count_levels(
                 "count": level.count[node],
                 "inner_successors": seen[node] - outer[node],
             }
-            for node in np.flatnonzero(is_outer[depth, begin])
+            for node in np.searchsorted(begin, outer_begin)
         ]
 
 
@@ -101,27 +100,29 @@ def look_up(arrays: Mapping[str, np.ndarray], windows: np.ndarray) -> np.ndarray
     codes[::2] = IMPOSSIBLE
     rows, nodes = np.arange(len(windows)), np.zeros(len(windows), np.int64)
     for depth in range(order):
-        words = windows[rows, depth]
+        words = windows[:, depth][rows]
         is_new = run_starts(nodes) | run_starts(words)
+        firsts = np.flatnonzero(is_new)
         pointers, successors = EliasFano(arrays[f"pointers{depth}"]), EliasFano(arrays[f"words{depth}"])
-        nodes = _children(pointers, successors, nodes[is_new], words[is_new])[np.cumsum(is_new) - 1]
-        rows, nodes = rows[nodes >= 0], nodes[nodes >= 0]
-        codes[2 * depth, rows] = arrays[f"probabilities{depth}"][nodes]
+        nodes = _children(pointers, successors, nodes[firsts], words[firsts])[np.cumsum(is_new) - 1]
+        found = np.flatnonzero(nodes >= 0)
+        rows, nodes = rows[found], nodes[found]
+        codes[2 * depth][rows] = arrays[f"probabilities{depth}"][nodes]
         if depth + 1 < order:
-            codes[2 * depth + 1, rows] = arrays[f"backoffs{depth}"][nodes]
+            codes[2 * depth + 1][rows] = arrays[f"backoffs{depth}"][nodes]
     return codes.T
 
 
 def _children(pointers: EliasFano, successors: EliasFano, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The node of each word below its context, or -1."""
-    is_new = run_starts(contexts)
-    distinct, which = contexts[is_new], np.cumsum(is_new) - 1
+    distinct = np.flatnonzero(np.bincount(contexts))
     begin, end = pointers[distinct], pointers[distinct + 1]
-    bases = np.zeros(len(distinct), np.int64)
-    bases[begin < end] = successors[begin[begin < end]]
+    filled = begin < end
+    bases, ends = np.zeros((2, len(pointers)), np.int64)
+    bases[distinct[filled]], ends[distinct[filled]] = successors[begin[filled]] + 1, end[filled]
 
-    asked = np.flatnonzero((begin < end)[which])
-    index, is_equal = successors.successor(bases[which[asked]] + words[asked] + 1)
+    asked = np.flatnonzero(ends[contexts] > 0)
+    index, is_equal = successors.successor(bases[contexts[asked]] + words[asked])
     nodes = np.full(len(contexts), -1)
-    nodes[asked] = np.where(is_equal & (index <= end[which[asked]]), index - 1, -1)
+    nodes[asked] = index * (is_equal & (index <= ends[contexts[asked]])) - 1
     return nodes

@@ -1,16 +1,17 @@
 """Counting and looking up integer keys that are dealt to shards by range.
 
 A block of documents sorts its distinct keys and sends each shard its stretch of them as one row, a
-packet of variable-length integers. That costs a few bytes per key where a row each would cost dozens,
+packet of plain integers. That costs a few bytes per key where a row each would cost dozens,
 and a key reaches its shard once per block however often it occurs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,62 +23,29 @@ PACKETS = "shard long, block long, keys long, payload binary"
 _KEYS_PER_MERGE = 1 << 20
 
 
-def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Non-negative integers, row after row, at seven bits a byte; and where each starts."""
-    values = values.ravel()
-    sizes = np.ones(len(values), np.uint8)
-    for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 1 << shift
-    offsets = offsets_of(sizes)
-    data = np.empty(offsets[-1] + 9, np.uint8)
-    # Bytes written beyond the end of a short value are overwritten by the passes that follow.
-    for index in reversed(range(sizes.max(initial=0))):
-        continues = (sizes > index + 1).view(np.uint8) << 7
-        data[index:][offsets[:-1]] = (values >> 7 * index).astype(np.uint8) & 127 | continues
-    return data[: offsets[-1]], offsets
-
-
-def packed(values: np.ndarray) -> bytes:
-    """The bytes of ``pack``."""
-    return pack(values)[0].tobytes()
-
-
-def unpack(data: bytes) -> np.ndarray:
-    """The integers of ``pack``."""
-    data = np.frombuffer(data, np.uint8)
-    ends = np.flatnonzero(data < 128)
-    sizes = np.diff(ends, prepend=-1).astype(np.uint8)
-    values = data[ends].astype(np.int64)
-    for index in range(1, sizes.max(initial=0)):
-        continues = (sizes > index).view(np.uint8)
-        ends -= 1
-        values <<= continues * 7
-        values |= data[ends] & continues * 127
-    return values
-
-
-def payloads(rows: pa.Table | pa.RecordBatch) -> bytes:
-    """The payloads of packets, end to end."""
-    return b"".join(rows["payload"].to_pylist())
+def payloads(packets: pa.Table | pa.RecordBatch, kind: DTypeLike, width: int) -> np.ndarray:
+    """The rows that packets hold, end to end."""
+    return np.frombuffer(b"".join(packets["payload"].to_pylist()), kind).reshape(-1, width)
 
 
 def deal(block: int, rows: np.ndarray, cuts: np.ndarray) -> pa.RecordBatch:
     """The packets that send ``rows[cuts[i - 1]:cuts[i]]`` to shard i."""
-    bounds = np.concatenate([[0], cuts, [len(rows)]]).astype(np.int64)
-    shards = np.flatnonzero(np.diff(bounds))
-    keys = np.diff(bounds)[shards]
-    data, offsets = pack(rows)
-    payload = _binary_column(data, offsets[offsets_of(keys) * rows.shape[1]])
-    return pa.record_batch({"shard": shards, "block": np.full(len(shards), block), "keys": keys, "payload": payload})
+    sizes = np.diff(cuts, prepend=0, append=len(rows))
+    shards = np.flatnonzero(sizes)
+    keys = sizes[shards]
+    blocks = np.full(len(shards), block)
+    return pa.record_batch({"shard": shards, "block": blocks, "keys": keys, "payload": _payload_column(rows, keys)})
 
 
-def sort_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sort_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts rows of non-negative integers, and which rows then differ from the last."""
-    keys = rows[:, 0] - (rows[:, 0].min() if len(rows) else 0)
-    for column in rows.T[1:]:
-        if (int(keys.max(initial=0)) + 1) * (int(column.max(initial=0)) + 1) >= 1 << 63:
+    keys = np.subtract(columns[0], columns[0].min() if len(columns[0]) else 0, dtype=np.int64)
+    for column in columns[1:]:
+        values = int(column.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * values >= 1 << 63:
             keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * (column.max(initial=0) + 1) + column
+        keys *= values
+        keys += column
     order = np.argsort(keys)
     return order, run_starts(keys[order])
 
@@ -85,6 +53,7 @@ def sort_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def count_by_shard(
     packets: DataFrame,
     shards: int,
+    kind: DTypeLike,
     width: int,
     finish: Callable[[int, np.ndarray, np.ndarray], pa.RecordBatch],
     schema: str,
@@ -92,12 +61,12 @@ def count_by_shard(
     """Add up rows of ``width`` key columns and a count; call ``finish(shard, keys, counts)`` for every shard."""
 
     def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.empty((0, width + 1), np.int64)]
+        parts = [np.empty((0, width + 1), kind)]
         for batch in batches:
-            parts.append(unpack(payloads(batch)).reshape(-1, width + 1))
+            parts.append(payloads(batch, kind, width + 1))
             if sum(map(len, parts[1:])) > max(_KEYS_PER_MERGE, len(parts[0])):
-                parts = [_add_up(np.concatenate(parts))]
-        totals = _add_up(np.concatenate(parts))
+                parts = [_add_up(parts)]
+        totals = _add_up(parts)
         parts.clear()
         yield finish(key[0].as_py(), totals[:, :-1], totals[:, -1])
 
@@ -106,34 +75,30 @@ def count_by_shard(
     return packets.union(empty_packets).groupBy("shard").applyInArrow(count, schema)
 
 
-def ask_shards(packets: DataFrame, width: int, open_shard: Callable[[int], Callable]) -> DataFrame:
+def ask_shards(packets: DataFrame, kind: DTypeLike, width: int, open_shard: Callable[[int], Callable]) -> DataFrame:
     """Replace each key by the row that ``open_shard(shard)(keys)`` gives for it.
 
-    Answers made of single bytes travel as they are, and others packed. Put in the order of the
-    shards, a block's answers line up with the keys it sent.
+    Put in the order of the shards, a block's answers line up with the keys it sent.
     """
 
     def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         look_up = open_shard(key[0].as_py())
         for batch in batches:
-            answers = look_up(unpack(payloads(batch)).reshape(-1, width))
-            data, bounds = answers.ravel(), offsets_of(batch["keys"].to_numpy()) * answers.shape[1]
-            if answers.dtype != np.uint8:
-                data, offsets = pack(answers)
-                bounds = offsets[bounds]
-            yield batch.drop_columns("payload").append_column("payload", _binary_column(data, bounds))
+            answers = _payload_column(look_up(payloads(batch, kind, width)), batch["keys"].to_numpy())
+            yield batch.drop_columns("payload").append_column("payload", answers)
 
     return packets.groupBy("shard").applyInArrow(answer, PACKETS)
 
 
-def _add_up(rows: np.ndarray) -> np.ndarray:
-    order, is_new = sort_rows(rows[:, :-1])
-    running = offsets_of(rows[order, -1])
-    totals = rows.take(order[is_new], axis=0)
-    totals[:, -1] = np.diff(running[:-1][is_new], append=running[-1])
-    return totals
+def _add_up(parts: list[np.ndarray]) -> np.ndarray:
+    *keys, counts = (np.concatenate(column) for column in zip(*(part.T for part in parts)))
+    order, is_new = sort_rows(keys)
+    starts, running = np.flatnonzero(is_new), offsets_of(counts[order])
+    firsts = order[starts]
+    return np.stack([*(column[firsts] for column in keys), np.diff(running[starts], append=running[-1])]).T
 
 
-def _binary_column(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+def _payload_column(rows: np.ndarray, rows_per_packet: np.ndarray) -> pa.Array:
+    bounds = offsets_of(rows_per_packet) * rows.shape[1] * rows.itemsize
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(rows.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(rows_per_packet), buffers)

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessontally.llm import elias_fano, packets
-from lessontally.llm.arrays import list_column, map_arrays, reduce_lists, save_arrays
+from lessontally.llm.arrays import list_column, map_arrays, reduce_lists, save_arrays, small_bytes, small_integers
 from lessontally.llm.frames import stored, texts_of
-from lessontally.llm.packets import PACKETS, packed, unpack
+from lessontally.llm.packets import PACKETS
 from lessontally.llm.words import spaced_words, text_chunks
 from lessontally.shipping import ship_package
 
@@ -41,6 +41,12 @@ class Vocabulary:
     texts: int
     tokens: int
     distinct_tokens: int
+    highest_id: int
+
+    @property
+    def id_type(self) -> type[np.signedinteger]:
+        """An integer type that holds every word id."""
+        return np.int32 if self.highest_id < 1 << 31 else np.int64
 
 
 def tokenise(docs: DataFrame, learn: Column) -> DataFrame:
@@ -56,7 +62,7 @@ def tokenise(docs: DataFrame, learn: Column) -> DataFrame:
             per_document = {"doc_id": block["doc_id"], "learned": learned, "n_words": lengths}
             yield pa.record_batch(
                 {name: list_column(values, [len(values)]) for name, values in per_document.items()}
-                | {"words": [packed(words)], "hashes": [hashes.tobytes()], "counts": [packed(counts)]}
+                | {"words": [small_bytes(words)], "hashes": [hashes.tobytes()], "counts": [small_bytes(counts)]}
                 | {"learned_texts": [learned.sum()], "distinct_words": [len(hashes)]}
             )
 
@@ -69,7 +75,7 @@ def tokenise(docs: DataFrame, learn: Column) -> DataFrame:
 
 def count_words(blocks: DataFrame, folder: str, keys_per_shard: int) -> Vocabulary:
     """Count the words of the learned documents into ``folder``. Frequent words get small ids."""
-    texts, entries = blocks.agg(F.sum("learned_texts"), F.sum("distinct_words")).first()
+    texts, entries = blocks.agg(F.zeroifnull(F.sum("learned_texts")), F.sum("distinct_words")).first()
     shards = math.ceil((entries or 1) / keys_per_shard)
 
     def write_shard(shard: int, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -81,9 +87,10 @@ def count_words(blocks: DataFrame, folder: str, keys_per_shard: int) -> Vocabula
         return pa.record_batch({"words": [counts.sum()], "distinct_words": [len(counts)]})
 
     counted = _word_packets(blocks.select("block", "hashes", "counts"), shards)
-    sizes = packets.count_by_shard(counted, shards, 1, write_shard, "words long, distinct_words long")
-    words, distinct = stored(sizes, "word-totals").agg(F.sum("words"), F.sum("distinct_words")).first()
-    return Vocabulary(folder, shards, texts or 0, words + (texts or 0), distinct + bool(texts))
+    sizes = packets.count_by_shard(counted, shards, np.int64, 1, write_shard, "words long, distinct_words long")
+    totals = stored(sizes, "word-totals").agg(F.sum("words"), F.sum("distinct_words"), F.max("distinct_words"))
+    words, distinct, most = totals.first()
+    return Vocabulary(folder, shards, texts, words + texts, distinct + bool(texts), FIRST_WORD + most * shards)
 
 
 def number_words(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -99,31 +106,31 @@ def number_words(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
         def ids_and_counts(hashes: np.ndarray) -> np.ndarray:
             index, known = elias_fano.EliasFano(arrays["hashes"]).successor(hashes[:, 0])
-            answers = np.tile([UNKNOWN, 0], (len(hashes), 1))
-            ranks = arrays["ranks"][index[known]].astype(np.int64)
-            answers[known, 0] = FIRST_WORD + ranks * vocabulary.shards + shard
-            answers[known, 1] = arrays["counts"][index[known]]
-            return answers
+            ids, counts, index = np.full(len(hashes), UNKNOWN), np.zeros(len(hashes), np.int64), index[known]
+            ids[known] = FIRST_WORD + arrays["ranks"][index].astype(np.int64) * vocabulary.shards + shard
+            counts[known] = arrays["counts"][index]
+            return np.column_stack([ids, counts])
 
         return ids_and_counts
 
     def renumber(block: pa.Table, answers: pa.Table) -> pa.Table:
-        ids, counts = unpack(packets.payloads(answers.sort_by("shard"))).reshape(-1, 2).T
-        words, lengths = unpack(block["words"][0].as_py()), block["n_words"][0].values.to_numpy()
-        sorted_ids, places = np.unique(np.concatenate([[END, START], ids]), return_inverse=True)
+        ids, counts = packets.payloads(answers.sort_by("shard"), np.int64, 2).T
+        words, lengths = small_integers(block["words"][0].as_buffer()), block["n_words"][0].values.to_numpy()
+        sorted_ids, places = np.unique(np.concatenate([range(FIRST_WORD), ids]), return_inverse=True)
+        id_gaps = np.diff(sorted_ids, prepend=0).astype(vocabulary.id_type)
         ends = np.cumsum(lengths)
         borders = np.column_stack([ends - lengths, ends]).ravel()
-        tokens = np.insert(places[2:][words], borders, np.tile([START, END], len(lengths)))
+        tokens = np.insert(places[FIRST_WORD:].astype(np.int32)[words], borders, np.tile([START, END], len(lengths)))
         known = reduce_lists((counts > 0)[words], lengths) + (vocabulary.texts > 0)
         scores = reduce_lists((np.log10(counts + PSEUDO_COUNT) - denominator)[words], lengths) + end_score
         return pa.table(
             {name: block[name] for name in ("block", "doc_id", "learned", "n_words")}
             | {"n_known": list_column(known, [len(known)]), "base_score": list_column(scores, [len(scores)])}
-            | {"tokens": [packed(tokens)], "id_gaps": [packed(np.diff(sorted_ids, prepend=0))]}
+            | {"tokens": [small_bytes(tokens)], "id_gaps": [id_gaps.tobytes()]}
         )
 
     questions = _word_packets(blocks.select("block", "hashes"), vocabulary.shards)
-    answers = packets.ask_shards(questions, 1, open_shard).groupBy("block")
+    answers = packets.ask_shards(questions, np.int64, 1, open_shard).groupBy("block")
     added = "n_known array<long>, base_score array<double>, tokens binary, id_gaps binary"
     by_block = blocks.select("block", "doc_id", "learned", "n_words", "words").groupBy("block")
     return by_block.cogroup(answers).applyInArrow(renumber, f"block long, {_DOCUMENT_COLUMNS}, {added}")
@@ -137,8 +144,8 @@ def _word_packets(blocks: DataFrame, shards: int) -> DataFrame:
         for block in (row for batch in batches for row in batch.to_pylist()):
             rows = np.frombuffer(block["hashes"], np.int64)[:, None]
             if "counts" in block:
-                counts = unpack(block["counts"])
-                rows = np.column_stack([rows, counts])[counts > 0]
+                counts = small_integers(block["counts"])
+                rows = np.column_stack([rows, counts]).compress(counts > 0, axis=0)
             yield packets.deal(block["block"], rows, np.searchsorted(rows[:, 0], borders))
 
     return blocks.mapInArrow(deal, PACKETS)

@@ -9,7 +9,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lessontally.llm import elias_fano, packets
+from lessontally.llm import elias_fano
+from lessontally.llm.arrays import small_bytes, small_integers
 from lessontally.llm.language_model import NgramModel, train_and_score
 from lessontally.llm.ngram_trie import PROBABILITY_OF_CODE, quantise
 from tests.llm.support import ODD_ROWS, documents, random_words, tuples, with_clashing_columns, words_of
@@ -32,9 +33,9 @@ def test_elias_fano_takes_few_bits_beyond_the_gaps():
     assert 8 * elias_fano.encode(values).nbytes / len(values) < 15
 
 
-@given(numbers)
+@given(st.lists(st.integers(0, 2**31 - 1)))
 def test_packed_integers_come_back(values):
-    assert packets.unpack(packets.packed(np.array(values, np.int64))).tolist() == values
+    assert small_integers(small_bytes(np.array(values, np.int64))).tolist() == values
 
 
 def test_quantised_probabilities_are_close():
