@@ -14,12 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessontally.llm.arrays import list_column, offsets_of, owners_of, positions_within, reduce_lists
-from lessontally.llm.frames import attach, row_identity, stored, texts_of, unused_name, whole_text, workspace
+from lessontally.llm.bit_filter import BitFilter
+from lessontally.llm.frames import ROW, attach, row_identity, stored, texts_of, unused_name, whole_text, workspace
 from lessontally.llm.words import Words, grams, plain_words, text_chunks
 from lessontally.shipping import ship_package
 
@@ -31,10 +31,7 @@ PASSAGE_WORDS = 256
 _ALWAYS_RARE_OCCURRENCES = 16
 _RARE_SHARE = 0.75
 _SEEDS_NEEDED = 2
-# The bit filter takes 2 ** 27 bits, which is 16 MB.
-_FILTER_BITS = 27
 _PAIRS_PER_ALIGNMENT = 512
-_ROW = "struct<doc_id long, text_hash long>"
 
 
 def benchmark_matches(
@@ -62,8 +59,9 @@ def benchmark_matches(
     with workspace(spark, "benchmark-matches") as keep:
         pieces = stored(_pieces(items, seed_words).where(F.size("piece_words") >= fewest_words), "pieces")
         all_grams = pieces.select("piece", F.explode(F.array_distinct("grams")).alias("gram"))
-        seeds = stored(_rare(all_grams, _occurrences(texts, _bit_filter(all_grams), seed_words)), "seeds")
-        passages = stored(_seeded_passages(texts, _bit_filter(seeds), seed_words), "passages")
+        occurrences = _occurrences(texts, BitFilter(all_grams, F.col("gram")), seed_words)
+        seeds = stored(_rare(all_grams, occurrences), "seeds")
+        passages = stored(_seeded_passages(texts, BitFilter(seeds, F.col("gram")), seed_words), "passages")
 
         shared = passages.select("passage", F.explode("grams").alias("gram")).join(seeds, "gram")
         pairs = shared.groupBy("passage", "piece").count().where(F.col("count") >= _SEEDS_NEEDED)
@@ -156,27 +154,13 @@ def _pieces(items: DataFrame, seed_words: int) -> DataFrame:
     return pieces.withColumn("piece", F.monotonically_increasing_id())
 
 
-def _bit_filter(rows: DataFrame) -> Broadcast:
-    """Bits that are set at the low bits of each ``gram``."""
-    cells = rows.groupBy(F.shiftright(F.pmod("gram", F.lit(1 << _FILTER_BITS)), 6).alias("cell"))
-    filled = cells.agg(F.expr("bit_or(shiftleft(1L, int(gram & 63)))").alias("bits")).toArrow()
-    bits = np.zeros(1 << _FILTER_BITS - 6, np.int64)
-    bits[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return rows.sparkSession.sparkContext.broadcast(bits)
-
-
-def _passes(bit_filter: Broadcast, hashes: np.ndarray) -> np.ndarray:
-    slots = hashes.view(np.int64) & (1 << _FILTER_BITS) - 1
-    return (bit_filter.value[slots >> 6] >> (slots & 63) & 1).astype(bool)
-
-
-def _occurrences(texts: DataFrame, bit_filter: Broadcast, seed_words: int) -> DataFrame:
+def _occurrences(texts: DataFrame, bit_filter: BitFilter, seed_words: int) -> DataFrame:
     """How often the whole corpus has each ``gram`` that passes the filter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             hashes, _ = grams(plain_words(chunk["text"]), range(seed_words))
-            found = np.unique(hashes[_passes(bit_filter, hashes)].view(np.int64), return_counts=True)
+            found = np.unique(hashes[bit_filter.passes(hashes)].view(np.int64), return_counts=True)
             yield pa.record_batch(list(found), names=["gram", "occurrences"])
 
     counted = texts.select("text").mapInArrow(count, "gram long, occurrences long")
@@ -191,7 +175,7 @@ def _rare(piece_grams: DataFrame, occurrences: DataFrame) -> DataFrame:
     return ranked.where(is_rare).select("piece", "gram")
 
 
-def _seeded_passages(texts: DataFrame, bit_filter: Broadcast, seed_words: int) -> DataFrame:
+def _seeded_passages(texts: DataFrame, bit_filter: BitFilter, seed_words: int) -> DataFrame:
     """The passages with enough n-grams that pass the filter, each with those ``grams``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,13 +183,13 @@ def _seeded_passages(texts: DataFrame, bit_filter: Broadcast, seed_words: int) -
             words = plain_words(chunk["text"])
             hashes, counts = grams(words, range(seed_words))
             text, start, length = _windows(words.counts, PASSAGE_WORDS)
-            hits_before, first = offsets_of(_passes(bit_filter, hashes)), offsets_of(counts)[text] + start
+            hits_before, first = offsets_of(bit_filter.passes(hashes)), offsets_of(counts)[text] + start
             hits = hits_before[first + np.maximum(length - seed_words + 1, 0)] - hits_before[first]
             text, start, length = (column[hits >= _SEEDS_NEEDED] for column in (text, start, length))
 
             passages = _cut(words, text, start, length)
             hashes, counts = grams(passages, range(seed_words))
-            passing = _passes(bit_filter, hashes)
+            passing = bit_filter.passes(hashes)
             yield pa.record_batch(
                 {
                     "row": chunk["row"].take(text),
@@ -215,7 +199,7 @@ def _seeded_passages(texts: DataFrame, bit_filter: Broadcast, seed_words: int) -
                 }
             )
 
-    passages = texts.mapInArrow(cut, f"row {_ROW}, first_word long, words array<long>, grams array<long>")
+    passages = texts.mapInArrow(cut, f"row {ROW}, first_word long, words array<long>, grams array<long>")
     return passages.withColumn("passage", F.monotonically_increasing_id())
 
 
@@ -235,5 +219,5 @@ def _aligned(pairs: DataFrame) -> DataFrame:
                     }
                 )
 
-    schema = f"row {_ROW}, item_id long, aligned_words double, similarity double, end_word long"
+    schema = f"row {ROW}, item_id long, aligned_words double, similarity double, end_word long"
     return pairs.select("row", "item_id", "first_word", "piece_words", "words").mapInArrow(align, schema)

@@ -26,6 +26,9 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.max": "1000",
 }
 
+# The type of ``row_identity``.
+ROW = "struct<doc_id long, text_hash long>"
+
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
@@ -63,7 +66,8 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
 
 def row_identity() -> Column:
     """A small, never null join key that tells documents apart even if their ids repeat or are null."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    # As in a stored table, all fields are nullable. A join would otherwise cast, and lose its partitioning.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(ROW)
 
 
 def binary_labels(labels: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 1. Documents with equal shingle sets form one class, so exact copies cost nothing further.
 2. Classes that agree in a band of their signatures share a bucket.
 3. Each member of a bucket is compared with its leader only: first by signature, then by whole sets.
+   The leader is the member with the most company over all bands, as the original of many copies is.
 4. Where that leaves the other members of a bucket in several components, ``set_links`` finds any links
    that remain among them. No bucket is capped, and none is expanded into its pairs.
 
@@ -20,8 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessontally.llm.arrays import list_column, mix, reduce_lists, sorted_distinct
+from lessontally.llm.bit_filter import BitFilter
 from lessontally.llm.components import connected_components, with_component
-from lessontally.llm.frames import attach, row_identity, stored, texts_of, unused_name, workspace
+from lessontally.llm.frames import ROW, attach, row_identity, stored, texts_of, unused_name, workspace
 from lessontally.llm.set_links import links_between_components
 from lessontally.llm.words import grams, spaced_words, text_chunks
 from lessontally.shipping import ship_package
@@ -78,7 +80,15 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         np.minimum.reduceat(hashed, starts, out=lowest)
     result = np.zeros((len(sizes), _HASHES), np.uint32)
     result[sizes > 0] = minima.T >> 32
-    return result.view(np.int32)
+    return result
+
+
+def band_keys(minima: np.ndarray) -> np.ndarray:
+    """For each row of ``signatures``, a 64-bit hash of each band together with its number."""
+    keys = np.tile(mix(np.arange(1, BANDS + 1, dtype=np.uint64)), (len(minima), 1))
+    for place in range(HASHES_PER_BAND):
+        keys = mix(keys + minima[:, place::HASHES_PER_BAND])
+    return keys.view(np.int64)
 
 
 def _groups(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
@@ -90,20 +100,23 @@ def _groups(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     with workspace(docs.sparkSession, "near-duplicates") as keep:
         sketches = stored(_sketch(texts, shingle_words), "sketches")
         classes = stored(_classes(sketches), "classes")
-        followers = stored(_bucket_followers(classes), "followers")
-        candidates = stored(_with_sets(classes, followers, texts, shingle_words), "candidates")
+        members = stored(_shared_bucket_members(classes), "bucket-members")
+        sharing = classes.join(members.groupBy("node").agg(F.sum("size").alias("company")), "node")
+        sharing = stored(sharing.select("node", "row", "signature", "company"), "sharing")
+        followers = stored(_followers(members, sharing), "followers")
+        candidates = stored(_with_sets(sharing, texts, shingle_words), "candidates")
 
         stars = connected_components(_links_to_leaders(followers, candidates, min_percent))
         unsettled = candidates.join(_in_divided_buckets(followers, stars), "node")
         bridges = links_between_components(unsettled.select("node", "component", "shingles"), min_percent)
 
-        labelled = with_component(classes.drop("signature"), stars, "node", "star")
+        labelled = with_component(classes.select("digest", "row", "node"), stars, "node", "star")
         labelled = stored(with_component(labelled, connected_components(bridges), "star", "component"), "labels")
         firsts = labelled.groupBy("component").agg(_lowest_row().alias("first"))
         first_by_digest = attach(labelled, firsts, "component").select("digest", "first")
         first = F.coalesce("first", "row")
         return keep(
-            attach(sketches.drop("signature"), first_by_digest, "digest", "left").select(
+            attach(sketches, first_by_digest, "digest", "left").select(
                 F.col("row.doc_id"),
                 "n_shingles",
                 first["doc_id"].alias("component_id"),
@@ -118,18 +131,28 @@ def _lowest_row() -> Column:
 
 
 def _sketch(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Per row, its set's size, 128-bit digest and signature."""
+    """Per row: its set's size, a 128-bit digest, its ``buckets`` and a ``signature`` of one byte per minimum."""
+
+    def as_lists(matrix: np.ndarray) -> pa.ListArray:
+        return list_column(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, 1 << 18):
             shingles, sizes = shingle_sets(chunk["text"], shingle_words)
             halves = [reduce_lists(hashes, sizes).view(np.int64) for hashes in (shingles, mix(shingles))]
-            signature = list_column(signatures(shingles, sizes).ravel(), np.full(len(sizes), _HASHES))
-            digest = pa.StructArray.from_arrays(halves, ["left", "right"])
-            yield pa.record_batch({"row": chunk["row"], "n_shingles": sizes, "digest": digest, "signature": signature})
+            minima = signatures(shingles, sizes)
+            yield pa.record_batch(
+                {
+                    "row": chunk["row"],
+                    "n_shingles": sizes,
+                    "digest": pa.StructArray.from_arrays(halves, ["left", "right"]),
+                    "buckets": as_lists(band_keys(minima)),
+                    "signature": as_lists(minima.astype(np.int8)),
+                }
+            )
 
-    row, digest = "struct<doc_id long, text_hash long>", "struct<left long, right long>"
-    return texts.mapInArrow(sketch, f"row {row}, n_shingles long, digest {digest}, signature array<int>")
+    digest, lists = "struct<left long, right long>", "buckets array<long>, signature array<byte>"
+    return texts.mapInArrow(sketch, f"row {ROW}, n_shingles long, digest {digest}, {lists}")
 
 
 def _classes(sketches: DataFrame) -> DataFrame:
@@ -137,22 +160,26 @@ def _classes(sketches: DataFrame) -> DataFrame:
     return (
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("digest")
-        .agg(_lowest_row().alias("row"), F.first("signature").alias("signature"))
+        .agg(_lowest_row().alias("row"), *(F.first(name).alias(name) for name in ("buckets", "signature")))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
 
-def _bucket_followers(classes: DataFrame) -> DataFrame:
+def _shared_bucket_members(classes: DataFrame) -> DataFrame:
+    """``bucket``, ``node`` and the bucket's ``size``, for the buckets with more than one member."""
+    members = classes.select(F.explode("buckets").alias("bucket"), "node")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    return attach(members, sizes.where(F.col("size") > 1), "bucket")
+
+
+def _followers(members: DataFrame, sharing: DataFrame) -> DataFrame:
     """``bucket``, ``node`` and the bucket's ``leader``, for all other members of each bucket."""
-    bands = [F.slice("signature", band * HASHES_PER_BAND + 1, HASHES_PER_BAND) for band in range(BANDS)]
-    keys = F.array(*(F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)))
-    members = classes.select(F.explode(keys).alias("bucket"), "node")
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    shared = buckets.where(F.col("size") > 1).drop("size")
-    return attach(members, shared, "bucket").where(F.col("node") != F.col("leader"))
+    leader = F.max(F.struct("company", "node"))["node"].alias("leader")
+    leaders = members.join(sharing, "node").groupBy("bucket").agg(leader)
+    return attach(members.drop("size"), leaders, "bucket").where(F.col("node") != F.col("leader"))
 
 
-def _with_sets(classes: DataFrame, followers: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+def _with_sets(sharing: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """``node``, ``signature`` and all ``shingles`` of the classes that share a bucket with another."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,9 +187,9 @@ def _with_sets(classes: DataFrame, followers: DataFrame, texts: DataFrame, shing
             shingles, sizes = shingle_sets(chunk["text"], shingle_words)
             yield chunk.drop_columns("text").append_column("shingles", list_column(shingles.view(np.int64), sizes))
 
-    sharing = followers.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
-    wanted = classes.join(sharing, "node", "left_semi").join(texts, "row").dropDuplicates(["row"])
-    schema = "node long, signature array<int>, shingles array<long>"
+    likely = texts.where(BitFilter(sharing, F.xxhash64("row")).condition(F.xxhash64("row")))
+    wanted = sharing.join(likely, "row").dropDuplicates(["row"])
+    schema = "node long, signature array<byte>, shingles array<long>"
     return wanted.select("node", "signature", "text").mapInArrow(shingle, schema)
 
 

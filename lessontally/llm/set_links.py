@@ -1,16 +1,17 @@
 """An exact search for the Jaccard links that join components of sets, without listing pairs.
 
 Two similar sets must share one of their rarest elements (the prefix filter of Chaudhuri, Ganti and
-Kaushik, 2006). That clears documents which only have boilerplate in common, and gathers the others in
-clusters. A cluster is compared in tiles of bounded size, leaving out its largest component against
-itself, so a huge group of copies is only held against its stragglers.
+Kaushik, 2006), and both must have enough elements left from there on (the positional filter of Xiao et
+al., 2008). That clears documents which only have boilerplate or a template in common, and gathers the
+others in clusters. A cluster is compared in tiles of bounded size, leaving out its largest component
+against itself, so a huge group of copies is only held against its stragglers.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessontally.llm.arrays import offsets_of, sorted_distinct
@@ -43,20 +44,24 @@ def links_between_components(sets: DataFrame, min_percent: int, shingles_per_chu
 def _prefix_meetings(sets: DataFrame, min_percent: int) -> DataFrame:
     """The nodes whose prefix meets that of another component, with the ``lowest`` component met."""
 
-    def across_components(entries: DataFrame) -> DataFrame:
-        spread = entries.groupBy("shingle").agg(
-            F.count("*").alias("sets"), F.min("component").alias("lowest"), F.max("component").alias("highest")
-        )
+    def across_components(entries: DataFrame, *more: Column) -> DataFrame:
+        ends = F.min("component").alias("lowest"), F.max("component").alias("highest")
+        spread = entries.groupBy("shingle").agg(*ends, *more)
         return attach(entries, spread.where(F.col("lowest") < F.col("highest")), "shingle")
 
     size = F.size("shingles").cast("long").alias("size")
     entries = sets.select("node", "component", size, "shingles").withColumn("shingle", F.explode("shingles"))
     # Shingles of a single component count as the rarest, so the others are ranked from the far end.
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("sets"), "shingle"))
-    ranked = across_components(entries.drop("shingles")).withColumn("rank", rank.cast("long"))
-    prefixes = ranked.where(100 * F.col("rank") >= min_percent * F.col("size"))
-    prefixes = stored(prefixes.select("node", "component", "size", "shingle"), "prefixes")
-    return across_components(prefixes).select("node", "component", "size", "lowest").distinct()
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("sets"), "shingle")).cast("long")
+    # If this is the rarest shingle that two sets share, they share at most its rank. That is only enough
+    # for a partner up to a certain size.
+    room = F.floor((100 + min_percent) * rank / min_percent) - F.col("size")
+    ranked = across_components(entries.drop("shingles"), F.count("*").alias("sets")).withColumn("room", room)
+    prefixes = ranked.where(100 * F.col("room") >= min_percent * F.col("size"))
+    prefixes = stored(prefixes.select("node", "component", "size", "shingle", "room"), "prefixes")
+    met = across_components(prefixes, F.min("size").alias("least_size"), F.max("room").alias("most_room"))
+    can_link = (F.col("least_size") <= F.col("room")) & (F.col("size") <= F.col("most_room"))
+    return met.where(can_link).select("node", "component", "size", "lowest").distinct()
 
 
 def _tiles(members: DataFrame, shingles_per_chunk: int) -> DataFrame:
@@ -73,7 +78,7 @@ def _tiles(members: DataFrame, shingles_per_chunk: int) -> DataFrame:
     in_core, draw = F.col("component") == F.col("core"), F.xxhash64("node")
     chunk = F.when(in_core, F.col("other_chunks") + F.pmod(draw, "core_chunks")).otherwise(F.pmod(draw, "other_chunks"))
     partners = F.col("other_chunks") + F.when(in_core, 0).otherwise(F.col("core_chunks"))
-    placed = attach(members, layout, "cluster")
+    placed = attach(members, layout.where(F.col("other_chunks") > 0), "cluster")
     return placed.select("node", "cluster", chunk.alias("chunk"), partners.alias("partners"))
 
 
