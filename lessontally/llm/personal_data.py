@@ -1,7 +1,8 @@
 """Detects personal data in texts, as column expressions.
 
 A *mention* is a stretch of text, and its *entity* what it refers to, however it is written: a kind and
-a canonical value. A person is recognised by a title or a known given name before capitalised words.
+a canonical value. A person is recognised by a title or a known given name before capitalised words, and
+a card number by its grouping or else by its check digit.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ _EMAIL = rf"{_ADDRESS_CHARACTER}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,16}}\p{{L}}{{2,}
 # In the order in which they are tried.
 _NUMBERS = {
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
-    "card": r"[2-6]\d{3}(?:\d{10,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+    "card": r"\d{14,19}|[2-6]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14}",
 }
@@ -48,8 +49,20 @@ def mentions_in(text: Column) -> Column:
         words = F.filter(F.regexp_extract_all(match, F.lit(_NAME_WORD), 0), lambda word: ~word.isin(_TITLES))
         return F.when(match.rlike(r"[@\d]"), F.array(match)).otherwise(words)
 
+    def is_plausible(match: Column) -> Column:
+        return F.when(match.rlike(r"\A\d+\z"), luhn_sum(match) % 10 == 0).otherwise(True)
+
     matches = F.regexp_extract_all(text, F.lit(_at_word_start(_PERSON)), 0)
-    return F.array_distinct(F.flatten(F.transform(matches, parts)))
+    return F.array_distinct(F.flatten(F.transform(F.filter(matches, is_plausible), parts)))
+
+
+def luhn_sum(digits: Column) -> Column:
+    """The Luhn sum of a run of digits, which is a multiple of ten for a card number."""
+
+    def term(digit: Column, place: Column) -> Column:
+        return F.when(place % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
+
+    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), term), F.lit(0), lambda left, right: left + right)
 
 
 def kind_of(mention: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lessontally.llm.frames import attach, let, row_identity, stored, unused_name, whole_text, workspace
 from lessontally.llm.person_names import LATIN, SCRIPTS
-from lessontally.llm.personal_data import REPLACEABLE, canonical_value, kind_of, mentions_in
+from lessontally.llm.personal_data import REPLACEABLE, canonical_value, kind_of, luhn_sum, mentions_in
 
 # If so many draws collide, the format is crowded, and each further draw is a character longer.
 _DRAWS_IN_FORMAT = 8
@@ -40,43 +40,43 @@ def replace_personal_data(docs: DataFrame, key: str | None) -> DataFrame:
     one, a digest of the texts that hold personal data serves: reruns then agree, but any change to
     those texts changes all surrogates. Null texts stay null, and repeated rows get equal results.
     """
-    row, replacements = unused_name(docs, "row"), unused_name(docs, "replacements")
+    row, replacements, n_replaced = (unused_name(docs, name) for name in ("row", "replacements", "n_replaced"))
+    # Only texts with a mention are stored and joined. All others pass without a shuffle.
+    has_mention = F.size(mentions_in(whole_text())) > 0
     with workspace(docs.sparkSession, "surrogates") as keep:
-        mentions = stored(_mentions(docs), "mentions")
+        affected = stored(docs.where(has_mention), "affected")
+        mentions = stored(_mentions(affected), "mentions")
         secret = hashlib.sha256((key or _corpus_digest(mentions)).encode()).hexdigest()
         surrogates = assign_surrogates(mentions.select("entity").distinct(), secret)
-        # What outlives this block holds keyed hashes of the mentions, and not the mentions.
-        entry = F.struct(_seal(F.col("mention"), secret), _written_like(F.col("mention"), F.col("surrogate")))
+        entry = F.struct("mention", _written_like(F.col("mention"), F.col("surrogate")))
         per_row = attach(mentions, surrogates, "entity").groupBy(F.col("row").alias(row))
-        per_row = keep(per_row.agg(F.map_from_entries(F.collect_set(entry)).alias(replacements)))
-
-    rewritten = F.when(F.col(replacements).isNotNull(), _rewrite(whole_text(), F.col(replacements), secret))
-    return (
-        attach(docs.withColumn(row, row_identity()), per_row, row, "left")
-        .withColumn("text", F.coalesce(rewritten, "text"))
-        .withColumn(unused_name(docs, "n_replaced"), F.zeroifnull(F.array_size(F.map_keys(replacements))).cast("long"))
-        .drop(row, replacements)
-    )
+        per_row = per_row.agg(F.map_from_entries(F.collect_set(entry)).alias(replacements))
+        rewritten = keep(
+            attach(affected.withColumn(row, row_identity()), per_row, row)
+            .withColumn("text", _rewrite(whole_text(), F.col(replacements)))
+            .withColumn(n_replaced, F.size(replacements).cast("long"))
+            .drop(row, replacements)
+        )
+    return docs.where(~has_mention).withColumn(n_replaced, F.lit(0).cast("long")).union(rewritten)
 
 
 def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     """A distinct ``surrogate`` for each ``entity``, which is a ``kind`` and a canonical ``value``."""
-    kind, value = F.col("entity.kind"), F.col("entity.value")
-    is_given_name = kind == "given_name"
-    table = entities.withColumn("surrogate", F.when(is_given_name, _given_name_cycles(secret)[value]))
+    kind, value, claim = F.col("kind"), F.col("value"), ["kind", "surrogate"]
+    entities = stored(entities.select("entity.*"), "entities")
+    settled = entities.where(kind == "given_name").withColumn("surrogate", _given_name_cycles(secret)[value])
+    pending = real = entities.where(kind != "given_name").withColumn("surrogate", value)
     for attempt in count():
-        # Real values rank first, then settled surrogates, then new draws; only the first claim holds.
-        real = F.struct(F.lit(0).alias("rank"), F.when(~is_given_name, value).alias("claim"))
-        own = F.struct(
-            F.when(F.col("surrogate").isNotNull(), 1).otherwise(2).alias("rank"),
-            F.coalesce("surrogate", _draw(kind, value, secret, attempt)).alias("claim"),
-        )
-        claims = table.select("entity", F.inline(F.array(real, own))).where(F.col("claim").isNotNull())
-        place = F.row_number().over(Window.partitionBy(kind, "claim").orderBy("rank", "entity"))
-        granted = claims.withColumn("surrogate", F.when(place == 1, F.col("claim"))).where(F.col("rank") > 0)
-        table = stored(granted.select("entity", "surrogate"), "assigned")
-        if not table.where(F.col("surrogate").isNull()).count():
-            return table
+        draws = stored(pending.withColumn("surrogate", _draw(kind, value, secret, attempt)), "draws")
+        # Only the first claim to a surrogate holds. One that is real or taken has no value, and comes first.
+        held = real.union(settled).join(draws, claim, "left_semi").select(claim)
+        is_first = F.row_number().over(Window.partitionBy(claim).orderBy(value)) == 1
+        claims = draws.unionByName(held, allowMissingColumns=True).withColumn("granted", is_first)
+        claims = stored(claims.where(value.isNotNull()), "claims")
+        settled = settled.union(claims.where("granted").drop("granted"))
+        pending = claims.where("NOT granted").drop("granted")
+        if not pending.count():
+            return settled.select(F.struct(kind, value).alias("entity"), "surrogate")
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
@@ -167,13 +167,7 @@ def _ip_address(address: Column, seed: Column, keep_widths: bool) -> Column:
 
 
 def _with_check_digit(digits: Column) -> Column:
-    """Append the Luhn digit."""
-
-    def term(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
-
-    total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), term), F.lit(0), lambda left, right: left + right)
-    return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
+    return F.concat(digits, F.pmod(-luhn_sum(F.concat(digits, F.lit("0"))), F.lit(10)).cast("string"))
 
 
 def _written_like(mention: Column, surrogate: Column) -> Column:
@@ -189,9 +183,9 @@ def _written_like(mention: Column, surrogate: Column) -> Column:
     )
 
 
-def _rewrite(text: Column, replacements: Column, secret: str) -> Column:
+def _rewrite(text: Column, replacements: Column) -> Column:
     matches = F.regexp_extract_all(text, F.lit(REPLACEABLE), 0)
-    replaced = F.transform(matches, lambda match: F.coalesce(replacements[_seal(match, secret)], match))
+    replaced = F.transform(matches, lambda match: F.coalesce(replacements[match], match))
     return _interleave(F.split(text, REPLACEABLE), replaced)
 
 
