@@ -57,7 +57,8 @@ def plan_mix(
     The result depends on the rows and ``seed`` only. A null source is a source of its own, a null text
     has size 0, and repeated rows are separate documents. A source without words gets no copies.
     """
-    planned, plan = _with_plan(docs.select("doc_id", "text", "source"), weight, total_share, max_epochs, seed)
+    sized = stored(docs.select("doc_id", "source", _size().alias("size"), _document_draw(seed).alias("lot")), "sizes")
+    planned, plan = _with_plan(sized, F.col("size"), F.col("lot"), weight, total_share, max_epochs, seed)
     return planned.select("doc_id", f"{plan}.*")
 
 
@@ -68,24 +69,23 @@ def mix_sources(
 
     If a column is named ``copy`` already, underscores are added to the new one's name.
     """
-    planned, plan = _with_plan(docs, weight, total_share, max_epochs, seed)
+    planned, plan = _with_plan(docs, _size(), _document_draw(seed), weight, total_share, max_epochs, seed)
     copies = F.col(f"{plan}.copies")
     numbers = F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies)))
     return planned.withColumn(unused_name(docs, "copy"), numbers).drop(plan)
 
 
 def _with_plan(
-    docs: DataFrame, weight: Column, total_share: float, max_epochs: float, seed: int
+    docs: DataFrame, size: Column, lot: Column, weight: Column, total_share: float, max_epochs: float, seed: int
 ) -> tuple[DataFrame, str]:
     """``docs`` with one more column, a struct of the planned figures, and that column's name."""
     cell, draw, facts, plan = (unused_name(docs, name) for name in ("cell", "draw", "facts", "plan"))
     # Equal sizes stand in order of a draw, whose leading bits cut them into cells that tasks can hold.
     pieces = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long")
     piece = F.shiftright(F.col(draw) * pieces, _DRAW_BITS)
-    placed = docs.withColumn(draw, _draw(seed, F.col("doc_id"), whole_text())).withColumn(
-        cell, F.struct("source", size.alias("size"), piece.alias("piece"))
-    )
+    # With the type that it has when stored, the cell keeps the rows in place from the join to the window.
+    position = F.struct("source", size, piece).cast("struct<source string, size long, piece long>")
+    placed = docs.withColumn(draw, lot).withColumn(cell, position)
 
     with workspace(docs.sparkSession, "mix-cells") as keep:
         counts = stored(placed.groupBy(F.col(cell).alias("cell")).count(), "cell-counts")
@@ -105,6 +105,14 @@ def _with_plan(
     return placed.join(cells, cell).withColumn(plan, figures).drop(cell, draw, facts), plan
 
 
+def _size() -> Column:
+    return F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long")
+
+
+def _document_draw(seed: int) -> Column:
+    return _draw(seed, F.col("doc_id"), whole_text())
+
+
 def _draw(seed: int, *values: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 64 - _DRAW_BITS)
 
