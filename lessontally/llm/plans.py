@@ -3,10 +3,14 @@
 The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``), ``labels`` (``doc_id``,
 ``quality``, ``toxic``), ``benchmark`` (``item_id``, ``text``) and ``embeddings`` (``vec_id``, ``embedding``), each as
 ``<name>.parquet``. Models leave out a fold of the ids, so that their results can be judged on it.
+
+The ``_SQL`` constants state results, or their exact columns, in DuckDB's dialect. The tests compare the two.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +31,12 @@ SURROGATE_KEY_SETTING = "spark.lessontally.surrogate.secret"
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SIZE = {"total_share": 1.5, "max_epochs": 2.0}
 
+_WORDS_SQL = rf"""(
+    SELECT *, regexp_extract_all(translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+                                 '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+)"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``data_dir``."""
@@ -49,11 +59,52 @@ def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_codes(codes, codes.where(F.col("id") % 100 == 0), k=10)
 
 
+HAMMING_NEIGHBOURS_SQL = """
+    WITH codes AS (
+        SELECT vec_id, [place FOR value, place IN embedding IF value > 0 AND NOT isnan(value)] AS ones
+        FROM embeddings WHERE embedding IS NOT NULL
+    ), distances AS (
+        SELECT query.vec_id AS query_id, other.vec_id AS neighbour_id,
+               len(query.ones) + len(other.ones) - 2 * len(list_intersect(query.ones, other.ones)) AS distance
+        FROM codes query JOIN codes other ON query.vec_id % 100 = 0 AND query.vec_id <> other.vec_id
+    )
+    SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY distance, neighbour_id))::INT AS rank,
+           neighbour_id, distance
+    FROM distances QUALIFY rank <= 10
+"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at 80% Jaccard similarity of four-word shingles."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, min_percent=80)
 
 
+NEAR_DUPLICATES_SQL = f"""
+    WITH RECURSIVE places AS (
+        SELECT doc_id, len(words) AS length, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        FROM {_WORDS_SQL}
+    ), shingles AS (
+        SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER onward, lead(word, 2) OVER onward,
+                                          lead(word, 3) OVER onward) AS shingle
+        FROM places WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+        QUALIFY place <= greatest(length - 3, 1)
+    ), sizes AS (
+        SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    ), sized AS (
+        FROM shingles JOIN sizes USING (doc_id)
+    ), links AS (
+        SELECT one.doc_id, other.doc_id AS linked FROM sized one JOIN sized other USING (shingle)
+        GROUP BY ALL HAVING 100 * count(*) >= 80 * (max(one.n_shingles + other.n_shingles) - count(*))
+    ), reached AS (
+        SELECT doc_id AS origin, doc_id FROM documents
+        UNION
+        SELECT origin, linked FROM reached JOIN links USING (doc_id)
+    )
+    SELECT doc_id, n_shingles, min(origin) AS component_id, doc_id = component_id AS kept
+    FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences that each document, or a line of it, spells out."""
     return scan_licenses(read_table(spark, data_dir, "documents"), known_licenses(spark))

@@ -1,9 +1,12 @@
 """The ready-made corpus queries and the pipeline, on sample, hand-made and empty tables."""
 
+import hashlib
 import inspect
 import zlib
+from collections import Counter
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +15,8 @@ from pyspark.sql.types import ArrayType, FloatType
 import corpus_pipeline
 from lessontally.llm import plans
 from lessontally.schemas import INT, LONG, TEXT, columns
-from tests.llm.support import ITEMS, ODD_ROWS, junk, prose, tuples, with_clashing_columns
+from tests.llm.support import ITEMS, ODD_ROWS, junk, prose, tuples, with_clashing_columns, words_of
+from tests.llm.test_secret_scan import base_spans
 from tests.support import arrow_table
 
 TABLES = {
@@ -39,6 +43,45 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path, plan):
     assert plan(spark, write_corpus(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("plan", "statement"),
+    [(plans.hamming_neighbours, plans.HAMMING_NEIGHBOURS_SQL), (plans.near_duplicates, plans.NEAR_DUPLICATES_SQL)],
+    ids=["neighbours", "duplicates"],
+)
+def test_plan_matches_its_sql(spark, sample_dir, plan, statement):
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
+        result, expected = plan(spark, sample_dir), connection.sql(statement)
+        assert (result.columns, tuples(result)) == (expected.columns, sorted(expected.fetchall(), key=repr))
+
+
+@pytest.fixture(scope="module")
+def sample_documents(sample_dir):
+    return {row["doc_id"]: row for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
+
+
+def test_secret_digests_equal_those_of_plain_regular_expressions(spark, sample_dir, sample_documents):
+    rows = plans.secret_findings(spark, sample_dir).collect()
+    assert len(rows) == len(sample_documents) and any(row.live_spans for row in rows)
+    for row in rows:
+        spans = base_spans(sample_documents[row.doc_id]["text"])
+        kinds, listed = Counter(kind for kind, _, _ in spans), [":".join(map(str, span)) for span in spans]
+        assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row.spans.split(","))
+
+
+def test_the_mix_takes_one_and_a_half_times_the_words(spark, sample_dir, sample_documents):
+    rows = plans.source_mix(spark, sample_dir).collect()
+    sizes = {doc_id: len(words_of(document["text"])) for doc_id, document in sample_documents.items()}
+    assert {row.doc_id: row.size for row in rows} == sizes
+    assert all(row.taken <= 2 * row.size and row.target <= 2 * row.source_size for row in rows)
+    targets = {sample_documents[row.doc_id]["source"]: row.target for row in rows}
+    assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values()))
+    assert sum(row.taken for row in rows) == pytest.approx(sum(targets.values()), rel=0.05)
+
+
 def test_the_language_model_beats_unigrams_on_held_out_documents(spark, sample_dir):
     rows = plans.language_model_scores(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 10 == 0) for row in rows)
