@@ -42,6 +42,8 @@ OWNED_DETECTORS = (
     Detector("bearer", r"Bearer\x20+([A-Za-z0-9+/_.~=-]{16,})", 1),
     Detector("url", r"://[^\s:/@]*+:([^\s/@]{8,}+)@", 1),
     Detector("private_key", r"PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]{32,}+)-----END", 1),
+    # A long run of letters and digits with a digit and a capital in it, as keys of unknown vendors are.
+    Detector("random", r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[a-z0-9]*+[A-Z])[A-Za-z0-9]{32,}+"),
 )
 
 _DETECTORS = BASE_DETECTORS + OWNED_DETECTORS

@@ -37,7 +37,10 @@ def base_spans(text):
 def test_spans_equal_plain_regular_expressions(spark):
     draw = random.Random(0)
     rows = [(number, "".join(draw.choices(FRAGMENTS, k=number))) for number in [*range(200), 20_000]] + ODD_ROWS
-    found = [(row.doc_id, [(own.kind, own.start, own.end) for own in row.findings]) for row in scan(spark, rows)]
+    found = [
+        (row.doc_id, [(own.kind, own.start, own.end) for own in row.findings if own.kind != "random"])
+        for row in scan(spark, rows)
+    ]
     assert sorted(found, key=repr) == sorted(((doc_id, base_spans(text)) for doc_id, text in rows), key=repr)
     assert {kind for _, spans in found for kind, _, _ in spans} == {"assign", "access", "hex"}
 
@@ -48,6 +51,7 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     rows += [(6, f"{private} {private}", None), (7, private, None), (7, private, None)]
     rows += [(8, f"ghp_{'uvwxyz' * 6} db://me:not-4-real@host", "solo"), (9, "token=your_token_here", "solo")]
     rows += [(number, "secret=from-a-template", "solo") for number in range(10, 14)]
+    rows += [(14, f"{'MadeUp12' * 4} {'Copied34' * 4} {'NoDigits' * 4}", "solo"), (15, "Copied34" * 4, "other")]
     found = {
         row.doc_id: [(own.kind, own.owners, own.repositories, own.verdict) for own in row.findings]
         for row in scan(spark, rows, max_repositories=3)
@@ -57,3 +61,4 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     assert found[8] == [("prefixed", 1, 1, "live"), ("url", 1, 1, "live")]
     assert found[9] == [("assign", 1, 1, "placeholder")]
     assert found[10] == [("assign", 1, 4, "example")]
+    assert (found[14], found[15]) == ([("random", 1, 1, "live")], [])
