@@ -65,7 +65,8 @@ def benchmark_matches(
 
         shared = passages.select("passage", F.explode("grams").alias("gram")).join(seeds, "gram")
         pairs = shared.groupBy("passage", "piece").count().where(F.col("count") >= _SEEDS_NEEDED)
-        aligned = _aligned(pairs.join(pieces.drop("grams"), "piece").join(passages.drop("grams"), "passage"))
+        # The piece comes last, so that Spark splits a much-copied one by the bytes of its passages.
+        aligned = _aligned(pairs.join(passages.drop("grams"), "passage").join(pieces.drop("grams"), "piece"))
 
         words, similarity = F.col("aligned_words"), F.col("similarity")
         copies = aligned.where((words >= fewest_words) & ((similarity >= min_similarity) | (words >= enough_words)))

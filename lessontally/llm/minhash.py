@@ -198,7 +198,8 @@ def _links_to_leaders(followers: DataFrame, candidates: DataFrame, min_percent:
 
     def with_both(pairs: DataFrame, column: str) -> DataFrame:
         values = candidates.select("node", column)
-        return pairs.join(values.toDF("leader", "theirs"), "leader").join(values.toDF("node", "ours"), "node")
+        # The leader comes last, so that Spark splits a large following by the bytes of its sets.
+        return pairs.join(values.toDF("node", "ours"), "node").join(values.toDF("leader", "theirs"), "leader")
 
     threshold = min_percent / 100
     needed = _HASHES * threshold - _SIGNATURE_MARGIN * math.sqrt(_HASHES * threshold * (1 - threshold))
