@@ -2,9 +2,12 @@
 
 Two similar sets must share one of their rarest elements (the prefix filter of Chaudhuri, Ganti and
 Kaushik, 2006), and both must have enough elements left from there on (the positional filter of Xiao et
-al., 2008). That clears documents which only have boilerplate or a template in common, and gathers the
-others in clusters. A cluster is compared in tiles of bounded size, leaving out its largest component
-against itself, so a huge group of copies is only held against its stragglers.
+al., 2008). That clears documents which only have boilerplate or a template in common.
+
+The sets that meet at a shingle form a group. Overlapping groups make up a cluster, which is compared as
+one group only if that moves fewer shingles than comparing its groups one by one. A group is compared in
+tiles of bounded size, leaving out its largest component against itself, so a huge family of copies is
+only held against its stragglers.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lessontally.functions.conditions import sum_where
 from lessontally.llm.arrays import offsets_of, sorted_distinct
 from lessontally.llm.components import connected_components, with_component
 from lessontally.llm.frames import attach, stored
@@ -29,20 +33,18 @@ def links_between_components(sets: DataFrame, min_percent: int, shingles_per_chu
     """
     sets = stored(sets, "unsettled")
     meetings = stored(_prefix_meetings(sets, min_percent), "meetings")
-    clusters = connected_components(meetings.select("component", "lowest"))
-    members = with_component(meetings.select("node", "component", "size").distinct(), clusters, "component", "cluster")
-    tiles = _tiles(stored(members, "cluster-members"), shingles_per_chunk).join(sets, "node")
+    tiles = _cheaper_tiles(stored(_tiles(_groups(meetings), shingles_per_chunk), "tiles")).join(sets, "node")
     other = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
     return (
-        tiles.select("cluster", "chunk", "component", "shingles", other.alias("other"))
+        tiles.select("group", "chunk", "component", "shingles", other.alias("other"))
         .withColumns({"left": F.least("chunk", "other"), "right": F.greatest("chunk", "other")})
-        .groupBy("cluster", "left", "right")
+        .groupBy("group", "left", "right")
         .applyInArrow(lambda tile: _compare(tile, min_percent), "component long, joins long")
     )
 
 
 def _prefix_meetings(sets: DataFrame, min_percent: int) -> DataFrame:
-    """The nodes whose prefix meets that of another component, with the ``lowest`` component met."""
+    """Each ``node`` with each ``shingle`` at which it may meet a similar set of another component."""
 
     def across_components(entries: DataFrame, *more: Column) -> DataFrame:
         ends = F.min("component").alias("lowest"), F.max("component").alias("highest")
@@ -61,25 +63,54 @@ def _prefix_meetings(sets: DataFrame, min_percent: int) -> DataFrame:
     prefixes = stored(prefixes.select("node", "component", "size", "shingle", "room"), "prefixes")
     met = across_components(prefixes, F.min("size").alias("least_size"), F.max("room").alias("most_room"))
     can_link = (F.col("least_size") <= F.col("room")) & (F.col("size") <= F.col("most_room"))
-    return met.where(can_link).select("node", "component", "size", "lowest").distinct()
+    return met.where(can_link).select("node", "component", "size", "shingle")
+
+
+def _groups(meetings: DataFrame) -> DataFrame:
+    """The members of each ``group``: a ``cluster`` and a ``shingle``, which is null for the whole cluster."""
+    ends = F.min("component").alias("lowest"), F.max("component").alias("highest")
+    by_shingle = meetings.groupBy("shingle").agg(*ends, F.bit_xor(F.xxhash64("node")).alias("members"))
+    # Neighbouring shingles mostly have the same members, and one of them is enough.
+    distinct = by_shingle.where(F.col("lowest") < F.col("highest")).groupBy("members", "lowest", "highest")
+    met = stored(attach(meetings, distinct.agg(F.min("shingle").alias("shingle")), "shingle"), "distinct-meetings")
+    met = with_component(met, connected_components(met.select("component", "lowest")), "component", "cluster")
+    either = met.withColumn("shingle", F.explode(F.array("shingle", F.lit(None))))
+    members = either.select("node", "component", "size", F.struct("cluster", "shingle").alias("group"))
+    return stored(members.distinct(), "group-members")
 
 
 def _tiles(members: DataFrame, shingles_per_chunk: int) -> DataFrame:
-    """Each node's ``chunk`` of its cluster, which is to meet the chunks numbered below ``partners``.
+    """Each node's ``chunk`` of its group, which is to meet the chunks numbered below ``partners``.
 
-    The chunks of the cluster's largest component, its core, come last and do not meet each other.
+    The chunks of the group's largest component, its core, come last and do not meet each other.
     """
-    costs = members.groupBy("cluster", "component").agg(F.sum(F.col("size") + _COST_OF_A_SET).alias("cost"))
-    layout = costs.groupBy("cluster").agg(
-        F.max(F.struct("cost", "component"))["component"].alias("core"),
-        F.ceil(F.max("cost") / shingles_per_chunk).alias("core_chunks"),
-        F.ceil((F.sum("cost") - F.max("cost")) / shingles_per_chunk).alias("other_chunks"),
+    cost = F.col("size") + _COST_OF_A_SET
+    layout = (
+        members.groupBy("group", "component")
+        .agg(F.sum(cost).alias("cost"))
+        .groupBy("group")
+        .agg(
+            F.max(F.struct("cost", "component"))["component"].alias("core"),
+            F.ceil(F.max("cost") / shingles_per_chunk).alias("core_chunks"),
+            F.ceil((F.sum("cost") - F.max("cost")) / shingles_per_chunk).alias("other_chunks"),
+            (F.sum("cost") <= shingles_per_chunk).alias("is_one_chunk"),
+        )
     )
-    in_core, draw = F.col("component") == F.col("core"), F.xxhash64("node")
+    has_core, draw = ~F.col("is_one_chunk"), F.xxhash64("node")
+    in_core = has_core & (F.col("component") == F.col("core"))
     chunk = F.when(in_core, F.col("other_chunks") + F.pmod(draw, "core_chunks")).otherwise(F.pmod(draw, "other_chunks"))
-    partners = F.col("other_chunks") + F.when(in_core, 0).otherwise(F.col("core_chunks"))
-    placed = attach(members, layout.where(F.col("other_chunks") > 0), "cluster")
-    return placed.select("node", "cluster", chunk.alias("chunk"), partners.alias("partners"))
+    partners = F.col("other_chunks") + F.when(has_core & ~in_core, F.col("core_chunks")).otherwise(0)
+    return attach(members, layout, "group").select(
+        "node", "group", chunk.alias("chunk"), partners.alias("partners"), (cost * partners).alias("moved")
+    )
+
+
+def _cheaper_tiles(tiles: DataFrame) -> DataFrame:
+    """For each cluster, the tiles either of the whole or of its shingles' groups. Both find all its links."""
+    tiles, is_whole = tiles.withColumn("cluster", F.col("group.cluster")), F.col("group.shingle").isNull()
+    whole, parts = sum_where(is_whole, F.col("moved")), sum_where(~is_whole, F.col("moved"))
+    choices = tiles.groupBy("cluster").agg((whole <= parts).alias("as_whole"))
+    return attach(tiles, choices, "cluster").where(is_whole == F.col("as_whole"))
 
 
 def _compare(tile: pa.Table, min_percent: int) -> pa.Table:
