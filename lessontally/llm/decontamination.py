@@ -30,6 +30,8 @@ PASSAGE_WORDS = 256
 # A piece's n-grams are seeds unless they are among its commonest and occur more often than this.
 _ALWAYS_RARE_OCCURRENCES = 16
 _RARE_SHARE = 0.75
+# What more pieces than this share is a template, and only seeds those that have next to nothing else.
+_TEMPLATE_PIECES = 16
 _SEEDS_NEEDED = 2
 _PAIRS_PER_ALIGNMENT = 512
 
@@ -52,6 +54,7 @@ def benchmark_matches(
 
     So null, empty and very short items match nothing, and nor do such documents. Repeated rows on
     either side give one match. Of equal alignments, the earliest is reported.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -79,7 +82,10 @@ def benchmark_matches(
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """Per row: ``doc_id``, ``contaminated``, ``n_items`` copied, and the best of its ``benchmark_matches``."""
+    """Per row: ``doc_id``, ``contaminated``, ``n_items`` copied, and the best of its ``benchmark_matches``.
+
+    Of equally similar items, the one with the lowest id is the best. Repeated rows get equal results.
+    """
     best = F.min(F.struct(-F.col("similarity"), "item_id", "similarity", "aligned_words", "end_word"))
     matches = benchmark_matches(docs, items, **options)
     found = matches.groupBy("row").agg(F.count("*").alias("n_items"), best.alias("best"))
@@ -170,8 +176,15 @@ def _occurrences(texts: DataFrame, bit_filter: BitFilter, seed_words: int) -> Da
 
 def _rare(piece_grams: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Each piece's seeds. Rarity is relative to the piece, so one copied everywhere keeps its seeds."""
-    counted = attach(piece_grams, occurrences, "gram", "left").fillna({"occurrences": 0})
-    ranked = counted.withColumn("rank", F.percent_rank().over(Window.partitionBy("piece").orderBy("occurrences")))
+    sharing = piece_grams.groupBy("gram").agg((F.count("*") <= _TEMPLATE_PIECES).alias("is_own"))
+    piece = Window.partitionBy("piece")
+    ranked = (
+        attach(attach(piece_grams, sharing, "gram"), occurrences, "gram", "left")
+        .fillna({"occurrences": 0})
+        .withColumn("own_grams", F.count_if("is_own").over(piece))
+        .where(F.col("is_own") | (F.col("own_grams") < 2 * _SEEDS_NEEDED))
+        .withColumn("rank", F.percent_rank().over(piece.orderBy("occurrences")))
+    )
     is_rare = (F.col("rank") <= _RARE_SHARE) | (F.col("occurrences") <= _ALWAYS_RARE_OCCURRENCES)
     return ranked.where(is_rare).select("piece", "gram")
 

@@ -62,3 +62,12 @@ def test_odd_rows_on_both_sides(spark):
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "text") == sorted(ODD_ROWS, key=repr)
+
+
+def test_a_template_of_many_items_neither_flags_a_document_nor_pairs_it_with_them_all(spark):
+    template, repeated, *questions = (" ".join(random_words(seed, 20, 10**6)) for seed in range(42))
+    items = [(number, f"{template} {question}") for number, question in enumerate(questions)]
+    items += [(100 + number, repeated) for number in range(30)]
+    docs = documents(spark, [(1, f"{template} {prose(50, 30)}"), (2, items[7][1]), (3, repeated)])
+    flags = flag_contaminated(docs, frame(spark, ITEMS, items))
+    assert tuples(flags, "doc_id", "n_items", "item_id") == [(1, 0, None), (2, 1, 7), (3, 30, 100)]
