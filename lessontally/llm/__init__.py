@@ -2,7 +2,8 @@
 
 Each operator takes DataFrames and its own parameters; ``plans`` binds them to a folder of tables.
 A table of documents has an integer ``doc_id`` and a ``text``. Throughout, a null text counts as an
-empty one, and columns that an operator does not name are ignored or passed on, whatever their names.
+empty one, a text of any length is read whole, and an empty table gives an empty result. Columns that an
+operator does not name are ignored or passed on, whatever their names.
 
 Nothing else in the library imports this package.
 """

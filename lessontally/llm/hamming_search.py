@@ -55,7 +55,8 @@ def nearest_codes(
     Both inputs have an integer ``id`` and a binary ``code``; shorter codes are filled up with zeros.
     Returns ``query_id``, ``rank`` from 1, ``neighbour_id`` and ``distance``. Ties go to the lower id.
     Rows with a null id or code take no part, and an id that comes with several codes has the lowest
-    one. If there are fewer than ``k`` other rows, a query gets all of them.
+    one. If there are fewer than ``k`` other rows, a query gets all of them. Other columns are ignored,
+    and an empty table on either side gives no rows.
     """
     spark = rows.sparkSession
     ship_package(spark)

@@ -46,9 +46,9 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 5, min_percen
     is at least ``min_percent`` of the union; the banding suits 80 and above. ``kept`` marks the document
     whose id is the component's.
 
-    A text without words has an empty set and is linked with nothing. Rows that share an id are
+    A null or wordless text has an empty set and is linked with nothing. Rows that share an id are
     separate documents, and repeated rows get equal results. A null id never names a component that
-    has another.
+    has another. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _groups(docs, shingle_words, min_percent).drop("row")
 

@@ -81,7 +81,11 @@ class QualityModel:
         return 0.5 + 0.5 * np.tanh(0.5 * (self.good.log_density(features) - self.poor.log_density(features)))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score`` from 0 to 1 for every row. A null text scores like an empty one."""
+        """``doc_id`` and ``score`` from 0 to 1 for every row. A null text scores like an empty one.
+
+        Equal texts get equal scores. Long texts are read whole, other columns are ignored, and an empty
+        table gives no rows.
+        """
         ship_package(docs.sparkSession)
         return stored(docs.select("doc_id", self._score_column().alias("score")), "quality-scores")
 

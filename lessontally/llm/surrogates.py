@@ -39,6 +39,7 @@ def replace_personal_data(docs: DataFrame, key: str | None) -> DataFrame:
     ``key`` makes the surrogates unpredictable; what is derived from it shows in query plans. Without
     one, a digest of the texts that hold personal data serves: reruns then agree, but any change to
     those texts changes all surrogates. Null texts stay null, and repeated rows get equal results.
+    Long texts are read whole, other columns are passed on, and an empty table gives no rows.
     """
     row, replacements, n_replaced = (unused_name(docs, name) for name in ("row", "replacements", "n_replaced"))
     # Only texts with a mention are stored and joined. All others pass without a shuffle.

@@ -57,7 +57,11 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score`` from 0 to 1 for every row. A null or empty text gets the intercept's."""
+        """``doc_id`` and ``score`` from 0 to 1 for every row. A null or empty text gets the intercept's.
+
+        Equal texts get equal scores. Long texts are read whole, other columns are ignored, and an empty
+        table gives no rows.
+        """
         ship_package(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast((self.features, self.weights))
 
