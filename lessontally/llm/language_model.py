@@ -23,15 +23,12 @@ from lessontally.llm import ngram_trie, packets
 from lessontally.llm.arrays import map_arrays, mix, positions_within, reduce_lists, save_arrays, small_integers
 from lessontally.llm.frames import attach, stored, workspace
 from lessontally.llm.ngram_trie import PROBABILITY_OF_CODE, Level
-from lessontally.llm.packets import PACKETS
+from lessontally.llm.packets import MAX_SHARDS, PACKETS
 from lessontally.llm.vocabulary import END, UNKNOWN, Vocabulary, count_words, number_words, tokenise
 from lessontally.operators.skew import with_position
 from lessontally.scratch import scratch_path, scratch_scope
 from lessontally.storage import StoragePath
 
-# Every task holds the first window of every slice; this keeps those to 8 MB per word of a window.
-MAX_SLICES = 1 << 20
-
 _SAMPLES_PER_SLICE = 32
 _OUTER_NODE = pa.struct(
     {"node": pa.int64(), "gram": pa.list_(pa.int64()), "count": pa.int64(), "inner_successors": pa.int64()}
@@ -61,6 +58,11 @@ class NgramModel:
                 blocks = keep_blocks(number_words(tokenise(docs, F.lit(False)), self.vocabulary))
             return keep(_score_blocks(self, blocks))
 
+    @property
+    def slices(self) -> int:
+        """The number of slices of the trie."""
+        return len(self.slice_starts) + 1
+
     def slice_file(self, index: int) -> str:
         """Where one slice of the trie is."""
         return f"{self.vocabulary.folder}/trie-{index}.arrow"
@@ -88,6 +90,7 @@ def train_and_score(
 
     A null or empty text is the end token alone. A null ``learn`` is false. Rows with repeated or null
     ids are learned and scored like any others. With nothing to learn from, every score is 0.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if order < 1 or not 0 < discount <= 1:
         raise ValueError("order must be at least 1, and discount above 0 and at most 1")
@@ -98,7 +101,7 @@ def train_and_score(
             words = tokenise(docs, learn)
             vocabulary = count_words(words, home.qualified(), keys_per_slice)
             blocks = keep_blocks(number_words(words, vocabulary))
-        slice_size = max(keys_per_slice, math.ceil((vocabulary.tokens + vocabulary.texts) / MAX_SLICES))
+        slice_size = max(keys_per_slice, math.ceil((vocabulary.tokens + vocabulary.texts) / MAX_SHARDS))
         model = NgramModel(vocabulary, order, discount, slice_starts=[])
         model = replace(model, slice_starts=_slice_starts(model, blocks, slice_size))
         with scratch_scope(spark):
@@ -199,8 +202,7 @@ def _count_slices(model: NgramModel, blocks: DataFrame) -> DataFrame:
     node = "struct<node long, gram array<long>, count long, inner_successors long>"
     schema = f"shard long, levels array<binary>, outer array<{node}>"
     counted = _window_packets(model, blocks, counted=True)
-    slices, id_type = len(model.slice_starts) + 1, model.vocabulary.id_type
-    return packets.count_by_shard(counted, slices, id_type, model.order, to_levels, schema)
+    return packets.count_by_shard(counted, model.slices, model.vocabulary.id_type, model.order, to_levels, schema)
 
 
 def _write_slices(model: NgramModel, slices: DataFrame) -> None:
@@ -258,6 +260,7 @@ def _score_blocks(model: NgramModel, blocks: DataFrame) -> DataFrame:
         return pa.table(per_document | {"n_tokens": block.sizes - 1, "score": scores})
 
     questions = _window_packets(model, blocks, counted=False)
-    answers = stored(packets.ask_shards(questions, model.vocabulary.id_type, order, open_slice), "gram-codes")
+    answers = packets.ask_shards(questions, model.slices, model.vocabulary.id_type, order, open_slice)
+    answers = stored(answers, "gram-codes")
     schema = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)

@@ -12,12 +12,14 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
 from lessontally.llm.arrays import offsets_of, run_starts
 
-PACKETS = "shard long, block long, keys long, payload binary"
+PACKETS = "shard int, block long, keys long, payload binary"
+
+# Every task holds the borders of all shards; this keeps those to 8 MB per key column.
+MAX_SHARDS = 1 << 20
 
 # A shard merges the keys it has received whenever so many more have arrived.
 _KEYS_PER_MERGE = 1 << 20
@@ -31,7 +33,7 @@ def payloads(packets: pa.Table | pa.RecordBatch, kind: DTypeLike, width: int) ->
 def deal(block: int, rows: np.ndarray, cuts: np.ndarray) -> pa.RecordBatch:
     """The packets that send ``rows[cuts[i - 1]:cuts[i]]`` to shard i."""
     sizes = np.diff(cuts, prepend=0, append=len(rows))
-    shards = np.flatnonzero(sizes)
+    shards = np.flatnonzero(sizes).astype(np.int32)
     keys = sizes[shards]
     blocks = np.full(len(shards), block)
     return pa.record_batch({"shard": shards, "block": blocks, "keys": keys, "payload": _payload_column(rows, keys)})
@@ -70,12 +72,13 @@ def count_by_shard(
         parts.clear()
         yield finish(key[0].as_py(), totals[:, :-1], totals[:, -1])
 
-    nothing = F.lit(0).cast("long")
-    empty_packets = packets.sparkSession.range(0, shards, 1, 1).select("id", nothing, nothing, F.lit(b""))
-    return packets.union(empty_packets).groupBy("shard").applyInArrow(count, schema)
+    empty_packets = packets.sparkSession.range(0, shards, 1, 1).selectExpr("int(id)", "0L", "0L", "X''")
+    return _by_shard(packets.union(empty_packets), shards).applyInArrow(count, schema)
 
 
-def ask_shards(packets: DataFrame, kind: DTypeLike, width: int, open_shard: Callable[[int], Callable]) -> DataFrame:
+def ask_shards(
+    packets: DataFrame, shards: int, kind: DTypeLike, width: int, open_shard: Callable[[int], Callable]
+) -> DataFrame:
     """Replace each key by the row that ``open_shard(shard)(keys)`` gives for it.
 
     Put in the order of the shards, a block's answers line up with the keys it sent.
@@ -87,7 +90,12 @@ def ask_shards(packets: DataFrame, kind: DTypeLike, width: int, open_shard: Call
             answers = _payload_column(look_up(payloads(batch, kind, width)), batch["keys"].to_numpy())
             yield batch.drop_columns("payload").append_column("payload", answers)
 
-    return packets.groupBy("shard").applyInArrow(answer, PACKETS)
+    return _by_shard(packets, shards).applyInArrow(answer, PACKETS)
+
+
+def _by_shard(packets: DataFrame, shards: int) -> GroupedData:
+    """One task per shard. Hashing would give some tasks many shards and others none."""
+    return packets.repartitionById(shards, "shard").groupBy("shard")
 
 
 def _add_up(parts: list[np.ndarray]) -> np.ndarray:

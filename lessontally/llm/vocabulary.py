@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lessontally.llm import elias_fano, packets
 from lessontally.llm.arrays import list_column, map_arrays, reduce_lists, save_arrays, small_bytes, small_integers
 from lessontally.llm.frames import stored, texts_of
-from lessontally.llm.packets import PACKETS
+from lessontally.llm.packets import MAX_SHARDS, PACKETS
 from lessontally.llm.words import spaced_words, text_chunks
 from lessontally.shipping import ship_package
 
@@ -76,7 +76,7 @@ def tokenise(docs: DataFrame, learn: Column) -> DataFrame:
 def count_words(blocks: DataFrame, folder: str, keys_per_shard: int) -> Vocabulary:
     """Count the words of the learned documents into ``folder``. Frequent words get small ids."""
     texts, entries = blocks.agg(F.zeroifnull(F.sum("learned_texts")), F.sum("distinct_words")).first()
-    shards = math.ceil((entries or 1) / keys_per_shard)
+    shards = min(math.ceil((entries or 1) / keys_per_shard), MAX_SHARDS)
 
     def write_shard(shard: int, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         ranks = np.empty(len(counts), np.uint32)
@@ -130,7 +130,7 @@ def number_words(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         )
 
     questions = _word_packets(blocks.select("block", "hashes"), vocabulary.shards)
-    answers = packets.ask_shards(questions, np.int64, 1, open_shard).groupBy("block")
+    answers = packets.ask_shards(questions, vocabulary.shards, np.int64, 1, open_shard).groupBy("block")
     added = "n_known array<long>, base_score array<double>, tokens binary, id_gaps binary"
     by_block = blocks.select("block", "doc_id", "learned", "n_words", "words").groupBy("block")
     return by_block.cogroup(answers).applyInArrow(renumber, f"block long, {_DOCUMENT_COLUMNS}, {added}")
