@@ -21,6 +21,7 @@ from lessontally.functions.conditions import sum_where
 from lessontally.llm.arrays import offsets_of, sorted_distinct
 from lessontally.llm.components import connected_components, with_component
 from lessontally.llm.frames import attach, stored
+from lessontally.shipping import ship_package
 
 # What comparing one more set costs apart from its shingles, in shingles.
 _COST_OF_A_SET = 64
@@ -31,6 +32,7 @@ def links_between_components(sets: DataFrame, min_percent: int, shingles_per_chu
 
     ``sets`` has a unique ``node``, its ``component`` so far and its distinct, non-empty ``shingles``.
     """
+    ship_package(sets.sparkSession)
     sets = stored(sets, "unsettled")
     meetings = stored(_prefix_meetings(sets, min_percent), "meetings")
     tiles = _cheaper_tiles(stored(_tiles(_groups(meetings), shingles_per_chunk), "tiles")).join(sets, "node")

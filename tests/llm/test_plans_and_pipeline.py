@@ -2,6 +2,9 @@
 
 import hashlib
 import inspect
+import os
+import subprocess
+import sys
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -121,3 +124,10 @@ def test_every_stage_takes_odd_rows_and_passes_extra_columns_on(spark, tmp_path)
         result = stage(spark, docs, data_dir)
         assert result.dtypes[: len(docs.columns)] == docs.dtypes
         assert {row[: len(docs.columns)] for row in tuples(result)} == set(tuples(docs))
+
+
+def test_the_command_works_where_workers_cannot_import_the_package(tmp_path):
+    data_dir = write_corpus(tmp_path, documents=[(1, prose(1, 50))])
+    command = [sys.executable, corpus_pipeline.__file__, "--data-dir", data_dir, "--output", "mix"]
+    subprocess.run(command, cwd=tmp_path, env=os.environ | {"PYTHONPATH": ""}, check=True, timeout=600)
+    assert set(pq.read_table(tmp_path / "mix")["doc_id"].to_pylist()) == {1}
