@@ -1,9 +1,12 @@
 """Finds benchmark items in training documents, even where the copy was edited.
 
-Documents and items are cut into overlapping passages and pieces of bounded length. Rare word
+Documents and items are cut into overlapping passages and pieces of bounded length. The word
 n-grams of the pieces are the seeds: a passage that shares two of them with a piece is aligned with it
 by Smith-Waterman, which scores substituted, inserted and dropped words.
 
+An n-gram is a seed however often the corpus has it, since the most repeated copies have the commonest
+ones. Equal passages are aligned once.
+
 Only a bit filter of fixed size is broadcast, so the benchmark may be of any size. It lets the scan of
 the corpus discard all passages without seeds before anything is shuffled.
 """
@@ -27,9 +30,6 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 PIECE_WORDS = 64
 PASSAGE_WORDS = 256
 
-# A piece's n-grams are seeds unless they are among its commonest and occur more often than this.
-_ALWAYS_RARE_OCCURRENCES = 16
-_RARE_SHARE = 0.75
 # What more pieces than this share is a template, and only seeds those that have next to nothing else.
 _TEMPLATE_PIECES = 16
 _SEEDS_NEEDED = 2
@@ -62,17 +62,19 @@ def benchmark_matches(
     with workspace(spark, "benchmark-matches") as keep:
         pieces = stored(_pieces(items, seed_words).where(F.size("piece_words") >= fewest_words), "pieces")
         all_grams = pieces.select("piece", F.explode(F.array_distinct("grams")).alias("gram"))
-        occurrences = _occurrences(texts, BitFilter(all_grams, F.col("gram")), seed_words)
-        seeds = stored(_rare(all_grams, occurrences), "seeds")
+        seeds = stored(_without_templates(all_grams), "seeds")
         passages = stored(_seeded_passages(texts, BitFilter(seeds, F.col("gram")), seed_words), "passages")
 
-        shared = passages.select("passage", F.explode("grams").alias("gram")).join(seeds, "gram")
-        pairs = shared.groupBy("passage", "piece").count().where(F.col("count") >= _SEEDS_NEEDED)
+        hits = passages.select("passage", "grams").distinct().select("passage", F.explode("grams").alias("gram"))
+        pairs = hits.join(seeds, "gram").groupBy("passage", "piece").count().where(F.col("count") >= _SEEDS_NEEDED)
+        pairs = pairs.join(passages.select("passage", "words").distinct(), "passage")
         # The piece comes last, so that Spark splits a much-copied one by the bytes of its passages.
-        aligned = _aligned(pairs.join(passages.drop("grams"), "passage").join(pieces.drop("grams"), "piece"))
+        aligned = _aligned(pairs.join(pieces.drop("grams"), "piece"))
 
         words, similarity = F.col("aligned_words"), F.col("similarity")
         copies = aligned.where((words >= fewest_words) & ((similarity >= min_similarity) | (words >= enough_words)))
+        copies = copies.join(passages.select("passage", "row", "first_word"), "passage")
+        copies = copies.withColumn("end_word", F.col("first_word") + F.col("end"))
         best = F.max(F.struct(words, similarity, -F.col("end_word"), "end_word")).alias("best")
         return keep(
             copies.groupBy("row", "item_id")
@@ -161,36 +163,19 @@ def _pieces(items: DataFrame, seed_words: int) -> DataFrame:
     return pieces.withColumn("piece", F.monotonically_increasing_id())
 
 
-def _occurrences(texts: DataFrame, bit_filter: BitFilter, seed_words: int) -> DataFrame:
-    """How often the whole corpus has each ``gram`` that passes the filter."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            hashes, _ = grams(plain_words(chunk["text"]), range(seed_words))
-            found = np.unique(hashes[bit_filter.passes(hashes)].view(np.int64), return_counts=True)
-            yield pa.record_batch(list(found), names=["gram", "occurrences"])
-
-    counted = texts.select("text").mapInArrow(count, "gram long, occurrences long")
-    return counted.groupBy("gram").agg(F.sum("occurrences").alias("occurrences"))
-
-
-def _rare(piece_grams: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """Each piece's seeds. Rarity is relative to the piece, so one copied everywhere keeps its seeds."""
+def _without_templates(piece_grams: DataFrame) -> DataFrame:
+    """Each piece's seeds."""
     sharing = piece_grams.groupBy("gram").agg((F.count("*") <= _TEMPLATE_PIECES).alias("is_own"))
-    piece = Window.partitionBy("piece")
-    ranked = (
-        attach(attach(piece_grams, sharing, "gram"), occurrences, "gram", "left")
-        .fillna({"occurrences": 0})
-        .withColumn("own_grams", F.count_if("is_own").over(piece))
+    return (
+        attach(piece_grams, sharing, "gram")
+        .withColumn("own_grams", F.count_if("is_own").over(Window.partitionBy("piece")))
         .where(F.col("is_own") | (F.col("own_grams") < 2 * _SEEDS_NEEDED))
-        .withColumn("rank", F.percent_rank().over(piece.orderBy("occurrences")))
+        .select("piece", "gram")
     )
-    is_rare = (F.col("rank") <= _RARE_SHARE) | (F.col("occurrences") <= _ALWAYS_RARE_OCCURRENCES)
-    return ranked.where(is_rare).select("piece", "gram")
 
 
 def _seeded_passages(texts: DataFrame, bit_filter: BitFilter, seed_words: int) -> DataFrame:
-    """The passages with enough n-grams that pass the filter, each with those ``grams``."""
+    """The passages with enough n-grams that pass the filter, each with those ``grams``. Equal ones share an id."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -214,7 +199,7 @@ def _seeded_passages(texts: DataFrame, bit_filter: BitFilter, seed_words: int) -
             )
 
     passages = texts.mapInArrow(cut, f"row {ROW}, first_word long, words array<long>, grams array<long>")
-    return passages.withColumn("passage", F.monotonically_increasing_id())
+    return passages.withColumn("passage", F.xxhash64("words"))
 
 
 def _aligned(pairs: DataFrame) -> DataFrame:
@@ -225,13 +210,13 @@ def _aligned(pairs: DataFrame) -> DataFrame:
                 scores, ends = smith_waterman(part["piece_words"], part["words"])
                 yield pa.record_batch(
                     {
-                        "row": part["row"],
+                        "passage": part["passage"],
                         "item_id": part["item_id"],
                         "aligned_words": scores / MATCH,
                         "similarity": scores / MATCH / part["piece_words"].value_lengths().to_numpy(),
-                        "end_word": part["first_word"].to_numpy() + ends,
+                        "end": ends,
                     }
                 )
 
-    schema = f"row {ROW}, item_id long, aligned_words double, similarity double, end_word long"
-    return pairs.select("row", "item_id", "first_word", "piece_words", "words").mapInArrow(align, schema)
+    schema = "passage long, item_id long, aligned_words double, similarity double, end long"
+    return pairs.select("passage", "item_id", "piece_words", "words").mapInArrow(align, schema)

@@ -55,6 +55,20 @@ def test_copies_are_caught_and_other_documents_left_alone(spark):
     assert found[2].similarity == (23 * 2 - 7) / 60
 
 
+def test_edited_and_partial_copies_are_caught_however_many_documents_hold_them(spark):
+    # The items and their edited copies are made up for the test.
+    short, long = ([f"{stem}{place}" for place in range(size)] for stem, size in (("short", 30), ("long", 59)))
+    edited = " ".join("other" if place % 4 == 3 else word for place, word in enumerate(short))
+    # Pairs of documents are equal, and the copies lie at many offsets.
+    leads = [9 * (number // 2) for number in range(100)]
+    rows = [(number, f"{prose(lead, lead)} {edited}") for number, lead in enumerate(leads)]
+    rows += [(100 + number, f"{prose(lead, lead)} {' '.join(long[20:36])}") for number, lead in enumerate(leads)]
+    flags = flag_contaminated(documents(spark, rows), frame(spark, ITEMS, [(1, " ".join(short)), (2, " ".join(long))]))
+    expected = [(number, 1, 19.5, lead + 30) for number, lead in enumerate(leads)]
+    expected += [(100 + number, 2, 16.0, lead + 16) for number, lead in enumerate(leads)]
+    assert tuples(flags, "doc_id", "item_id", "aligned_words", "end_word") == sorted(expected, key=repr)
+
+
 def test_odd_rows_on_both_sides(spark):
     item = prose(1, 12)
     items = frame(spark, ITEMS, [(None, item), (None, item), (2, None), (3, ""), (4, "one text")])
