@@ -5,7 +5,8 @@ n-grams of the pieces are the seeds: a passage that shares two of them with a pi
 by Smith-Waterman, which scores substituted, inserted and dropped words.
 
 An n-gram is a seed however often the corpus has it, since the most repeated copies have the commonest
-ones. Equal passages are aligned once.
+ones, and however many items share it, since a reading passage may have many questions. Only the score
+tells a stock phrase from a copy. Equal passages and equal pieces are aligned once.
 
 Only a bit filter of fixed size is broadcast, so the benchmark may be of any size. It lets the scan of
 the corpus discard all passages without seeds before anything is shuffled.
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessontally.llm.arrays import list_column, offsets_of, owners_of, positions_within, reduce_lists
@@ -30,8 +31,6 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 PIECE_WORDS = 64
 PASSAGE_WORDS = 256
 
-# What more pieces than this share is a template, and only seeds those that have next to nothing else.
-_TEMPLATE_PIECES = 16
 _SEEDS_NEEDED = 2
 _PAIRS_PER_ALIGNMENT = 512
 
@@ -50,29 +49,37 @@ def benchmark_matches(
     Words are compared without case and punctuation. ``aligned_words`` is the best alignment's score in
     units of one matching word, and ``similarity`` its share of the item, or of a long item's piece.
     ``end_word`` counts the document's words up to the end of the copy. An alignment is a copy if it
-    reaches ``min_similarity`` or ``enough_words``, and in any case ``fewest_words``.
+    reaches ``min_similarity`` or ``enough_words``, and in any case ``fewest_words``. A stretch that several
+    items share counts for each of them.
 
     So null, empty and very short items match nothing, and nor do such documents. Repeated rows on
     either side give one match. Of equal alignments, the earliest is reported.
     Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
+
+    def is_copy(words: Column, similarity: Column) -> Column:
+        return (words >= fewest_words) & ((similarity >= min_similarity) | (words >= enough_words))
+
     spark = docs.sparkSession
     ship_package(spark)
     texts = texts_of(docs, row_identity().alias("row")).drop("doc_id")
     with workspace(spark, "benchmark-matches") as keep:
         pieces = stored(_pieces(items, seed_words).where(F.size("piece_words") >= fewest_words), "pieces")
-        all_grams = pieces.select("piece", F.explode(F.array_distinct("grams")).alias("gram"))
-        seeds = stored(_without_templates(all_grams), "seeds")
+        distinct_pieces = stored(pieces.drop("item_id").distinct(), "distinct-pieces")
+        seeds = distinct_pieces.select("piece", F.explode(F.array_distinct("grams")).alias("gram"))
         passages = stored(_seeded_passages(texts, BitFilter(seeds, F.col("gram")), seed_words), "passages")
 
         hits = passages.select("passage", "grams").distinct().select("passage", F.explode("grams").alias("gram"))
         pairs = hits.join(seeds, "gram").groupBy("passage", "piece").count().where(F.col("count") >= _SEEDS_NEEDED)
         pairs = pairs.join(passages.select("passage", "words").distinct(), "passage")
         # The piece comes last, so that Spark splits a much-copied one by the bytes of its passages.
-        aligned = _aligned(pairs.join(pieces.drop("grams"), "piece"))
+        pairs = pairs.join(distinct_pieces.drop("grams"), "piece")
+        # A word that the passage lacks cannot match, so most pairs that share only a phrase need no alignment.
+        at_most = F.size("piece_words") - F.size(F.array_except("piece_words", "words"))
+        aligned = _aligned(pairs.where(is_copy(at_most, at_most / F.size("piece_words"))))
 
         words, similarity = F.col("aligned_words"), F.col("similarity")
-        copies = aligned.where((words >= fewest_words) & ((similarity >= min_similarity) | (words >= enough_words)))
+        copies = aligned.where(is_copy(words, similarity)).join(pieces.select("piece", "item_id"), "piece")
         copies = copies.join(passages.select("passage", "row", "first_word"), "passage")
         copies = copies.withColumn("end_word", F.col("first_word") + F.col("end"))
         best = F.max(F.struct(words, similarity, -F.col("end_word"), "end_word")).alias("best")
@@ -160,18 +167,7 @@ def _pieces(items: DataFrame, seed_words: int) -> DataFrame:
 
     distinct = items.select(F.col("item_id").cast("long"), whole_text()).distinct()
     pieces = distinct.mapInArrow(cut, "item_id long, piece_words array<long>, grams array<long>")
-    return pieces.withColumn("piece", F.monotonically_increasing_id())
-
-
-def _without_templates(piece_grams: DataFrame) -> DataFrame:
-    """Each piece's seeds."""
-    sharing = piece_grams.groupBy("gram").agg((F.count("*") <= _TEMPLATE_PIECES).alias("is_own"))
-    return (
-        attach(piece_grams, sharing, "gram")
-        .withColumn("own_grams", F.count_if("is_own").over(Window.partitionBy("piece")))
-        .where(F.col("is_own") | (F.col("own_grams") < 2 * _SEEDS_NEEDED))
-        .select("piece", "gram")
-    )
+    return pieces.withColumn("piece", F.xxhash64("piece_words"))
 
 
 def _seeded_passages(texts: DataFrame, bit_filter: BitFilter, seed_words: int) -> DataFrame:
@@ -211,12 +207,12 @@ def _aligned(pairs: DataFrame) -> DataFrame:
                 yield pa.record_batch(
                     {
                         "passage": part["passage"],
-                        "item_id": part["item_id"],
+                        "piece": part["piece"],
                         "aligned_words": scores / MATCH,
                         "similarity": scores / MATCH / part["piece_words"].value_lengths().to_numpy(),
                         "end": ends,
                     }
                 )
 
-    schema = "passage long, item_id long, aligned_words double, similarity double, end long"
-    return pairs.select("passage", "item_id", "piece_words", "words").mapInArrow(align, schema)
+    schema = "passage long, piece long, aligned_words double, similarity double, end long"
+    return pairs.select("passage", "piece", "piece_words", "words").mapInArrow(align, schema)

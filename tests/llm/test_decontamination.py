@@ -1,6 +1,7 @@
 """Benchmark copies, verbatim and edited."""
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -78,10 +79,31 @@ def test_odd_rows_on_both_sides(spark):
     assert tuples(kept, "doc_id", "text") == sorted(ODD_ROWS, key=repr)
 
 
-def test_a_template_of_many_items_neither_flags_a_document_nor_pairs_it_with_them_all(spark):
+def test_a_template_long_enough_to_be_a_copy_counts_for_all_its_items_and_the_closest_is_named(spark):
     template, repeated, *questions = (" ".join(random_words(seed, 20, 10**6)) for seed in range(42))
     items = [(number, f"{template} {question}") for number, question in enumerate(questions)]
     items += [(100 + number, repeated) for number in range(30)]
     docs = documents(spark, [(1, f"{template} {prose(50, 30)}"), (2, items[7][1]), (3, repeated)])
     flags = flag_contaminated(docs, frame(spark, ITEMS, items))
-    assert tuples(flags, "doc_id", "n_items", "item_id") == [(1, 0, None), (2, 1, 7), (3, 30, 100)]
+    scores = [alignment_score(text.split(), template.split() + random_words(50, 30)) for _, text in items[:40]]
+    closest = scores.index(max(scores))
+    assert tuples(flags, "doc_id", "n_items", "item_id") == [(1, 40, closest), (2, 40, 7), (3, 30, 100)]
+
+
+@pytest.mark.parametrize("family", [16, 17])
+def test_the_score_decides_and_not_how_many_items_share_a_stretch(spark, family):
+    # The items and their edited copies are made up for the test.
+    def run(stem, size):
+        return [f"{stem}w{place}" for place in range(size)]
+
+    reading, instruction = run("reading", 50), run("instruction", 9)
+    variants = [[*run("before", 15), f"name{number}", *run("after", 14)] for number in range(family)]
+    items = [(number, [*reading, *run(f"question{number}", 6)]) for number in range(family)]
+    items += [(100 + number, words) for number, words in enumerate(variants)]
+    items += [(200 + number, [*instruction, *run(f"task{number}", 25)]) for number in range(family)]
+    edited = ["other" if place % 4 == 3 else word for place, word in enumerate(variants[5])]
+    rows = [(1, reading), (2, edited), (3, [*instruction, *run("unrelated", 25)]), (4, items[-1][1])]
+    rows, items = ([(number, " ".join(words)) for number, words in side] for side in (rows, items))
+    flags = flag_contaminated(documents(spark, rows), frame(spark, ITEMS, items))
+    expected = [(1, family, 0, 50), (2, family, 100, 19.5), (3, 0, None, 0), (4, 1, 199 + family, 34)]
+    assert tuples(flags, "doc_id", "n_items", "item_id", "aligned_words") == expected
