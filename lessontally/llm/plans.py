@@ -45,7 +45,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of nine tenths of the corpus."""
-    model, scores = train_and_score(read_table(spark, data_dir, "documents"), ~_in_fold(0, 10))
+    # A discount below 1 keeps the n-grams that were seen only once.
+    model, scores = train_and_score(read_table(spark, data_dir, "documents"), ~_in_fold(0, 10), discount=0.75)
     train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity")
     held_out = (~F.col("learned")).alias("held_out")

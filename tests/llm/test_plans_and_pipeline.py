@@ -19,6 +19,7 @@ import corpus_pipeline
 from lessontally.llm import plans
 from lessontally.schemas import INT, LONG, TEXT, columns
 from tests.llm.support import ITEMS, ODD_ROWS, junk, prose, tuples, with_clashing_columns, words_of
+from tests.llm.test_language_model import brute_force
 from tests.llm.test_secret_scan import base_spans
 from tests.support import arrow_table
 
@@ -92,6 +93,16 @@ def test_the_language_model_beats_unigrams_on_held_out_documents(spark, sample_d
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
+def test_the_language_model_keeps_what_it_saw_only_once(spark, tmp_path):
+    held_out = [number for number in range(100) if zlib.crc32(str(number).encode()) % 10 == 0]
+    ids = [min(set(range(100)) - set(held_out)), *held_out[:2]]
+    texts = ["seen just once", "seen just once", "three unknown words"]
+    result = plans.language_model_scores(spark, write_corpus(tmp_path, documents=list(zip(ids, texts))))
+    scores = dict(tuples(result, "doc_id", F.round("score", 5)))
+    assert scores[ids[1]] > scores[ids[2]]
+    assert [scores[doc_id] for doc_id in ids] == [score for *_, score in brute_force(texts[:1], texts, 3, 0.75)]
+
+
 @pytest.mark.parametrize(
     ("plan", "label", "accuracy"), [(plans.quality_scores, "quality", 0.98), (plans.toxicity_scores, "toxic", 0.9)]
 )
