@@ -144,7 +144,10 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's credentials as ``kind:start:end``. A source is an owner, and a document a repository."""
+    """Each document's credentials as ``kind:start:end``. A source is an owner, and a document a repository.
+
+    Exact copies of a document count as one holder.
+    """
 
     def listed(findings: Column) -> Column:
         return F.array_join(F.transform(findings, lambda own: F.concat_ws(":", own.kind, own.start, own.end)), ",")
@@ -153,7 +156,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding[field].isin(*values))
 
     docs, kinds = read_table(spark, data_dir, "documents"), [detector.kind for detector in BASE_DETECTORS]
-    return scan_secrets(docs, owner=F.col("source"), repository=F.col("doc_id")).select(
+    return scan_secrets(docs, owner=F.col("source"), repository=F.col("doc_id"), merge_copies=True).select(
         "doc_id",
         *(F.size(having("kind", kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(having("kind", *kinds)), 256).alias("base_sha256"),

@@ -24,7 +24,6 @@ class Detector(NamedTuple):
     min_length: int = 0
 
 
-# Reported whoever holds them.
 BASE_DETECTORS = (
     Detector(
         "assign",
@@ -36,7 +35,7 @@ BASE_DETECTORS = (
     Detector("hex", r"[0-9a-f]{32,}"),
 )
 
-# Looser shapes, which are reported only where ownership makes them look live.
+# Looser shapes, which lean on the verdict to tell a credential from a harmless value.
 OWNED_DETECTORS = (
     Detector("prefixed", r"(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza|ASIA)[A-Za-z0-9_-]{16,}"),
     Detector("bearer", r"Bearer\x20+([A-Za-z0-9+/_.~=-]{16,})", 1),
@@ -52,7 +51,13 @@ _FEWEST_DISTINCT_CHARACTERS = 5
 
 
 def scan_secrets(
-    docs: DataFrame, *, owner: Column, repository: Column, max_owners: int = 1, max_repositories: int = 50
+    docs: DataFrame,
+    *,
+    owner: Column,
+    repository: Column,
+    max_owners: int = 1,
+    max_repositories: int = 50,
+    merge_copies: bool = False,
 ) -> DataFrame:
     """Per row: ``doc_id`` and its ``findings``, ordered by start and then by detector.
 
@@ -64,6 +69,9 @@ def scan_secrets(
     - ``example`` if more than ``max_owners`` or ``max_repositories`` hold it;
     - ``live`` otherwise.
 
+    Every match is returned, whatever its verdict. With ``merge_copies``, rows of equal text count as one
+    holder, the lowest of theirs, so that mirroring a document does not make an example of its credentials.
+
     Matches of one kind are leftmost and do not overlap. A null text has no findings, all null owners
     count as one, as do an owner's null repositories, and repeated rows get equal results.
     Long texts are read whole, other columns are ignored, and an empty table gives no rows.
@@ -71,18 +79,19 @@ def scan_secrets(
     candidates = F.concat(*(_matches(F.col("text"), rank, detector) for rank, detector in enumerate(_DETECTORS)))
     holder = F.struct(owner.alias("owner"), repository.alias("repository")).alias("holder")
     with workspace(docs.sparkSession, "secrets") as keep:
-        scanned = texts_of(docs, holder).select("doc_id", "holder", candidates.alias("candidates"))
+        text_hash = F.xxhash64("text").alias("text_hash")
+        scanned = texts_of(docs, holder).select("doc_id", "holder", text_hash, candidates.alias("candidates"))
         scanned = stored(scanned.withColumn("number", F.monotonically_increasing_id()), "candidates")
-        spans = scanned.select("number", "holder", F.inline("candidates"))
+        spans = scanned.select("number", "holder", "text_hash", F.inline("candidates"))
+        held = spans.groupBy("digest", "text_hash").agg(F.min("holder").alias("holder")) if merge_copies else spans
 
         is_widespread = (F.col("owners") > max_owners) | (F.col("repositories") > max_repositories)
         verdict = F.when(F.col("is_placeholder"), "placeholder").when(is_widespread, "example").otherwise("live")
-        judged = attach(spans, _ownership(spans), "digest").withColumn("verdict", verdict)
-        reported = judged.where((F.col("rank") < len(BASE_DETECTORS)) | (F.col("verdict") == "live"))
+        judged = attach(spans, _ownership(held), "digest").withColumn("verdict", verdict)
 
         finding = F.struct("start", "end", "kind", "digest", "owners", "repositories", "verdict").alias("finding")
         ordered = F.sort_array(F.collect_list(F.struct("start", "rank", finding)))["finding"]
-        per_row = scanned.join(reported.groupBy("number").agg(ordered.alias("findings")), "number", "left")
+        per_row = scanned.join(judged.groupBy("number").agg(ordered.alias("findings")), "number", "left")
         return keep(per_row.select("doc_id", F.coalesce("findings", F.array()).alias("findings")))
 
 

@@ -76,6 +76,18 @@ def test_secret_digests_equal_those_of_plain_regular_expressions(spark, sample_d
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_widespread_tokens_are_labelled_and_copies_of_a_document_are_one_holder(spark, tmp_path):
+    # The tokens are made up for the test.
+    mirrored, repeated, quoted, blank = (f"ghp_{stem * 4}" for stem in ("ghijk", "lmnop", "qrstu", "xxxxx"))
+    rows = [(0, mirrored, "en", "one"), (1, mirrored, "en", "two"), (2, blank, "en", "one")]
+    rows += [(3, f"{quoted} here", "en", "one"), (4, f"{quoted} there", "en", "two")]
+    rows += [(number, repeated, "en", "one") for number in range(5, 56)]
+    found, span = plans.secret_findings(spark, write_corpus(tmp_path, documents=rows)), "prefixed:0:24"
+    expected = [(number, span, span, "") for number in [0, 1, *range(5, 56)]]
+    expected += [(2, span, "", ""), (3, span, "", span), (4, span, "", span)]
+    assert tuples(found, "doc_id", "spans", "live_spans", "example_spans") == sorted(expected, key=repr)
+
+
 def test_the_mix_takes_one_and_a_half_times_the_words(spark, sample_dir, sample_documents):
     rows = plans.source_mix(spark, sample_dir).collect()
     sizes = {doc_id: len(words_of(document["text"])) for doc_id, document in sample_documents.items()}

@@ -56,9 +56,10 @@ def test_ownership_separates_examples_from_live_credentials(spark):
         row.doc_id: [(own.kind, own.owners, own.repositories, own.verdict) for own in row.findings]
         for row in scan(spark, rows, max_repositories=3)
     }
-    assert found[0] == [("access", 3, 6, "example")]
+    assert found[0] == [("access", 3, 6, "example"), ("prefixed", 3, 6, "example")]
     assert found[6] == 2 * found[7] == 2 * [("access", 1, 2, "live")]
     assert found[8] == [("prefixed", 1, 1, "live"), ("url", 1, 1, "live")]
     assert found[9] == [("assign", 1, 1, "placeholder")]
     assert found[10] == [("assign", 1, 4, "example")]
-    assert (found[14], found[15]) == ([("random", 1, 1, "live")], [])
+    assert found[14] == [("random", 1, 1, "live"), ("random", 2, 2, "example")]
+    assert found[15] == [("random", 2, 2, "example")]
