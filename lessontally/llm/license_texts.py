@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib import resources
 
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -110,6 +111,7 @@ _NAMES = {
 _SUBJECTS = ("", "This work is", "This project is", "This software is")
 _VERBS = ("licensed", "released", "distributed")
 _ARTICLES = ("", "a", "the", "the terms of the")
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def catalogue() -> Iterator[tuple[str, str]]:
@@ -119,9 +121,18 @@ def catalogue() -> Iterator[tuple[str, str]]:
         for title in ["", *_NAMES[license_id], *(f"The {name}" for name in _NAMES[license_id])]:
             for reservation in ("", "All rights reserved."):
                 yield license_id, f"{title}\n{reservation}\n{text}"
+    yield from _whole_licenses()
     for license_id, names in _NAMES.items():
         for name in [license_id, *names]:
             yield license_id, f"SPDX-License-Identifier: {name}"
             yield license_id, f"License: {name}"
             for opening in (f"{subject} {verb} under" for subject in _SUBJECTS for verb in _VERBS):
                 yield from ((license_id, f"{opening} {article} {name}.") for article in _ARTICLES)
+
+
+def _whole_licenses() -> Iterator[tuple[str, str]]:
+    """The long licences, each in a file named by its identifier. Copies often leave out what follows the terms."""
+    for file in sorted((resources.files(__package__) / "whole_licenses").iterdir(), key=str):
+        license_id, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, closing, _ = text.partition(_END_OF_TERMS)
+        yield from ((license_id, wording) for wording in dict.fromkeys([text, terms + closing, terms]))

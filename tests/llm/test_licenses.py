@@ -1,6 +1,7 @@
 """Licence scans on hand-made variants of known texts."""
 
 import textwrap
+from importlib import resources
 
 import pytest
 
@@ -33,6 +34,23 @@ def test_variants_match_and_altered_terms_do_not(spark):
     assert tuples(found, "doc_id", "text_license", "licenses") == expected
 
 
+def test_long_licences_match_as_entire_texts(spark):
+    folder = resources.files("lessontally.llm") / "whole_licenses"
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0"]
+    cases = [((folder / f"{name}.txt").read_text(encoding="utf-8"), name) for name in names]
+    apache = cases[0][0]
+    cases += [(textwrap.indent(text, "# "), name) for text, name in cases]
+    # The holder and the altered term are made up for the test.
+    cases += [
+        (apache.replace("[yyyy] [name of copyright owner]", "2020 Example Ltd"), "Apache-2.0"),
+        (apache.partition("APPENDIX:")[0], "Apache-2.0"),
+        (apache.replace("irrevocable", "revocable"), None),
+    ]
+    docs = documents(spark, [(number, text) for number, (text, _) in enumerate(cases)])
+    found = licenses.scan_licenses(docs, licenses.known_licenses(spark))
+    assert dict(tuples(found, "doc_id", "text_license")) == dict(enumerate(name for _, name in cases))
+
+
 @pytest.mark.parametrize("broadcast_bound", [0, 10])
 def test_odd_rows_with_a_catalogue_of_ones_own(spark, monkeypatch, broadcast_bound):
     monkeypatch.setattr(licenses, "MAX_BROADCAST_DIGESTS", broadcast_bound)
