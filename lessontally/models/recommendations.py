@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lessontally.operators.links import lesson_steps
 from lessontally.operators.skew import with_position, with_sequence
 from lessontally.scratch import materialize
+from lessontally.session import small_tasks
 
 
 def suggest_lessons(users: DataFrame, history: DataFrame, count: int = 5) -> DataFrame:
@@ -24,7 +25,14 @@ def suggest_lessons(users: DataFrame, history: DataFrame, count: int = 5) -> Dat
     A user who has taken n lessons finds the best new ones among the first n + ``count`` of a chart, so
     reading only so deep loses nothing, and the work grows with the history, not with users times lessons.
     """
-    taken = materialize(_first_takes(history), "first-takes")
+    with small_tasks(history):
+        taken = materialize(_first_takes(history), "first-takes")
+        best = _top(_candidates(users, taken, count), F.col("position"), count)
+        return materialize(best.select("user_id", "place", "lesson_id"), "suggestions")
+
+
+def _candidates(users: DataFrame, taken: DataFrame, count: int) -> DataFrame:
+    """Lessons that are new to each user, among them the best ``count``, with their best ``position``."""
     charts = _charts(taken)
     extents = charts.groupBy("source").agg(F.min("position").alias("first"), F.max("position").alias("last"))
     latest = F.max_by("lesson_id", F.struct("completion_date", "completion_id"))
@@ -36,14 +44,13 @@ def suggest_lessons(users: DataFrame, history: DataFrame, count: int = 5) -> Dat
         .join(extents, F.col("chart").eqNullSafe(F.col("source")))
     )
     deepest = F.least("last", F.col("first") + F.col("depth") - 1)
-    candidates = (
+    return (
         with_sequence(readers, F.col("first"), deepest, "position")
         .join(charts, "position")
         .join(taken, ["user_id", "lesson_id"], "left_anti")
         .groupBy("user_id", "lesson_id")
         .agg(F.min("position").alias("position"))
     )
-    return _top(candidates, F.col("position"), count).select("user_id", "place", "lesson_id")
 
 
 def _first_takes(history: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,6 +21,18 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The most compressed bytes that ``small_tasks`` allows for each setting.
+_SMALL_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": 8 << 20,
+    "spark.sql.files.openCostInBytes": 256 << 10,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 16 << 20,
+}
+_ROWS_PER_PARTITION = 300_000
+
+# Spark numbers its files with five digits. Beyond that, their names would not sort in their order.
+_MAX_PARTITIONS = 100_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -54,3 +67,23 @@ def writing_many_files(spark: SparkSession) -> AbstractContextManager[None]:
     """
     minimum = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     return overridden(spark, {} if spark.conf.get(minimum, None) else {minimum: "1k"})
+
+
+def small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, more ``rows`` make more tasks and not larger ones. They are counted once for that.
+
+    Spark sizes tasks by compressed bytes. A row of a few ids takes about ten of those, but a hundred in
+    every sort and hash table of its stage. Only what is computed before the block ends is affected, and
+    a session that already asks for smaller tasks keeps them.
+    """
+    spark, partitions = rows.sparkSession, "spark.sql.shuffle.partitions"
+    settings = {name: min(_bytes_in(spark.conf.get(name)), most) for name, most in _SMALL_TASK_SIZES.items()}
+    needed = min(rows.count() // _ROWS_PER_PARTITION + 1, _MAX_PARTITIONS)
+    settings[partitions] = max(int(spark.conf.get(partitions)), needed)
+    return overridden(spark, {name: str(value) for name, value in settings.items()})
+
+
+def _bytes_in(size: str) -> int:
+    """The value of a size setting such as ``1024``, ``16k`` or ``64MB``."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "b")
