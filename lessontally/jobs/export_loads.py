@@ -14,6 +14,7 @@ from lessontally.operators.exports import (
 )
 from lessontally.operators.report import lesson_report
 from lessontally.schemas import COMPLETIONS, LEARNERS, LONG, TEXT, columns
+from lessontally.session import small_tasks
 from lessontally.sinks.report_csv import write_report_folder
 from lessontally.sinks.tables import FlatTable, PartitionedTable
 
@@ -53,7 +54,8 @@ class ExportLoader:
         """Write the report as CSV straight from the good rows of both exports; return its folder."""
         learners = final_records(self._screen_learners(learner_export), LEARNERS)
         completions = final_records(self._screen_completions(completion_export), COMPLETIONS)
-        return write_report_folder(lesson_report(learners, completions), self._root)
+        with small_tasks(completion_export):
+            return write_report_folder(lesson_report(learners, completions), self._root)
 
     def _screen_learners(self, export: DataFrame) -> DataFrame:
         checked = check_learner_rows(export)

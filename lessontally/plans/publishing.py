@@ -11,6 +11,7 @@ from lessontally.jobs.report_run import Destination, MailSettings, run_report
 from lessontally.operators.report import lesson_report, with_day_text
 from lessontally.plans import shared_sql as sql
 from lessontally.scratch import new_folder
+from lessontally.session import small_tasks
 from lessontally.sinks.report_csv import write_report_file, write_report_folder
 from lessontally.sources.csv_records import read_records
 from lessontally.sources.report_files import ReportArchive, read_numbered_report, read_report
@@ -103,8 +104,10 @@ REPORT_CSV_FILE_SQL = f"""
 def report_csv_folder(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """The report over all history as a folder of files: each row with its place and its file."""
     tables = TableFolder(spark, data_dir)
-    report = lesson_report(tables.learners(), tables.completions())
-    folder = write_report_folder(report, work_dir or new_folder(spark, "export"))
+    completions = tables.completions()
+    with small_tasks(completions):
+        report = lesson_report(tables.learners(), completions)
+        folder = write_report_folder(report, work_dir or new_folder(spark, "export"))
     return with_day_text(read_numbered_report(spark, folder))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lessontally.functions.csv_records import FIELD_PATTERN
 from lessontally.scratch import materialize
+from lessontally.session import small_tasks
 
 _SPLIT = ["split_start", "path"]
 _RECORD = ["path", "record_no", "earlier_rows"]
@@ -23,8 +24,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     ``earlier_rows`` counts the records, less the headers, in the files of the same folder with a lower
     name. A stray quote, or a file that ends inside quotes, fails the read before any lines are joined.
     """
-    # Split boundaries depend on the cluster's size at the time of a scan, so there is only one scan.
-    lines = materialize(_numbered_lines(spark, path), "csv-lines")
+    text = spark.read.text(path, lineSep="\n")
+    # Split boundaries depend on the cluster's size at the time of a scan, so only one scan numbers lines.
+    with small_tasks(text):
+        lines = materialize(_numbered_lines(text), "csv-lines")
     ends_quoted = F.col("starts_quoted") != F.col("parity")
     begins_quoted = ends_quoted != (F.col("quotes") % 2 == 1)
     closed = F.concat_ws("", F.when(begins_quoted, '"'), "line", F.when(ends_quoted, '"'))
@@ -45,9 +48,9 @@ def damaged_record() -> Column:
     return F.raise_error(F.format_string("record %d of %s is damaged", "record_no", "path"))
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def _numbered_lines(text: DataFrame) -> DataFrame:
     """Lines with their place in their split, and the parity of the split's quotes up to their end."""
-    lines = spark.read.text(path, lineSep="\n").select(
+    lines = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
