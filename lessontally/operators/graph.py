@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 
 from lessontally.operators.skew import with_group_min
 from lessontally.scratch import materialize
+from lessontally.session import overridden
 
 # A task collapses this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_PER_COLLAPSE = 200
 
+# Once an iteration is stored, its shuffle files are of no further use.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_key_links(rows: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
     """Edges ``(high, low)`` that connect all nodes with equal, non-null ``keys``.
@@ -50,7 +54,7 @@ def outflow_shares(edges: DataFrame) -> DataFrame:
     """Each edge's ``source``, ``target`` and ``share`` of all the ``weight`` that leaves its source."""
     outflow = materialize(edges.groupBy("source").agg(F.sum("weight").alias("outflow")), "outflow")
     share = F.col("weight") / F.col("outflow")
-    return edges.join(outflow, "source").select("source", "target", share.alias("share"))
+    return edges.join(outflow.hint("shuffle_hash"), "source").select("source", "target", share.alias("share"))
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -58,6 +62,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     Scores start equal and add up to 1. Whatever does not follow an edge, because of damping or
     because a node has no edges out, is spread evenly over all nodes.
+
+    The joins are always shuffled. Stored scores look small enough to broadcast, which would gather
+    all of them in one process in every iteration.
     """
     shares = materialize(outflow_shares(edges), "shares")
 
@@ -68,16 +75,17 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     for _ in range(iterations):
         flow = damping * F.col("share") * (F.zeroifnull("received") + even_part)
         inflow = (
-            shares.join(received, F.col("source") == F.col("node"), "left")
+            shares.join(received.hint("shuffle_hash"), F.col("source") == F.col("node"), "left")
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(flow).alias("received"))
         )
         totals = Observation()
-        received = materialize(inflow.observe(totals, F.sum("received").alias("received")), "scores")
+        with overridden(nodes.sparkSession, _DROP_SHUFFLE_FILES):
+            received = materialize(inflow.observe(totals, F.sum("received").alias("received")), "scores")
         even_part = (1 - (totals.get["received"] or 0)) / node_count
 
     score = F.zeroifnull("received") + even_part
-    return nodes.join(received, "node", "left").select(*nodes.columns, score.alias("score"))
+    return nodes.join(received.hint("shuffle_hash"), "node", "left").select(*nodes.columns, score.alias("score"))
 
 
 def _collapse_ranges(edges: DataFrame) -> DataFrame:

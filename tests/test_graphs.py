@@ -12,7 +12,7 @@ from lessontally.plans.extracts import DEDUP_LATEST_COMPLETION_SQL
 from lessontally.plans.graphs import DUPLICATE_ACCOUNT_GROUPS_SQL, duplicate_account_groups, lesson_flow_rank
 from lessontally.schemas import COMPLETIONS, LEARNERS, LONG, ROSTERS, columns
 from lessontally.session import overridden
-from tests.support import assert_matches_sql, frame, march, rows_of, sql_rows, write_tables
+from tests.support import assert_matches_sql, final_plan, frame, march, rows_of, sql_rows, write_tables
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -48,6 +48,20 @@ def test_lessons_without_a_way_out_spread_their_score(spark):
     assert rows_of(lesson_centrality(frame(spark, COMPLETIONS, records))) == ranks_by_hand(records)
 
 
+def test_scores_are_never_broadcast(spark, monkeypatch):
+    plans, materialize = [], graph.materialize
+
+    def recorded(rows, purpose):
+        plans.append(final_plan(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(graph, "materialize", recorded)
+    records = [(number, 1, number % 4, march(number)) for number in range(1, 10)]
+    ranks = lesson_centrality(frame(spark, COMPLETIONS, records), iterations=2)
+    assert len(plans) == 4 and not any("Broadcast" in plan for plan in [*plans, final_plan(ranks)])
+    assert rows_of(ranks) == [(lesson, 2, pytest.approx(0.25)) for lesson in range(4)]
+
+
 def test_components_span_long_chains_and_hubs_in_few_iterations(spark, monkeypatch):
     nodes = random.Random(3).sample(range(-2000, 2000), 1500)
     chain, star, pair = nodes[:1000], sorted(nodes[1000:1498]), nodes[1498:]
