@@ -24,9 +24,12 @@ def of_user_ids(completions: DataFrame, user_ids: Iterable[int]) -> DataFrame:
 
 
 def with_learner(completions: DataFrame, learners: DataFrame) -> DataFrame:
-    """The rows of known users, followed by the user's own columns."""
+    """The rows of known users, followed by the user's own columns.
+
+    A task holds only its share of the users. Completions stream past them unsorted, however many one user has.
+    """
     added = [name for name in learners.columns if name != "user_id"]
-    return completions.join(learners, "user_id").select(*completions.columns, *added)
+    return completions.join(learners.hint("shuffle_hash"), "user_id").select(*completions.columns, *added)
 
 
 def countable(messages: DataFrame) -> DataFrame:
