@@ -74,10 +74,11 @@ def small_integers(data: bytes) -> np.ndarray:
     return np.column_stack(list(np.frombuffer(data, np.uint8).reshape(4, -1))).ravel().view("<i4")
 
 
-def save_arrays(uri: str, arrays: Mapping[str, np.ndarray]) -> None:
-    """Write named one-dimensional arrays as an uncompressed Arrow file."""
+def save_arrays(uri: str, arrays: Mapping[str, np.ndarray], compression: str | None = None) -> None:
+    """Write named one-dimensional arrays as an Arrow file. A compressed one is unpacked whole when read."""
     row = pa.record_batch({name: list_column(array, [len(array)]) for name, array in arrays.items()})
-    with task_files.replacing(uri) as stream, pa.ipc.new_file(stream, row.schema) as writer:
+    options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
+    with task_files.replacing(uri) as stream, pa.ipc.new_file(stream, row.schema, options=options) as writer:
         writer.write_batch(row)
 
 

@@ -105,7 +105,8 @@ def train_and_score(
         model = NgramModel(vocabulary, order, discount, slice_starts=[])
         model = replace(model, slice_starts=_slice_starts(model, blocks, slice_size))
         with scratch_scope(spark):
-            _write_slices(model, stored(_count_slices(model, blocks), "gram-counts"))
+            counts_folder = StoragePath(spark, scratch_path(spark, "gram-levels")).qualified()
+            _write_slices(model, stored(_count_slices(model, blocks, counts_folder), "gram-counts"), counts_folder)
         (home / "model.json").write_text(json.dumps(asdict(model)))
         return model, keep(_score_blocks(model, blocks))
 
@@ -183,30 +184,40 @@ def _window_packets(model: NgramModel, blocks: DataFrame, counted: bool) -> Data
     return _map_blocks(model, blocks, deal, PACKETS)
 
 
-def _count_slices(model: NgramModel, blocks: DataFrame) -> DataFrame:
-    """Per slice, its counted ``levels`` and its ``outer`` nodes, which may continue in other slices."""
+def _save_level(folder: str, shard: int, depth: int, level: Level) -> None:
+    narrow = {name: own.astype(np.min_scalar_type(own.max(initial=0))) for name, own in level._asdict().items()}
+    save_arrays(f"{folder}/{shard}-{depth}.arrow", narrow, compression="zstd")
+
+
+def _load_level(folder: str, shard: int, depth: int) -> Level:
+    narrow = map_arrays(f"{folder}/{shard}-{depth}.arrow")
+    return Level(**{name: own.astype(np.int64) for name, own in narrow.items()})
+
+
+def _count_slices(model: NgramModel, blocks: DataFrame, folder: str) -> DataFrame:
+    """Count each slice's levels into ``folder``. Its row has the ``outer`` nodes, which may continue in other slices.
+
+    The levels take tens of megabytes. In a row, they would be copied by every reader, shuffle and Arrow batch.
+    """
 
     def to_levels(shard: int, windows: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         # An unseen window at the end of this range may share a prefix with the next slice's first.
         if following := model.slice_starts[shard : shard + 1]:
             windows, counts = np.concatenate([windows, following]), np.append(counts, 0)
-        levels, outer = zip(*ngram_trie.count_levels(windows, counts, model.discount))
-        return pa.record_batch(
-            {
-                "shard": [shard],
-                "levels": [[np.stack(level).tobytes() for level in levels]],
-                "outer": pa.array([[node for nodes in outer for node in nodes]], pa.list_(_OUTER_NODE)),
-            }
-        )
+        outer = []
+        for depth, (level, nodes) in enumerate(ngram_trie.count_levels(windows, counts, model.discount)):
+            _save_level(folder, shard, depth, level)
+            outer += nodes
+        return pa.record_batch({"shard": [shard], "outer": pa.array([outer], pa.list_(_OUTER_NODE))})
 
     node = "struct<node long, gram array<long>, count long, inner_successors long>"
-    schema = f"shard long, levels array<binary>, outer array<{node}>"
+    schema = f"shard long, outer array<{node}>"
     counted = _window_packets(model, blocks, counted=True)
     return packets.count_by_shard(counted, model.slices, model.vocabulary.id_type, model.order, to_levels, schema)
 
 
-def _write_slices(model: NgramModel, slices: DataFrame) -> None:
-    """Give the outer nodes their totals over all slices, then smooth and encode each slice."""
+def _write_slices(model: NgramModel, slices: DataFrame, folder: str) -> None:
+    """Give the outer nodes their totals over all slices, then smooth and encode each slice counted in ``folder``."""
     outer = slices.select("shard", F.inline("outer"))
     own = outer.select("gram", "count", F.col("inner_successors").alias("successors"))
     context = F.slice("gram", 1, F.size("gram") - 1)
@@ -221,8 +232,7 @@ def _write_slices(model: NgramModel, slices: DataFrame) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                fields = (np.frombuffer(level, np.int64).reshape(len(Level._fields), -1) for level in row["levels"])
-                levels = [Level(*own.copy()) for own in fields]
+                levels = [_load_level(folder, row["shard"], depth) for depth in range(model.order)]
                 for node in row["totals"] or []:
                     levels[node["depth"]].count[node["node"]] = node["count"]
                     levels[node["depth"]].successors[node["node"]] = node["successors"]
@@ -231,7 +241,8 @@ def _write_slices(model: NgramModel, slices: DataFrame) -> None:
             yield batch.select(["shard"])
 
     completed = slices.drop("outer").join(by_slice.agg(F.collect_list(total).alias("totals")), "shard", "left")
-    stored(completed.mapInArrow(write, "shard long"), "written-slices")
+    one_per_task = completed.repartitionById(model.slices, F.col("shard").cast("int"))
+    stored(one_per_task.mapInArrow(write, "shard long"), "written-slices")
 
 
 def _score_blocks(model: NgramModel, blocks: DataFrame) -> DataFrame:

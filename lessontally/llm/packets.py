@@ -3,11 +3,15 @@
 A block of documents sorts its distinct keys and sends each shard its stretch of them as one row, a
 packet of plain integers. That costs a few bytes per key where a row each would cost dozens,
 and a key reaches its shard once per block however often it occurs.
+
+A packet holds the first byte of all its rows, then the second and so on. Most of those planes are
+nearly constant, so the shuffle's compression removes them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +31,11 @@ _KEYS_PER_MERGE = 1 << 20
 
 def payloads(packets: pa.Table | pa.RecordBatch, kind: DTypeLike, width: int) -> np.ndarray:
     """The rows that packets hold, end to end."""
-    return np.frombuffer(b"".join(packets["payload"].to_pylist()), kind).reshape(-1, width)
+    starts, row_size = offsets_of(packets["keys"].to_numpy()).tolist(), width * np.dtype(kind).itemsize
+    row_bytes = np.empty((starts[-1], row_size), np.uint8)
+    for payload, (start, end) in zip(packets["payload"], pairwise(starts)):
+        row_bytes[start:end] = np.frombuffer(payload.as_buffer(), np.uint8).reshape(row_size, -1).T
+    return row_bytes.view(kind)
 
 
 def deal(block: int, rows: np.ndarray, cuts: np.ndarray) -> pa.RecordBatch:
@@ -107,6 +115,6 @@ def _add_up(parts: list[np.ndarray]) -> np.ndarray:
 
 
 def _payload_column(rows: np.ndarray, rows_per_packet: np.ndarray) -> pa.Array:
-    bounds = offsets_of(rows_per_packet) * rows.shape[1] * rows.itemsize
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(rows.ravel())]
-    return pa.Array.from_buffers(pa.binary(), len(rows_per_packet), buffers)
+    row_bytes = rows.ravel().view(np.uint8).reshape(-1, rows.shape[1] * rows.itemsize)
+    starts = offsets_of(rows_per_packet).tolist()
+    return pa.array([row_bytes[start:end].T.copy().tobytes() for start, end in pairwise(starts)], pa.binary())

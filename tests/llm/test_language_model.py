@@ -4,12 +4,13 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lessontally.llm import elias_fano
+from lessontally.llm import elias_fano, language_model, packets
 from lessontally.llm.arrays import small_bytes, small_integers
 from lessontally.llm.language_model import NgramModel, train_and_score
 from lessontally.llm.ngram_trie import PROBABILITY_OF_CODE, quantise
@@ -108,3 +109,27 @@ def test_nothing_to_learn_from_scores_zero(spark):
     model, scores = train_and_score(documents(spark, [(1, "some words")]), F.lit(False))
     assert model.vocabulary.tokens == 0
     assert figures(scores) == [(1, 3, 0, 0.0, 0.0)]
+
+
+def test_the_counts_of_a_slice_never_travel_in_a_row(spark, monkeypatch):
+    widest, stored = {}, language_model.stored
+
+    def measured(rows, purpose):
+        kept = stored(rows, purpose)
+        widest[purpose] = kept.agg(F.max(F.length(F.to_json(F.struct("*"))))).first()[0]
+        return kept
+
+    monkeypatch.setattr(language_model, "stored", measured)
+    rows = [(1, " ".join(f"w{number}" for number in range(3000)))]
+    _, scores = train_and_score(documents(spark, rows), F.lit(True), discount=0.75)
+    assert widest["gram-counts"] < 1000
+    assert figures(scores) == expected([rows[0][1]], rows, 3, 0.75)
+
+
+def test_packets_give_back_their_rows_and_compress_to_the_bytes_that_vary():
+    words = np.random.default_rng(0).integers(0, 1 << 16, (6000, 2))
+    rows = np.column_stack([np.full(6000, 7), words, np.ones(6000)]).astype(np.int32)
+    dealt = packets.deal(0, rows, np.array([0, 1, 2500, 2500]))
+    assert packets.payloads(dealt, np.int32, 4).tolist() == rows.tolist()
+    assert packets.payloads(dealt.slice(1, 1), np.int32, 4).tolist() == rows[1:2500].tolist()
+    assert len(pa.compress(b"".join(dealt["payload"].to_pylist()), "lz4")) < 5 * len(rows)
