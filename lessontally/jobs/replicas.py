@@ -18,7 +18,7 @@ from lessontally.operators.learners import (
     newest_versions,
 )
 from lessontally.schemas import COMPLETION_FEED, COMPLETION_KEY, COMPLETIONS, INT, LONG, columns
-from lessontally.sinks.tables import LogTable, PartitionedTable, SnapshotTable
+from lessontally.sinks.tables import DAY, LogTable, PartitionedTable, SnapshotTable
 from lessontally.sinks.upserts import RewritableTable
 
 
@@ -75,10 +75,13 @@ class CompletionReplica:
     def merge(self, feed: DataFrame) -> None:
         """Upsert the complete messages and quarantine the others. Repeating this changes nothing."""
         complete = all_present(COMPLETIONS.names)
-        incomplete = feed.where(~complete).distinct()
-        self.quarantine.append(incomplete.join(self.quarantine.read(), "message_id", "left_anti"))
+        # One pass finds both the days of the complete messages and the whole of the others.
+        day, message = F.when(complete, F.col(DAY)), F.when(~complete, F.struct(*feed.columns))
+        outline = feed.select(day.alias(DAY), message.alias("incomplete")).distinct()
+        new = outline.join(self.quarantine.read(), F.col("incomplete.message_id") == F.col("message_id"), "left_anti")
+        days = self.table.partitions_of(new, during=self._set_aside)
         updates = feed.where(complete).select(*COMPLETIONS.names, F.lit(None).cast(LONG).alias("seeded_id"))
-        self.table.merge(updates, _highest_ids)
+        self.table.merge(updates, _highest_ids, days)
 
     def read(self) -> DataFrame:
         """The records, each with what the feed did to it: ``inserted``, ``updated`` or ``kept``."""
@@ -89,6 +92,9 @@ class CompletionReplica:
         )
         return self.table.read().select(*COMPLETIONS.names, action.alias("action"))
 
+    def _set_aside(self, outline: DataFrame) -> None:
+        self.quarantine.append(outline.where(F.col("incomplete").isNotNull()).select("incomplete.*"))
+
 
 class LearnerReplica:
     """The user table, seeded from the source and updated from its change log."""

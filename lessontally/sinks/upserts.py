@@ -38,9 +38,11 @@ class RewritableTable(PartitionedTable):
             self._pending.write_text(" ".join(map(str, partitions)))
             self._complete_swap()
 
-    def merge(self, updates: DataFrame, combine: Combine) -> None:
-        """Upsert ``updates`` by rewriting the partitions that they touch."""
-        self.rewrite(self.partitions_of(updates), lambda stored: combine(stored.unionByName(updates)))
+    def merge(self, updates: DataFrame, combine: Combine, touched: Collection[Partition] | None = None) -> None:
+        """Upsert ``updates`` by rewriting their partitions. Giving all of those as ``touched`` saves a pass."""
+        if touched is None:
+            touched = self.partitions_of(updates)
+        self.rewrite(touched, lambda stored: combine(stored.unionByName(updates)))
 
     def _complete_swap(self) -> None:
         if pending := self._pending.read_text().split():

@@ -122,6 +122,39 @@ def test_feed_merge_rewrites_only_touched_days_and_can_be_repeated(spark, source
     assert sum(stored_rows(replica.table.folder.uri).values()) == len(MERGED)
 
 
+def counting(rows, counter):
+    """``rows``, adding to the accumulator ``counter`` whenever they are read."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
+def test_feed_merge_finds_its_days_without_a_pass_of_their_own(spark, source, tmp_path):
+    replica, rows_read = CompletionReplica(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+    replica.seed(source.completions())
+    replica.merge(counting(frame(spark, schemas.COMPLETION_FEED, MESSAGES), rows_read))
+    assert rows_of(replica.read()) == MERGED
+    assert rows_read.value == 2 * len(MESSAGES)
+
+
+def test_feed_merge_takes_empty_clean_and_wholly_incomplete_batches(spark, tmp_path):
+    replica = CompletionReplica(spark, str(tmp_path))
+    odd_records = [(30, None, 5, march(2)), (31, 1, None, march(2))]
+    replica.seed(frame(spark, schemas.COMPLETIONS, RECORDS + odd_records * 2))
+    other_day = files_below(day_folder(tmp_path, 4))
+    blank = (None,) * 6
+    same_id = [(8, march(9, 0), None, 1, 5, march(4)), (8, march(9, 0), 40, 1, 5, None)]
+    for batch in ([], MESSAGES[:3], [blank, *same_id] * 2, [], [blank, *same_id], MESSAGES[:3]):
+        replica.merge(frame(spark, schemas.COMPLETION_FEED, batch))
+    assert rows_of(replica.read()) == [*MERGED, *((*record, "kept") for record in odd_records)]
+    assert rows_of(replica.quarantine.read()) == [blank, blank, *same_id]
+    assert files_below(day_folder(tmp_path, 4)) == other_day
+
+
 def test_feed_merge_recovers_a_day_lost_in_the_middle_of_the_swap(spark, source, tmp_path):
     replica, feed = CompletionReplica(spark, str(tmp_path)), frame(spark, schemas.COMPLETION_FEED, MESSAGES)
     replica.seed(source.completions())
