@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from lessontally.operators.learners import deleted_users
 from lessontally.schemas import INPUT_TABLES, INT, LONG, TEXT, columns
 from lessontally.scratch import materialize, scratch_scope
-from lessontally.sinks.tables import BatchTable
+from lessontally.sinks.tables import BatchTable, Partition
 from lessontally.sinks.upserts import USER_BUCKET, RewritableTable, with_user_bucket
 from lessontally.sources.tables import TableFolder
 from lessontally.storage import StoragePath
@@ -20,6 +21,14 @@ TABLES_WITH_USERS = ("learners", "lesson_completions", "completion_feed", "repor
 ERASED = columns(table_name=TEXT, user_id=LONG, rows_erased=LONG)
 
 
+@dataclass(frozen=True)
+class Remainder:
+    """The ``buckets`` that an erasure searched, and per table the ``totals`` of rows and users that it left there."""
+
+    buckets: set[Partition]
+    totals: DataFrame
+
+
 class UserErasure:
     """The stored ``tables`` that name users, and the ``record`` of how many rows each user lost in each.
 
@@ -48,7 +57,7 @@ class UserErasure:
             table.replace(with_user_bucket(source.read(name)))
         self._last_finished.write_text(self._last_finished.read_text() or "0")
 
-    def erase(self, changes: DataFrame) -> None:
+    def erase(self, changes: DataFrame) -> Remainder:
         """Remove every row of the users whose last change is a deletion. All other rows stay as they are."""
         number = int(self._last_finished.read_text()) + 1
         if self.record.has(number):
@@ -57,24 +66,35 @@ class UserErasure:
         with scratch_scope(self._spark):
             deleted = materialize(with_user_bucket(deleted_users(changes)), "deleted-users")
             buckets = self.tables["learners"].partitions_of(deleted)
-            held = self._rows_per_user(lambda table: table.read_partitions(buckets), "rows_erased")
-            self.record.write(held.join(deleted, "user_id", "left_semi"), number)
+            held = self._rows_per_user(lambda table: table.read_partitions(buckets), "rows")
+            erased, left = _split_counts(held, deleted)
+            # Spark picks the removal's join by the size of the record, which is smallest grouped and sorted.
+            self.record.write(erased.repartition("user_id").sortWithinPartitions("table_name", "user_id"), number)
+            # One row per table, which has to outlast the scratch folder.
+            remainder = Remainder(buckets, self._spark.createDataFrame(left.toArrow(), left.schema))
         self._carry_out(number)
+        return remainder
 
-    def summary(self) -> DataFrame:
-        """Per table: the rows and users that all erasures took, and those that are left."""
+    def summary(self, remainder: Remainder | None = None) -> DataFrame:
+        """Per table: the rows and users that all erasures took, and those that are left.
+
+        If the tables have not changed since an erasure, its ``remainder`` saves reading its buckets again.
+        """
 
         def totals(per_user: DataFrame, fate: str) -> DataFrame:
             rows, users = F.sum(f"rows_{fate}"), F.count_distinct("user_id")
             return per_user.groupBy("table_name").agg(rows.alias(f"rows_{fate}"), users.alias(f"users_{fate}"))
 
         names = self._spark.range(1, numPartitions=1).select(F.explode(F.lit(list(self.tables))).alias("table_name"))
-        erased, left = self.record.read(), self._rows_per_user(RewritableTable.read, "rows_left")
-        return (
-            names.join(totals(erased, "erased"), "table_name", "left")
-            .join(totals(left, "left"), "table_name", "left")
-            .fillna(0)
-        )
+        uncounted = ~F.col(USER_BUCKET).isin(remainder.buckets if remainder else [])
+        left = self._rows_per_user(lambda table: table.read().where(uncounted), "rows_left")
+        parts = [names, totals(self.record.read(), "erased"), totals(left, "left")]
+        if remainder:
+            # A user is in one bucket only, so the numbers of users add up as well.
+            parts.append(remainder.totals)
+        counts = reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+        sums = (F.sum(name).alias(name) for name in ("rows_erased", "users_erased", "rows_left", "users_left"))
+        return counts.groupBy("table_name").agg(*sums).fillna(0)
 
     def _carry_out(self, number: int) -> None:
         recorded = with_user_bucket(self.record.read_batch(number))
@@ -87,5 +107,19 @@ class UserErasure:
         return reduce(DataFrame.union, parts).groupBy("table_name", "user_id").agg(F.count("*").alias(name))
 
 
+def _split_counts(held: DataFrame, deleted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one pass over the ``rows`` per table and user: those of each ``deleted`` user, and totals of the rest."""
+    counts = (
+        held.join(deleted.select(F.col("user_id").alias("deleted_id")), F.col("user_id") == F.col("deleted_id"), "left")
+        .groupBy("table_name", "deleted_id")
+        .agg(F.sum("rows").alias("rows"), F.count("user_id").alias("users"))
+    )
+    counts, stays = materialize(counts, "erasure-counts"), F.isnull("deleted_id")
+    return (
+        counts.where(~stays).selectExpr("table_name", "deleted_id AS user_id", "rows AS rows_erased"),
+        counts.where(stays).selectExpr("table_name", "rows AS rows_left", "users AS users_left"),
+    )
+
+
 def _remove(users: DataFrame, table: RewritableTable) -> None:
     table.rewrite(table.partitions_of(users), lambda rows: rows.join(users, "user_id", "left_anti"))

@@ -62,8 +62,8 @@ def erase_deleted_users(spark: SparkSession, data_dir: str, *, work_dir: str | N
     erasure = UserErasure(spark, work_dir or new_folder(spark, "erasure"))
     if not erasure.is_seeded():
         erasure.seed(tables)
-    erasure.erase(tables.read("learner_changes"))
-    return erasure.summary()
+    remainder = erasure.erase(tables.read("learner_changes"))
+    return erasure.summary(remainder)
 
 
 ERASE_DELETED_USERS_SQL = " UNION ALL ".join(

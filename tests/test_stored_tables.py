@@ -15,6 +15,7 @@ from lessontally.jobs.replicas import CompletionExtract, CompletionReplica, Lear
 from lessontally.jobs.report_table import ReportTable
 from lessontally.jobs.run_requests import RunReports
 from lessontally.operators.completions import latest_records
+from lessontally.plans.maintenance import erase_deleted_users
 from lessontally.sinks.tables import BatchTable, LogTable, PartitionedTable
 from lessontally.sinks.upserts import RewritableTable, UpsertTable
 from lessontally.storage import StoragePath
@@ -272,3 +273,31 @@ def test_erasure_takes_exactly_the_deleted_users_rows_wherever_it_is_stopped(spa
     record = [("learners", 1, 1, 1), ("lesson_completions", 1, 4, 1), ("report_rosters", 1, 2, 1)]
     assert rows_of(erasure.record.read()) == record
     assert [sum(stored_rows(table.folder.uri).values()) for table in erasure.tables.values()] == [1, 2, 0, 3]
+
+
+def test_erasure_summary_does_not_read_the_searched_buckets_again(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "in",
+        report_rosters=[(7, user) for user in range(1000)] * 2,
+        learner_changes=[(user, march(1, 0), user, "delete") for user in range(600)],
+    )
+    summary = erase_deleted_users(spark, data_dir, work_dir=f"{tmp_path}/work")
+    # Every bucket had a deleted user. The files are spoilt on purpose, so that reading any of them fails.
+    files = list(tmp_path.glob("work/erasure/report_rosters/user_bucket=*/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(bytes(file.stat().st_size))
+    assert rows_of(summary)[-1] == ("report_rosters", 1200, 600, 800, 400)
+
+
+def test_erasure_remainder_agrees_with_a_recount_of_null_and_repeated_users(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", report_rosters=[(7, user) for user in (None, *range(100))] * 2)
+    erasure = UserErasure(spark, f"{tmp_path}/work")
+    erasure.seed(TableFolder(spark, data_dir))
+    empty = [(name, 0, 0, 0, 0) for name in ("completion_feed", "learners", "lesson_completions")]
+    steps = [([], (0, 0, 202, 100)), ([1, 1, 2], (4, 2, 198, 98)), ([None, 2, 3, 999], (6, 3, 196, 97))]
+    for users, counts in steps:
+        changes = frame(spark, schemas.LEARNER_CHANGES, [(user, march(1, 0), user, "delete") for user in users])
+        remainder = erasure.erase(changes)
+        assert rows_of(erasure.summary()) == [*empty, ("report_rosters", *counts)]
+        assert rows_of(erasure.summary(remainder)) == [*empty, ("report_rosters", *counts)]
